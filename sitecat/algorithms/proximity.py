@@ -1,0 +1,226 @@
+"""Exact searches among points (id, lat, lon) that never compare all points of a dense area.
+
+Points are summarized on a grid. A cell lists its few lowest ids and stands for any others with their
+bounding box. Most questions are settled by the listed points or ruled out by the box; the others are asked
+again on a finer grid, inside the undecided cells only. Longitudes do not wrap at the 180th meridian.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sitecat.algorithms.graphs import connected_components
+from sitecat.algorithms.joins import attach
+from sitecat.functions.columns import record
+from sitecat.functions.geo import METRES_PER_DEGREE, Box, arc_metres, distance_m, whole_metres
+from sitecat.sources.storage import materialize
+
+LISTED_POINTS = 24
+ANY_DISTANCE_M = math.ceil(180 * METRES_PER_DEGREE)
+
+# Within a cell this small, distances differ only by floating-point error.
+_SMALLEST_CELL_DEGREES = 1e-14
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """Cells of a size in degrees. Dividing by a power of two is exact, so finer cells nest in coarser."""
+
+    height: float
+    width: float
+
+    def finer(self, factor: int) -> "_Grid":
+        return _Grid(self.height / factor, self.width / factor)
+
+    def x(self, lon: Column) -> Column:
+        return F.floor(lon / self.width)
+
+    def y(self, lat: Column) -> Column:
+        return F.floor(lat / self.height)
+
+    def summarize(self, points: DataFrame, listed: int) -> DataFrame:
+        """One row per occupied cell: x, y, its ``points`` of lowest id, ``next_id`` after them, ``bounds``."""
+        placed = points.withColumns({"x": self.x(F.col("lon")), "y": self.y(F.col("lat"))})
+        box = record(south=F.min("lat"), north=F.max("lat"), west=F.min("lon"), east=F.max("lon"))
+        bounds = placed.groupBy("x", "y").agg(box.alias("bounds"))
+        # Spark applies a limit on row_number within each task before it shuffles.
+        place = F.col("place")
+        ranked = placed.withColumn("place", F.row_number().over(Window.partitionBy("x", "y").orderBy("id")))
+        heads = (
+            ranked.where(place <= listed + 1)
+            .groupBy("x", "y")
+            .agg(
+                F.collect_list(F.when(place <= listed, F.struct("id", "lat", "lon"))).alias("points"),
+                F.min(F.when(place > listed, F.col("id"))).alias("next_id"),
+            )
+        )
+        return heads.join(bounds, ["x", "y"])
+
+
+def _least_distance(a: Column, b: Column) -> Column:
+    """A lower bound, in whole metres, on the distance between points of two bounding boxes."""
+    lat_gap = F.greatest(a["south"] - b["north"], b["south"] - a["north"], F.lit(0.0))
+    lon_gap = F.greatest(a["west"] - b["east"], b["west"] - a["east"], F.lit(0.0))
+    the_other_way = 360 - (F.greatest(a["east"], b["east"]) - F.least(a["west"], b["west"]))
+    polemost = [F.greatest(F.abs(box["south"]), F.abs(box["north"])) for box in (a, b)]
+    return whole_metres(arc_metres(lat_gap, F.least(lon_gap, the_other_way), *polemost))
+
+
+def nearest_points(origins: DataFrame, points: DataFrame, count: int, within_m: int) -> DataFrame:
+    """For each distinct origin (lat, lon), its ``count`` nearest points at most ``within_m`` away.
+
+    Adds ``nearest``, an array of (distance_m, id) in that order. Origins without any are left out.
+    """
+    side = (within_m + 1) / METRES_PER_DEGREE
+    grid = _Grid(side, side)
+    probes = _cells_in_reach(origins.withColumn("reach_m", F.lit(within_m)), grid, refining=False)
+    found_so_far, settled = [], []
+    while True:
+        cells = grid.summarize(points, max(LISTED_POINTS, count))
+        sightings = reduce(DataFrame.unionByName, [_sightings(probes, cells), *found_so_far])
+        search = materialize(_shortlist(sightings, count, within_m), "search")
+        undecided = search.where(F.size("unopened") > 0)
+        if grid.height < _SMALLEST_CELL_DEGREES or undecided.isEmpty():
+            settled.append(search)
+            break
+        settled.append(search.where(F.size("unopened") == 0))
+        grid = grid.finer(4)
+        found_so_far = [undecided.select("lat", "lon", F.explode("nearest").alias("sighting"))]
+        parents = undecided.select("lat", "lon", "reach_m", F.explode("unopened").alias("parent"))
+        probes = _cells_in_reach(parents, grid, refining=True)
+    nearest = F.transform("nearest", lambda point: record(distance_m=point["distance_m"], id=point["id"]))
+    results = reduce(DataFrame.unionByName, settled).where(F.size("nearest") > 0)
+    return results.select("lat", "lon", nearest.alias("nearest"))
+
+
+def _cells_in_reach(origins: DataFrame, grid: _Grid, refining: bool) -> DataFrame:
+    """One row per origin and cell that comes within its ``reach_m``; when refining, inside ``parent``."""
+    lat, lon, lat_reach, lon_reach = (F.col(name) for name in ("lat", "lon", "lat_reach", "lon_reach"))
+    widest = F.degrees(F.asin(F.sin(F.radians(lat_reach)) / F.cos(F.radians(lat))))
+    origins = origins.withColumn("lat_reach", (F.col("reach_m") + 0.501) / METRES_PER_DEGREE).withColumn(
+        "lon_reach", F.when(F.abs(lat) + lat_reach < 90, widest).otherwise(360.0)
+    )
+    spans = {
+        "x": (grid.x(lon - lon_reach), grid.x(lon + lon_reach)),
+        "y": (grid.y(lat - lat_reach), grid.y(lat + lat_reach)),
+    }
+    for axis, (low, high) in spans.items():
+        if refining:
+            first_child = F.col("parent")[axis] * 4
+            low, high = F.greatest(low, first_child), F.least(high, first_child + 3)
+        origins = origins.withColumn(axis, F.explode(F.when(low <= high, F.sequence(low, high))))
+    unseen_from = F.col("parent.id") if refining else F.lit(None).cast("bigint")
+    return origins.withColumn("unseen_from", unseen_from).drop("parent")
+
+
+def _sightings(probes: DataFrame, cells: DataFrame) -> DataFrame:
+    """What each origin sees in its cells, as (distance_m, id, x, y).
+
+    A listed point has no x and y. The unlisted points of a cell appear as one entry that names the cell
+    and sorts no later than any of them.
+    """
+    lat, lon, point = F.col("lat"), F.col("lon"), F.col("point")
+    slots = F.when(F.col("next_id").isNull(), F.col("points")).otherwise(F.array_append("points", F.lit(None)))
+    is_near = (F.abs(point["lat"] - lat) <= F.col("lat_reach")) & (F.abs(point["lon"] - lon) <= F.col("lon_reach"))
+    is_new = F.col("unseen_from").isNull() | (point["id"] >= F.col("unseen_from"))
+    nowhere = F.lit(None).cast("bigint")
+    listed = record(distance_m=distance_m(lat, lon, point["lat"], point["lon"]), id=point["id"], x=nowhere, y=nowhere)
+    unlisted = record(
+        distance_m=_least_distance(record(south=lat, north=lat, west=lon, east=lon), F.col("bounds")),
+        id=F.col("next_id"),
+        x=F.col("x"),
+        y=F.col("y"),
+    )
+    return (
+        attach(probes, cells, ["x", "y"], "inner")
+        .withColumn("point", F.explode(slots))
+        .where(point.isNull() | (is_new & is_near))
+        .withColumn("sighting", F.when(point.isNull(), unlisted).otherwise(listed))
+        .select("lat", "lon", F.when(F.col("sighting.distance_m") <= F.col("reach_m"), F.col("sighting")))
+        .toDF("lat", "lon", "sighting")
+    )
+
+
+def _shortlist(sightings: DataFrame, count: int, within_m: int) -> DataFrame:
+    """Each origin's nearest points so far, and the cells whose unlisted points could displace one."""
+    ordered = sightings.groupBy("lat", "lon").agg(F.sort_array(F.collect_list("sighting")).alias("seen"))
+    nearest = F.slice(F.filter("seen", lambda entry: entry["x"].isNull()), 1, count)
+    last = F.get("nearest", count - 1)
+    unopened = F.filter("seen", lambda entry: entry["x"].isNotNull() & (last.isNull() | (entry < last)))
+    reach = F.coalesce(last["distance_m"], F.lit(within_m))
+    return ordered.withColumn("nearest", nearest).select(
+        "lat", "lon", "nearest", unopened.alias("unopened"), reach.alias("reach_m")
+    )
+
+
+def linked_groups(points: DataFrame, within_m: int, box: Box) -> DataFrame:
+    """Add ``component``, equal for points of the box that chains of steps up to ``within_m`` connect.
+
+    Cells are small enough for all their points to be linked, so the graph is one of cells, and two cells
+    need only one linked pair of points between them.
+    """
+    if within_m < 0:
+        raise ValueError("the linking distance must not be negative")
+    grid, offsets = _linking_grid(within_m, box)
+    node = _cell_number(grid.x(F.col("lon")), grid.y(F.col("lat")))
+    cells = materialize(grid.summarize(points, LISTED_POINTS), "cells")
+    steps = F.inline(F.array(*[record(dx=dx, dy=dy) for dx, dy in offsets]))
+    pairs = (
+        cells.select(F.col("x").alias("a_x"), F.col("y").alias("a_y"), steps)
+        .withColumns({"b_x": F.col("a_x") + F.col("dx"), "b_y": F.col("a_y") + F.col("dy")})
+        .withColumns({end: _cell_number(F.col(f"{end}_x"), F.col(f"{end}_y")) for end in "ab"})
+    )
+    links = []
+    while True:
+        judged = materialize(_judge_pairs(pairs, cells, within_m), "cell-pairs")
+        links.append(judged.where("linked").select("a", "b"))
+        undecided = judged.where(~F.col("linked"))
+        if grid.height < _SMALLEST_CELL_DEGREES or undecided.isEmpty():
+            break
+        pairs = attach(undecided, links[-1].distinct(), ["a", "b"], "anti")
+        for axis in ("a_x", "a_y", "b_x", "b_y"):
+            pairs = pairs.withColumn(axis, F.explode(F.array(F.col(axis) * 2, F.col(axis) * 2 + 1)))
+        grid = grid.finer(2)
+        cells = grid.summarize(points, LISTED_POINTS)
+    components = connected_components(reduce(DataFrame.unionByName, links))
+    labelled = attach(points.withColumn("node", node), components, "node")
+    return labelled.withColumn("component", F.coalesce("component", "node")).drop("node")
+
+
+def _cell_number(x: Column, y: Column) -> Column:
+    return x * 2**32 + y
+
+
+def _linking_grid(within_m: int, box: Box) -> tuple[_Grid, list[tuple[int, int]]]:
+    """A grid whose diagonal is a link, and the offsets of the later cells that a link can reach."""
+    reach = (within_m + 0.501) / METRES_PER_DEGREE
+    polemost = max(abs(box.south), abs(box.north))
+    if polemost + reach >= 89:
+        raise ValueError("links cannot be searched this close to a pole")
+    nearest_equator = 0.0 if box.south <= 0 <= box.north else min(abs(box.south), abs(box.north))
+    height = (within_m + 0.49) / math.sqrt(2) / METRES_PER_DEGREE
+    grid = _Grid(height, height / math.cos(math.radians(nearest_equator)))
+    lon_reach = math.degrees(math.asin(math.sin(math.radians(reach)) / math.cos(math.radians(polemost))))
+    columns, rows = math.ceil(lon_reach / grid.width), math.ceil(reach / grid.height)
+    offsets = [(dx, dy) for dx in range(columns + 1) for dy in range(-rows, rows + 1) if (dx, dy) > (0, 0)]
+    return grid, offsets
+
+
+def _judge_pairs(pairs: DataFrame, cells: DataFrame, within_m: int) -> DataFrame:
+    """Keep the pairs of cells that are ``linked`` by listed points, or might be by unlisted ones."""
+    for end in "ba":
+        renamed = cells.toDF(*[f"{end}_{name}" for name in cells.columns])
+        pairs = attach(pairs, renamed, [f"{end}_x", f"{end}_y"], "inner")
+
+    def is_linked(a: Column) -> Column:
+        return F.exists("b_points", lambda b: distance_m(a["lat"], a["lon"], b["lat"], b["lon"]) <= within_m)
+
+    return (
+        pairs.where(_least_distance(F.col("a_bounds"), F.col("b_bounds")) <= within_m)
+        .withColumn("linked", F.exists("a_points", is_linked))
+        .where(F.col("a_next_id").isNotNull() | F.col("b_next_id").isNotNull() | F.col("linked"))
+        .select("a", "b", "a_x", "a_y", "b_x", "b_y", "linked")
+    )

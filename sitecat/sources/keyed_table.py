@@ -1,0 +1,111 @@
+"""A Parquet table that takes upserts without being rewritten, for clusters without a table format.
+
+Each write is a new folder holding only the changed keys, named for the version it makes. It counts once
+Spark has marked it complete, so a stopped write leaves the previous version readable. Readers take each
+key from the newest folder that has it. Writing a version again supersedes the earlier attempt, which makes
+replayed batches harmless. There must be only one writer at a time.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sitecat.algorithms.joins import last_per_key
+from sitecat.sources import storage
+from sitecat.sources.schemas import BOOLEAN, schema_of
+from sitecat.sources.tables import empty_frame
+
+# When a read would need more folders than this, the newest are merged into one.
+MAX_PARTS = 8
+
+
+class _Part(NamedTuple):
+    """A folder holding the net effect of the versions ``first`` to ``last``."""
+
+    serial: int
+    first: int
+    last: int
+    path: str
+
+
+class KeyedTable:
+    """Rows of ``schema``, unique in ``key``, stored under ``path``. Null is a key value like any other."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> None:
+        self._spark = spark
+        self._path = path
+        self._key = list(key)
+        self._columns = schema.fieldNames()
+        self._stored_schema = StructType(schema.fields + schema_of(_removed=BOOLEAN).fields)
+
+    def next_version(self) -> int:
+        """The version after the newest one written; 0 for a new table."""
+        return max((part.last for part in self._parts()), default=-1) + 1
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version was written."""
+        return self._overlay(_needed(self._parts(), before)).where(~F.col("_removed")).select(*self._columns)
+
+    def upsert(self, version: int, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
+        """Write a version: ``rows`` replace those of their keys, and other ``removed_keys`` disappear."""
+        earlier = _needed(self._parts(), before=version)
+        if len(earlier) >= MAX_PARTS:
+            self._merge_newest(earlier)
+        changed = rows.select(*self._columns).withColumn("_removed", F.lit(False))
+        if removed_keys is not None:
+            gone = removed_keys.select(*self._key).withColumn("_removed", F.lit(True))
+            changed = changed.unionByName(gone, allowMissingColumns=True)
+        self._write(changed, version, version)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that neither a read nor a replay of the newest version needs any more."""
+        parts = self._parts()
+        needed = {*_needed(parts), *_needed(parts, before=self.next_version() - 1)}
+        return sorted(part.path for part in parts if part not in needed)
+
+    def _parts(self) -> list[_Part]:
+        markers = storage.glob(self._spark, f"{self._path}/*/{storage.SUCCESS_MARKER}")
+        folders = [marker.rsplit("/", 1)[0] for marker in markers]
+        return [_Part(*map(int, folder.rsplit("/", 1)[1].split("-")[:3]), folder) for folder in folders]
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> None:
+        serial = max((part.serial for part in self._parts()), default=0) + 1
+        typed = [F.col(column.name).cast(column.dataType) for column in self._stored_schema]
+        rows.select(*typed).write.parquet(f"{self._path}/{serial:08d}-{first}-{last}-{uuid4().hex[:8]}")
+
+    def _overlay(self, parts: list[_Part]) -> DataFrame:
+        """Each key's newest row. The oldest part, usually by far the largest, is only filtered."""
+        frames = [self._spark.read.schema(self._stored_schema).parquet(part.path) for part in parts]
+        if len(frames) < 2:
+            return frames[0] if frames else empty_frame(self._spark, self._stored_schema)
+        oldest, *later = frames
+        aged = reduce(DataFrame.unionByName, [rows.withColumn("_age", F.lit(n)) for n, rows in enumerate(later)])
+        newest = last_per_key(aged, self._key, "_age") if len(later) > 1 else aged
+        same_key = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self._key]
+        return oldest.alias("old").join(aged.alias("new"), same_key, "anti").unionByName(newest.drop("_age"))
+
+    def _merge_newest(self, parts: list[_Part]) -> None:
+        """Merge the newer half, and older parts too once the changes have grown to their size."""
+        sizes = [storage.stored_bytes(self._spark, part.path) for part in parts]
+        start = min(len(parts) // 2, len(parts) - 2)
+        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        merged = self._overlay(parts[start:])
+        if start == 0:
+            merged = merged.where(~F.col("_removed"))
+        self._write(merged.hint("rebalance"), parts[start].first, parts[-1].last)
+
+
+def _needed(parts: list[_Part], before: int | None = None) -> list[_Part]:
+    """The parts that make up the table before a version, or now, oldest first."""
+    needed: list[_Part] = []
+    for part in sorted(parts, key=lambda part: (part.last, part.serial), reverse=True):
+        if before is None or part.last < before:
+            needed.insert(0, part)
+            before = part.first
+    return needed
