@@ -13,17 +13,13 @@ from sitecat.functions.times import utc_day
 from sitecat.operators.changes import latest_changes
 from sitecat.operators.corrections import without_correction
 from sitecat.operators.lookups import with_city_centre
-from sitecat.sources.geocoder_responses import PRIMARY, with_answers
+from sitecat.sources.geocoder_responses import FREE_DAILY_REQUESTS, PRIMARY, REQUEST_PRICE_USD, with_answers
 
 COUNTRY = "Spain"
 CITY_LOOKUP = "city lookup"
 UNRESOLVED = "unresolved"
 SUSPECT_MOVE_M = 1_000
 
-# The primary provider's terms: free requests per day, and the price in dollars of each further one.
-FREE_DAILY_REQUESTS = 200
-REQUEST_PRICE_USD = 0.005
-
 
 def requests(sites: DataFrame, corrections: DataFrame, country: str = COUNTRY) -> DataFrame:
     """The sites without a manual correction, each with the ``query_text`` to send to a provider."""

@@ -15,12 +15,27 @@ from sitecat.functions.numbers import floor_div, is_finite
 from sitecat.functions.text import id_text, or_default, shorten
 from sitecat.functions.times import LOCAL_ZONE, clock_text
 from sitecat.operators.lookups import with_brand
-from sitecat.operators.openings import OPENING_COUNTS, with_opening_counts
+from sitecat.operators.openings import AVAILABLE_SHIFT_COLUMNS, OPENING_COUNTS, with_opening_counts
+from sitecat.sources.schemas import OFFERS
 
 PAGE_SIZE = 500
 DESCRIPTION_LENGTH = 100
 NOT_GIVEN = "N/A"
 
+RECORD_SCHEMA = """
+    nombre_original string, id string, name string, city string, address string,
+    latitude double, longitude double, brand string,
+    shift_stats struct<total: bigint, enf: bigint, tcae: bigint, offers: bigint>,
+    pages bigint,
+    shifts array<struct<
+        shift_id: string, start_time: string, finish_time: string, specialization: string,
+        category: string, capacity: int>>,
+    offers array<struct<
+        offer_id: string, external_id: string, category: string, skill: string, contract_type: string,
+        salary_min: double, salary_max: double, salary_period: string, start_date: string, status: string,
+        job_description: string>>
+"""
+
 
 def _numbered(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
     """Number each site's rows by id. Rows of one id that differ are ordered by content, to be repeatable."""
@@ -30,7 +45,7 @@ def _numbered(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
 
 def shift_entries(available: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each site's shifts in order of id, with local clock times and no null text."""
-    shown = [name for name in available.columns if name not in ("facility_id", "id", "facility_name")]
+    shown = [name for name in AVAILABLE_SHIFT_COLUMNS if name not in ("facility_id", "id", "facility_name")]
     return _numbered(available, shown).select(
         "facility_id",
         "entry_no",
@@ -45,7 +60,7 @@ def shift_entries(available: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 def offer_entries(published: DataFrame) -> DataFrame:
     """Each site's offers in order of id, with shortened descriptions and no null codes."""
-    shown = [name for name in published.columns if name not in ("facility_id", "id")]
+    shown = [name for name in OFFERS.columns if name not in ("facility_id", "id")]
     codes = ["external_id", "category", "skill", "contract_type", "salary_period", "start_date", "status"]
     brief = published.withColumn("job_description", shorten(F.col("job_description"), DESCRIPTION_LENGTH, "..."))
     numbered = _numbered(brief.fillna("", subset=codes), shown)

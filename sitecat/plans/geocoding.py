@@ -11,12 +11,12 @@ from sitecat.defaults import PULL_TIME
 from sitecat.errors import MissingInputError
 from sitecat.functions.geo import SPAIN, Box
 from sitecat.operators import corrections, geocoding, positions
-from sitecat.operators.geocoding import COUNTRY, FREE_DAILY_REQUESTS
+from sitecat.operators.geocoding import COUNTRY
 from sitecat.operators.openings import available_shifts, shift_counts
 from sitecat.reporting import report
 from sitecat.sources import storage
 from sitecat.sources.delimited import read_written, write_delimited
-from sitecat.sources.geocoder_responses import with_answers
+from sitecat.sources.geocoder_responses import FREE_DAILY_REQUESTS, REQUEST_PRICE_USD, with_answers
 from sitecat.sources.schemas import CITY_CENTROIDS, CORRECTIONS, FACILITIES, GEOCODER_RESPONSES, SHIFTS
 from sitecat.sources.tables import Data, read_filled, read_optional, read_table
 
@@ -150,7 +150,7 @@ def geocoder_daily_usage(
     data: Data,
     *,
     free_requests: int = FREE_DAILY_REQUESTS,
-    price_usd: float = geocoding.REQUEST_PRICE_USD,
+    price_usd: float = REQUEST_PRICE_USD,
 ) -> DataFrame:
     """Track each provider's daily volume, success, needless repeats and cost."""
     return geocoding.daily_usage(read_table(spark, data, GEOCODER_RESPONSES), free_requests, price_usd)

@@ -7,14 +7,14 @@ text is a quoted one. ``read_cells`` is for files from elsewhere, whose header d
 from collections.abc import Collection
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitecat.algorithms.ordering import number_rows
 from sitecat.functions.columns import named, standardize_names
 from sitecat.functions.text import MISSING_TOKENS, null_if_in
-from sitecat.sources.storage import replacing
+from sitecat.sources.storage import write_counted
 
 # Quoted line breaks keep Spark from splitting a file, so no file may be more than one task's work.
 ROWS_PER_FILE = 500_000
@@ -35,11 +35,7 @@ _UNUSED_TEXT = uuid4().hex
 
 def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> int:
     """Replace the folder at ``path`` with the frame's rows, and return how many were written."""
-    written = Observation()
-    counted = frame.observe(written, F.count("*").alias("rows"))
-    with replacing(frame.sparkSession, path) as staging:
-        counted.write.options(**_WRITTEN, sep=separator, maxRecordsPerFile=ROWS_PER_FILE).csv(staging)
-    return written.get["rows"]
+    return write_counted(frame, path, "csv", **_WRITTEN, sep=separator, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:

@@ -163,6 +163,8 @@ BRAND_KEYWORDS = Table(
     position="seq",
 )
 
+QUESTIONS = Table("questions", schema_of(dataset=TEXT, question_id=LONG), required=("dataset", "question_id"))
+
 QUESTION_RESPONSES = Table(
     "question_responses",
     schema_of(response_id=LONG, dataset=TEXT, fetched_at=INSTANT, http_status=INT, body=TEXT),

@@ -36,7 +36,7 @@ def _by_separator(build: Callable[[str], Column]) -> Column:
 
 def _content() -> Column:
     content = F.col("content")
-    return F.when(content.startswith("﻿"), F.substr(content, F.lit(2))).otherwise(content)
+    return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
 
 
 def _is_well_quoted(separator: str) -> Column:

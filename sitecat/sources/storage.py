@@ -12,7 +12,8 @@ from functools import cache
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from sitecat.errors import SettingError
 
@@ -38,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, with the scheme of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether Spark completed the write that made this folder."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
@@ -164,3 +171,16 @@ def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     with replacing(spark, path) as staging:
         frame.write.partitionBy(*partition_by).parquet(staging)
     return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+
+
+def write_counted(frame: DataFrame, path: str, file_format: str, **options: object) -> int:
+    """Replace the folder at ``path`` with the frame's rows, and count them on the way."""
+    written = Observation()
+    with replacing(frame.sparkSession, path) as staging:
+        frame.observe(written, F.count("*").alias("rows")).write.save(staging, file_format, **options)
+    return written.get["rows"]
+
+
+def write_json(frame: DataFrame, path: str) -> int:
+    """Write UTF-8 JSON lines in which every record has every key, and return their number."""
+    return write_counted(frame, path, "json", ignoreNullFields=False)
