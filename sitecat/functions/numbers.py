@@ -17,11 +17,20 @@ def is_finite(number: Column) -> Column:
     return F.abs(number) < float("inf")
 
 
+def finite_or_null(number: Column) -> Column:
+    return F.when(is_finite(number), number)
+
+
 def positive_or_null(number: Column) -> Column:
     """The number if it is finite and above zero."""
     return F.when((number > 0) & is_finite(number), number)
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """The nearest value within a range. Null stays null."""
+    return F.when(number < low, low).when(number > high, high).otherwise(number)
+
+
 def parse_decimal(text: Column) -> Column:
     """Read a decimal with optional sign, point and exponent. Words and decimal commas give null."""
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
@@ -29,7 +38,7 @@ def parse_decimal(text: Column) -> Column:
 
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
-    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+    return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("int")
 
 
 def repeatable_sum(number: Column) -> Column:

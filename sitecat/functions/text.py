@@ -1,6 +1,6 @@
 """Expressions that repair, split, fold and shorten hand-typed text."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,9 +84,9 @@ def shorten(text: Column, length: int, ending: str = "") -> Column:
     return F.when(F.length(text) > length, cut).otherwise(text)
 
 
-def null_if_in(text: Column, tokens: Collection[str] = MISSING_TOKENS) -> Column:
-    """Null where the whole text is one of the tokens."""
-    return F.when(~text.isin(*tokens), text) if tokens else text
+def null_if_missing(text: Column) -> Column:
+    """Null where the whole text is one of the ``MISSING_TOKENS``."""
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def null_if_empty(text: Column) -> Column:
@@ -98,10 +98,13 @@ def or_default(value: Column | str, default: object) -> Column:
 
 
 def id_text(identifier: Column) -> Column:
-    """An id as display text: '' for null, and without the '.0' left by a trip through floating point."""
-    is_whole_float = F.typeof(identifier).isin("double", "float") & (identifier.try_cast("double") % 1 == 0)
-    digits = F.when(is_whole_float, identifier.try_cast("decimal(38,0)").cast("string"))
-    return F.coalesce(digits, F.regexp_replace(identifier.cast("string"), r"\.0\z", ""), F.lit(""))
+    """An id as display text: '' if missing, and without the '.0' left by a trip through floating point."""
+    is_float, number = F.typeof(identifier).isin("double", "float"), identifier.try_cast("double")
+    # A plain cast would write a large whole number as '1.2345678E7'.
+    digits = identifier.try_cast("decimal(38,0)").cast("string")
+    from_float = F.when(F.isnan(number), "").when(number % 1 == 0, digits)
+    from_text = F.regexp_replace(identifier.cast("string"), r"\.0\z", "")
+    return F.coalesce(F.when(is_float, from_float), from_text, F.lit(""))
 
 
 def keywords_in(text: Column, keywords: Sequence[str]) -> Column:

@@ -1,8 +1,8 @@
 """Estimating what an offer pays: the median of similar offers, adjusted for its skills and its city.
 
-Offers are dealt into folds by id, and each is estimated only from the other folds, so an estimate is an
-honest yardstick for the offer's own salary. Work is on log pay, and medians and clipped deviations keep
-mistyped amounts from counting.
+Offers are dealt into folds by id. Each fold has a model of its own, learned from the other folds only, so
+an estimate is an honest yardstick for the offer's own salary. Work is on log pay, and medians and clipped
+deviations keep mistyped amounts from counting.
 """
 
 import math
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
 from sitecat.functions.columns import record
-from sitecat.functions.numbers import repeatable_sum
+from sitecat.functions.numbers import clamp, repeatable_sum
 from sitecat.functions.text import fold, or_default, split_list
 from sitecat.operators.pay import stated_pay
 from sitecat.sources.storage import materialize
@@ -22,8 +22,8 @@ FOLDS = 5
 # Paid periods in a year. They only matter for offers whose own period has too few salaries to learn from.
 PERIODS_PER_YEAR = {"HOUR": 1700, "MONTH": 12, "YEAR": 1}
 
-# From the most general kind of offer to the most specific; the last with enough salaries counts.
-_KINDS = ("salary_period", "category", "contract_type")
+# What makes offers similar, most important first. As many as still leave enough salaries are used.
+_KIND = ("salary_period", "category", "contract_type")
 _ENOUGH_SALARIES = 3
 # Log pay is binned this finely for medians, which bounds their memory however many offers there are.
 _BINS_PER_UNIT = 200
@@ -34,12 +34,11 @@ _SMOOTHING = 5.0
 def estimate_pay(offers: DataFrame, sites: DataFrame) -> DataFrame:
     """Each distinct offer with a known pay period: its ``stated_pay`` and its ``estimated_pay``."""
     described = materialize(_describe(offers, sites), "offers")
-    typical = materialize(_with_typical_pay(described), "typical-pay")
-    log_pay = F.col("typical") + or_default("adjustment", 0.0) - F.col("log_periods")
-    within_range = F.least(F.greatest(F.exp(log_pay), F.lit(sys.float_info.min)), F.lit(sys.float_info.max))
-    return typical.join(_adjustments(typical), "id", "left").select(
-        "id", "salary_period", "stated_pay", F.when(log_pay.isNotNull(), within_range).alias("estimated_pay")
-    )
+    compared = attach(described, materialize(_typical_pay(described), "typical-pay"), _KIND)
+    typical = F.try_element_at("typical", "fold")
+    pay = F.exp(typical + or_default("adjustment", 0.0) - F.col("log_periods"))
+    estimate = clamp(pay, sys.float_info.min, sys.float_info.max).alias("estimated_pay")
+    return compared.join(_adjustments(compared), "id", "left").select("id", "salary_period", "stated_pay", estimate)
 
 
 def error_figures() -> list[Column]:
@@ -50,10 +49,10 @@ def error_figures() -> list[Column]:
 
 def _describe(offers: DataFrame, sites: DataFrame) -> DataFrame:
     period = F.col("salary_period")
-    log_periods = F.coalesce(*[F.when(period == name, math.log(count)) for name, count in PERIODS_PER_YEAR.items()])
+    log_periods = F.coalesce(*[F.when(period == name, math.log(n)) for name, n in PERIODS_PER_YEAR.items()])
     distinct = (
         offers.where(period.isin(*PERIODS_PER_YEAR))
-        .select("id", "facility_id", "skill", *_KINDS, stated_pay().alias("stated_pay"))
+        .select("id", "facility_id", "skill", *_KIND, stated_pay().alias("stated_pay"))
         .distinct()
     )
     cities = sites.select(F.col("id").alias("facility_id"), "address_city")
@@ -69,44 +68,48 @@ def _describe(offers: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-def _as_examples(offers: DataFrame) -> DataFrame:
-    """Each offer with a salary, once for every ``fold`` that may learn from it: all but its own."""
-    other_folds = F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))
-    return offers.where(F.col("log_yearly").isNotNull()).withColumn("fold", F.explode(other_folds))
+def _for_other_models(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``model`` that may learn from it: all but that of its own fold."""
+    return rows.withColumn("model", F.explode(F.lit(list(range(FOLDS))))).where(F.col("model") != F.col("fold"))
+
+
+def _with_broader_kinds(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``kind`` it is of, from any offer at ``depth`` 0 to its very own."""
+    kinds = [F.concat_ws(" ", F.lit("offer"), *_KIND[:depth]) for depth in range(len(_KIND) + 1)]
+    return rows.select("*", F.posexplode(F.array(*kinds)).alias("depth", "kind"))
 
 
-def _with_typical_pay(offers: DataFrame) -> DataFrame:
-    """Add ``typical``: the median log yearly pay of the most specific kind with enough salaries."""
-    depths = range(len(_KINDS), -1, -1)
-    kinds = {depth: F.concat_ws(" ", "fold", *_KINDS[:depth]) for depth in depths}
-    binned = offers.groupBy("fold", *_KINDS, F.floor(F.col("log_yearly") * _BINS_PER_UNIT + 0.5).alias("log_yearly"))
+def _typical_pay(offers: DataFrame) -> DataFrame:
+    """For each kind of offer, a map ``typical`` from each model to its median log yearly pay."""
+    pay_bin = F.floor(F.col("log_yearly") * _BINS_PER_UNIT + 0.5).alias("bin")
+    histogram = offers.dropna(subset="log_yearly").groupBy("fold", *_KIND, pay_bin).count()
     medians = (
-        _as_examples(binned.count())
-        .select("log_yearly", "count", F.inline(F.array(*[record(depth=n, kind=kind) for n, kind in kinds.items()])))
-        .groupBy("depth", "kind")
-        .agg(
-            (F.percentile("log_yearly", 0.5, F.col("count")) / _BINS_PER_UNIT).alias("median"),
-            F.sum("count").alias("salaries"),
-        )
+        _with_broader_kinds(_for_other_models(histogram))
+        .groupBy("model", "depth", "kind")
+        .agg(F.percentile("bin", 0.5, F.col("count")).alias("bin"), F.sum("count").alias("salaries"))
         .where((F.col("salaries") >= _ENOUGH_SALARIES) | (F.col("depth") == 0))
     )
-    medians = materialize(medians.select("kind", "median"), "median-pay")
-    offers = offers.withColumn("typical", F.lit(None).cast("double"))
-    for kind in kinds.values():
-        matched = attach(offers.withColumn("kind", kind), medians, "kind")
-        offers = matched.withColumn("typical", F.coalesce("typical", "median")).drop("kind", "median")
-    return offers
+    return (
+        _with_broader_kinds(offers.select(*_KIND).distinct())
+        .join(medians, ["depth", "kind"])
+        .groupBy(*_KIND, "model")
+        .agg((F.max_by("bin", "depth") / _BINS_PER_UNIT).alias("median"))
+        .groupBy(*_KIND)
+        .agg(F.map_from_entries(F.collect_list(F.struct("model", "median"))).alias("typical"))
+    )
 
 
-def _adjustments(typical: DataFrame) -> DataFrame:
+def _adjustments(compared: DataFrame) -> DataFrame:
     """Per offer, how much its city and, on average, its skills pay above the typical."""
     skills = F.transform("skills", lambda skill: record(trait="skill", value=skill, share=1 / F.size("skills")))
     city = record(trait="city", value=F.col("address_city"), share=1.0)
-    traits = typical.select("id", "fold", "log_yearly", "typical", F.inline(F.concat(skills, F.array(city))))
-    deviation = F.greatest(F.least(F.col("log_yearly") - F.col("typical"), F.lit(_MAX_DEVIATION)), F.lit(-_MAX_DEVIATION))
-    share = F.col("share")
-    effect = repeatable_sum(deviation * share) / (repeatable_sum(share * share) + _SMOOTHING)
-    keys = ["fold", "trait", "value"]
-    effects = _as_examples(traits).groupBy(*keys).agg(effect.alias("effect"))
+    traits = compared.select("id", "fold", "log_yearly", "typical", F.inline(F.concat(skills, F.array(city))))
+    above_typical = F.col("log_yearly") - F.try_element_at("typical", "model")
+    deviation, share = clamp(above_typical, -_MAX_DEVIATION, _MAX_DEVIATION), F.col("share")
+    effects = (
+        _for_other_models(traits.dropna(subset="log_yearly"))
+        .groupBy(F.col("model").alias("fold"), "trait", "value")
+        .agg((repeatable_sum(deviation * share) / (repeatable_sum(share * share) + _SMOOTHING)).alias("effect"))
+    )
     adjustment = repeatable_sum(F.col("effect") * share).alias("adjustment")
-    return attach(traits, effects, keys, "inner").groupBy("id").agg(adjustment)
+    return attach(traits, effects, ["fold", "trait", "value"], "inner").groupBy("id").agg(adjustment)

@@ -142,9 +142,22 @@ def totals_by_city_and_brand(counted: DataFrame, centroids: DataFrame, keywords:
             *[F.sum(name).alias(name) for name in OPENING_COUNTS],
         )
     )
-    level = F.get(F.lit(["city_brand", "city", "brand", "all"]), F.grouping_id().cast("int"))
-    totals = pairs.cube("city", "brand").agg(level.alias("level"), *[F.sum(name).alias(name) for name in measures])
-    return totals.select("level", "city", "brand", *measures)
+    city, brand, any_value = F.col("city"), F.col("brand"), F.lit(None).cast("string")
+    overall = record(level="all", city=any_value, brand=any_value)
+    levels = F.array(
+        record(level="city_brand", city=city, brand=brand),
+        record(level="city", city=city, brand=any_value),
+        record(level="brand", city=any_value, brand=brand),
+        overall,
+    )
+    # Unlike a cube, this has its overall row even when there are no sites.
+    always = counted.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(overall)))
+    return (
+        pairs.select(F.inline(levels), *measures)
+        .unionByName(always, allowMissingColumns=True)
+        .groupBy("level", "city", "brand")
+        .agg(*[or_default(F.sum(name), 0).alias(name) for name in measures])
+    )
 
 
 def top_sites(sites: DataFrame, available: DataFrame, centroids: DataFrame, places: int = TOP_SITES) -> DataFrame:

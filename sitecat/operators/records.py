@@ -2,6 +2,7 @@
 
 One site can hold a large share of all openings, so lists are numbered without gathering a site in one
 task, and are nested a page at a time: the record holds the first page and further pages stand alone.
+Records are meant for JSON, which has no NaN or infinity, so they hold null instead.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
 from sitecat.algorithms.ordering import number_rows
-from sitecat.functions.numbers import floor_div, is_finite
+from sitecat.functions.numbers import finite_or_null, floor_div
 from sitecat.functions.text import id_text, or_default, shorten
 from sitecat.functions.times import LOCAL_ZONE, clock_text
 from sitecat.operators.lookups import with_brand
@@ -78,9 +79,8 @@ def site_summaries(
         or_default("nombre_correcto", NOT_GIVEN).alias("name"),
         or_default("ciudad", NOT_GIVEN).alias("city"),
         or_default("direccion", NOT_GIVEN).alias("address"),
-        # JSON has no NaN or infinity.
-        F.when(is_finite(F.col("latitud_corregida")), F.col("latitud_corregida")).alias("latitude"),
-        F.when(is_finite(F.col("longitud_corregida")), F.col("longitud_corregida")).alias("longitude"),
+        finite_or_null(F.col("latitud_corregida")).alias("latitude"),
+        finite_or_null(F.col("longitud_corregida")).alias("longitude"),
     )
     branded = with_brand(listed, keywords).drop("keyword")
     return with_opening_counts(branded, available, published, site_id="facility_id")
@@ -98,6 +98,7 @@ def entry_pages(shifts: DataFrame, offers: DataFrame, page_size: int = PAGE_SIZE
             "facility_id", page_no.alias("page_no"), F.struct("entry_no", entry.alias("entry")).alias(name)
         )
 
+    offers = offers.withColumns({name: finite_or_null(F.col(name)) for name in ("salary_min", "salary_max")})
     both = nested(shifts, "shifts").unionByName(nested(offers, "offers"), allowMissingColumns=True)
     lists = [F.sort_array(F.collect_list(name))["entry"].alias(name) for name in ("shifts", "offers")]
     return both.groupBy("facility_id", "page_no").agg(*lists)

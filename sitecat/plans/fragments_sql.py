@@ -11,7 +11,8 @@ def in_box(latitude: str = "address_latitude", longitude: str = "address_longitu
 
 
 def missing(number: str) -> str:
-    return f"coalesce(isnan({number}), true)"
+    # Parquet statistics leave NaN out, from which DuckDB wrongly concludes that isnan is always false.
+    return f"coalesce(CAST({number} AS VARCHAR) LIKE '%nan', true)"
 
 
 def metres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> str:

@@ -1,13 +1,13 @@
 """What the jobs in ``map_views`` return, in DuckDB SQL."""
 
-from sitecat.plans.fragments_sql import in_box, items
+from sitecat.plans.fragments_sql import in_box, items, missing
 from sitecat.plans.geocoding_sql import COMBINED_CORRECTIONS
 from sitecat.plans.openings_sql import OPENING_COUNTS
 from sitecat.plans.sites_sql import CLEAN_SITES
 
 _LISTED_POSITIONS = f"""(
     SELECT latitud_corregida AS latitude, longitud_corregida AS longitude, nombre_original, facility_id
-    FROM ({COMBINED_CORRECTIONS}) WHERE NOT isnan(latitude) AND NOT isnan(longitude)
+    FROM ({COMBINED_CORRECTIONS}) WHERE NOT {missing("latitude")} AND NOT {missing("longitude")}
 )"""
 
 _SELECTABLE_SITES = f"""(

@@ -30,7 +30,7 @@ SELECT * FROM (SELECT *, {_repaired("original")} AS repaired FROM ({_TEXT_VALUES
 
 TEXT_PROFILE = f"""
 SELECT column_name,
-    count(*) FILTER (original IS NULL) AS nulls,
+    count(id) FILTER (original IS NULL) AS nulls,
     count(*) FILTER (blank) AS blanks,
     count(*) FILTER (NOT blank AND regexp_matches(original, '^{WHITE_SPACE}|{WHITE_SPACE}$')) AS padded,
     count(*) FILTER (repaired <> original) AS garbled,
@@ -41,7 +41,7 @@ SELECT column_name,
 FROM (
     SELECT *, {_repaired("original")} AS repaired, regexp_full_match(original, '{WHITE_SPACE}*') AS blank,
         count(original) OVER (PARTITION BY column_name, original) AS frequency
-    FROM ({_TEXT_VALUES})
+    FROM unnest({_TEXT_COLUMNS}) AS names(column_name) LEFT JOIN ({_TEXT_VALUES}) USING (column_name)
 ) GROUP BY column_name
 """
 

@@ -31,7 +31,7 @@ GROUP BY orphan.id, facility_id
 """
 
 OPEN_HOURS = f"""
-SELECT local_day, category, count(*) AS shifts, sum(capacity * overlap) / 3600e6 AS staff_hours
+SELECT local_day, category, count(*) AS shifts, sum(capacity * CAST(overlap AS HUGEINT)) / 3600e6 AS staff_hours
 FROM (
     SELECT category, capacity,
         CAST(timezone('Europe/Madrid', start_time_utc) AS DATE) + CAST(days_on AS INTEGER) AS local_day,

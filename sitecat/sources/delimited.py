@@ -4,7 +4,6 @@ What ``write_delimited`` writes, ``read_written`` returns value for value: null
 text is a quoted one. ``read_cells`` is for files from elsewhere, whose header decides the columns.
 """
 
-from collections.abc import Collection
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from sitecat.algorithms.ordering import number_rows
 from sitecat.functions.columns import named, standardize_names
-from sitecat.functions.text import MISSING_TOKENS, null_if_in
-from sitecat.sources.storage import write_counted
+from sitecat.functions.text import null_if_missing
+from sitecat.sources.storage import is_finished, write_counted
 
 # Quoted line breaks keep Spark from splitting a file, so no file may be more than one task's work.
 ROWS_PER_FILE = 500_000
@@ -23,6 +22,7 @@ _FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
@@ -44,19 +44,16 @@ def read_written(spark: SparkSession, path: str, schema: StructType, separator:
     return spark.read.schema(schema).options(**_WRITTEN, **strict, sep=separator, multiLine=True).csv(path)
 
 
-def read_cells(
-    spark: SparkSession,
-    path: str,
-    separator: str = ",",
-    missing: Collection[str] = MISSING_TOKENS,
-    position: str | None = None,
-) -> DataFrame:
-    """Read files that share one header as text columns with standard names and nulls for missing values.
+def read_cells(spark: SparkSession, path: str, separator: str = ",", position: str | None = None) -> DataFrame:
+    """Read files that share one header as text columns with standard names.
 
-    If the header has no column ``position``, one is added that numbers the records in file order.
+    In files from elsewhere, empty text and tokens like 'N/A' mean null; a folder that a job wrote is read
+    exactly. If the header has no column ``position``, one is added that numbers the records in file order.
     """
-    raw = spark.read.options(**_FORMAT, sep=separator, multiLine=True, enforceSchema=False).csv(path)
-    cells = [null_if_in(named(name), missing).alias(name) for name in raw.columns]
+    is_own = is_finished(spark, path)
+    options = {**_WRITTEN, "nullValue": _UNUSED_TEXT} if is_own else _FORMAT
+    raw = spark.read.options(**options, sep=separator, multiLine=True, enforceSchema=False).csv(path)
+    cells = [named(name) if is_own else null_if_missing(named(name)).alias(name) for name in raw.columns]
     table = standardize_names(raw.select(*cells))
     if position is None or position in table.columns:
         return table

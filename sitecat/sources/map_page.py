@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.errors import MissingInputError
+from sitecat.functions.numbers import clamp
 from sitecat.operators.openings import ALL_SETTINGS
 from sitecat.sources import storage
 
@@ -46,7 +47,7 @@ def _curve_position() -> Column:
     """The entry's place on a Z-order curve over the globe. Positions beyond the globe count as its edge."""
 
     def cell(name: str, limit: int) -> Column:
-        share = (F.greatest(F.least(F.col(name), F.lit(limit)), F.lit(-limit)) + limit) / (2 * limit)
+        share = (clamp(F.col(name), -limit, limit) + limit) / (2 * limit)
         return F.floor(share * (2**_CURVE_BITS - 1))
 
     def spread(number: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitecat.functions.columns import standard_name
 from sitecat.functions.numbers import parse_decimal
-from sitecat.functions.text import id_text, null_if_in, or_default
+from sitecat.functions.text import id_text, null_if_missing, or_default
 
 SEPARATORS = (",", ";")
 
@@ -98,7 +98,7 @@ def cells(files: DataFrame) -> DataFrame:
             "record_no",
             (F.col("place") + 1).alias("column_no"),
             F.col("column.header").alias("column_name"),
-            null_if_in(F.col("column.cells")).alias("cell"),
+            null_if_missing(F.col("column.cells")).alias("cell"),
         )
     )
 
@@ -108,7 +108,7 @@ def standardize(files: DataFrame) -> DataFrame:
 
     def first_filled(headers: tuple[str, ...]) -> Column:
         def under(wanted: str) -> Column:
-            named = F.zip_with("header", "cells", lambda name, cell: F.when(name == wanted, null_if_in(cell)))
+            named = F.zip_with("header", "cells", lambda name, cell: F.when(name == wanted, null_if_missing(cell)))
             return F.when(F.array_contains("header", wanted), F.get(F.array_compact(named), 0))
 
         return F.coalesce(*map(under, headers))

@@ -14,17 +14,33 @@ from sitecat.operators.positions import position_problem
 from sitecat.sources import responses
 from sitecat.sources.geocoder_responses import with_answers
 from sitecat.sources.keyed_table import KeyedTable
-from sitecat.sources.schemas import CORRECTIONS, FACILITY_CHANGES, GEOCODER_RESPONSES, QUESTION_RESPONSES, SHIFTS
+from sitecat.sources.schemas import (
+    CORRECTIONS,
+    FACILITY_CHANGES,
+    GEOCODER_RESPONSES,
+    LONG,
+    QUESTION_RESPONSES,
+    SHIFTS,
+    TEXT,
+    schema_of,
+)
 from sitecat.sources.storage import output_folder
 from sitecat.sources.tables import Data, read_optional
 from sitecat.streaming.runner import CATCH_UP, Pace, keep_current, read_stream, run_batches
 
 
+def refused_responses(spark: SparkSession, output: str) -> KeyedTable:
+    """The table in which ``stream_land_shifts`` records the responses it refuses."""
+    path = f"{output}/stream_land_shifts/refused_responses"
+    return KeyedTable(spark, path, schema_of(response_id=LONG, outcome=TEXT), ["response_id"])
+
+
 def stream_land_shifts(
     spark: SparkSession, data: Data, *, output: str | None = None, now: datetime = PULL_TIME, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land the available shifts of each arriving response once, and record the responses that are refused."""
-    folder = f"{output_folder(spark, output)}/stream_land_shifts"
+    output = output_folder(spark, output)
+    folder = f"{output}/stream_land_shifts"
     arriving = read_stream(spark, data, QUESTION_RESPONSES, pace).where(F.col("dataset") == SHIFTS.name)
     parsed = responses.records_and_refusals(arriving.dropDuplicates(["response_id"]), SHIFTS)
     origin = ["response_id", "record_no"]
@@ -33,7 +49,7 @@ def stream_land_shifts(
         return rows.where(is_available(now)).select(*origin, *AVAILABLE_SHIFT_COLUMNS)
 
     shifts = KeyedTable(spark, f"{folder}/available_shifts", available(parsed).schema, origin)
-    refused = KeyedTable(spark, f"{folder}/refused_responses", responses.refusals_of(parsed).schema, origin[:1])
+    refused = refused_responses(spark, output)
 
     def land(batch: DataFrame, version: int) -> None:
         batch.persist()

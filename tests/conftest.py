@@ -4,7 +4,10 @@ from pathlib import Path
 
 import pytest
 
+from sitecat.algorithms import edit_distance, joins, ordering, proximity
 from sitecat.session import build_session
+from tests.awkward import awkward_tables
+from tests.support import store
 
 
 @pytest.fixture(scope="session")
@@ -31,9 +34,22 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def any_sample(request, data_root) -> str:
-    """The usual sample tables, and their copy with extra nulls, repeats and shuffled rows."""
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return store(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=int(os.environ.get("AWKWARD_SEED", 1))))
+
+
+@pytest.fixture(scope="session")
+def nothing(tmp_path_factory) -> str:
+    """Every table, without a row."""
+    return store(tmp_path_factory.mktemp("nothing"), dict.fromkeys(awkward_tables(seed=1), []))
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "awkward"])
+def any_sample(request, data_root, awkward) -> str:
+    """The sample tables, their copy with extra nulls and repeats, and the tables of edge cases."""
+    if request.param == "awkward":
+        return awkward
     folder = data_root / request.param
     if request.param == "odd" and not folder.exists():
         pytest.skip("the test data has no odd copy")
@@ -60,3 +76,13 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, settings):
+    """Lower every size threshold, so that small tables take the paths meant for large and skewed ones."""
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 7)
+    monkeypatch.setattr(joins, "INLINE_ROWS", 1)
+    monkeypatch.setattr(edit_distance, "CROWD", 2)
+    monkeypatch.setattr(proximity, "LISTED_POINTS", 1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

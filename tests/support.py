@@ -1,7 +1,11 @@
 """Building small tables and comparing results."""
 
+import csv
+import io
+import json
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -41,6 +45,19 @@ def load(folder: str, table: Table) -> list[dict]:
     return pq.read_table(f"{folder}/{table.name}.parquet").to_pylist()
 
 
+def read_csv(folder: Path, separator: str = ",") -> list[dict]:
+    """A written table as another program's CSV reader sees it."""
+    rows = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            rows += csv.DictReader(lines, delimiter=separator, strict=True)
+    return rows
+
+
+def read_json(folder: Path) -> list[dict]:
+    return [json.loads(line) for part in sorted(folder.glob("*.json")) for line in part.read_bytes().splitlines()]
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
@@ -84,3 +101,15 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | pa.Table | I
     for found_row, wanted_row in zip(found, wanted, strict=False):
         assert _is_same(found_row, wanted_row), f"found {found_row}, wanted {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def final_plan(result: DataFrame) -> str:
+    """The plan as adapted while it ran."""
+    result.collect()
+    return plan_of(result)

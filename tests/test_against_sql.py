@@ -2,6 +2,7 @@
 
 import pytest
 
+from sitecat.errors import MissingInputError
 from sitecat.plans import (
     catalog,
     catalog_sql,
@@ -108,3 +109,34 @@ def compare(spark, job, folder):
 @every_job
 def test_sample_tables(spark, job, any_sample):
     compare(spark, job, any_sample)
+
+
+@every_job
+def test_empty_tables(spark, job, nothing):
+    if job in (sites.clean_sites, coordinates.audit_coordinates, geocoding.combine_corrections):
+        with pytest.raises(MissingInputError):
+            job(spark, nothing)
+    else:
+        compare(spark, job, nothing)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        sites.tag_site_brands,
+        coordinates.city_fallback,
+        coordinates.nearest_city_check,
+        coordinates.suggest_correction_matches,
+        geocoding.geocode_problem_sites,
+        geocoding.plan_geocoding_quota,
+        openings.site_shift_entries,
+        openings.site_offer_entries,
+        staffing.offer_pay_by_skill,
+        neighbours.nearest_open_sites,
+        neighbours.nearby_site_clusters,
+        changes.site_location_history,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_paths_for_large_tables(spark, job, awkward, as_if_large):
+    compare(spark, job, awkward)
