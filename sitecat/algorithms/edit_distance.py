@@ -12,7 +12,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.algorithms.joins import attach
+from sitecat.algorithms.joins import attach, spread
 from sitecat.sources.storage import materialize
 
 # A signature is compared directly if at most this many known texts share it, and is refined otherwise.
@@ -27,26 +27,36 @@ def close_pairs(sought: DataFrame, known: DataFrame, max_edits: int) -> DataFram
     probes, index = _unsigned(sought, "sought"), _unsigned(known, "known")
     candidates = []
     while True:
-        probes = _sign(probes, "sought", max_edits, max_shift=max_edits)
-        index = _sign(index, "known", max_edits, max_shift=0)
-        index = materialize(attach(index, probes.select("signature").distinct(), "signature", "semi"), "signed")
-        # Once at most max_edits characters are left out, only so many texts can differ in them.
-        divisible = index.where(F.length("rest") > max_edits).groupBy("signature").count()
-        crowded = divisible.where(F.col("count") > CROWD).select("signature")
-        is_last = crowded.isEmpty()
-        sparse = index if is_last else attach(index, crowded, "signature", "anti")
-        candidates.append(probes.drop("rest").join(sparse.drop("rest"), "signature").drop("signature"))
-        if is_last:
+        signed = _sign(probes, "sought", max_edits, max_edits), _sign(index, "known", max_edits, max_shift=0)
+        shared = materialize(_shared_signatures(*signed, max_edits), "signatures")
+        probes, index = (attach(side, shared, "signature", "inner") for side in signed)
+        if shared.where("crowded").isEmpty():
+            candidates.append(_pairs(probes, index))
             break
-        index = attach(index, crowded, "signature", "semi")
-        probes = materialize(attach(probes, crowded, "signature", "semi").distinct(), "probes")
+        probes, index = materialize(probes.distinct(), "probes"), materialize(index, "index")
+        candidates.append(_pairs(probes, index))
+        probes, index = spread(probes.where("crowded"), "sought"), spread(index.where("crowded"), "known")
     edits = F.levenshtein("sought", "known", max_edits)
     pairs = reduce(DataFrame.unionByName, candidates).withColumn("edits", edits)
     return pairs.where(F.col("edits") >= 0).distinct()
 
 
 def _unsigned(texts: DataFrame, name: str) -> DataFrame:
-    return texts.toDF(name).withColumns({"signature": F.lit(0).cast("bigint"), "rest": F.col(name)})
+    distinct = spread(texts.toDF(name), name)
+    return distinct.withColumns({"signature": F.lit(0).cast("bigint"), "rest": F.col(name)})
+
+
+def _shared_signatures(probes: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
+    """The signatures that both sides have, found without shuffling a text, and whether they are ``crowded``."""
+    # Once at most max_edits characters are left out, the alphabet limits how many texts differ in them.
+    crowded = F.count_if(F.length("rest") > max_edits) > CROWD
+    known = index.groupBy("signature").agg(crowded.alias("crowded"))
+    return known.join(probes.select("signature").distinct().hint("merge"), "signature", "semi")
+
+
+def _pairs(probes: DataFrame, index: DataFrame) -> DataFrame:
+    sparse = ~F.col("crowded")
+    return probes.where(sparse).join(index.where(sparse), "signature").select("sought", "known")
 
 
 def _layouts(gaps: int, max_shift: int) -> list[list[int]]:

@@ -5,7 +5,7 @@ Every pass is stored in shared storage, so plans stay short and a lost executor
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
@@ -16,15 +16,15 @@ from sitecat.sources.storage import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of undirected ``links`` (a, b): one row (node, component) per linked node.
 
-    The label is one of the component's nodes. Each pass merges every node into the neighbour with the
-    lowest hash and drops the links that this closes, which removes a constant share of the nodes whatever
-    the graph's shape (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    A node's neighbours are only ever aggregated, never gathered, so hubs are harmless.
+    The label is one of the component's nodes. Each pass merges every node into a nearby one of low hash
+    and drops the links that this closes, a variant of randomized contraction (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). A node's neighbours are only ever aggregated, never
+    gathered, and a hub merges with all its leaves in one pass.
     """
     links = materialize(_distinct_links(links), "links")
     merges = []
     while not links.isEmpty():
-        merge = _lowest_neighbour(links, seed=len(merges))
+        merge = materialize(_merge_targets(links, seed=len(merges)), "merges")
         merges.append(merge)
         for end in ("a", "b"):
             links = attach(links, merge.toDF(end, "component"), end, "inner")
@@ -40,11 +40,17 @@ def _distinct_links(links: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    ends = [record(rank=F.xxhash64(F.lit(seed), end), node=F.col(end)) for end in ("a", "b")]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """For each node, its neighbour of lowest hash or that neighbour's own such choice, whichever is lower."""
+
+    def ranked(node: str) -> Column:
+        return record(rank=F.xxhash64(F.lit(seed), node), node=F.col(node))
+
+    a, b = F.col("a"), F.col("b")
+    both_ways = links.select(F.inline(F.array(record(node=a, other=b), record(node=b, other=a))))
+    choices = both_ways.groupBy("node").agg(F.min_by("other", ranked("other")["rank"]).alias("choice"))
+    two_steps = attach(choices, choices.toDF("choice", "onward"), "choice")
+    return two_steps.select("node", F.least(ranked("choice"), ranked("onward"))["node"].alias("component"))
 
 
 def _relabel(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -44,6 +44,17 @@ def last_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
     return rows.groupBy(*_names(keys)).agg(chosen).select(*_names(keys), "_row.*")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by a key that few share, before a step that costs far more than their size suggests.
+
+    Left alone, Spark would give a small input to a few tasks however much work each row turns into.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Spark would skip repartitioning by the bare keys after an aggregation on them, and then coalesce.
+    return rows.repartition(tasks, F.xxhash64(*keys))
+
+
 def inline_if_small(table: DataFrame, order: str) -> Column | None:
     """The table as a constant array of structs sorted by ``order``; None if it is too large for that."""
     head = table.orderBy(order).limit(INLINE_ROWS + 1)

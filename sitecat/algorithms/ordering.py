@@ -19,6 +19,11 @@ _SAMPLES_PER_SLICE = 10
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+def largest_group_of(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows of the commonest key."""
+    return rows.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+
+
 class OrderedRows:
     """Rows in ascending ``order`` within each value of ``keys``. Each method adds a column to them.
 
@@ -30,7 +35,9 @@ class OrderedRows:
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], largest_group: int | None = None
     ) -> None:
         self._keys = list(keys)
-        self._is_cut = (rows.count() if largest_group is None else largest_group) > ROWS_PER_SLICE
+        if largest_group is None:
+            largest_group = largest_group_of(rows, keys)
+        self._is_cut = largest_group > ROWS_PER_SLICE
         if self._is_cut:
             # A stored random tie-break lets cuts fall even among rows that are exact copies.
             self._order = [*order, "_tie"]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.graphs import connected_components
-from sitecat.algorithms.joins import attach
+from sitecat.algorithms.joins import attach, spread
 from sitecat.functions.columns import record
 from sitecat.functions.geo import METRES_PER_DEGREE, Box, arc_metres, distance_m, whole_metres
 from sitecat.sources.storage import materialize
@@ -41,9 +41,17 @@ class _Grid:
     def y(self, lat: Column) -> Column:
         return F.floor(lat / self.height)
 
+    def place(self, points: DataFrame) -> DataFrame:
+        return points.withColumns({"x": self.x(F.col("lon")), "y": self.y(F.col("lat"))})
+
+    def keep(self, points: DataFrame, cells: DataFrame) -> DataFrame:
+        """The points that lie in the cells (x, y)."""
+        inside = attach(self.place(points), cells.select("x", "y").distinct(), ["x", "y"], "semi")
+        return materialize(inside.select("id", "lat", "lon"), "points")
+
     def summarize(self, points: DataFrame, listed: int) -> DataFrame:
         """One row per occupied cell: x, y, its ``points`` of lowest id, ``next_id`` after them, ``bounds``."""
-        placed = points.withColumns({"x": self.x(F.col("lon")), "y": self.y(F.col("lat"))})
+        placed = self.place(points)
         box = record(south=F.min("lat"), north=F.max("lat"), west=F.min("lon"), east=F.max("lon"))
         bounds = placed.groupBy("x", "y").agg(box.alias("bounds"))
         # Spark applies a limit on row_number within each task before it shuffles.
@@ -70,39 +78,57 @@ def _least_distance(a: Column, b: Column) -> Column:
 
 
 def nearest_points(origins: DataFrame, points: DataFrame, count: int, within_m: int) -> DataFrame:
-    """For each distinct origin (lat, lon), its ``count`` nearest points at most ``within_m`` away.
+    """For each distinct position (lat, lon) of the origins, its ``count`` nearest points within a distance.
 
-    Adds ``nearest``, an array of (distance_m, id) in that order. Origins without any are left out.
+    Adds ``nearest``, an array of (distance_m, id) in that order. Positions without any are left out.
     """
     side = (within_m + 1) / METRES_PER_DEGREE
     grid = _Grid(side, side)
-    probes = _cells_in_reach(origins.withColumn("reach_m", F.lit(within_m)), grid, refining=False)
+    seeking = spread(origins.select("lat", "lon").distinct(), "lat", "lon").withColumn("reach_m", F.lit(within_m))
     found_so_far, settled = [], []
     while True:
-        cells = grid.summarize(points, max(LISTED_POINTS, count))
+        cells = materialize(grid.summarize(points, max(LISTED_POINTS, count)), "cells")
+        probes = _cells_in_reach(_shorten_reach(seeking, cells, grid, count), grid, refining=bool(settled))
         sightings = reduce(DataFrame.unionByName, [_sightings(probes, cells), *found_so_far])
         search = materialize(_shortlist(sightings, count, within_m), "search")
-        undecided = search.where(F.size("unopened") > 0)
-        if grid.height < _SMALLEST_CELL_DEGREES or undecided.isEmpty():
+        seeking = search.where("undecided")
+        if grid.height < _SMALLEST_CELL_DEGREES or seeking.isEmpty():
             settled.append(search)
             break
-        settled.append(search.where(F.size("unopened") == 0))
-        grid = grid.finer(4)
-        found_so_far = [undecided.select("lat", "lon", F.explode("nearest").alias("sighting"))]
-        parents = undecided.select("lat", "lon", "reach_m", F.explode("unopened").alias("parent"))
-        probes = _cells_in_reach(parents, grid, refining=True)
+        settled.append(search.where(~F.col("undecided")))
+        found_so_far = [seeking.select("lat", "lon", F.explode("nearest").alias("sighting"))]
+        points, grid = grid.keep(points, seeking.select(F.inline("unopened"))), grid.finer(4)
     nearest = F.transform("nearest", lambda point: record(distance_m=point["distance_m"], id=point["id"]))
     results = reduce(DataFrame.unionByName, settled).where(F.size("nearest") > 0)
     return results.select("lat", "lon", nearest.alias("nearest"))
 
 
+def _shorten_reach(origins: DataFrame, cells: DataFrame, grid: _Grid, count: int) -> DataFrame:
+    """Lower ``reach_m`` to a distance within which the origin's own cell is sure to have ``count`` points.
+
+    A straight line on the flat map, scaled for the cell's widest latitude, is cheap and never too short.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+
+    def flat_square(point: Column) -> Column:
+        return F.pow(point["lat"] - lat, 2) + F.pow((point["lon"] - lon) * F.col("scale"), 2)
+
+    enough = F.sqrt(F.get(F.sort_array(F.transform("points", flat_square)), count - 1)) * METRES_PER_DEGREE
+    widest = F.least(F.abs("y"), F.abs(F.col("y") + 1)) * grid.height
+    listed = cells.select("x", "y", "points", F.cos(F.radians(widest)).alias("scale"))
+    at_home = attach(grid.place(origins), listed, ["x", "y"])
+    return at_home.withColumn("reach_m", F.least("reach_m", F.ceil(enough))).select(*origins.columns)
+
+
 def _cells_in_reach(origins: DataFrame, grid: _Grid, refining: bool) -> DataFrame:
-    """One row per origin and cell that comes within its ``reach_m``; when refining, inside ``parent``."""
+    """One row per origin and cell within its ``reach_m``; when refining, only inside ``unopened`` cells."""
     lat, lon, lat_reach, lon_reach = (F.col(name) for name in ("lat", "lon", "lat_reach", "lon_reach"))
     widest = F.degrees(F.asin(F.sin(F.radians(lat_reach)) / F.cos(F.radians(lat))))
     origins = origins.withColumn("lat_reach", (F.col("reach_m") + 0.501) / METRES_PER_DEGREE).withColumn(
         "lon_reach", F.when(F.abs(lat) + lat_reach < 90, widest).otherwise(360.0)
     )
+    if refining:
+        origins = origins.withColumn("parent", F.explode("unopened"))
     spans = {
         "x": (grid.x(lon - lon_reach), grid.x(lon + lon_reach)),
         "y": (grid.y(lat - lat_reach), grid.y(lat + lat_reach)),
@@ -151,8 +177,10 @@ def _shortlist(sightings: DataFrame, count: int, within_m: int) -> DataFrame:
     last = F.get("nearest", count - 1)
     unopened = F.filter("seen", lambda entry: entry["x"].isNotNull() & (last.isNull() | (entry < last)))
     reach = F.coalesce(last["distance_m"], F.lit(within_m))
-    return ordered.withColumn("nearest", nearest).select(
-        "lat", "lon", "nearest", unopened.alias("unopened"), reach.alias("reach_m")
+    return (
+        ordered.withColumn("nearest", nearest)
+        .select("lat", "lon", "nearest", unopened.alias("unopened"), reach.alias("reach_m"))
+        .withColumn("undecided", F.size("unopened") > 0)
     )
 
 
@@ -173,18 +201,19 @@ def linked_groups(points: DataFrame, within_m: int, box: Box) -> DataFrame:
         .withColumns({"b_x": F.col("a_x") + F.col("dx"), "b_y": F.col("a_y") + F.col("dy")})
         .withColumns({end: _cell_number(F.col(f"{end}_x"), F.col(f"{end}_y")) for end in "ab"})
     )
-    links = []
+    links, in_question = [], points
     while True:
         judged = materialize(_judge_pairs(pairs, cells, within_m), "cell-pairs")
         links.append(judged.where("linked").select("a", "b"))
-        undecided = judged.where(~F.col("linked"))
-        if grid.height < _SMALLEST_CELL_DEGREES or undecided.isEmpty():
+        pairs = attach(judged.where(~F.col("linked")), links[-1].distinct(), ["a", "b"], "anti")
+        if grid.height < _SMALLEST_CELL_DEGREES or pairs.isEmpty():
             break
-        pairs = attach(undecided, links[-1].distinct(), ["a", "b"], "anti")
+        both_ends = F.array(*[record(x=F.col(f"{end}_x"), y=F.col(f"{end}_y")) for end in "ab"])
+        in_question = grid.keep(in_question, pairs.select(F.inline(both_ends)))
         for axis in ("a_x", "a_y", "b_x", "b_y"):
             pairs = pairs.withColumn(axis, F.explode(F.array(F.col(axis) * 2, F.col(axis) * 2 + 1)))
         grid = grid.finer(2)
-        cells = grid.summarize(points, LISTED_POINTS)
+        cells = grid.summarize(in_question, LISTED_POINTS)
     components = connected_components(reduce(DataFrame.unionByName, links))
     labelled = attach(points.withColumn("node", node), components, "node")
     return labelled.withColumn("component", F.coalesce("component", "node")).drop("node")

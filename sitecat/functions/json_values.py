@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from sitecat.functions.columns import bind
+from sitecat.functions.columns import bind, record
 from sitecat.functions.numbers import is_finite
 from sitecat.functions.times import parse_instant
 
@@ -56,29 +56,24 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
-def present(value: Column) -> Column:
-    """The value, with JSON's null turned into SQL's."""
-    return F.when(~F.is_variant_null(value), value)
-
-
 def as_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def as_boolean(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
-
-
 def as_integer(value: Column) -> Column:
     """A JSON integer that fits 64 bits."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
+def _is_integer(kind: Column, text: Column) -> Column:
+    """Variants hold integers beyond 64 bits as whole decimals, as they do ``32.0``."""
+    return (kind == "BIGINT") | (kind.endswith(",0)") & text.try_cast("bigint").isNull())
+
+
 def as_digits(value: Column) -> Column:
-    """A JSON integer as decimal text. Variants hold integers beyond 64 bits as decimals."""
-    kind = F.schema_of_variant(value)
-    is_integer = (kind == "BIGINT") | (kind.endswith(",0)") & value.try_cast("bigint").isNull())
-    return F.when(is_integer, value.try_cast("string"))
+    """A JSON integer of any size as decimal text."""
+    text = value.try_cast("string")
+    return F.when(_is_integer(F.schema_of_variant(value), text), text)
 
 
 def as_number(value: Column) -> Column:
@@ -86,18 +81,24 @@ def as_number(value: Column) -> Column:
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
 
-def as_field(value: Column, kind: DataType) -> Column:
-    """Read a record's field as a column of the given type, allowing for what servers do to values.
+def unpack(value: Column) -> Column:
+    """A value's (kind, text); null for JSON's null. Looking into a variant is slow, so it is done once."""
+    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    return F.when(value.isNotNull() & ~F.is_variant_null(value), record(kind=kind, text=text))
+
+
+def as_field(unpacked: Column, wanted: DataType) -> Column:
+    """Read a record's field as a column of the wanted type, allowing for what servers do to values.
 
     Text may come as an integer, numbers may come in quotes, and integers may come as ``32.0``.
     """
-    text = value.try_cast("string")
+    kind, text = unpacked["kind"], unpacked["text"]
     number = text.try_cast("double")
-    match kind.simpleString():
+    match wanted.simpleString():
         case "string":
-            return F.coalesce(as_string(value), as_digits(value))
+            return F.when((kind == "STRING") | _is_integer(kind, text), text)
         case "boolean":
-            return as_boolean(value)
+            return F.when(kind == "BOOLEAN", text == "true")
         case "timestamp":
             return parse_instant(text)
         case "double":
@@ -105,5 +106,5 @@ def as_field(value: Column, kind: DataType) -> Column:
         case "int" | "bigint":
             exact = text.try_cast("decimal(38,19)")
             is_whole = text.rlike(_NUMBER) & (number % 1 == 0) & (exact % 1 == 0)
-            return F.when(text.rlike(_INTEGER), text.try_cast(kind)).when(is_whole, exact.try_cast(kind))
-    raise TypeError(f"no JSON reading for columns of type {kind.simpleString()}")
+            return F.when(text.rlike(_INTEGER), text.try_cast(wanted)).when(is_whole, exact.try_cast(wanted))
+    raise TypeError(f"no JSON reading for columns of type {wanted.simpleString()}")

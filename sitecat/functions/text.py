@@ -49,12 +49,12 @@ PLAIN_LETTERS = "aaeeiioouunc"
 
 def repair_text(text: Column) -> Column:
     """Undo one layer of UTF-8 misread as Latin-1 or Windows-1252; leave any other text as it is."""
-    one_byte_each = F.when(~text.rlike(r"[^\x00-\xFF]"), text).when(
-        ~text.rlike(rf"[^\x00-\x7F\xA0-\xFF{WINDOWS_CHARACTERS}]"),
-        F.translate(text, WINDOWS_CHARACTERS, WINDOWS_AS_LATIN1),
-    )
-    reread = F.try_validate_utf8(F.encode(one_byte_each, "ISO-8859-1").cast("string"))
-    return F.coalesce(F.when(text.rlike(f"[{GARBLE_SIGNS}]"), reread), text)
+    # Each sign is a UTF-8 lead byte, so sound text is ruled out as soon as no continuation byte follows.
+    suspect = rf"(?=[^{GARBLE_SIGNS}]*+.[\x80-\xBF{WINDOWS_CHARACTERS}])"
+    encodable = rf"(?:[\x00-\xFF]*+|[\x00-\x7F\xA0-\xFF{WINDOWS_CHARACTERS}]*+)"
+    one_byte_each = F.translate(text, WINDOWS_CHARACTERS, WINDOWS_AS_LATIN1)
+    raw = F.encode(F.when(text.rlike(rf"\A{suspect}{encodable}\z"), one_byte_each), "ISO-8859-1")
+    return F.coalesce(F.try_validate_utf8(raw.cast("string")), text)
 
 
 def strip_space(text: Column) -> Column:
@@ -64,8 +64,8 @@ def strip_space(text: Column) -> Column:
 
 def split_list(text: Column) -> Column:
     """The stripped, non-empty items of a comma-separated list, in order. Null gives an empty array."""
-    items = F.split(F.coalesce(text, F.lit("")), ",")
-    return F.array_remove(F.transform(items, strip_space), "")
+    edge = f"[^,{WHITE_SPACE}]"
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{edge}(?:[^,]*{edge})?"), 0)
 
 
 def unaccented(text: Column) -> Column:

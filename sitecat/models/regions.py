@@ -7,10 +7,10 @@ repeatable, and never worse than simply centring the regions on the busiest plac
 import json
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.functions.columns import bind, record
+from sitecat.algorithms.joins import spread
 from sitecat.sources.storage import materialize
 
 REGIONS = 12
@@ -27,10 +27,10 @@ Centre = tuple[float, float]
 
 def divide_into_regions(sites: DataFrame, regions: int = REGIONS) -> DataFrame:
     """Give each site (id, lat, lon, weight) its ``region_no`` and that region's centre."""
-    sites = materialize(sites, "weighted-sites")
+    sites = materialize(spread(sites, "id"), "weighted-sites")
     centres = sorted(_settle(sites, _heaviest_positions(sites, regions)))
-    centre = F.get(_as_array(centres), F.col("region_no") - 1)
-    return sites.withColumn("region_no", _nearest(centres)["region_no"]).select(
+    centre = F.get("centres", F.col("region_no") - 1)
+    return _assign(sites, centres).select(
         "id", "weight", "region_no", centre[0].alias("center_lat"), centre[1].alias("center_lon")
     )
 
@@ -40,42 +40,35 @@ def _heaviest_positions(sites: DataFrame, count: int) -> list[Centre]:
     return [(row.lat, row.lon) for row in positions.orderBy(F.desc("weight"), "id").take(count)]
 
 
-def _as_array(centres: list[Centre]) -> Column:
-    """The centres as one constant, so that every step reuses the same compiled code."""
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
-
-
-def _nearest(centres: list[Centre]) -> Column:
-    """A site's (region_no, squared_distance) for its nearest centre."""
-
-    def squared_distance(centre: Column) -> Column:
-        north, east = F.col("lat") - centre[0], (F.col("lon") - centre[1]) * LONGITUDE_SCALE
-        return F.pow(north, 2) + F.pow(east, 2)
-
-    def least(distances: Column) -> Column:
-        smallest = F.array_min(distances)
-        return record(region_no=F.array_position(distances, smallest).cast("int"), squared_distance=smallest)
-
-    return bind(F.transform(_as_array(centres), squared_distance), least)
+def _assign(sites: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add each site's squared ``distances`` to the ``centres``, and the ``region_no`` of the nearest."""
+    # As a column rather than constants, the centres can change without the code being compiled anew.
+    as_column = F.explode(F.from_json(F.lit(json.dumps([centres])), "array<array<array<double>>>"))
+    squares = [
+        f"pow(lat - centres[{nth}][0], 2) + pow((lon - centres[{nth}][1]) * {LONGITUDE_SCALE}D, 2)"
+        for nth in range(len(centres))
+    ]
+    return (
+        sites.withColumn("centres", as_column)
+        .withColumn("distances", F.expr(f"array({', '.join(squares)})").cast("array<double>"))
+        .withColumn("region_no", F.array_position("distances", F.array_min("distances")).cast("int"))
+    )
 
 
 def _settle(sites: DataFrame, centres: list[Centre]) -> list[Centre]:
     """Move each centre to the weighted mean of its sites until all stay put. A step returns one row each."""
-    means = [F.round(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight"), 7).alias(axis) for axis in ("lat", "lon")]
-    outlier = F.max(F.struct("nearest.squared_distance", "lat", "lon")).alias("outlier")
+    means = [F.round(F.sum(F.col(axis) * F.col("weight")) / F.sum("weight"), 7) for axis in ("lat", "lon")]
     for _ in range(_MAX_STEPS):
-        assigned = sites.withColumn("nearest", _nearest(centres))
-        rows = sorted(assigned.groupBy("nearest.region_no").agg(*means, outlier).collect())
-        moved = [(row.lat, row.lon) for row in rows]
-        if len(moved) < len(centres):
-            # A region lost all its sites: found it anew on the site that is farthest from its centre.
-            deserted = min(set(range(len(centres))) - {row.region_no - 1 for row in rows})
-            farthest = max(row.outlier for row in rows)
-            centres = [*centres[:deserted], (farthest.lat, farthest.lon), *centres[deserted + 1 :]]
-        elif all(_distance(old, new) <= TOLERANCE for old, new in zip(centres, moved, strict=True)):
+        assigned = _assign(sites, centres)
+        moved = {number - 1: (lat, lon) for number, lat, lon in assigned.groupBy("region_no").agg(*means).collect()}
+        deserted = [nth for nth in range(len(centres)) if nth not in moved]
+        if deserted:
+            farthest = tuple(assigned.orderBy(F.array_min("distances").desc(), "id").select("lat", "lon").first())
+            centres = [farthest if nth == deserted[0] else centre for nth, centre in enumerate(centres)]
+        elif all(_distance(centres[nth], mean) <= TOLERANCE for nth, mean in moved.items()):
             return centres
         else:
-            centres = moved
+            centres = [moved[nth] for nth in range(len(centres))]
     raise RuntimeError(f"the regions did not settle in {_MAX_STEPS} steps")
 
 

@@ -5,17 +5,17 @@ past. What that leaves unexplained at a site becomes the site's own effect. Fitt
 each of the two, and the model is two tables, so it grows to any number of sites.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
-from sitecat.functions.columns import record
 from sitecat.functions.numbers import floor_div, repeatable_sum
 from sitecat.functions.text import or_default, strip_space
 from sitecat.functions.times import local_day, local_hour_of_day
-from sitecat.sources.schemas import DOUBLE, LONG, TEXT, schema_of
+from sitecat.sources.schemas import DOUBLE, INT, LONG, schema_of
 from sitecat.sources.storage import replacing
 
 # A trait's fill rate is blended with the overall one as if it had this many more shifts.
@@ -23,7 +23,10 @@ TRAIT_SMOOTHING = 30.0
 # The same for a site, as the inverse of the variance expected among the sites' effects.
 SITE_SMOOTHING = 5.0
 
-_TRAIT_EFFECTS = schema_of(trait=TEXT, value=TEXT, effect=DOUBLE)
+# Each trait's values are hashed into this many slots, which bounds their table whatever the data holds.
+_SLOTS_PER_TRAIT = 1_024
+
+_TRAIT_EFFECTS = schema_of(trait=INT, slot=INT, effect=DOUBLE)
 _SITE_EFFECTS = schema_of(facility_id=LONG, site_effect=DOUBLE)
 _SCORE_DECIMALS = 4
 
@@ -44,18 +47,18 @@ def _traits() -> dict[str, Column]:
 
 
 def describe(shifts: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each distinct shift with its traits as text, and ``filled``: true, false if it expired, else null."""
+    """Each distinct shift with the slots of its traits, and ``filled``: true, false if it expired, else null."""
     filled = F.when(F.col("status").isin("FILLED", "EXPIRED"), F.col("status") == "FILLED").alias("filled")
     identity = ("id", "facility_id", "start_time_utc")
     distinct = shifts.select(*identity, filled, "category", "specialization", "capacity", "external_visible").distinct()
     about_sites = sites.select(F.col("id").alias("facility_id"), "facility_type", "avg_review_rating")
-    traits = [or_default(value.cast("string"), "").alias(name) for name, value in _traits().items()]
+    traits = [F.pmod(F.hash(value), F.lit(_SLOTS_PER_TRAIT)).alias(name) for name, value in _traits().items()]
     return attach(distinct, about_sites, "facility_id").select(*identity, "filled", *traits)
 
 
 @dataclass(frozen=True)
 class FillModel:
-    trait_effects: DataFrame
+    trait_effects: list[list[float]]
     site_effects: DataFrame
 
     @classmethod
@@ -65,16 +68,14 @@ class FillModel:
         examples = described.where(F.col("filled").isNotNull())
         with replacing(spark, path) as staging:
             _fit_traits(examples).write.parquet(f"{staging}/trait_effects")
-            traits = spark.read.schema(_TRAIT_EFFECTS).parquet(f"{staging}/trait_effects")
+            traits = _read_trait_effects(spark, staging)
             _fit_sites(_with_trait_odds(examples, traits)).write.parquet(f"{staging}/site_effects")
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FillModel":
-        return cls(
-            spark.read.schema(_TRAIT_EFFECTS).parquet(f"{path}/trait_effects"),
-            spark.read.schema(_SITE_EFFECTS).parquet(f"{path}/site_effects"),
-        )
+        site_effects = spark.read.schema(_SITE_EFFECTS).parquet(f"{path}/site_effects")
+        return cls(_read_trait_effects(spark, path), site_effects)
 
     def score(self, described: DataFrame) -> DataFrame:
         """Add ``fill_probability``. Traits and sites that the model has not seen have no effect."""
@@ -92,25 +93,30 @@ def _log_odds(probability: Column) -> Column:
 
 
 def _fit_traits(examples: DataFrame) -> DataFrame:
-    pairs = F.array(*[record(trait=name, value=F.col(name)) for name in _traits()])
+    """Each slot's log-odds relative to the overall ones. The first trait, which all share, holds those."""
+    names = list(_traits())
     counts = (
-        examples.select("filled", F.inline(pairs))
-        .groupBy("trait", "value")
+        examples.select("filled", F.posexplode(F.array(*names)).alias("trait", "slot"))
+        .groupBy("trait", "slot")
         .agg(F.count_if("filled").alias("filled"), F.count("*").alias("shifts"))
     )
-    overall = counts.agg((F.sum("filled") + len(_traits())) / (F.sum("shifts") + 2 * len(_traits()))).scalar()
-    rate = (F.col("filled") + TRAIT_SMOOTHING * F.col("overall")) / (F.col("shifts") + TRAIT_SMOOTHING)
-    base = F.when(F.col("trait") == "any_shift", 0.0).otherwise(_log_odds(F.col("overall")))
-    return counts.withColumn("overall", overall).select("trait", "value", (_log_odds(rate) - base).alias("effect"))
-
-
-def _with_trait_odds(rows: DataFrame, trait_effects: DataFrame) -> DataFrame:
-    rows = rows.withColumn("log_odds", F.lit(0.0))
-    for name in _traits():
-        effects = trait_effects.where(F.col("trait") == name).select(F.col("value").alias(name), "effect")
-        rows = attach(rows, effects, name).withColumn("log_odds", F.col("log_odds") + or_default("effect", 0.0))
-        rows = rows.drop("effect")
-    return rows
+    trait = Window.partitionBy("trait")
+    overall = (F.sum("filled").over(trait) + 1) / (F.sum("shifts").over(trait) + 2)
+    rate = (F.col("filled") + TRAIT_SMOOTHING * overall) / (F.col("shifts") + TRAIT_SMOOTHING)
+    base = F.when(F.col("trait") == 0, 0.0).otherwise(_log_odds(overall))
+    return counts.select("trait", "slot", (_log_odds(rate) - base).alias("effect"))
+
+
+def _with_trait_odds(rows: DataFrame, trait_effects: list[list[float]]) -> DataFrame:
+    effects = F.from_json(F.lit(json.dumps(trait_effects)), "array<array<double>>")
+    return rows.withColumn("log_odds", sum(effects[nth][F.col(name)] for nth, name in enumerate(_traits())))
+
+
+def _read_trait_effects(spark: SparkSession, path: str) -> list[list[float]]:
+    effects = [[0.0] * _SLOTS_PER_TRAIT for _ in _traits()]
+    for trait, slot, effect in spark.read.schema(_TRAIT_EFFECTS).parquet(f"{path}/trait_effects").collect():
+        effects[trait][slot] = effect
+    return effects
 
 
 def _fit_sites(examples: DataFrame) -> DataFrame:

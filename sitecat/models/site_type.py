@@ -7,9 +7,11 @@ never saw it, so every labelled site is predicted leave-one-out at the cost of a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.algorithms.joins import attach
+from sitecat.algorithms.joins import attach, spread
+from sitecat.functions.columns import record
 from sitecat.functions.numbers import repeatable_sum
 from sitecat.functions.text import repair_text, split_list, unaccented
+from sitecat.sources.storage import materialize
 
 # A word's types are blended with the overall mix as if this many more sites had it, which mutes rare words.
 SMOOTHING = 20.0
@@ -25,29 +27,37 @@ def _words() -> Column:
     return F.array_distinct(F.concat(F.lit([_ANY_SITE]), name_words, marked_items))
 
 
-def predict_types(sites: DataFrame) -> DataFrame:
-    """Each site's ``predicted_type`` and its probability as ``confidence``; null with nothing to learn from."""
-    words = sites.select("id", "facility_type", F.explode(_words()).alias("word"))
-    labelled = F.col("facility_type").isNotNull()
-    label = F.col("facility_type").alias("label")
+def _evidence(words: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per word, its ``labels`` with what it adds to their log-probability for three kinds of site.
+
+    ``if_own`` and ``if_other`` leave out one site of this or of another label; ``if_none`` leaves out none.
+    """
+    labelled, label = F.col("facility_type").isNotNull(), F.col("facility_type").alias("label")
     sizes = sites.where(labelled).groupBy(label).agg(F.count("*").alias("size"))
-    evidence = (
-        attach(words.where(labelled).groupBy("word", label).count(), sizes, "label", "inner")
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("label", "count", "size")).alias("labels"))
-    )
+    counts = attach(words.where(labelled).groupBy("word", label).count(), sizes, "label")
+
+    def weight(of_label: int, in_all: int) -> Column:
+        count, share = F.col("count") - of_label, F.try_divide(F.col("size") - of_label, F.col("total") - in_all)
+        added = F.when(F.col("word") == _ANY_SITE, F.ln(share)).otherwise(F.log1p(count / (SMOOTHING * share)))
+        return F.when(count > 0, added)
 
-    own = F.col("label").eqNullSafe(F.col("facility_type")).cast("int")
-    count, size = F.col("count") - own, F.col("size") - own
-    share = size / (sizes.agg(F.sum("size")).scalar() - labelled.cast("int"))
-    weight = F.when(F.col("word") == _ANY_SITE, F.ln(share)).otherwise(F.log1p(count / (SMOOTHING * share)))
+    entry = record(label=F.col("label"), if_own=weight(1, 1), if_other=weight(0, 1), if_none=weight(0, 0))
+    totalled = counts.withColumn("total", sizes.agg(F.sum("size")).scalar())
+    return totalled.groupBy("word").agg(F.collect_list(entry).alias("labels"))
+
+
+def predict_types(sites: DataFrame) -> DataFrame:
+    """Each site's ``predicted_type`` and its probability as ``confidence``; null with nothing to learn from."""
+    sites = materialize(spread(sites, "id").select("id", "facility_type", _words().alias("words")), "words")
+    words = sites.select("id", "facility_type", F.explode("words").alias("word"))
+    own = F.col("facility_type")
+    weight = F.when(own.isNull(), F.col("if_none")).when(own == F.col("label"), F.col("if_own"))
     scores = (
-        attach(words, evidence, "word", "inner")
-        .select("id", "facility_type", "word", F.inline("labels"))
-        .where(count > 0)
-        .withColumn("weight", weight)
+        attach(words, _evidence(words, sites), "word")
+        .select("id", own, F.inline_outer("labels"))
         .groupBy("id", "label")
-        .agg(repeatable_sum(F.col("weight")).alias("score"))
+        .agg(repeatable_sum(weight.otherwise(F.col("if_other"))).alias("score"))
+        .dropna(subset="score")
     )
     ranked = scores.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("score", "label")), False).alias("ranked"))
     best = F.col("ranked")[0]

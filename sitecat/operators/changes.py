@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach, last_per_key
-from sitecat.algorithms.ordering import OrderedRows
+from sitecat.algorithms.ordering import OrderedRows, largest_group_of
 from sitecat.functions.numbers import floor_div
 from sitecat.functions.text import or_default
 from sitecat.functions.times import HOUR, MINUTE, SECOND, micros_between, utc_hour
@@ -51,7 +51,7 @@ def superseding(latest: DataFrame, state: DataFrame, *columns: str) -> DataFrame
 
 def location_history(sites: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per location a site has had, numbered, with the period in which it held."""
-    largest_group = changes.count() + 1
+    largest_group = largest_group_of(changes, ["id"]) + 1
     location = F.struct(*LOCATION).alias("location")
     events = changes.select("id", *PRECEDENCE, "is_deleted", location)
     states = as_initial_state(sites.select("id", location)).unionByName(

@@ -1,17 +1,21 @@
 """Matching sites to the two ordered lookup tables: city centres and brand keywords."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.algorithms.joins import attach, inline_if_small
+from sitecat.algorithms.joins import attach, inline_if_small, spread
 from sitecat.algorithms.proximity import ANY_DISTANCE_M, nearest_points
 from sitecat.algorithms.substrings import attach_first_match
 from sitecat.functions.columns import record
-from sitecat.functions.geo import GLOBE, distance_m
+from sitecat.functions.geo import GLOBE, METRES_PER_DEGREE, distance_m
 from sitecat.functions.text import or_default
 
 DEFAULT_BRAND = "default"
 
+_SQUARE_DEGREES = 0.25
+
 
 def with_city_centre(rows: DataFrame, centroids: DataFrame, city: Column | str = "address_city") -> DataFrame:
     """Add ``centre``: the row of ``centroids`` equal to the lower-cased city, or else overlapping it."""
@@ -44,17 +48,31 @@ def with_nearest_city(rows: DataFrame, centroids: DataFrame) -> DataFrame:
     cities = inline_if_small(centroids, "seq")
     if cities is None:
         points = centroids.select(F.col("seq").alias("id"), "lat", "lon")
-        found = nearest_points(rows.select("lat", "lon").distinct(), points, 1, ANY_DISTANCE_M)
+        found = nearest_points(rows, points, 1, ANY_DISTANCE_M)
         closest = found.select("lat", "lon", F.inline("nearest").alias("nearest_m", "seq"))
         named = attach(closest, centroids.select("seq", F.col("city").alias("nearest_city")), "seq")
         return attach(rows, named.drop("seq"), ["lat", "lon"])
-
-    def measured(city: Column) -> Column:
-        metres = distance_m(F.col("lat"), F.col("lon"), city["lat"], city["lon"])
-        return record(metres=metres, seq=city["seq"], city=city["city"])
-
+    squared = rows.withColumns({f"_{axis}": F.floor(F.col(axis) / _SQUARE_DEGREES) for axis in ("lat", "lon")})
+    middle = [(F.col(axis) + 0.5) * _SQUARE_DEGREES for axis in ("_lat", "_lon")]
+    # Seen from anywhere in a square, only the cities that are nearly the nearest to its middle can win.
+    margin = math.sqrt(2) * _SQUARE_DEGREES * METRES_PER_DEGREE + 2
+    contenders = (
+        spread(squared.select("_lat", "_lon").distinct(), "_lat", "_lon")
+        .withColumn("_cities", F.sort_array(_measured(cities, *middle)))
+        .withColumn("_cities", F.filter("_cities", lambda city: city["m"] <= F.get("_cities", 0)["m"] + margin))
+    )
     return (
-        rows.withColumn("_closest", F.array_min(F.transform(cities, measured)))
-        .withColumns({"nearest_city": F.col("_closest.city"), "nearest_m": F.col("_closest.metres")})
-        .drop("_closest")
+        attach(squared, contenders, ["_lat", "_lon"])
+        .withColumn("_closest", F.array_min(_measured(F.col("_cities"), F.col("lat"), F.col("lon"))))
+        .select(*rows.columns, F.col("_closest.city").alias("nearest_city"), F.col("_closest.m").alias("nearest_m"))
     )
+
+
+def _measured(cities: Column, lat: Column, lon: Column) -> Column:
+    """The cities with their distance ``m`` from a position put first, so that they sort by it, then by seq."""
+
+    def with_distance(city: Column) -> Column:
+        metres = distance_m(lat, lon, city["lat"], city["lon"])
+        return record(m=metres, **{name: city[name] for name in ("seq", "city", "lat", "lon")})
+
+    return F.transform(cities, with_distance)

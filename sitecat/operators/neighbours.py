@@ -25,7 +25,7 @@ def nearest_open(
     points = placed.select("id", "lat", "lon")
     open_ids = available.select(F.col("facility_id").alias("id")).distinct()
     open_points = materialize(points.join(open_ids, "id", "semi"), "open-sites")
-    found = nearest_points(points.select("lat", "lon").distinct(), open_points, count + 1, within_m)
+    found = nearest_points(points, open_points, count + 1, within_m)
     others = F.slice(F.filter("nearest", lambda site: site["id"] != F.col("id")), 1, count)
     ranked = attach(points, found, ["lat", "lon"], "inner").select("id", F.posexplode(others).alias("index", "site"))
     return ranked.select(

@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A nested JSON object that repeats a key is still JSON; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Iterative jobs run the same generated code pass after pass, more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecat.functions.columns import record, standard_name
-from sitecat.functions.json_values import as_field, as_string, is_json, parse_json, present
+from sitecat.functions.json_values import as_field, as_string, is_json, parse_json, unpack
 from sitecat.functions.text import or_default
 from sitecat.functions.times import LOCAL_ZONE, NO_TIME, clock_text, parse_instant
 from sitecat.sources.schemas import SHIFTS, Table
@@ -60,7 +60,7 @@ def outcomes(responses: DataFrame) -> DataFrame:
 
 
 def _fields(responses: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
-    """The JSON values of ``columns`` for each record; a response without any gives one row of nulls."""
+    """The unpacked values of ``columns`` for each record; a response without any gives one row of nulls."""
     records = _by_shape(
         F.transform("objects", lambda entry: record(keys=F.map_keys(entry), values=F.map_values(entry))),
         F.transform("rows", lambda row: record(keys=F.lit(None).cast("array<string>"), values=row)),
@@ -69,25 +69,25 @@ def _fields(responses: DataFrame, table: Table, columns: Sequence[str]) -> DataF
     def standard_backwards(names: Column | str) -> Column:
         return F.reverse(F.transform(names, standard_name))
 
-    def last_named(name: str) -> Column:
+    def last_named(name: Column) -> Column:
         from_the_end = F.array_position("names", name).cast("int")
         return F.get("values", F.array_size("values") - from_the_end)
 
-    def first_present(names: Sequence[str]) -> Column:
-        return F.coalesce(*[present(last_named(name)) for name in names[:-1]], last_named(names[-1]))
-
-    names = F.coalesce("header", standard_backwards("record.keys"))
+    spellings = {name: table.spellings.get(name, (name,)) for name in columns}
+    wanted = [spelling for names in spellings.values() for spelling in names]
+    # A one-row generator keeps the names from being worked out again for each wanted field.
+    named = record(names=F.coalesce("header", standard_backwards("record.keys")), values=F.col("record.values"))
+    first_present = [
+        F.coalesce(*[F.col("found")[wanted.index(spelling)] for spelling in names]).alias(name)
+        for name, names in spellings.items()
+    ]
     return (
         _parse(responses.where(F.col("dataset") == table.name))
         .withColumn("header", standard_backwards("header"))
         .select("response_id", "outcome", "header", F.posexplode_outer(records).alias("index", "record"))
-        .withColumns({"record_no": F.col("index") + 1, "names": names, "values": F.col("record.values")})
-        .select(
-            "response_id",
-            "outcome",
-            "record_no",
-            *[first_present(table.spellings.get(name, (name,))).alias(name) for name in columns],
-        )
+        .select("response_id", "outcome", (F.col("index") + 1).alias("record_no"), F.inline(F.array(named)))
+        .withColumn("found", F.transform(F.transform(F.lit(wanted), last_named), unpack))
+        .select("response_id", "outcome", "record_no", *first_present)
     )
 
 
@@ -124,7 +124,7 @@ def shift_clock_times(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     times = ("start_time_utc", "finish_time_utc")
     return (
         records_of(_fields(responses, SHIFTS, times))
-        .withColumns({name: as_string(F.col(name)) for name in times})
+        .withColumns({name: F.when(F.col(name)["kind"] == "STRING", F.col(name)["text"]) for name in times})
         .select("response_id", "record_no", *map(shown, times))
     )
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitecat.algorithms.joins import spread
 from sitecat.defaults import PULL_TIME
 from sitecat.functions.geo import SPAIN, Box
 from sitecat.operators.corrections import without_correction
@@ -68,7 +69,7 @@ def stream_geocode_cache(
 ) -> DataFrame:
     """Keep a table of the best known position per address as geocoder responses arrive."""
     cache = (
-        with_answers(read_stream(spark, data, GEOCODER_RESPONSES, pace))
+        with_answers(spread(read_stream(spark, data, GEOCODER_RESPONSES, pace), "response_id"))
         .groupBy("query_text")
         .agg(F.count("*").alias("attempts"), best_answer().alias("answer"))
         .select("query_text", "attempts", "answer.*")

@@ -45,15 +45,17 @@ def nothing(tmp_path_factory) -> str:
     return store(tmp_path_factory.mktemp("nothing"), dict.fromkeys(awkward_tables(seed=1), []))
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd", "awkward"])
-def any_sample(request, data_root, awkward) -> str:
-    """The sample tables, their copy with extra nulls and repeats, and the tables of edge cases."""
-    if request.param == "awkward":
-        return awkward
-    folder = data_root / request.param
-    if request.param == "odd" and not folder.exists():
+@pytest.fixture(scope="session")
+def samples(data_root, sample, awkward) -> list[str]:
+    """The sample tables, the tables of edge cases, and the sample's copy with extra nulls if there is one."""
+    return [sample, awkward, *map(str, data_root.glob("odd"))]
+
+
+@pytest.fixture(scope="session", params=range(3), ids=["usual", "awkward", "odd"])
+def any_sample(request, samples) -> str:
+    if request.param >= len(samples):
         pytest.skip("the test data has no odd copy")
-    return str(folder)
+    return samples[request.param]
 
 
 @pytest.fixture

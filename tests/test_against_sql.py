@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, compared with that statement."""
 
+from functools import partial
+
 import pytest
 
 from sitecat.errors import MissingInputError
@@ -25,6 +27,7 @@ from sitecat.plans import (
     staffing,
     staffing_sql,
 )
+from sitecat.session import run_together
 from sitecat.streaming import arrivals, arrivals_sql, shift_feed, shift_feed_sql
 from tests.support import assert_rows, run_sql
 
@@ -97,27 +100,29 @@ STATEMENTS = {
     shift_feed.stream_site_edit_bursts: shift_feed_sql.EDIT_BURSTS,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+NEED_SITES = (sites.clean_sites, coordinates.audit_coordinates, geocoding.combine_corrections)
 
 
 def compare(spark, job, folder):
-    result, expected = job(spark, folder), run_sql(folder, STATEMENTS[job])
-    assert result.columns == expected.column_names
-    assert_rows(result, expected)
+    try:
+        result, expected = job(spark, folder), run_sql(folder, STATEMENTS[job])
+        assert result.columns == expected.column_names
+        assert_rows(result, expected)
+    except Exception as failure:
+        failure.add_note(f"on the tables in {folder}")
+        raise
 
 
-@every_job
-def test_sample_tables(spark, job, any_sample):
-    compare(spark, job, any_sample)
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_usual_odd_awkward_and_empty_tables(spark, job, samples, nothing):
+    folders = samples if job in NEED_SITES else [*samples, nothing]
+    run_together(spark, {folder: partial(compare, spark, job, folder) for folder in folders})
 
 
-@every_job
-def test_empty_tables(spark, job, nothing):
-    if job in (sites.clean_sites, coordinates.audit_coordinates, geocoding.combine_corrections):
-        with pytest.raises(MissingInputError):
-            job(spark, nothing)
-    else:
-        compare(spark, job, nothing)
+@pytest.mark.parametrize("job", NEED_SITES, ids=lambda job: job.__name__)
+def test_jobs_that_stop_without_sites(spark, job, nothing):
+    with pytest.raises(MissingInputError):
+        job(spark, nothing)
 
 
 @pytest.mark.parametrize(
