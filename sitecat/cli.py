@@ -51,6 +51,7 @@ _OPTION_BY_TYPE = {
 
 def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
+        option = _OPTION_BY_TYPE.get(parameter.annotation, {})
         if name == "data":
             parser.add_argument("--data", required=True, help="folder of the input tables")
             parser.add_argument(
@@ -59,15 +60,15 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         elif name == "output":
             parser.add_argument("--output", required=True, help="folder to write to")
         elif name == "now":
-            parser.add_argument("--now", default=datetime.now(UTC), help="default: the clock", **_OPTION_BY_TYPE[datetime])
+            parser.add_argument("--now", default=datetime.now(UTC), help="default: the clock", **option)
         elif name == "pace":
             parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
             parser.add_argument("--every-seconds", type=int, help="keep running, and look for files this often")
         elif name in _FROM_ENVIRONMENT:
             parser.add_argument("--env-file", type=Path, help="NAME=VALUE lines that add to the environment")
         elif name != "spark":
-            option = _OPTION_BY_TYPE.get(parameter.annotation, {})
-            parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help="default: %(default)s", **option)
+            flag = "--" + name.replace("_", "-")
+            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
     parser.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its first rows")
 
 

@@ -11,11 +11,12 @@ from sitecat.functions.text import or_default
 from sitecat.functions.times import utc_day
 from sitecat.operators.openings import ASSISTANT, NURSE
 
+CATEGORIES = (NURSE, ASSISTANT)
 BASELINE_WEEKS = 8
 HISTORY_WEEKS = 16
 
 
-def forecast(shifts: DataFrame, first_day: date, days: int, categories: Sequence[str] = (NURSE, ASSISTANT)) -> DataFrame:
+def forecast(shifts: DataFrame, first_day: date, days: int, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """For each category and day from ``first_day`` on: the ``actual`` shifts, a ``baseline`` and a ``forecast``.
 
     The baseline is the weekday's mean over the last eight weeks. The forecast is the weekday's share of a

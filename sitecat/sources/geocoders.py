@@ -73,5 +73,6 @@ def _first_place(body: Column) -> Column:
     """Open geocoders reply with a list of places. Store its first in the secondary provider's usual form."""
     places = parse_json(body, "array<struct<lat: string, lon: string, display_name: string>>")
     first = F.get(places, 0)
-    usual = record(latitude=parse_decimal(first["lat"]), longitude=parse_decimal(first["lon"]), address=first["display_name"])
+    latitude, longitude = parse_decimal(first["lat"]), parse_decimal(first["lon"])
+    usual = record(latitude=latitude, longitude=longitude, address=first["display_name"])
     return F.when(places.isNull(), body).when(first.isNull(), "null").otherwise(F.to_json(usual))

@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 from datetime import UTC, datetime
 from decimal import Decimal
+from itertools import zip_longest
 from zoneinfo import ZoneInfo
 
 from sitecat.defaults import PULL_TIME
@@ -36,8 +37,9 @@ def judge(response: dict) -> tuple[str, list[str], list[Members] | None]:
     """A response's outcome, field names and records."""
     if response["http_status"] != 200:
         return "http_error", [], None
+    text = response["body"] or ""
     try:
-        body = json.loads(response["body"] or "", object_pairs_hook=Members, parse_float=Decimal, parse_constant=_refuse)
+        body = json.loads(text, object_pairs_hook=Members, parse_float=Decimal, parse_constant=_refuse)
     except ValueError:
         return "bad_json", [], None
     if isinstance(body, list) and all(isinstance(entry, Members) for entry in body):
@@ -151,11 +153,11 @@ def file_cells(files: list[dict]) -> list[tuple]:
     for file in files:
         header, *body = file_records(file) or [[]]
         for record_no, record in enumerate(body, start=1):
-            padded = record + [""] * (len(header) - len(record))
-            if len(padded) == len(header):
+            values = [None if cell in MISSING_TOKENS else cell for cell in record]
+            if len(values) <= len(header):
                 cells += [
-                    (file["file_id"], record_no, n + 1, _standard(header[n].strip(" ")), None if cell in MISSING_TOKENS else cell)
-                    for n, cell in enumerate(padded)
+                    (file["file_id"], record_no, column_no, _standard(name.strip(" ")), value)
+                    for column_no, (name, value) in enumerate(zip_longest(header, values), start=1)
                 ]
     return cells
 

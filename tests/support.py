@@ -24,6 +24,11 @@ def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def open_shift(facility_id: int, start: str) -> dict:
+    published = {"status": "PUBLISHED", "external_visible": True}
+    return {"id": 1, "facility_id": facility_id, "start_time_utc": utc(start), **published}
+
+
 def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
     """Rows that name only the columns a test cares about, as the declared table."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(table.schema))

@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations, groupby
+from itertools import accumulate, combinations, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +48,8 @@ def test_ordered_rows(spark, monkeypatch, rows_per_slice):
     for _, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1])), key=lambda row: row[0]):
         group = list(group)
         values = [None, *(row[2] for row in group), None]
-        expected += [(*row, sum(n for _, n, _ in group[: i + 1]), values[i], values[i + 2]) for i, row in enumerate(group)]
+        sums = list(accumulate(row[1] for row in group))
+        expected += [(*row, sums[i], values[i], values[i + 2]) for i, row in enumerate(group)]
     assert_rows(result, expected)
 
 
@@ -56,7 +57,8 @@ def test_even_copies_of_one_row_are_numbered_in_many_tasks(spark, monkeypatch, s
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 200)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     copies = spark.range(20_000).select(F.lit(1).alias("key"), F.lit(1).alias("id"))
-    numbered = records(ordering.number_rows(copies, ["key"], ["id"], "n").select("n", F.spark_partition_id().alias("task")))
+    task = F.spark_partition_id().alias("task")
+    numbered = records(ordering.number_rows(copies, ["key"], ["id"], "n").select("n", task))
     assert sorted(row["n"] for row in numbered) == list(range(1, 20_001))
     tasks = [row["task"] for row in numbered]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3

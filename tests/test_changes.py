@@ -10,7 +10,14 @@ from pyspark.errors import StreamingQueryException
 from sitecat.operators.openings import AVAILABLE_SHIFT_COLUMNS
 from sitecat.plans import changes, changes_sql
 from sitecat.sources.keyed_table import KeyedTable
-from sitecat.sources.schemas import FACILITY_CHANGES, GEOCODER_RESPONSES, QUESTION_RESPONSES, SHIFT_CHANGES, SHIFTS, Table
+from sitecat.sources.schemas import (
+    FACILITY_CHANGES,
+    GEOCODER_RESPONSES,
+    QUESTION_RESPONSES,
+    SHIFT_CHANGES,
+    SHIFTS,
+    Table,
+)
 from sitecat.sources.tables import Inputs
 from sitecat.streaming import arrivals, arrivals_sql, shift_feed, shift_feed_sql
 from sitecat.streaming.runner import Pace

@@ -3,7 +3,7 @@ import pytest
 from sitecat import cli
 from sitecat.jobs import JOBS
 from sitecat.sources.schemas import FACILITIES, SHIFTS
-from tests.support import assert_rows, read_csv, store, utc
+from tests.support import assert_rows, open_shift, read_csv, store
 
 
 @pytest.fixture(autouse=True)
@@ -28,9 +28,9 @@ def test_inputs_box_and_output(tmp_path):
 
 
 def test_flags_and_times_reach_the_job(spark, tmp_path):
-    shift = {"id": 1, "facility_id": 1, "status": "PUBLISHED", "external_visible": True, "start_time_utc": utc("2025-06-01")}
-    data = store(tmp_path, {FACILITIES: [{"id": 1}, {"id": 2}], SHIFTS: [shift]})
-    command = ["filter_sites_by_openings", "--data", data, "--with-shifts", "--no-with-offers", "--save", f"{data}/shown"]
+    data = store(tmp_path, {FACILITIES: [{"id": 1}, {"id": 2}], SHIFTS: [open_shift(1, "2025-06-01")]})
+    flags = ["--with-shifts", "--no-with-offers"]
+    command = ["filter_sites_by_openings", "--data", data, *flags, "--save", f"{data}/shown"]
     cli.main([*command, "--now", "2025-06-01T01:59+02:00"])
     assert_rows(spark.read.parquet(f"{data}/shown"), [(1, 1, 0, 0, 0)])
     cli.main(command)

@@ -40,7 +40,8 @@ def test_quantiles_stand_at_about_the_right_rank(spark, any_sample):
     for row in estimates:
         values, size = salaries[row[:3]], row[3]
         for share, estimate in zip((0.1, 0.5, 0.9), row[4:], strict=True):
-            assert estimate in [value for rank, value in enumerate(values, 1) if abs(rank - share * size) <= size / 100 + 1]
+            ranks = [rank for rank, value in enumerate(values, start=1) if value == estimate]
+            assert any(abs(rank - share * size) <= size / 100 + 1 for rank in ranks)
 
 
 def distance(a: tuple, b: tuple) -> float:
@@ -64,7 +65,7 @@ def check_regions(result, sites: list[tuple], wanted: int = 12) -> None:
             assert distance(site[1:3], centre) <= min(distance(site[1:3], other[1:]) for other in regions) + 1e-12
 
     def cost(centres: list[tuple]) -> float:
-        return sum(weight * min(distance(place, centre) for centre in centres) ** 2 for place, weight in weights.items())
+        return sum(weights[place] * min(distance(place, centre) for centre in centres) ** 2 for place in weights)
 
     assert cost([region[1:] for region in regions]) <= cost([place for place, _ in weights.most_common(wanted)])
 
@@ -94,7 +95,8 @@ def test_regions_in_odd_cases(spark, places):
 
 def test_site_types_are_mostly_right(spark, any_sample, reported):
     predicted = rows_of(predictions.predict_site_type(spark, any_sample))
-    assert_rows([row[:2] for row in predicted], [(site["id"], site["facility_type"]) for site in load(any_sample, FACILITIES)])
+    given = [(site["id"], site["facility_type"]) for site in load(any_sample, FACILITIES)]
+    assert_rows([row[:2] for row in predicted], given)
     labels = {row[1] for row in predicted} - {None}
     assert all(guess in labels and 0 <= confidence <= 1 for *_, guess, confidence in predicted)
     hits = [label == guess for _, label, guess, _ in predicted if label is not None]
@@ -128,7 +130,8 @@ def test_salaries_are_estimated_closely(spark, any_sample, reported):
 def test_an_offer_is_estimated_without_its_own_salary(spark, tmp_path):
     def estimate(own_salary: float) -> list[tuple]:
         salaries = [own_salary, *(100.0 + 3 * n for n in range(12))]
-        offers = [{"id": n, "skill": "Curas", "salary_period": "HOUR", "salary_min": pay} for n, pay in enumerate(salaries)]
+        alike = {"skill": "Curas", "salary_period": "HOUR"}
+        offers = [{"id": n, "salary_min": pay, **alike} for n, pay in enumerate(salaries)]
         data = store(tmp_path / str(own_salary), {OFFERS: offers, FACILITIES: []})
         return rows_of(predictions.estimate_offer_salary(spark, data).where("id = 0").drop("stated_pay"))
 
@@ -155,7 +158,8 @@ def test_the_stored_fill_model_scores_alike_and_knows_no_later_outcome(spark, sa
     data = store(tmp_path, {SHIFTS: blinded[::-1], FACILITIES: load(sample, FACILITIES)})
     predictions.predict_shift_fill(spark, data, output=data)
     described = describe(read_table(spark, sample, SHIFTS), read_table(spark, sample, FACILITIES))
-    rescored = dict(rows_of(FillModel.load(spark, f"{data}/fill_model").score(described).select("id", "fill_probability")))
+    model = FillModel.load(spark, f"{data}/fill_model")
+    rescored = dict(rows_of(model.score(described).select("id", "fill_probability")))
     original = records(predictions.predict_shift_fill(spark, sample))
     assert all(row["fill_probability"] == rescored[row["id"]] for row in original)
 
@@ -179,7 +183,8 @@ def test_the_forecast_keeps_up_with_the_baseline(spark, data_root, scale):
 def test_the_forecast_follows_a_trend_and_ignores_what_came(spark, tmp_path):
     saturdays = {utc("2025-02-01") - timedelta(weeks=back): 20 - 2 * back for back in range(1, 6)}
     starts = Counter(saturdays | {utc("2025-02-01"): 99}).elements()
-    data = store(tmp_path, {SHIFTS: [{"id": n, "category": "ENF", "start_time_utc": at} for n, at in enumerate(starts)]})
+    shifts = [{"id": n, "category": "ENF", "start_time_utc": at} for n, at in enumerate(starts)]
+    data = store(tmp_path, {SHIFTS: shifts})
     busy = predictions.forecast_daily_shifts(spark, data).where("forecast > 0").select("start_day", "forecast")
     assert_rows(busy, [(date(2025, 2, 1 + 7 * week), 20.0 + 2 * week) for week in range(4)])
 

@@ -31,7 +31,8 @@ def test_repair_examples(spark):
 @settings(max_examples=8, deadline=None)
 @given(st.lists(st.text() | st.text("ÃâÂÑñ±€™‘\x81\x91\xa0a\n"), min_size=30, max_size=60))
 def test_repair_agrees_with_the_codecs(spark, texts):
-    garbled = [f"ñ{value}".encode().decode(codec, errors="ignore") for value in texts for codec in ("latin-1", "cp1252")]
+    encoded = [f"ñ{value}".encode() for value in texts]
+    garbled = [raw.decode(codec, errors="ignore") for raw in encoded for codec in ("latin-1", "cp1252")]
     check(spark, text.repair_text, {value: brute_force.repair(value) for value in texts + garbled})
 
 

@@ -71,7 +71,8 @@ def test_skipped_files_and_records_are_listed(spark, awkward, tmp_path, reported
         if parsed is None:
             expected.append((file_id, "", "unknown_separator" if file["sep"] == "|" else "broken_quoting"))
         else:
-            expected += [(file_id, str(n), "overlong_record") for n, cells in enumerate(parsed) if len(cells) > len(parsed[0])]
+            overlong = [record_no for record_no, cells in enumerate(parsed) if len(cells) > len(parsed[0])]
+            expected += [(file_id, str(record_no), "overlong_record") for record_no in overlong]
     sites.read_site_files(spark, awkward, output=str(tmp_path))
     assert_rows(read_csv(tmp_path / "site_file_problems"), expected)
     assert reported("read_site_files") == {"skipped_files_and_records": len(expected)}

@@ -22,7 +22,7 @@ from sitecat.sources.geocoders import Provider, providers_from_environment
 from sitecat.sources.http import Reply, Request
 from sitecat.sources.reporting_server import ReportingServer
 from sitecat.sources.schemas import FACILITIES, GEOCODER_RESPONSES, QUESTIONS, SHIFTS
-from tests.support import assert_rows, store, utc
+from tests.support import assert_rows, open_shift, store, utc
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -126,10 +126,9 @@ def test_geocoding_keeps_to_quota_and_pace_and_asks_nothing_twice(spark, tmp_pat
     addresses = ["Known", "Hopeless", "Quiet", "Busy & Co", "Later"]
     old = {"provider": "primary", "requested_at": utc("2020-01-01"), "http_status": 200}
     hit = {"status": "OK", "results": [{"formatted_address": "A", "geometry": {"location": {"lat": 40, "lng": -3}}}]}
-    shift = {"id": 1, "facility_id": 3, "status": "PUBLISHED", "external_visible": True, "start_time_utc": utc("2030-01-01")}
     tables = {
         FACILITIES: [{"id": n, "address": address} for n, address in enumerate(addresses)],
-        SHIFTS: [shift],
+        SHIFTS: [open_shift(3, "2030-01-01")],
         GEOCODER_RESPONSES: [
             old | {"response_id": 1, "query_text": "Known, Spain", "body": json.dumps(hit)},
             old | {"response_id": 2, "query_text": "Hopeless, Spain", "body": "{}"},

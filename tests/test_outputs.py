@@ -80,10 +80,10 @@ def test_cleaned_sites_are_written_and_accounted_for(spark, awkward, tmp_path, r
 def test_cleaning_keeps_unknown_columns_and_leaves_codes_alone(spark):
     # The garbled text is made up for the test.
     pulled = spark.createDataFrame([("Ã±", "Ã±", "Ã±", "Ã±")], ["ID", "Public Name", "Postal Code", "notes.es"])
-    sheet = frame(spark, CORRECTIONS, [{"line_no": 1, "nombre_original": "ñ", "latitud_corregida": 1.0, "longitud_corregida": 2.0}])
-    assert records(cleaning.cleaned_sites(pulled, sheet, Box(0, 5, 0, 5))) == [
-        {"facility_id": "Ã±", "facility_name": "ñ", "postal_code": "Ã±", "notes.es": "ñ", "latitude": 1.0, "longitude": 2.0}
-    ]
+    line = {"line_no": 1, "nombre_original": "ñ", "latitud_corregida": 1.0, "longitud_corregida": 2.0}
+    cleaned = cleaning.cleaned_sites(pulled, frame(spark, CORRECTIONS, [line]), Box(0, 5, 0, 5))
+    assert cleaned.columns == ["facility_id", "facility_name", "postal_code", "notes.es", "latitude", "longitude"]
+    assert_rows(cleaned, [("Ã±", "ñ", "Ã±", "ñ", 1.0, 2.0)])
 
 
 def test_a_folder_of_just_two_delimited_files_is_enough(spark, tmp_path, reported):
@@ -110,7 +110,8 @@ def test_a_folder_of_just_two_delimited_files_is_enough(spark, tmp_path, reporte
 
 
 def test_combining_when_every_site_is_corrected(spark, tmp_path, reported):
-    data = store(tmp_path, {FACILITIES: [{"id": 1, "name": "a"}], CORRECTIONS: [{"line_no": 1, "nombre_original": "A"}]})
+    site, line = {"id": 1, "name": "a"}, {"line_no": 1, "nombre_original": "A"}
+    data = store(tmp_path, {FACILITIES: [site], CORRECTIONS: [line]})
     assert_rows(geocoding.combine_corrections(spark, data).select("nombre_original", "facility_id"), [("A", 1)])
     assert reported("combine_corrections")["geocoded"] == 0
 

@@ -39,7 +39,8 @@ def test_any_value_survives_delimited_files(spark, awkward, tmp_path, table):
 
 
 def test_sites_from_a_file_with_other_spellings(spark, tmp_path):
-    lines = ['\ufeff"Facility ID",Public Name,Latitude,City,Extra', '32.0,"Casa ""A"",\nSur",40.5,N/A,x', '7,B,"40,5", León,']
+    header = '\ufeff"Facility ID",Public Name,Latitude,City,Extra'
+    lines = [header, '32.0,"Casa ""A"",\nSur",40.5,N/A,x', '7,B,"40,5", León,']
     (tmp_path / "raw_facilities.csv").write_text("\r\n".join(lines), encoding="utf-8", newline="")
     sites = read_table(spark, str(tmp_path), FACILITIES)
     assert sites.dtypes == [(column.name, column.dataType.simpleString()) for column in FACILITIES.schema]
