@@ -20,14 +20,13 @@ def attach(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     """Join ``rows``, where one key may dominate, to a ``table`` that has at most one row per key.
 
     Spark broadcasts the table if it finds it small, and otherwise splits the oversized partitions of
-    ``rows``. It only splits when a shuffle feeds the join directly on both sides, which is not so if the
-    table has just been aggregated by the join key. Passing that key through ``least`` hides the match, so
-    the reduced table gets a shuffle of its own and the hot key can be split.
+    ``rows`` among several tasks. It does not split a join that shares its partitioning with a step before
+    or after it, such as the aggregation that made the table. Passing the keys through ``least`` hides
+    that they are the same, so the join gets shuffles of its own and a hot key can always be split.
     """
-    keys = _names(on)
-    hidden = {f"_{key}_key": F.least(key, key) for key in keys}
-    condition = [F.col(key) == F.col(copy) for key, copy in zip(keys, hidden, strict=True)]
-    return rows.join(table.withColumns(hidden).drop(*keys), condition, how).drop(*hidden)
+    renamed = {key: f"_{key}_key" for key in _names(on)}
+    condition = [F.least(key, key) == F.least(other, other) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def first_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:

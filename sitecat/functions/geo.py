@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitecat.functions.numbers import finite_or_null
+
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = math.radians(EARTH_RADIUS_M)
 
@@ -37,6 +39,16 @@ SPAIN_CENTRE = (40.4, -3.7)
 GLOBE = Box(south=-90.0, north=90.0, west=-180.0, east=180.0)
 
 
+def on_globe(latitude: str, longitude: str) -> dict[str, Column]:
+    """The two named columns with angles beyond their range turned into the same point's; null if not finite."""
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    turned = {latitude: F.asin(F.sin(lat)), longitude: F.atan2(F.cos(lat) * F.sin(lon), F.cos(lat) * F.cos(lon))}
+    return {
+        name: F.when(GLOBE.holds(latitude, longitude), F.col(name)).otherwise(finite_or_null(F.degrees(angle)))
+        for name, angle in turned.items()
+    }
+
+
 def arc_metres(lat_gap: Column, lon_gap: Column, lat_a: Column, lat_b: Column) -> Column:
     """The haversine distance for given differences in degrees between points at two latitudes."""
     across = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(F.radians(lon_gap) / 2), 2)

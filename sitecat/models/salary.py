@@ -1,8 +1,8 @@
 """Estimating what an offer pays: the median of similar offers, adjusted for its skills and its city.
 
-Offers are dealt into folds by id. Each fold has a model of its own, learned from the other folds only, so
-an estimate is an honest yardstick for the offer's own salary. Work is on log pay, and medians and clipped
-deviations keep mistyped amounts from counting.
+Offers with a salary are dealt into folds by id, and those without make up one more. Each fold has a model
+of its own, learned from the other folds only, so an estimate is an honest yardstick for the offer's own
+salary. Work is on log pay, and medians and clipped deviations keep mistyped amounts from counting.
 """
 
 import math
@@ -62,7 +62,7 @@ def _describe(offers: DataFrame, sites: DataFrame) -> DataFrame:
         period,
         *[fold(F.col(name)).alias(name) for name in ("category", "contract_type", "address_city")],
         F.array_distinct(split_list(F.lower("skill"))).alias("skills"),
-        F.pmod(F.xxhash64("id"), F.lit(FOLDS)).cast("int").alias("fold"),
+        F.when(F.col("stated_pay").isNull(), FOLDS).otherwise(F.pmod(F.hash("id"), F.lit(FOLDS))).alias("fold"),
         log_periods.alias("log_periods"),
         (F.ln("stated_pay") + log_periods).alias("log_yearly"),
     )
@@ -70,7 +70,8 @@ def _describe(offers: DataFrame, sites: DataFrame) -> DataFrame:
 
 def _for_other_models(rows: DataFrame) -> DataFrame:
     """Each row once for every ``model`` that may learn from it: all but that of its own fold."""
-    return rows.withColumn("model", F.explode(F.lit(list(range(FOLDS))))).where(F.col("model") != F.col("fold"))
+    models = F.explode(F.sequence(F.lit(0), F.lit(FOLDS)))
+    return rows.withColumn("model", models).where(F.col("model") != F.col("fold"))
 
 
 def _with_broader_kinds(rows: DataFrame) -> DataFrame:

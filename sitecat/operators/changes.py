@@ -38,12 +38,8 @@ def as_initial_state(rows: DataFrame) -> DataFrame:
 
 
 def superseding(latest: DataFrame, state: DataFrame, *columns: str) -> DataFrame:
-    """The changes that beat their id's stored state. ``before`` holds those columns of it, or is null.
-
-    The state is first reduced to the changed ids, which for a small batch needs no shuffle of it.
-    """
-    touched = state.join(latest.select("id"), "id", "semi")
-    stored = touched.select("id", F.struct(*PRECEDENCE, *columns).alias("before"))
+    """The changes that beat their id's stored state. ``before`` holds those columns of it, or is null."""
+    stored = state.select("id", F.struct(*PRECEDENCE, *columns).alias("before"))
     before = F.col("before")
     is_newer = F.struct(*PRECEDENCE) > F.struct(*[before[name].alias(name) for name in PRECEDENCE])
     return latest.join(stored, "id", "left").where(is_newer)

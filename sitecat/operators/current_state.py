@@ -10,7 +10,7 @@ from sitecat.functions.columns import record
 from sitecat.functions.text import or_default
 from sitecat.operators.changes import as_initial_state, latest_changes, superseding
 from sitecat.operators.openings import ASSISTANT, NURSE, SHIFT_COUNTS, is_available, shift_counts
-from sitecat.sources.keyed_table import KeyedTable
+from sitecat.sources.keyed_table import KeyedTable, KeyFilter
 from sitecat.sources.schemas import BOOLEAN, INSTANT, LONG, TEXT, Table, schema_of
 from sitecat.sources.storage import materialize
 
@@ -27,15 +27,18 @@ class CurrentRows:
         self._columns = table.columns
         self._table = KeyedTable(spark, path, StructType(table.schema.fields + _LAST_CHANGE), ["id"])
 
+    def is_new(self) -> bool:
+        return self._table.next_version() == 0
+
     def start_from(self, pulled: DataFrame) -> None:
-        """Fill a new table with a pull that has one row per id. An existing table is left as it is."""
-        if self._table.next_version() == 0:
-            self._table.upsert(0, as_initial_state(pulled))
+        """Fill a new table with a pull that has one row per id."""
+        self._table.upsert(0, as_initial_state(pulled))
 
     def merge(self, changes: DataFrame) -> None:
         """Store those of the changes that are newer than what is stored."""
-        latest = latest_changes(changes, *[name for name in self._columns if name != "id"])
-        self._table.upsert(self._table.next_version(), superseding(materialize(latest, "latest"), self._table.read()))
+        latest = materialize(latest_changes(changes, *[name for name in self._columns if name != "id"]), "latest")
+        stored = self._table.read(only=_matching(latest, "id"))
+        self._table.upsert(self._table.next_version(), superseding(latest, stored))
 
     def read(self) -> DataFrame:
         """The rows that exist now, each with ``changed_at`` of its last change, if any."""
@@ -56,12 +59,14 @@ class OpenShiftCounts:
         self._shifts = KeyedTable(spark, f"{folder}/counted_shifts", shift_schema, ["id"])
         self._counts = KeyedTable(spark, f"{folder}/open_shift_counts", count_schema, ["facility_id"])
 
+    def is_new(self) -> bool:
+        return self._counts.next_version() == 0
+
     def start_from(self, shifts: DataFrame) -> None:
-        """Count a pull of shifts into new tables. Existing tables are left as they are."""
-        if self._counts.next_version() == 0:
-            counted = shifts.where(is_available(self._now)).select("id", "facility_id", "category").distinct()
-            self._shifts.upsert(0, as_initial_state(counted))
-            self._counts.upsert(0, shift_counts(self._shifts.read(before=1)))
+        """Count a pull of shifts into new tables."""
+        counted = shifts.where(is_available(self._now)).select("id", "facility_id", "category").distinct()
+        self._shifts.upsert(0, as_initial_state(counted))
+        self._counts.upsert(0, shift_counts(self._shifts.read(before=1)))
 
     def apply(self, changes: DataFrame, version: int | None = None) -> DataFrame:
         """Merge a batch of changes, and return the counts before and after of the sites where they differ.
@@ -70,9 +75,10 @@ class OpenShiftCounts:
         """
         version = self._counts.next_version() if version is None else version
         counted_at = F.when(is_available(self._now) & ~F.col("is_deleted"), F.col("facility_id"))
-        latest = latest_changes(changes.withColumn("facility_id", counted_at), "facility_id", "category")
-        stored = self._shifts.read(before=version)
-        moves = materialize(superseding(materialize(latest, "latest"), stored, "facility_id", "category"), "moves")
+        place = ("facility_id", "category")
+        latest = materialize(latest_changes(changes.withColumn("facility_id", counted_at), *place), "latest")
+        stored = self._shifts.read(before=version, only=_matching(latest, "id"))
+        moves = materialize(superseding(latest, stored, *place), "moves")
         differing = materialize(_recount(moves, self._counts.read(before=version)), "recounted")
         after = differing.select("facility_id", *[F.col(f"{name}_after").alias(name) for name in SHIFT_COUNTS])
         self._shifts.upsert(version, moves)
@@ -84,6 +90,10 @@ class OpenShiftCounts:
         return self._counts.read()
 
 
+def _matching(rows: DataFrame, key: str) -> KeyFilter:
+    return lambda stored: stored.join(rows.select(key), key, "semi")
+
+
 def _recount(moves: DataFrame, counts: DataFrame) -> DataFrame:
     """Take each moved shift off its old site and category and put it on its new ones."""
 

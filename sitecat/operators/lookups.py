@@ -9,7 +9,7 @@ from sitecat.algorithms.joins import attach, inline_if_small, spread
 from sitecat.algorithms.proximity import ANY_DISTANCE_M, nearest_points
 from sitecat.algorithms.substrings import attach_first_match
 from sitecat.functions.columns import record
-from sitecat.functions.geo import GLOBE, METRES_PER_DEGREE, distance_m
+from sitecat.functions.geo import METRES_PER_DEGREE, distance_m, on_globe
 from sitecat.functions.text import or_default
 
 DEFAULT_BRAND = "default"
@@ -44,7 +44,7 @@ def with_brand(rows: DataFrame, keywords: DataFrame, name: str = "name") -> Data
 
 def with_nearest_city(rows: DataFrame, centroids: DataFrame) -> DataFrame:
     """Add ``nearest_city`` and ``nearest_m`` to rows with ``lat`` and ``lon``. Ties go to the lowest seq."""
-    centroids = centroids.where(GLOBE.holds("lat", "lon"))
+    centroids = centroids.withColumns(on_globe("lat", "lon")).dropna()
     cities = inline_if_small(centroids, "seq")
     if cities is None:
         points = centroids.select(F.col("seq").alias("id"), "lat", "lon")

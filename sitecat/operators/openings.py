@@ -11,7 +11,7 @@ from sitecat.algorithms.joins import attach
 from sitecat.functions.columns import add_absent_columns, record
 from sitecat.functions.text import or_default
 from sitecat.operators.lookups import with_brand, with_city_centre
-from sitecat.sources.schemas import OFFERS
+from sitecat.sources.schemas import AVAILABLE_SHIFTS, OFFERS
 
 PUBLISHED = "PUBLISHED"
 NURSE = "ENF"
@@ -21,19 +21,6 @@ SHIFT_COUNTS = ("total", "enf", "tcae")
 OPENING_COUNTS = (*SHIFT_COUNTS, "offers")
 TOP_SITES = 5
 
-# The columns of a shift that are handed on to the map.
-AVAILABLE_SHIFT_COLUMNS = (
-    "facility_id",
-    "id",
-    "start_time_utc",
-    "finish_time_utc",
-    "specialization",
-    "specialization_display_text",
-    "category",
-    "capacity",
-    "facility_name",
-)
-
 
 def is_available(now: datetime) -> Column:
     """Whether a shift is published, visible to outsiders and still to come."""
@@ -43,7 +30,7 @@ def is_available(now: datetime) -> Column:
 
 
 def available_shifts(shifts: DataFrame, now: datetime) -> DataFrame:
-    return shifts.where(is_available(now)).select(*AVAILABLE_SHIFT_COLUMNS)
+    return shifts.where(is_available(now)).select(*AVAILABLE_SHIFTS.columns)
 
 
 def published_offers(offers: DataFrame) -> DataFrame:

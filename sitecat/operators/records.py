@@ -16,8 +16,8 @@ from sitecat.functions.numbers import finite_or_null, floor_div
 from sitecat.functions.text import id_text, or_default, shorten
 from sitecat.functions.times import LOCAL_ZONE, clock_text
 from sitecat.operators.lookups import with_brand
-from sitecat.operators.openings import AVAILABLE_SHIFT_COLUMNS, OPENING_COUNTS, with_opening_counts
-from sitecat.sources.schemas import OFFERS
+from sitecat.operators.openings import OPENING_COUNTS, with_opening_counts
+from sitecat.sources.schemas import AVAILABLE_SHIFTS, OFFERS
 
 PAGE_SIZE = 500
 DESCRIPTION_LENGTH = 100
@@ -46,7 +46,7 @@ def _numbered(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
 
 def shift_entries(available: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each site's shifts in order of id, with local clock times and no null text."""
-    shown = [name for name in AVAILABLE_SHIFT_COLUMNS if name not in ("facility_id", "id", "facility_name")]
+    shown = [name for name in AVAILABLE_SHIFTS.columns if name not in ("facility_id", "id", "facility_name")]
     return _numbered(available, shown).select(
         "facility_id",
         "entry_no",

@@ -105,4 +105,4 @@ def busiest_sites(shifts: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
     """
     owned = shifts.where(F.col("facility_id").isNotNull())
     counts = owned.groupBy("facility_id").agg(F.count("*").alias("shift_rows"))
-    return counts.where(F.col("shift_rows") >= counts.agg(F.sum("shift_rows")).scalar() * share)
+    return counts.where(F.col("shift_rows") / counts.agg(F.sum("shift_rows")).scalar() >= share)

@@ -26,7 +26,8 @@ from sitecat.sources.tables import Data, read_optional, read_table
 def upsert_sites(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Merge site changes into the stored site table, and return its current rows."""
     current = CurrentRows(spark, f"{output_folder(spark, output)}/current_facilities", FACILITIES)
-    current.start_from(read_table(spark, data, FACILITIES))
+    if current.is_new():
+        current.start_from(read_table(spark, data, FACILITIES))
     current.merge(read_table(spark, data, FACILITY_CHANGES))
     return current.read()
 
@@ -34,7 +35,8 @@ def upsert_sites(spark: SparkSession, data: Data, *, output: str | None = None)
 def upsert_shifts(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Merge late, repeated and deleting changes into the stored shift table, and return its current rows."""
     current = CurrentRows(spark, f"{output_folder(spark, output)}/current_shifts", SHIFTS)
-    current.start_from(read_table(spark, data, SHIFTS).distinct())
+    if current.is_new():
+        current.start_from(read_table(spark, data, SHIFTS).distinct())
     current.merge(read_table(spark, data, SHIFT_CHANGES))
     return current.read()
 
@@ -44,7 +46,8 @@ def refresh_opening_counts(
 ) -> DataFrame:
     """Update the stored shift counts from shift changes, and name the sites whose markers must be redrawn."""
     counts = OpenShiftCounts(spark, output_folder(spark, output), now)
-    counts.start_from(read_table(spark, data, SHIFTS))
+    if counts.is_new():
+        counts.start_from(read_table(spark, data, SHIFTS))
     return counts.apply(read_table(spark, data, SHIFT_CHANGES))
 
 

@@ -5,7 +5,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sitecat.defaults import PULL_TIME
 from sitecat.errors import MissingInputError
@@ -17,13 +16,8 @@ from sitecat.reporting import report
 from sitecat.sources import storage
 from sitecat.sources.delimited import read_written, write_delimited
 from sitecat.sources.geocoder_responses import FREE_DAILY_REQUESTS, REQUEST_PRICE_USD, with_answers
-from sitecat.sources.schemas import CITY_CENTROIDS, CORRECTIONS, FACILITIES, GEOCODER_RESPONSES, SHIFTS
-from sitecat.sources.tables import Data, read_filled, read_optional, read_table
-
-COMBINED = "all_corrected_facilities"
-COMBINED_SCHEMA = StructType(
-    [*(CORRECTIONS.schema[name] for name in corrections.SHEET_COLUMNS), SHIFTS.schema["facility_id"]]
-)
+from sitecat.sources.schemas import CITY_CENTROIDS, COMBINED, CORRECTIONS, FACILITIES, GEOCODER_RESPONSES, SHIFTS
+from sitecat.sources.tables import Data, find_table, read_filled, read_optional, read_table
 
 
 def _located(spark: SparkSession, data: Data, sites: DataFrame, sheet: DataFrame, country: str) -> DataFrame:
@@ -32,7 +26,9 @@ def _located(spark: SparkSession, data: Data, sites: DataFrame, sheet: DataFrame
 
 
 def combined_positions(spark: SparkSession, data: Data, country: str = COUNTRY) -> DataFrame:
-    """The rows of ``combine_corrections`` without writing them."""
+    """The list that ``combine_corrections`` makes: as stored among the inputs, or else worked out from them."""
+    if find_table(spark, data, COMBINED):
+        return read_table(spark, data, COMBINED)
     sites, sheet = read_table(spark, data, FACILITIES), read_optional(spark, data, CORRECTIONS)
     return corrections.combine(sheet, _located(spark, data, sites, sheet, country), sites)
 
@@ -52,7 +48,7 @@ def write_combined(
     located = storage.materialize(counted.drop("query_text"), "located")
     combined = corrections.combine(sheet, located, sites, site_order)
     figures = {
-        COMBINED: write_delimited(combined, f"{folder}/{COMBINED}", CORRECTIONS.separator),
+        COMBINED.name: write_delimited(combined, f"{folder}/{COMBINED.name}", COMBINED.separator),
         "already_corrected": sites.count() - sum(outcome.get.values()),
         **outcome.get,
     }
@@ -62,9 +58,9 @@ def write_combined(
 
 def read_combined(spark: SparkSession, folder: str) -> DataFrame:
     """Read the list that ``write_combined`` wrote, with every value as it was."""
-    if not storage.is_finished(spark, f"{folder}/{COMBINED}"):
-        raise MissingInputError(f"{COMBINED} has not been written to {folder}")
-    return read_written(spark, f"{folder}/{COMBINED}", COMBINED_SCHEMA, CORRECTIONS.separator)
+    if not storage.is_finished(spark, f"{folder}/{COMBINED.name}"):
+        raise MissingInputError(f"{COMBINED.name} has not been written to {folder}")
+    return read_written(spark, f"{folder}/{COMBINED.name}", COMBINED.schema, COMBINED.separator)
 
 
 def combine_corrections(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.ordering import number_rows
 from sitecat.defaults import PULL_TIME
-from sitecat.errors import MissingInputError
+from sitecat.errors import MissingInputError, SettingError
 from sitecat.functions.text import or_default
 from sitecat.functions.times import utc_day
 from sitecat.operators import geocoding
@@ -30,7 +30,7 @@ from sitecat.sources.schemas import (
     QUESTION_RESPONSES,
     QUESTIONS,
 )
-from sitecat.sources.tables import Data, empty_frame, read_optional, read_table
+from sitecat.sources.tables import Data, empty_frame, find_table, read_optional, read_path, read_table
 
 
 def check_server_access(spark: SparkSession, *, server: ReportingServer) -> DataFrame:
@@ -85,33 +85,42 @@ def geocode_live(
     today = datetime.now(UTC).date()
     sites, sheet = read_table(spark, data, FACILITIES), read_optional(spark, data, CORRECTIONS)
     requested, counts = geocoding.requests(sites, sheet, country), shift_counts(read_available(spark, data, now))
-    known = read_optional(spark, data, GEOCODER_RESPONSES).union(read_optional(spark, output, GEOCODER_RESPONSES))
+    store = f"{output}/{GEOCODER_RESPONSES.name}.parquet"
+    known = _known_responses(spark, data, store)
     waiting = storage.materialize(geocoding.unanswered(requested, known, counts), "unanswered")
     received = empty_frame(spark, GEOCODER_RESPONSES.schema)
     for provider in providers:
         still_waiting = waiting.join(geocoding.answered_texts(received), "query_text", "anti")
         fresh = _ask(provider, still_waiting, known.union(received), today, output)
-        fresh.write.mode("append").parquet(f"{output}/{GEOCODER_RESPONSES.name}.parquet")
+        fresh.write.mode("append").parquet(store)
         report(f"geocode_live {provider.name}", requests=fresh.count())
         received = received.union(fresh)
     return received
 
 
+def _known_responses(spark: SparkSession, data: Data, store: str) -> DataFrame:
+    """The responses among the inputs and in the store, each once even if the store is that input."""
+    given = find_table(spark, data, GEOCODER_RESPONSES)
+    known = read_optional(spark, data, GEOCODER_RESPONSES)
+    if not storage.exists(spark, store):
+        return known
+    if storage.file_size(spark, store) is not None:
+        raise SettingError(f"responses cannot be appended to the single file {store}")
+    if given and storage.uri(spark, given) == storage.uri(spark, store):
+        return known
+    return known.union(read_path(spark, store, GEOCODER_RESPONSES))
+
+
 def _ask(provider: Provider, waiting: DataFrame, known: DataFrame, today: date, output: str) -> DataFrame:
     """Use up a provider's quota for today, and number its responses on from the known ones."""
     spark = waiting.sparkSession
     is_own, day = F.col("provider") == provider.name, utc_day("requested_at")
     used, last_id = known.agg(F.count_if(is_own & (day >= today)), or_default(F.max("response_id"), 0)).first()
-    allowed = max(provider.daily_quota - used, 0)
+    allowed = provider.daily_quota - used
     tried = known.where(is_own).groupBy("query_text").agg(F.max(day).alias("last_tried"))
+    due = waiting.join(tried, "query_text", "left").where(or_default(F.col("last_tried") < today, True))
     # Addresses never tried come first, or the same hopeless ones would take the quota day after day.
-    due = (
-        waiting.join(tried, "query_text", "left")
-        .where(F.col("last_tried").isNull() | (F.col("last_tried") < today))
-        .orderBy("last_tried", "priority")
-        .limit(allowed)
-    )
+    queue = number_rows(due, [], ["last_tried", "priority"], "place").where(F.col("place") <= allowed)
+    requests = queue.select((F.col("place") + last_id).alias("response_id"), "query_text")
     journal = storage.uri(spark, f"{output}/_journal/{provider.name}/{today}")
-    replies = storage.materialize(provider.ask(due, journal), "replies")
-    numbered = number_rows(replies, [], ["requested_at", "query_text"], "nth", largest_group=allowed)
-    return numbered.withColumn("response_id", F.col("nth") + last_id).select(*GEOCODER_RESPONSES.columns)
+    return storage.materialize(provider.ask(requests, journal), "replies")

@@ -8,12 +8,15 @@ from sitecat.defaults import PULL_TIME
 from sitecat.functions.times import LOCAL_ZONE
 from sitecat.operators import openings, records
 from sitecat.operators.openings import OPENING_COUNTS, CheckBoxes
-from sitecat.sources.schemas import BRAND_KEYWORDS, CITY_CENTROIDS, FACILITIES, OFFERS, SHIFTS
-from sitecat.sources.tables import Data, read_optional, read_table
+from sitecat.sources.schemas import AVAILABLE_SHIFTS, BRAND_KEYWORDS, CITY_CENTROIDS, FACILITIES, OFFERS, SHIFTS
+from sitecat.sources.tables import Data, find_table, read_optional, read_table
 
 
 def read_available(spark: SparkSession, data: Data, now: datetime) -> DataFrame:
-    return openings.available_shifts(read_optional(spark, data, SHIFTS), now)
+    """The available ones of the shifts; without that table, those that were handed on as available, if any."""
+    if find_table(spark, data, SHIFTS):
+        return openings.available_shifts(read_table(spark, data, SHIFTS), now)
+    return read_optional(spark, data, AVAILABLE_SHIFTS)
 
 
 def read_published(spark: SparkSession, data: Data) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitecat.defaults import PULL_TIME
 from sitecat.errors import MissingInputError, SettingError
 from sitecat.operators.openings import published_offers
-from sitecat.plans.geocoding import COMBINED, read_combined, write_combined
+from sitecat.plans.geocoding import read_combined, write_combined
 from sitecat.plans.landing import LANDED_SCHEMAS, land, read_landed
 from sitecat.plans.publishing import FURTHER_PAGES, RECORDS, read_records, write_records
 from sitecat.reporting import report
@@ -23,6 +23,7 @@ from sitecat.sources import storage
 from sitecat.sources.schemas import (
     BRAND_KEYWORDS,
     CITY_CENTROIDS,
+    COMBINED,
     CORRECTIONS,
     GEOCODER_RESPONSES,
     QUESTION_RESPONSES,
@@ -57,7 +58,7 @@ class Stage:
 
 STAGES = {
     "land": Stage(_land, (QUESTION_RESPONSES,), tuple(LANDED_SCHEMAS)),
-    "combine": Stage(_combine, (CORRECTIONS, GEOCODER_RESPONSES, CITY_CENTROIDS), (COMBINED,)),
+    "combine": Stage(_combine, (CORRECTIONS, GEOCODER_RESPONSES, CITY_CENTROIDS), (COMBINED.name,)),
     "records": Stage(_records, (BRAND_KEYWORDS,), (RECORDS, FURTHER_PAGES)),
 }
 

@@ -35,18 +35,18 @@ class Provider:
         if ADDRESS_PLACEHOLDER not in self.url or not self.url.startswith(("http://", "https://")):
             raise SettingError(f"the {self.name} provider needs an http or https URL with {ADDRESS_PLACEHOLDER}")
 
-    def ask(self, addresses: DataFrame, journal_uri: str) -> DataFrame:
-        """Send each ``query_text`` that the journal has no reply for, and return all replies as responses."""
+    def ask(self, requests: DataFrame, journal_uri: str) -> DataFrame:
+        """Turn requests (response_id, query_text) into responses, sending those the journal has no reply for."""
         url, timeout_s = self.url, self.timeout_s
 
         def build(address: str) -> Request:
             target = url.replace(ADDRESS_PLACEHOLDER, quote(address, safe=""))
             return Request("GET", target, timeout_s, {"User-Agent": "sitecat"})
 
-        texts = addresses.select("query_text")
-        replies = fetch(texts, "query_text", build, self.transport, self.connections, self.pause_s, journal_uri)
+        replies = fetch(requests, "query_text", build, self.transport, self.connections, self.pause_s, journal_uri)
         body = _first_place(F.col("body")) if self.name == SECONDARY else F.col("body")
         return replies.select(
+            "response_id",
             F.lit(self.name).alias("provider"),
             "query_text",
             F.col("sent_at").alias("requested_at"),

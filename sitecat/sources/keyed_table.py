@@ -6,7 +6,7 @@ key from the newest folder that has it. Writing a version again supersedes the e
 replayed batches harmless. There must be only one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
@@ -23,6 +23,8 @@ from sitecat.sources.tables import empty_frame
 # When a read would need more folders than this, the newest are merged into one.
 MAX_PARTS = 8
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
 
 class _Part(NamedTuple):
     """A folder holding the net effect of the versions ``first`` to ``last``."""
@@ -42,14 +44,21 @@ class KeyedTable:
         self._key = list(key)
         self._columns = schema.fieldNames()
         self._stored_schema = StructType(schema.fields + schema_of(_removed=BOOLEAN).fields)
+        # Once this object has written, it is the one writer and need not list the folder again.
+        self._parts_as_writer: list[_Part] = []
 
     def next_version(self) -> int:
         """The version after the newest one written; 0 for a new table."""
         return max((part.last for part in self._parts()), default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version was written."""
-        return self._overlay(_needed(self._parts(), before)).where(~F.col("_removed")).select(*self._columns)
+    def read(self, before: int | None = None, only: KeyFilter | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version was written.
+
+        ``only`` selects rows by their key columns. It is applied to each folder before they are combined,
+        so that looking up a few keys shuffles nothing else.
+        """
+        newest = self._overlay(_needed(self._parts(), before), only)
+        return newest.where(~F.col("_removed")).select(*self._columns)
 
     def upsert(self, version: int, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Write a version: ``rows`` replace those of their keys, and other ``removed_keys`` disappear."""
@@ -69,18 +78,24 @@ class KeyedTable:
         return sorted(part.path for part in parts if part not in needed)
 
     def _parts(self) -> list[_Part]:
+        if self._parts_as_writer:
+            return self._parts_as_writer
         markers = storage.glob(self._spark, f"{self._path}/*/{storage.SUCCESS_MARKER}")
         folders = [marker.rsplit("/", 1)[0] for marker in markers]
         return [_Part(*map(int, folder.rsplit("/", 1)[1].split("-")[:3]), folder) for folder in folders]
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        serial = max((part.serial for part in self._parts()), default=0) + 1
-        typed = [F.col(column.name).cast(column.dataType) for column in self._stored_schema]
-        rows.select(*typed).write.parquet(f"{self._path}/{serial:08d}-{first}-{last}-{uuid4().hex[:8]}")
+        parts = self._parts()
+        serial = max((part.serial for part in parts), default=0) + 1
+        folder = f"{self._path}/{serial:08d}-{first}-{last}-{uuid4().hex[:8]}"
+        rows.select(*[F.col(column.name).cast(column.dataType) for column in self._stored_schema]).write.parquet(folder)
+        self._parts_as_writer = [*parts, _Part(serial, first, last, folder)]
 
-    def _overlay(self, parts: list[_Part]) -> DataFrame:
+    def _overlay(self, parts: list[_Part], only: KeyFilter | None = None) -> DataFrame:
         """Each key's newest row. The oldest part, usually by far the largest, is only filtered."""
         frames = [self._spark.read.schema(self._stored_schema).parquet(part.path) for part in parts]
+        if only:
+            frames = [only(rows) for rows in frames]
         if len(frames) < 2:
             return frames[0] if frames else empty_frame(self._spark, self._stored_schema)
         oldest, *later = frames

@@ -40,7 +40,8 @@ class Table:
     required: tuple[str, ...]
     omissible: tuple[str, ...] = ()
     spellings: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
-    landed_as: str | None = None
+    # The names under which jobs write the table, and under which it is found too.
+    written_as: tuple[str, ...] = ()
     separator: str = ","
     # The column that gives source order. Delimited files that lack it are numbered as they are read.
     position: str | None = None
@@ -79,26 +80,39 @@ FACILITIES = Table(
         "address_latitude": ("address_latitude", "latitude"),
         "address_longitude": ("address_longitude", "longitude"),
     },
-    landed_as="raw_facilities",
+    written_as=("raw_facilities",),
 )
 
-SHIFTS = Table(
-    "shifts",
-    shift_schema := schema_of(
-        id=LONG,
+_SHIFT_SCHEMA = schema_of(
+    id=LONG,
+    facility_id=LONG,
+    start_time_utc=INSTANT,
+    finish_time_utc=INSTANT,
+    status=TEXT,
+    external_visible=BOOLEAN,
+    specialization=TEXT,
+    specialization_display_text=TEXT,
+    category=TEXT,
+    capacity=INT,
+    facility_name=TEXT,
+)
+SHIFTS = Table("shifts", _SHIFT_SCHEMA, required=tuple(_SHIFT_SCHEMA.fieldNames()), written_as=("raw_shifts",))
+
+# The shifts that are handed on to the map, with the columns it uses.
+AVAILABLE_SHIFTS = Table(
+    "available_shifts",
+    schema_of(
         facility_id=LONG,
+        id=LONG,
         start_time_utc=INSTANT,
         finish_time_utc=INSTANT,
-        status=TEXT,
-        external_visible=BOOLEAN,
         specialization=TEXT,
         specialization_display_text=TEXT,
         category=TEXT,
         capacity=INT,
         facility_name=TEXT,
     ),
-    required=tuple(shift_schema.fieldNames()),
-    landed_as="raw_shifts",
+    required=("facility_id", "category"),
 )
 
 OFFERS = Table(
@@ -119,7 +133,7 @@ OFFERS = Table(
     ),
     required=("id", "facility_id"),
     omissible=("status",),
-    landed_as="raw_offers",
+    written_as=("raw_offers", "available_offers"),
 )
 
 CORRECTIONS = Table(
@@ -140,6 +154,21 @@ CORRECTIONS = Table(
     position="line_no",
 )
 
+# The manual and the geocoded corrections merged into the list of sites that the map shows.
+COMBINED = Table(
+    "all_corrected_facilities",
+    StructType(CORRECTIONS.schema.fields[1:] + schema_of(facility_id=LONG).fields),
+    required=("facility_id",),
+    spellings={
+        "nombre_correcto": ("nombre_correcto", "facility_name"),
+        "ciudad": ("ciudad", "address_city", "city"),
+        "direccion": ("direccion", "address"),
+        "latitud_corregida": ("latitud_corregida", "latitude"),
+        "longitud_corregida": ("longitud_corregida", "longitude"),
+    },
+    separator=";",
+)
+
 GEOCODER_RESPONSES = Table(
     "geocoder_responses",
     schema_of(

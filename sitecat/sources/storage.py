@@ -7,6 +7,7 @@ Nothing here deletes data that was there before the run. Output that is replaced
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from functools import cache
 from uuid import uuid4
@@ -21,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 @cache
@@ -145,7 +147,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         system.mkdirs(location)
         system.deleteOnExit(location)
         _run_folders[run] = folder
-    return f"{_run_folders[run]}/{label}-{uuid4().hex[:12]}"
+    return f"{_block_folder.get() or _run_folders[run]}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch paths made in the block as soon as it ends, so that endless jobs do not pile them up."""
+    folder = scratch_path(spark, "block")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

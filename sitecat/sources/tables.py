@@ -11,6 +11,7 @@ from sitecat.errors import MissingInputError
 from sitecat.functions.columns import merge_spellings, require_columns, standardize_names
 from sitecat.functions.text import id_text
 from sitecat.functions.times import parse_instant
+from sitecat.reporting import logger
 from sitecat.sources import storage
 from sitecat.sources.builtin import BUILTIN_ROWS
 from sitecat.sources.delimited import read_cells
@@ -38,10 +39,13 @@ def find_table(spark: SparkSession, data: Data, table: Table) -> str | None:
         if not storage.exists(spark, path):
             raise MissingInputError(f"{table.name} is not at {path}")
         return path
-    names = [name for name in (table.name, table.landed_as) if name]
+    names = (table.name, *table.written_as)
     folder = inputs.folder.rstrip("/")
     candidates = (f"{folder}/{name}{ending}" for name in names for ending in (".parquet", ".csv", ""))
-    return next((path for path in candidates if storage.exists(spark, path)), None)
+    found = next((path for path in candidates if storage.exists(spark, path)), None)
+    if found is None and not storage.exists(spark, folder):
+        raise MissingInputError(f"there is no folder {folder}")
+    return found
 
 
 def locate_table(spark: SparkSession, data: Data, table: Table) -> str:
@@ -71,6 +75,7 @@ def read_optional(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     if path is not None:
         return read_path(spark, path, table)
     rows = BUILTIN_ROWS.get(table.name)
+    logger.info("no table %s in %s; going on with %s rows", table.name, data, "built-in" if rows else "no")
     return spark.createDataFrame(rows, table.schema) if rows else empty_frame(spark, table.schema)
 
 

@@ -10,12 +10,13 @@ from sitecat.defaults import PULL_TIME
 from sitecat.functions.geo import SPAIN, Box
 from sitecat.operators.corrections import without_correction
 from sitecat.operators.geocoding import best_answer
-from sitecat.operators.openings import AVAILABLE_SHIFT_COLUMNS, is_available
+from sitecat.operators.openings import is_available
 from sitecat.operators.positions import position_problem
 from sitecat.sources import responses
 from sitecat.sources.geocoder_responses import with_answers
 from sitecat.sources.keyed_table import KeyedTable
 from sitecat.sources.schemas import (
+    AVAILABLE_SHIFTS,
     CORRECTIONS,
     FACILITY_CHANGES,
     GEOCODER_RESPONSES,
@@ -47,7 +48,7 @@ def stream_land_shifts(
     origin = ["response_id", "record_no"]
 
     def available(rows: DataFrame) -> DataFrame:
-        return rows.where(is_available(now)).select(*origin, *AVAILABLE_SHIFT_COLUMNS)
+        return rows.where(is_available(now)).select(*origin, *AVAILABLE_SHIFTS.columns)
 
     shifts = KeyedTable(spark, f"{folder}/available_shifts", available(parsed).schema, origin)
     refused = refused_responses(spark, output)

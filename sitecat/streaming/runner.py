@@ -11,8 +11,13 @@ from sitecat.sources.keyed_table import KeyedTable
 from sitecat.sources.schemas import Table
 from sitecat.sources.tables import Data, locate_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Without a watermark, state grows with the feed. These keep it off the heap and checkpoint only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,9 @@ def read_stream(spark: SparkSession, data: Data, table: Table, pace: Pace = CATC
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
     reader = spark.readStream.schema(table.schema)
-    return (reader.option("maxFilesPerTrigger", pace.files_per_batch) if pace.files_per_batch else reader).parquet(path)
+    if pace.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.parquet(path)
 
 
 def run_batches(
@@ -45,11 +52,16 @@ def run_batches(
     After a stop the last batch may come again under the same version, and ``write`` must then replace
     what it wrote before.
     """
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        with storage.short_lived_scratch(rows.sparkSession):
+            write(rows, batch_id + 1)
+
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{folder}/_checkpoint")
-        .foreachBatch(lambda rows, batch_id: write(rows, batch_id + 1))
+        .foreachBatch(write_batch)
         .trigger(**trigger)
     )
     with _state_on_disk(stream.sparkSession):
@@ -69,15 +81,12 @@ def keep_current(results: DataFrame, folder: str, name: str, key: list[str], pac
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let streams started in the block keep state in RocksDB, unless the session has chosen a store.
-
-    Without a watermark, state grows with the feed and would outgrow the default store's heap.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Give streams started in the block those of the state settings that the session has not set itself."""
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

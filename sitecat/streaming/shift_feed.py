@@ -26,7 +26,8 @@ def stream_open_shift_counts(
     """Keep each site's shift counts live as shifts are published, filled, moved and deleted."""
     folder = f"{output_folder(spark, output)}/stream_open_shift_counts"
     counts = OpenShiftCounts(spark, folder, now)
-    counts.start_from(read_optional(spark, data, SHIFTS))
+    if counts.is_new():
+        counts.start_from(read_optional(spark, data, SHIFTS))
     run_batches(read_stream(spark, data, SHIFT_CHANGES, pace), folder, pace, counts.apply)
     return counts.read()
 
@@ -56,7 +57,8 @@ def stream_time_to_fill(
     def update(batch: DataFrame, version: int) -> None:
         fresh = materialize(batch.distinct(), "events")
         events.upsert(version, fresh)
-        earlier = attach(events.read(before=version), fresh.select("id").distinct(), "id", "semi")
+        ids = fresh.select("id").distinct()
+        earlier = events.read(before=version, only=lambda stored: attach(stored, ids, "id", "semi"))
         waits.upsert(version, changes.waits(fresh.unionByName(earlier)))
 
     run_batches(arriving, folder, pace, update)
@@ -82,15 +84,14 @@ def stream_site_edit_bursts(
         .where(F.col("facility_id").isNotNull())
         .select("change_id", "facility_id", "id", "changed_at")
     )
-    edits = KeyedTable(spark, f"{folder}/site_edits", arriving.schema, ["change_id"])
+    edits = KeyedTable(spark, f"{folder}/site_edits", arriving.schema, arriving.columns)
     bursts = KeyedTable(spark, f"{folder}/site_edit_bursts", _BURSTS, _BURST_KEY)
 
     def update(batch: DataFrame, version: int) -> None:
         fresh = materialize(batch.distinct(), "edits")
         edits.upsert(version, fresh)
         disturbed = materialize(_slots_of_bursts_near(fresh, bursts.read(before=version), gap_minutes), "slots")
-        slotted = edits.read(before=version).withColumn("slot", changes.time_slot("changed_at", gap_minutes))
-        earlier = attach(slotted, disturbed, ["facility_id", "slot"], "semi").drop("slot")
+        earlier = edits.read(before=version, only=lambda stored: _in_slots(stored, disturbed, gap_minutes))
         regrouped = materialize(changes.bursts(fresh.unionByName(earlier).distinct(), gap_minutes), "bursts")
         absorbed = disturbed.select(*_BURST_KEY).distinct().join(regrouped, _BURST_KEY, "anti")
         bursts.upsert(version, regrouped, absorbed)
@@ -106,3 +107,8 @@ def _slots_of_bursts_near(fresh: DataFrame, bursts: DataFrame, gap_minutes: int)
     every_slot = F.explode(F.sequence(first, last))
     touched = bursts.withColumn("slot", every_slot).join(near, ["facility_id", "slot"], "semi").drop("slot")
     return touched.distinct().select(*_BURST_KEY, every_slot.alias("slot"))
+
+
+def _in_slots(edits: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:
+    slotted = edits.withColumn("slot", changes.time_slot("changed_at", gap_minutes))
+    return attach(slotted, slots, ["facility_id", "slot"], "semi").drop("slot")

@@ -199,7 +199,8 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
         schemas.CORRECTIONS: [correction(line_no) for line_no in chance.sample(range(70), 70)],
         schemas.GEOCODER_RESPONSES: [geocoder_response(response_id) for response_id in range(260)],
         schemas.CITY_CENTROIDS: [
-            {"seq": seq, "city": city, "lat": lat, "lon": pick([-3.1, -0.3])} for seq, (city, lat) in enumerate(centres)
+            {"seq": seq, "city": city, "lat": lat, "lon": pick([-3.1, -0.3, 356.95])}
+            for seq, (city, lat) in enumerate(centres)
         ][::-1],
         schemas.BRAND_KEYWORDS: [
             {"seq": seq, "keyword": keyword, "brand": f"Brand {seq % 3}"}

@@ -22,7 +22,7 @@ def groups_of(labelled, member: str) -> set[frozenset]:
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, settings, how):
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, settings, how):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -33,7 +33,7 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, settings, how):
     )
     rows = spark.range(50_000, numPartitions=8).withColumn("key", F.when(F.col("id") < 999, F.col("id")).otherwise(1))
     joined = attach(rows, spark.range(500).groupBy(F.col("id").alias("key")).count(), "key", how)
-    assert "skew=true" in final_plan(joined)
+    assert "skew=true" in final_plan(joined.groupBy("key").sum())
 
 
 @pytest.mark.parametrize("rows_per_slice", [1_000_000, 9], ids=["whole", "sliced"])

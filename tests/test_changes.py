@@ -7,10 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sitecat.operators.openings import AVAILABLE_SHIFT_COLUMNS
 from sitecat.plans import changes, changes_sql
 from sitecat.sources.keyed_table import KeyedTable
 from sitecat.sources.schemas import (
+    AVAILABLE_SHIFTS,
     FACILITY_CHANGES,
     GEOCODER_RESPONSES,
     QUESTION_RESPONSES,
@@ -83,7 +83,7 @@ def test_streams_resume(spark, awkward, tmp_path, job, table, statement):
 
 def available_in(responses: list[dict]) -> list[list]:
     available = filter(brute_force.is_available, brute_force.ingest(responses, SHIFTS))
-    return [[shift[name] for name in ("response_id", "record_no", *AVAILABLE_SHIFT_COLUMNS)] for shift in available]
+    return [[shift[name] for name in ("response_id", "record_no", *AVAILABLE_SHIFTS.columns)] for shift in available]
 
 
 def test_landing_as_a_stream(spark, sample):

@@ -14,6 +14,7 @@ from urllib.parse import unquote
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 from sitecat.errors import MissingInputError, SettingError
 from sitecat.plans import catalog, geocoding, landing, live
@@ -140,12 +141,16 @@ def test_geocoding_keeps_to_quota_and_pace_and_asks_nothing_twice(spark, tmp_pat
     primary = Provider("primary", "https://geo.example/one/{address}", daily_quota=2, pause_s=0.3, transport=service)
     providers = [primary, replace(primary, name="secondary", url="https://geo.example/two/{address}", pause_s=0)]
 
-    def stop(*_, **__):
-        raise InterruptedError
+    def stop(writer, mode):
+        if mode == "append":
+            raise InterruptedError
+        return writer
 
+    # The first run stops after it has asked the primary provider, just as it is about to store the replies.
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(live, "number_rows", stop)
+        patch.setattr(DataFrameWriter, "mode", stop)
         live.geocode_live(spark, data, providers=providers, output=output)
+    assert len(service.requests()) == 2
     received = live.geocode_live(spark, data, providers=providers, output=output)
     assert live.geocode_live(spark, data, providers=providers, output=output).isEmpty()
 
@@ -156,3 +161,11 @@ def test_geocoding_keeps_to_quota_and_pace_and_asks_nothing_twice(spark, tmp_pat
     assert_rows(received.select("response_id"), [(3,), (4,), (5,), (6,)])
     usable = geocoding.parse_geocoder_responses(spark, output).where("usable")
     assert_rows(usable.select("provider", "latitude", "label"), [("primary", 40.0, "A"), ("secondary", 41.5, "B")])
+
+
+def test_responses_stored_in_the_input_folder_count_once_against_the_quota(spark, tmp_path, service):
+    data = store(tmp_path, {FACILITIES: [{"id": n, "address": str(n)} for n in range(5)]})
+    for quota in (2, 3):
+        provider = Provider("primary", "https://geo.example/{address}", quota, pause_s=0, transport=service)
+        live.geocode_live(spark, data, providers=[provider], output=data)
+    assert_rows(geocoding.parse_geocoder_responses(spark, data).select("response_id"), [(1,), (2,), (3,)])

@@ -16,7 +16,7 @@ from tests.support import arrow_table, assert_rows, frame, load, read_csv, recor
 
 def test_landing_twice_leaves_the_pull_once(spark, awkward, tmp_path):
     pulled = load(awkward, QUESTION_RESPONSES)
-    expected = {table.landed_as: brute_force.ingest(pulled, table) for table in (FACILITIES, SHIFTS, OFFERS)}
+    expected = {f"raw_{table.name}": brute_force.ingest(pulled, table) for table in (FACILITIES, SHIFTS, OFFERS)}
     handed_on = landing.LANDED_SCHEMAS["available_shifts"].fieldNames()
     available = filter(brute_force.is_available, expected["raw_shifts"])
     expected["available_shifts"] = [[shift[name] for name in handed_on] for shift in available]

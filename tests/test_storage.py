@@ -122,9 +122,10 @@ def test_a_keyed_table_behaves_like_a_dict_while_its_parts_are_merged(keyed, mon
         state = {key: value for key, value in (state | changed).items() if key != removed}
         assert_rows(table.read(), state.items())
     assert_rows(table.read(before=7), earlier.items())
-    folders_read = {str(Path(file).parent) for file in table.read().inputFiles()}
+    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
+    superseded = {Path(folder).name for folder in table.superseded_folders()}
     assert len(folders_read) <= 3
-    assert table.superseded_folders() and not folders_read & set(table.superseded_folders())
+    assert superseded and not superseded & folders_read
 
 
 def test_a_keyed_table_ignores_stopped_writes_and_takes_replays(spark, keyed):
