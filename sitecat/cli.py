@@ -23,6 +23,7 @@ from sitecat.streaming.runner import Pace
 
 # Parameters that hold credentials come from the environment, where process listings do not show them.
 _FROM_ENVIRONMENT = {"server": ReportingServer.from_environment, "providers": providers_from_environment}
+_SHOW_DEFAULT = "default: %(default)s"
 
 
 def instant(text: str) -> datetime:
@@ -62,13 +63,13 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         elif name == "now":
             parser.add_argument("--now", default=datetime.now(UTC), help="default: the clock", **option)
         elif name == "pace":
-            parser.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+            parser.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, help=_SHOW_DEFAULT)
             parser.add_argument("--every-seconds", type=int, help="keep running, and look for files this often")
         elif name in _FROM_ENVIRONMENT:
             parser.add_argument("--env-file", type=Path, help="NAME=VALUE lines that add to the environment")
         elif name != "spark":
             flag = "--" + name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **option)
+            parser.add_argument(flag, default=parameter.default, help=_SHOW_DEFAULT, **option)
     parser.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its first rows")
 
 

@@ -1,9 +1,10 @@
-"""Strict JSON parsing, and typed readings of JSON values held as Spark variants.
+"""Strict JSON parsing, and typed readings of the values it yields.
 
 Spark's JSON functions forgive a lot: they accept single quotes and trailing text, return the readable
-half of a broken document, and turn any value into a string. Landed responses must be judged exactly, so
-leaves are parsed as variants, which remember their JSON type, and every reading here gives null for a
-value of the wrong type.
+half of a broken document, and give the same string for ``true`` and ``"true"``. Landed responses must be
+judged exactly. So values are parsed as *tokens*: a JSON string is its text after a leading apostrophe,
+and any other value is its JSON text. Every reading here gives null for a token of the wrong type.
+Spark's variants would keep the types too, but are slower to read and refuse objects that repeat a key.
 """
 
 from uuid import uuid4
@@ -12,8 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from sitecat.functions.columns import bind, record
-from sitecat.functions.numbers import is_finite
+from sitecat.functions.columns import bind
+from sitecat.functions.numbers import finite_or_null
+from sitecat.functions.text import null_if_empty
 from sitecat.functions.times import parse_instant
 
 _STRICT = {
@@ -22,8 +24,13 @@ _STRICT = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _END_KEY = f"end-{uuid4().hex}"
+
+_STRING_MARK = "'"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# Everything up to the next string that is not a key, and that string after its opening quote.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
 _INTEGER = r"\A-?(0|[1-9][0-9]*+)\z"
-_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?\z"
+_NUMBER = rf"\A{_STRING_MARK}?(-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?)\z"
 
 
 def _parse_enclosed(text: Column, schema: str) -> Column:
@@ -35,76 +42,73 @@ def _parse_enclosed(text: Column, schema: str) -> Column:
     return F.from_json(enclosed, f"members map<string, {schema}>, corrupt string", _STRICT)
 
 
-def _is_whole(parsed: Column) -> Column:
+def _is_complete(parsed: Column) -> Column:
     return parsed["corrupt"].isNull() & F.map_keys(parsed["members"]).eqNullSafe(F.lit(["value", _END_KEY]))
 
 
-def parse_json(text: Column, schema: str) -> Column:
-    """The text as a value of the DDL type ``schema``; null unless all of it is one value that fits."""
-    return bind(
-        _parse_enclosed(text, schema), lambda parsed: F.when(_is_whole(parsed), parsed["members"]["value"])
-    )
-
-
 def is_json(text: Column) -> Column:
     """Whether the text is one complete JSON value. False for null."""
-    return bind(_parse_enclosed(text, "string"), _is_whole)
+    return bind(_parse_enclosed(text, "string"), _is_complete)
 
 
-def member(value: Column, path: str) -> Column:
-    """The JSON value at a path such as ``$[0].name``; null if there is none."""
-    return F.try_variant_get(value, path, "variant")
+def parse_json(text: Column, schema: str) -> Column:
+    """The text as a value of the DDL type ``schema``; null unless all of it is one value that fits."""
+    return bind(_parse_enclosed(text, schema), lambda parsed: F.when(_is_complete(parsed), parsed["members"]["value"]))
 
 
-def as_string(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def parse_tokens(text: Column, schema: str) -> Column:
+    """Like ``parse_json``, but wherever the schema has a string, the result has a token."""
+    return parse_json(F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2"), schema)
 
 
-def as_integer(value: Column) -> Column:
-    """A JSON integer that fits 64 bits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+def member(token: Column, path: str) -> Column:
+    """The token at a path such as ``$[0].name`` inside an object or array; null if there is none."""
+    return F.get_json_object(token, path)
 
 
-def _is_integer(kind: Column, text: Column) -> Column:
-    """Variants hold integers beyond 64 bits as whole decimals, as they do ``32.0``."""
-    return (kind == "BIGINT") | (kind.endswith(",0)") & text.try_cast("bigint").isNull())
+def as_string(token: Column) -> Column:
+    return F.when(token.startswith(_STRING_MARK), F.substr(token, F.lit(2)))
 
 
-def as_digits(value: Column) -> Column:
+def as_digits(token: Column) -> Column:
     """A JSON integer of any size as decimal text."""
-    text = value.try_cast("string")
-    return F.when(_is_integer(F.schema_of_variant(value), text), text)
+    return F.when(token.rlike(_INTEGER), token)
 
 
-def as_number(value: Column) -> Column:
-    """A JSON number, not in quotes."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+def as_integer(token: Column) -> Column:
+    """A JSON integer that fits 64 bits."""
+    return as_digits(token).try_cast("bigint")
 
 
-def unpack(value: Column) -> Column:
-    """A value's (kind, text); null for JSON's null. Looking into a variant is slow, so it is done once."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    return F.when(value.isNotNull() & ~F.is_variant_null(value), record(kind=kind, text=text))
+def as_number(token: Column) -> Column:
+    """A JSON number, not in quotes."""
+    return token.try_cast("double")
 
 
-def as_field(unpacked: Column, wanted: DataType) -> Column:
+def as_field(token: Column, wanted: DataType) -> Column:
     """Read a record's field as a column of the wanted type, allowing for what servers do to values.
 
     Text may come as an integer, numbers may come in quotes, and integers may come as ``32.0``.
     """
-    kind, text = unpacked["kind"], unpacked["text"]
-    number = text.try_cast("double")
     match wanted.simpleString():
         case "string":
-            return F.when((kind == "STRING") | _is_integer(kind, text), text)
+            return F.coalesce(as_string(token), as_digits(token))
         case "boolean":
-            return F.when(kind == "BOOLEAN", text == "true")
+            return F.when(token.isin("true", "false"), token == "true")
         case "timestamp":
-            return parse_instant(text)
+            return parse_instant(as_string(token))
         case "double":
-            return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+            return finite_or_null(_number_text(token).try_cast("double"))
         case "int" | "bigint":
-            exact = text.try_cast("decimal(38,19)")
-            is_whole = text.rlike(_NUMBER) & (number % 1 == 0) & (exact % 1 == 0)
-            return F.when(text.rlike(_INTEGER), text.try_cast(wanted)).when(is_whole, exact.try_cast(wanted))
+            return F.coalesce(as_digits(token).try_cast(wanted), bind(_number_text(token), _if_whole).try_cast(wanted))
     raise TypeError(f"no JSON reading for columns of type {wanted.simpleString()}")
+
+
+def _number_text(token: Column) -> Column:
+    """The text of a JSON number, bare or in quotes."""
+    return null_if_empty(F.regexp_extract(token, _NUMBER, 1))
+
+
+def _if_whole(number_text: Column) -> Column:
+    exact = number_text.try_cast("decimal(38,19)")
+    return F.when((number_text.try_cast("double") % 1 == 0) & (exact % 1 == 0), exact)

@@ -39,7 +39,7 @@ def with_correction(sites: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def without_correction(sites: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The rows whose ``name`` is on no line of the sheet. ``sites`` may be a stream."""
+    """The rows whose ``name`` is on no line of the sheet."""
     names = _with_name_key(corrections, "nombre_original").select("_name_key").distinct()
     return attach(_with_name_key(sites, "name"), names, "_name_key", "anti").drop("_name_key")
 

@@ -13,6 +13,7 @@ from sitecat.functions.times import utc_day
 from sitecat.operators.changes import latest_changes
 from sitecat.operators.corrections import without_correction
 from sitecat.operators.lookups import with_city_centre
+from sitecat.operators.openings import with_shift_total
 from sitecat.sources.geocoder_responses import FREE_DAILY_REQUESTS, PRIMARY, REQUEST_PRICE_USD, with_answers
 
 COUNTRY = "Spain"
@@ -65,15 +66,14 @@ def displacement(located: DataFrame, box: Box = SPAIN, suspect_m: int = SUSPECT_
     )
 
 
-def unanswered(requested: DataFrame, responses: DataFrame, shift_counts: DataFrame) -> DataFrame:
-    """One row per address without a usable response: its sites, their shifts and their lowest id."""
-    totals = shift_counts.select(F.col("facility_id").alias("id"), "total")
+def unanswered(requested: DataFrame, responses: DataFrame, available: DataFrame) -> DataFrame:
+    """One row per address without a usable response: its sites, their shifts, and a ``priority`` to sort by."""
     addresses = (
-        attach(requested, totals, "id")
+        with_shift_total(requested, available)
         .groupBy("query_text")
         .agg(
             F.count("*").alias("sites"),
-            or_default(F.sum("total"), 0).alias("available_shifts"),
+            F.sum("available_shifts").alias("available_shifts"),
             F.min("id").alias("first_id"),
         )
     )

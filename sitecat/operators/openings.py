@@ -55,9 +55,9 @@ def shift_counts(available: DataFrame) -> DataFrame:
 
 
 def with_shift_total(sites: DataFrame, available: DataFrame, site_id: str = "id") -> DataFrame:
-    """Add ``available_shifts``, the number of the site's rows in ``available``."""
+    """Add ``available_shifts`` to sites with distinct ids: the number of their rows in ``available``."""
     totals = shift_counts(available).select(F.col("facility_id").alias(site_id), "total")
-    return attach(sites, totals, site_id).withColumn("available_shifts", or_default("total", 0)).drop("total")
+    return sites.join(totals, site_id, "left").withColumn("available_shifts", or_default("total", 0)).drop("total")
 
 
 def with_opening_counts(
@@ -150,9 +150,8 @@ def totals_by_city_and_brand(counted: DataFrame, centroids: DataFrame, keywords:
 def top_sites(sites: DataFrame, available: DataFrame, centroids: DataFrame, places: int = TOP_SITES) -> DataFrame:
     """Each city's sites with most available shifts, and their share of the city's."""
     shifts = F.col("available_shifts")
-    totals = shift_counts(available).select(F.col("facility_id").alias("id"), F.col("total").alias("available_shifts"))
     in_cities = (
-        with_city_centre(sites.join(totals, "id"), centroids)
+        with_city_centre(with_shift_total(sites, available).where(shifts > 0), centroids)
         .select("centre.city", "id", "name", shifts)
         .dropna(subset="city")
     )

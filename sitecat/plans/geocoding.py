@@ -11,12 +11,12 @@ from sitecat.errors import MissingInputError
 from sitecat.functions.geo import SPAIN, Box
 from sitecat.operators import corrections, geocoding, positions
 from sitecat.operators.geocoding import COUNTRY
-from sitecat.operators.openings import available_shifts, shift_counts
+from sitecat.plans.openings import read_available
 from sitecat.reporting import report
 from sitecat.sources import storage
 from sitecat.sources.delimited import read_written, write_delimited
 from sitecat.sources.geocoder_responses import FREE_DAILY_REQUESTS, REQUEST_PRICE_USD, with_answers
-from sitecat.sources.schemas import CITY_CENTROIDS, COMBINED, CORRECTIONS, FACILITIES, GEOCODER_RESPONSES, SHIFTS
+from sitecat.sources.schemas import CITY_CENTROIDS, COMBINED, CORRECTIONS, FACILITIES, GEOCODER_RESPONSES
 from sitecat.sources.tables import Data, find_table, read_filled, read_optional, read_table
 
 
@@ -136,7 +136,7 @@ def plan_geocoding_quota(
     waiting = geocoding.unanswered(
         geocoding.requests(sites, read_optional(spark, data, CORRECTIONS), country),
         read_optional(spark, data, GEOCODER_RESPONSES),
-        shift_counts(available_shifts(read_optional(spark, data, SHIFTS), now)),
+        read_available(spark, data, now),
     )
     return geocoding.schedule(waiting, daily_quota, at_most=sites.count())
 

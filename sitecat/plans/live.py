@@ -15,7 +15,6 @@ from sitecat.errors import MissingInputError, SettingError
 from sitecat.functions.text import or_default
 from sitecat.functions.times import utc_day
 from sitecat.operators import geocoding
-from sitecat.operators.openings import shift_counts
 from sitecat.plans.openings import read_available
 from sitecat.reporting import report
 from sitecat.sources import storage
@@ -84,10 +83,10 @@ def geocode_live(
     """
     today = datetime.now(UTC).date()
     sites, sheet = read_table(spark, data, FACILITIES), read_optional(spark, data, CORRECTIONS)
-    requested, counts = geocoding.requests(sites, sheet, country), shift_counts(read_available(spark, data, now))
+    requested, available = geocoding.requests(sites, sheet, country), read_available(spark, data, now)
     store = f"{output}/{GEOCODER_RESPONSES.name}.parquet"
     known = _known_responses(spark, data, store)
-    waiting = storage.materialize(geocoding.unanswered(requested, known, counts), "unanswered")
+    waiting = storage.materialize(geocoding.unanswered(requested, known, available), "unanswered")
     received = empty_frame(spark, GEOCODER_RESPONSES.schema)
     for provider in providers:
         still_waiting = waiting.join(geocoding.answered_texts(received), "query_text", "anti")

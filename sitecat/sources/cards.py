@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.functions.json_values import as_digits, as_integer, as_string, member, parse_json
+from sitecat.functions.json_values import as_digits, as_integer, as_string, member, parse_tokens
 from sitecat.functions.text import keywords_in, or_default, shorten
 
 # Words in a question's name that suggest it returns sites.
@@ -20,10 +20,10 @@ _FIELDS = ("id", "name", "description", "collection", "database_id", "table_id",
 
 
 def _parse(cards: DataFrame) -> DataFrame:
-    """Replace ``card`` by a struct of JSON values; null where it is not one complete JSON object."""
-    schema = f"struct<{', '.join(f'{name}: variant' for name in _FIELDS)}>"
+    """Replace ``card`` by a struct of JSON tokens; null where it is not one complete JSON object."""
+    schema = f"struct<{', '.join(f'{name}: string' for name in _FIELDS)}>"
     # A one-row generator keeps later filters from being pushed below the parse, which would repeat it.
-    return cards.withColumn("card", F.explode_outer(F.array(parse_json(F.col("card"), schema))))
+    return cards.withColumn("card", F.explode_outer(F.array(parse_tokens(F.col("card"), schema))))
 
 
 def flatten(cards: DataFrame) -> DataFrame:

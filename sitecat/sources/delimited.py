@@ -48,11 +48,15 @@ def read_cells(spark: SparkSession, path: str, separator: str = ",", position: s
     """Read files that share one header as text columns with standard names.
 
     In files from elsewhere, empty text and tokens like 'N/A' mean null; a folder that a job wrote is read
-    exactly. If the header has no column ``position``, one is added that numbers the records in file order.
+    exactly. A header that ``separator`` does not divide is tried with the other of comma and semicolon.
+    If it has no column ``position``, one is added that numbers the records in file order.
     """
     is_own = is_finished(spark, path)
     options = {**_WRITTEN, "nullValue": _UNUSED_TEXT} if is_own else _FORMAT
-    raw = spark.read.options(**options, sep=separator, multiLine=True, enforceSchema=False).csv(path)
+    reader = spark.read.options(**options, multiLine=True, enforceSchema=False)
+    raw = reader.csv(path, sep=separator)
+    if len(raw.columns) == 1:
+        raw = reader.csv(path, sep=";" if separator == "," else ",")
     cells = [named(name) if is_own else null_if_missing(named(name)).alias(name) for name in raw.columns]
     table = standardize_names(raw.select(*cells))
     if position is None or position in table.columns:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.functions.columns import bind, record
-from sitecat.functions.json_values import as_number, as_string, member, parse_json
+from sitecat.functions.json_values import as_number, as_string, member, parse_tokens
 
 PRIMARY = "primary"
 SECONDARY = "secondary"
@@ -13,7 +13,7 @@ SECONDARY = "secondary"
 FREE_DAILY_REQUESTS = 200
 REQUEST_PRICE_USD = 0.005
 
-_BODY = "struct<status: variant, results: variant, latitude: variant, longitude: variant, address: variant>"
+_BODY = "struct<status: string, results: string, latitude: string, longitude: string, address: string>"
 
 
 def _answer(body: Column) -> Column:
@@ -41,7 +41,7 @@ def _answer(body: Column) -> Column:
 
 def with_answers(responses: DataFrame) -> DataFrame:
     """Add ``usable`` to each response, and the ``latitude``, ``longitude`` and ``label`` of those that are."""
-    body = parse_json(F.when(F.col("http_status") == 200, F.col("body")), _BODY)
+    body = parse_tokens(F.when(F.col("http_status") == 200, F.col("body")), _BODY)
     # A one-row generator keeps later filters from being pushed below the parse, which would repeat it.
     answered = responses.select("*", F.inline_outer(F.array(bind(body, _answer))))
     return answered.withColumn("usable", F.col("label").isNotNull())

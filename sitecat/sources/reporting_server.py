@@ -97,6 +97,6 @@ class Connection:
 def catalog_cards(replies: DataFrame) -> DataFrame:
     """The entries (card_no, card) of a catalogue reply, whose list may be wrapped in ``data``."""
     body = F.when(F.col("http_status") == 200, F.col("body"))
-    entries = F.coalesce(parse_json(body, "array<variant>"), parse_json(body, "struct<data: array<variant>>")["data"])
+    entries = F.coalesce(parse_json(body, "array<string>"), parse_json(body, "struct<data: array<string>>")["data"])
     listed = replies.select(F.posexplode(entries).alias("index", "card"))
-    return listed.select((F.col("index") + 1).cast("bigint").alias("card_no"), F.to_json("card").alias("card"))
+    return listed.select((F.col("index") + 1).cast("bigint").alias("card_no"), "card")

@@ -11,19 +11,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecat.functions.columns import record, standard_name
-from sitecat.functions.json_values import as_field, as_string, is_json, parse_json, unpack
+from sitecat.functions.json_values import as_field, as_string, is_json, parse_json, parse_tokens
 from sitecat.functions.text import or_default
 from sitecat.functions.times import LOCAL_ZONE, NO_TIME, clock_text, parse_instant
 from sitecat.sources.schemas import SHIFTS, Table
 
 ACCEPTED = ("record_list", "tabular")
 
-_RECORD_LIST = "array<map<string, variant>>"
-_TABULAR = "struct<data: struct<rows: array<array<variant>>, cols: array<struct<display_name: variant>>>>"
+_RECORD_LIST = "array<map<string, string>>"
+_TABULAR = "struct<data: struct<rows: array<array<string>>, cols: array<struct<display_name: string>>>>"
 
 
-def _parse(responses: DataFrame) -> DataFrame:
-    """Add each response's ``outcome``, with ``objects`` for a record list or ``header`` and ``rows``."""
+def _parse(responses: DataFrame, with_values: bool = False) -> DataFrame:
+    """Add each response's ``outcome``, with ``objects`` for a record list or ``header`` and ``rows``.
+
+    Only ``with_values`` are the records' values sure to be tokens; judging a list's shape needs none.
+    """
+    parse_list = parse_tokens if with_values else parse_json
     body = F.when(F.col("http_status") == 200, F.col("body"))
     objects, header, rows = F.col("objects"), F.col("header"), F.col("rows")
     is_list = F.forall(objects, lambda entry: entry.isNotNull())
@@ -38,8 +42,8 @@ def _parse(responses: DataFrame) -> DataFrame:
         .otherwise("bad_json")
     )
     shapes = {
-        "objects": parse_json(F.when(body.rlike(r"\A\s*\["), body), _RECORD_LIST),
-        "table": parse_json(F.when(body.rlike(r"\A\s*\{"), body), _TABULAR)["data"],
+        "objects": parse_list(F.when(~body.startswith("{"), body), _RECORD_LIST),
+        "table": parse_tokens(F.when(~body.startswith("["), body), _TABULAR)["data"],
     }
     return (
         responses.withColumns(shapes)
@@ -60,7 +64,7 @@ def outcomes(responses: DataFrame) -> DataFrame:
 
 
 def _fields(responses: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
-    """The unpacked values of ``columns`` for each record; a response without any gives one row of nulls."""
+    """The tokens of ``columns`` for each record; a response without any gives one row of nulls."""
     records = _by_shape(
         F.transform("objects", lambda entry: record(keys=F.map_keys(entry), values=F.map_values(entry))),
         F.transform("rows", lambda row: record(keys=F.lit(None).cast("array<string>"), values=row)),
@@ -69,24 +73,16 @@ def _fields(responses: DataFrame, table: Table, columns: Sequence[str]) -> DataF
     def standard_backwards(names: Column | str) -> Column:
         return F.reverse(F.transform(names, standard_name))
 
-    def last_named(name: Column) -> Column:
-        from_the_end = F.array_position("names", name).cast("int")
-        return F.get("values", F.array_size("values") - from_the_end)
+    def last_named(name: str) -> Column:
+        return F.get("values", F.array_size("values") - F.array_position("names", name).cast("int"))
 
-    spellings = {name: table.spellings.get(name, (name,)) for name in columns}
-    wanted = [spelling for names in spellings.values() for spelling in names]
-    # A one-row generator keeps the names from being worked out again for each wanted field.
     named = record(names=F.coalesce("header", standard_backwards("record.keys")), values=F.col("record.values"))
-    first_present = [
-        F.coalesce(*[F.col("found")[wanted.index(spelling)] for spelling in names]).alias(name)
-        for name, names in spellings.items()
-    ]
+    first_present = [F.coalesce(*map(last_named, table.spellings.get(name, [name]))).alias(name) for name in columns]
     return (
-        _parse(responses.where(F.col("dataset") == table.name))
+        _parse(responses.where(F.col("dataset") == table.name), with_values=True)
         .withColumn("header", standard_backwards("header"))
         .select("response_id", "outcome", "header", F.posexplode_outer(records).alias("index", "record"))
         .select("response_id", "outcome", (F.col("index") + 1).alias("record_no"), F.inline(F.array(named)))
-        .withColumn("found", F.transform(F.transform(F.lit(wanted), last_named), unpack))
         .select("response_id", "outcome", "record_no", *first_present)
     )
 
@@ -124,7 +120,7 @@ def shift_clock_times(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     times = ("start_time_utc", "finish_time_utc")
     return (
         records_of(_fields(responses, SHIFTS, times))
-        .withColumns({name: F.when(F.col(name)["kind"] == "STRING", F.col(name)["text"]) for name in times})
+        .withColumns({name: as_string(F.col(name)) for name in times})
         .select("response_id", "record_no", *map(shown, times))
     )
 

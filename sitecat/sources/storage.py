@@ -1,7 +1,7 @@
 """Folders on whichever file system Spark is configured for: scratch space and published output.
 
 Nothing here deletes data that was there before the run. Output that is replaced is kept in a
-``_replaced`` folder beside it, for the storage's own retention rules to expire.
+``_replaced`` folder beside it, until its owner removes it.
 """
 
 import tempfile

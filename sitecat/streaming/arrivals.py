@@ -20,6 +20,7 @@ from sitecat.sources.schemas import (
     CORRECTIONS,
     FACILITY_CHANGES,
     GEOCODER_RESPONSES,
+    INSTANT,
     LONG,
     QUESTION_RESPONSES,
     SHIFTS,
@@ -30,6 +31,8 @@ from sitecat.sources.storage import output_folder
 from sitecat.sources.tables import Data, read_optional
 from sitecat.streaming.runner import CATCH_UP, Pace, keep_current, read_stream, run_batches
 
+_ALERTS = schema_of(change_id=LONG, id=LONG, changed_at=INSTANT, problem=TEXT)
+
 
 def refused_responses(spark: SparkSession, output: str) -> KeyedTable:
     """The table in which ``stream_land_shifts`` records the responses it refuses."""
@@ -87,8 +90,11 @@ def stream_coordinate_alerts(
         read_stream(spark, data, FACILITY_CHANGES, pace)
         .withColumn("problem", position_problem(box))
         .where(~F.col("is_deleted") & F.col("problem").isNotNull())
+        .select(*_ALERTS.fieldNames(), "name")
+        .dropDuplicates(["change_id"])
     )
-    uncovered = without_correction(troubled, read_optional(spark, data, CORRECTIONS))
-    alerts = uncovered.select("change_id", "id", "changed_at", "problem").dropDuplicates(["change_id"])
     folder = f"{output_folder(spark, output)}/stream_coordinate_alerts"
-    return keep_current(alerts, folder, "coordinate_alerts", ["change_id"], pace)
+    sheet = read_optional(spark, data, CORRECTIONS)
+    alerts = KeyedTable(spark, f"{folder}/coordinate_alerts", _ALERTS, ["change_id"])
+    run_batches(troubled, folder, pace, lambda batch, version: alerts.upsert(version, without_correction(batch, sheet)))
+    return alerts.read()

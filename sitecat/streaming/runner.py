@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitecat.sources import storage
 from sitecat.sources.keyed_table import KeyedTable
 from sitecat.sources.schemas import Table
-from sitecat.sources.tables import Data, locate_table
+from sitecat.sources.tables import Data, empty_frame, locate_table
 
 # Without a watermark, state grows with the feed. These keep it off the heap and checkpoint only its changes.
 _STATE_SETTINGS = {
@@ -22,9 +22,9 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Pace:
-    """How a stream proceeds. By default it takes in whatever has arrived, in one batch, and stops."""
+    """How a stream proceeds. By default it takes in whatever has arrived, batch by batch, and stops."""
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
     # Keep running, and look for new files this often.
     every_seconds: int | None = None
 
@@ -38,10 +38,7 @@ def read_stream(spark: SparkSession, data: Data, table: Table, pace: Pace = CATC
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
-    reader = spark.readStream.schema(table.schema)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(path)
 
 
 def run_batches(
@@ -52,10 +49,12 @@ def run_batches(
     After a stop the last batch may come again under the same version, and ``write`` must then replace
     what it wrote before.
     """
+    spark = stream.sparkSession
 
     def write_batch(rows: DataFrame, batch_id: int) -> None:
-        with storage.short_lived_scratch(rows.sparkSession):
-            write(rows, batch_id + 1)
+        # A stateful stream's own session has adaptive execution off. The union moves the batch to ours.
+        with storage.short_lived_scratch(spark):
+            write(empty_frame(spark, rows.schema).union(rows), batch_id + 1)
 
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = (
@@ -64,7 +63,7 @@ def run_batches(
         .foreachBatch(write_batch)
         .trigger(**trigger)
     )
-    with _state_on_disk(stream.sparkSession):
+    with _state_on_disk(spark):
         query = writer.start()
     try:
         query.awaitTermination()

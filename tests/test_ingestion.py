@@ -1,6 +1,7 @@
 """Server responses and site files, compared with plain Python readers."""
 
 import json
+import random
 
 import pytest
 
@@ -40,7 +41,7 @@ def test_only_strict_json_is_accepted(spark):
         '[{"id":"\\q"}]': "bad_json",
         "[] []": "bad_json",
         "[],[]": "bad_json",
-        '[] // a comment': "bad_json",
+        "[] // a comment": "bad_json",
         '[{"nested":{"twice":1,"twice":2}}]': "record_list",
     }
     rows = [{"response_id": n, "http_status": 200, "body": body} for n, body in enumerate(outcomes)]
@@ -48,6 +49,26 @@ def test_only_strict_json_is_accepted(spark):
     assert_rows(judged.select("response_id", "outcome"), enumerate(outcomes.values()))
 
 
+def test_randomly_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
+    # The damage is made up for the test: characters that matter to JSON, put in, swapped or left out.
+    chance = random.Random(1)
+    intact = [
+        r'[{"id" : 1, "skill":"a\"b\\", "x":{"k":[":", "\u00f1"]}}, {"status":"", "salary_min":-1.5e1}]',
+        r'{"data":{"rows":[[1,"a\":"],["2",null]],"cols":[{"display_name":"Id"},{"display_name":"skill"}]}}',
+    ]
+    rows = []
+    for response_id in range(4_000):
+        body = chance.choice(intact)
+        for _ in range(chance.choice([1, 1, 2])):
+            at = chance.randrange(len(body) + 1)
+            body = body[:at] + chance.choice(["", *'"\\:,[]{} 0e.\'']) + body[at + chance.randrange(2) :]
+        rows.append({"response_id": response_id, "dataset": "offers", "http_status": 200, "body": body})
+    pulled = frame(spark, QUESTION_RESPONSES, rows)
+    expected = [(row["response_id"], brute_force.judge(row)[0]) for row in rows]
+    assert_rows(responses.outcomes(pulled).select("response_id", "outcome"), expected)
+    assert_rows(responses.ingest(pulled, OFFERS), brute_force.ingest(rows, OFFERS))
+
+
 def test_long_bodies_and_texts_are_read_whole(spark):
     offers = [{"id": n, "job_description": "\\\"ñ\n" * (100_000 if n == 0 else 1)} for n in range(5_000)]
     rows = [{"response_id": 1, "dataset": "offers", "http_status": 200, "body": json.dumps(offers)}]

@@ -58,6 +58,11 @@ def test_a_sheet_is_numbered_in_file_order(spark, tmp_path):
     assert_rows(sheet.select("line_no", "nombre_original"), enumerate("zbaaa", start=1))
 
 
+def test_either_separator_is_recognized(spark, tmp_path):
+    (tmp_path / "facilities.csv").write_text("id;name\n1;Norte, Sur\n")
+    assert_rows(read_table(spark, str(tmp_path), FACILITIES).select("id", "name"), [(1, "Norte, Sur")])
+
+
 def test_shifts_from_a_file_with_mixed_time_formats(spark, tmp_path):
     rows = ["1,2.0,2025-06-01 10:00:00+02:00,soon,,True,,,,1.0,", "2,,2025-06-01T08:00:00,,,False,,,,1.5,"]
     (tmp_path / "shifts.csv").write_text("\n".join([",".join(SHIFTS.columns), *rows]))
@@ -93,6 +98,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert path.startswith(spark.conf.get(storage.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
+    kept = storage.materialize(spark.range(1), "kept")
+    with storage.short_lived_scratch(spark):
+        files = storage.materialize(spark.range(1), "passing").inputFiles()
+    assert not any(storage.exists(spark, file) for file in files)
+    assert kept.count() == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingError, match=storage.CHECKPOINT_SETTING):
