@@ -23,10 +23,18 @@ def attach(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     ``rows`` among several tasks. It does not split a join that shares its partitioning with a step before
     or after it, such as the aggregation that made the table. Passing the keys through ``least`` hides
     that they are the same, so the join gets shuffles of its own and a hot key can always be split.
+
+    ``rows`` is never the side that is broadcast. Spark's size estimates ignore ``explode``, so in an inner
+    join it could mistake a large frame for a small one; that join is therefore a filtered left join.
     """
-    renamed = {key: f"_{key}_key" for key in _names(on)}
-    condition = [F.least(key, key) == F.least(other, other) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    keys = _names(on)
+    others = [f"_{key}_key" for key in keys]
+    condition = [F.least(key, key) == F.least(other, other) for key, other in zip(keys, others, strict=True)]
+    table = table.withColumnsRenamed(dict(zip(keys, others, strict=True)))
+    if how != "inner":
+        return rows.join(table, condition, how).drop(*others)
+    matched = F.col(keys[0]).isNotNull() & F.col(keys[0]).eqNullSafe(F.col(others[0]))
+    return rows.join(table, condition, "left").where(matched).drop(*others)
 
 
 def first_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach, inline_if_small, spread
-from sitecat.algorithms.proximity import ANY_DISTANCE_M, nearest_points
+from sitecat.algorithms.nearest import ANY_DISTANCE_M, nearest_points
 from sitecat.algorithms.substrings import attach_first_match
 from sitecat.functions.columns import record
 from sitecat.functions.geo import METRES_PER_DEGREE, distance_m, on_globe

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.graphs import connected_components
 from sitecat.algorithms.joins import attach
-from sitecat.algorithms.proximity import linked_groups, nearest_points
+from sitecat.algorithms.linkage import linked_groups
+from sitecat.algorithms.nearest import nearest_points
 from sitecat.functions.geo import SPAIN, Box
 from sitecat.functions.text import fold, null_if_empty, or_default
 from sitecat.sources.storage import materialize

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from sitecat.algorithms import edit_distance, joins, ordering, proximity
+from sitecat.algorithms import edit_distance, grid, joins, ordering
 from sitecat.session import build_session
 from tests.awkward import awkward_tables
 from tests.support import store
@@ -86,5 +86,5 @@ def as_if_large(monkeypatch, settings):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 7)
     monkeypatch.setattr(joins, "INLINE_ROWS", 1)
     monkeypatch.setattr(edit_distance, "CROWD", 2)
-    monkeypatch.setattr(proximity, "LISTED_POINTS", 1)
+    monkeypatch.setattr(grid, "LISTED_POINTS", 1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -7,11 +7,11 @@ from itertools import accumulate, combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from sitecat.algorithms import edit_distance, graphs, ordering, proximity
+from sitecat.algorithms import edit_distance, graphs, linkage, nearest, ordering
 from sitecat.algorithms.joins import attach
 from sitecat.functions.geo import SPAIN
 from tests import brute_force
-from tests.support import assert_rows, final_plan, records
+from tests.support import assert_rows, final_plan, plan_of, records
 
 
 def groups_of(labelled, member: str) -> set[frozenset]:
@@ -36,6 +36,13 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, settings,
     assert "skew=true" in final_plan(joined.groupBy("key").sum())
 
 
+def test_exploded_rows_are_not_broadcast(spark):
+    rows = spark.range(1).select(F.explode(F.array(F.lit(None), F.lit(-1), "id")).alias("key"))
+    joined = attach(rows, spark.range(2_000_000).toDF("key"), "key", "inner")
+    assert "Broadcast" not in plan_of(joined)
+    assert_rows(joined, [(0,)])
+
+
 @pytest.mark.parametrize("rows_per_slice", [1_000_000, 9], ids=["whole", "sliced"])
 def test_ordered_rows(spark, monkeypatch, rows_per_slice):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", rows_per_slice)
@@ -110,7 +117,7 @@ def crowded_points(seed: int, spreads: tuple[float, ...], apart: float) -> list[
 def test_nearest_points_in_crowds_of_every_density(spark):
     points = crowded_points(3, (0.0, 1e-5, 1e-3, 0.3), apart=0.02)
     origins = {point[1:] for point in points[::3] + crowded_points(4, (1e-5, 0.5), apart=0.03)}
-    found = proximity.nearest_points(
+    found = nearest.nearest_points(
         spark.createDataFrame(list(origins), "lat double, lon double"),
         spark.createDataFrame(points, "id long, lat double, lon double"),
         count=4,
@@ -126,5 +133,5 @@ def test_nearest_points_in_crowds_of_every_density(spark):
 def test_linked_groups_of_crowds_that_barely_touch_or_barely_miss(spark):
     points = crowded_points(5, (1e-5, 0.0, 1e-5, 0.0, 1.05e-5, 1e-7, 0.004), apart=0.000464)
     links = [(a[0], b[0]) for a, b in combinations(points, 2) if brute_force.metres(a[1:], b[1:]) <= 50]
-    labelled = proximity.linked_groups(spark.createDataFrame(points, "id long, lat double, lon double"), 50, SPAIN)
+    labelled = linkage.linked_groups(spark.createDataFrame(points, "id long, lat double, lon double"), 50, SPAIN)
     assert groups_of(labelled, "id") == brute_force.groups([point[0] for point in points], links)
