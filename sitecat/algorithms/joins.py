@@ -21,20 +21,23 @@ def attach(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
 
     Spark broadcasts the table if it finds it small, and otherwise splits the oversized partitions of
     ``rows`` among several tasks. It does not split a join that shares its partitioning with a step before
-    or after it, such as the aggregation that made the table. Passing the keys through ``least`` hides
-    that they are the same, so the join gets shuffles of its own and a hot key can always be split.
+    or after it, such as the aggregation that made the table. Joining on copies of the keys made by
+    ``least`` hides that they are the same, so the join gets shuffles of its own and can be split.
 
     ``rows`` is never the side that is broadcast. Spark's size estimates ignore ``explode``, so in an inner
     join it could mistake a large frame for a small one; that join is therefore a filtered left join.
     """
     keys = _names(on)
-    others = [f"_{key}_key" for key in keys]
-    condition = [F.least(key, key) == F.least(other, other) for key, other in zip(keys, others, strict=True)]
-    table = table.withColumnsRenamed(dict(zip(keys, others, strict=True)))
-    if how != "inner":
-        return rows.join(table, condition, how).drop(*others)
-    matched = F.col(keys[0]).isNotNull() & F.col(keys[0]).eqNullSafe(F.col(others[0]))
-    return rows.join(table, condition, "left").where(matched).drop(*others)
+    left, right = ({f"_{side}_{key}": F.least(key, key) for key in keys} for side in ("left", "right"))
+    pairs = [(F.col(ours), F.col(theirs)) for ours, theirs in zip(left, right, strict=True)]
+    condition = [ours == theirs for ours, theirs in pairs]
+    rows, table = rows.withColumns(left), table.withColumns(right).drop(*keys)
+    if how == "inner":
+        ours, theirs = pairs[0]
+        joined = rows.join(table, condition, "left").where(ours.isNotNull() & ours.eqNullSafe(theirs))
+    else:
+        joined = rows.join(table, condition, how)
+    return joined.drop(*left, *right)
 
 
 def first_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.grid import Grid, least_distance
 from sitecat.algorithms.joins import attach, spread
-from sitecat.functions.columns import record
+from sitecat.functions.columns import record, with_costly_column
 from sitecat.functions.geo import METRES_PER_DEGREE, distance_m
 from sitecat.sources.storage import materialize
 
@@ -101,15 +101,10 @@ def _sightings(probes: DataFrame, cells: DataFrame) -> DataFrame:
         x=F.col("x"),
         y=F.col("y"),
     )
-    # Null rather than filtered out: a filter would be pushed down and work out each distance again.
-    if_in_reach = F.when(F.col("sighting.distance_m") <= F.col("reach_m"), F.col("sighting"))
-    return (
-        attach(probes, cells, ["x", "y"], "inner")
-        .withColumn("point", F.explode(slots))
-        .where(point.isNull() | (is_new & is_near))
-        .withColumn("sighting", F.when(point.isNull(), unlisted).otherwise(listed))
-        .select("lat", "lon", if_in_reach.alias("sighting"))
-    )
+    in_sight = attach(probes, cells, ["x", "y"], "inner").withColumn("point", F.explode(slots))
+    sighting = F.when(point.isNull(), unlisted).otherwise(listed)
+    measured = with_costly_column(in_sight.where(point.isNull() | (is_new & is_near)), "sighting", sighting)
+    return measured.where(F.col("sighting.distance_m") <= F.col("reach_m")).select("lat", "lon", "sighting")
 
 
 def _shortlist(sightings: DataFrame, count: int, within_m: int) -> DataFrame:

@@ -72,3 +72,12 @@ def record(**fields: object) -> Column:
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once per row, however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
+
+
+def with_costly_column(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a value that must not be worked out twice.
+
+    Spark pushes a filter on a new column below it by copying its expression. It cannot do so if the
+    column comes out of a generator, even one that yields a single row.
+    """
+    return frame.withColumn(name, F.explode_outer(F.array(value)))

@@ -5,6 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What is displayed in place of a value that the source does not give.
+NOT_GIVEN = "N/A"
+
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680"

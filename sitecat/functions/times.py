@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from sitecat.functions.numbers import floor_div
+from sitecat.functions.text import NOT_GIVEN
 
 LOCAL_ZONE = "Europe/Madrid"
-NO_TIME = "N/A"
 
 # Lengths of time in microseconds, the unit of Spark's timestamps.
 SECOND = 1_000_000
@@ -30,7 +30,7 @@ def clock_text(instant: Column, zone: str = LOCAL_ZONE) -> Column:
     """An instant on the zone's clock, like '05 Mar 2025, 08:00 (CET)'; 'N/A' for null."""
     # date_format always uses the session's zone, whereas to_csv takes one as an option.
     options = {"timestampFormat": _CLOCK_FORMAT, "timeZone": zone, "sep": "|"}
-    return F.when(instant.isNull(), NO_TIME).otherwise(F.to_csv(F.struct(instant), options))
+    return F.when(instant.isNull(), NOT_GIVEN).otherwise(F.to_csv(F.struct(instant), options))
 
 
 def micros_between(start: Column | str, finish: Column | str) -> Column:

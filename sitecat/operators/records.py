@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sitecat.algorithms.joins import attach
 from sitecat.algorithms.ordering import number_rows
 from sitecat.functions.numbers import finite_or_null, floor_div
-from sitecat.functions.text import id_text, or_default, shorten
+from sitecat.functions.text import NOT_GIVEN, id_text, or_default, shorten
 from sitecat.functions.times import LOCAL_ZONE, clock_text
 from sitecat.operators.lookups import with_brand
 from sitecat.operators.openings import OPENING_COUNTS, with_opening_counts
@@ -21,7 +21,6 @@ from sitecat.sources.schemas import AVAILABLE_SHIFTS, OFFERS
 
 PAGE_SIZE = 500
 DESCRIPTION_LENGTH = 100
-NOT_GIVEN = "N/A"
 
 RECORD_SCHEMA = """
     nombre_original string, id string, name string, city string, address string,

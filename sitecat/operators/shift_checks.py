@@ -21,8 +21,8 @@ def _unknown_sites(shifts: DataFrame, sites: DataFrame) -> DataFrame:
 
     They are stored so that Spark knows how few they are, and need not shuffle the shifts to join them.
     """
-    referenced = shifts.select("facility_id").where(F.col("facility_id").isNotNull()).distinct()
-    unknown = referenced.join(sites.select(F.col("id").alias("facility_id")), "facility_id", "anti")
+    named = shifts.select("facility_id").where(F.col("facility_id").isNotNull()).distinct()
+    unknown = named.join(sites.select(F.col("id").alias("facility_id")), "facility_id", "anti")
     return materialize(unknown, "unknown-sites").withColumn("unknown_site", F.lit(True))
 
 

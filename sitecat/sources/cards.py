@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitecat.functions.columns import with_costly_column
 from sitecat.functions.json_values import as_digits, as_integer, as_string, member, parse_tokens
-from sitecat.functions.text import keywords_in, or_default, shorten
+from sitecat.functions.text import NOT_GIVEN, keywords_in, or_default, shorten
 
 # Words in a question's name that suggest it returns sites.
 SITE_KEYWORDS = ("facility", "hospital", "clinic", "centro", "instalacion", "healthcare", "health")
@@ -14,7 +15,6 @@ SITE_KEYWORDS = ("facility", "hospital", "clinic", "centro", "instalacion", "hea
 LISTED_CARDS = 20
 LISTING_COLUMNS = ("id", "name", "description", "collection_name", "database_id", "table_id")
 DESCRIPTION_LENGTH = 100
-NOT_GIVEN = "N/A"
 
 _FIELDS = ("id", "name", "description", "collection", "database_id", "table_id", "created_at", "updated_at")
 
@@ -22,8 +22,7 @@ _FIELDS = ("id", "name", "description", "collection", "database_id", "table_id",
 def _parse(cards: DataFrame) -> DataFrame:
     """Replace ``card`` by a struct of JSON tokens; null where it is not one complete JSON object."""
     schema = f"struct<{', '.join(f'{name}: string' for name in _FIELDS)}>"
-    # A one-row generator keeps later filters from being pushed below the parse, which would repeat it.
-    return cards.withColumn("card", F.explode_outer(F.array(parse_tokens(F.col("card"), schema))))
+    return with_costly_column(cards, "card", parse_tokens(F.col("card"), schema))
 
 
 def flatten(cards: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.functions.columns import bind, record
+from sitecat.functions.columns import bind, record, with_costly_column
 from sitecat.functions.json_values import as_number, as_string, member, parse_tokens
 
 PRIMARY = "primary"
@@ -42,6 +42,5 @@ def _answer(body: Column) -> Column:
 def with_answers(responses: DataFrame) -> DataFrame:
     """Add ``usable`` to each response, and the ``latitude``, ``longitude`` and ``label`` of those that are."""
     body = parse_tokens(F.when(F.col("http_status") == 200, F.col("body")), _BODY)
-    # A one-row generator keeps later filters from being pushed below the parse, which would repeat it.
-    answered = responses.select("*", F.inline_outer(F.array(bind(body, _answer))))
-    return answered.withColumn("usable", F.col("label").isNotNull())
+    answered = with_costly_column(responses, "answer", bind(body, _answer))
+    return answered.select(*responses.columns, F.col("answer").isNotNull().alias("usable"), "answer.*")

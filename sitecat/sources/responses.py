@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from sitecat.functions.columns import record, standard_name
 from sitecat.functions.json_values import as_field, as_string, is_json, parse_json, parse_tokens
-from sitecat.functions.text import or_default
-from sitecat.functions.times import LOCAL_ZONE, NO_TIME, clock_text, parse_instant
+from sitecat.functions.text import NOT_GIVEN, or_default
+from sitecat.functions.times import LOCAL_ZONE, clock_text, parse_instant
 from sitecat.sources.schemas import SHIFTS, Table
 
 ACCEPTED = ("record_list", "tabular")
@@ -115,7 +115,7 @@ def shift_clock_times(responses: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     def shown(name: str) -> Column:
         instant = parse_instant(F.col(name))
         readable = F.when(instant.isNotNull(), clock_text(instant, zone))
-        return readable.otherwise(or_default(name, NO_TIME)).alias(name.removesuffix("_utc"))
+        return readable.otherwise(or_default(name, NOT_GIVEN)).alias(name.removesuffix("_utc"))
 
     times = ("start_time_utc", "finish_time_utc")
     return (

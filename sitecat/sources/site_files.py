@@ -9,9 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.functions.columns import standard_name
+from sitecat.functions.columns import standard_name, with_costly_column
 from sitecat.functions.numbers import parse_decimal
-from sitecat.functions.text import id_text, null_if_missing, or_default
+from sitecat.functions.text import NOT_GIVEN, id_text, null_if_missing, or_default
 
 SEPARATORS = (",", ";")
 
@@ -63,14 +63,13 @@ def _lines(files: DataFrame) -> DataFrame:
     lines = F.when(_by_separator(_is_well_quoted), F.regexp_extract_all(_content(), F.lit(_RECORD), 0))
     body = F.slice("lines", F.lit(2), F.array_size("lines"))
     header = F.transform(_cells(F.get("lines", 0)), lambda name: standard_name(F.trim(name)))
-    return (
+    numbered = (
         files.select("file_id", "sep", lines.alias("lines"))
         .withColumns({"header": header, "readable": F.col("lines").isNotNull()})
         .select("file_id", "sep", "readable", "header", F.posexplode_outer(body).alias("index", "line"))
         .withColumn("record_no", F.col("index") + 1)
-        # A one-row generator keeps later filters from being pushed below the split, which would repeat it.
-        .withColumn("cells", F.explode_outer(F.array(_cells(F.col("line")))))
     )
+    return with_costly_column(numbered, "cells", _cells(F.col("line")))
 
 
 def _records(files: DataFrame) -> DataFrame:
@@ -118,6 +117,6 @@ def standardize(files: DataFrame) -> DataFrame:
         "file_id",
         "record_no",
         id_text(F.col("facility_id")).alias("facility_id"),
-        *[or_default(name, "N/A").alias(name) for name in ("facility_name", "city", "address")],
+        *[or_default(name, NOT_GIVEN).alias(name) for name in ("facility_name", "city", "address")],
         *[parse_decimal(F.col(name)).alias(name) for name in ("latitude", "longitude")],
     )

@@ -21,8 +21,9 @@ def groups_of(labelled, member: str) -> set[frozenset]:
     return set(map(frozenset, groups.values()))
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, settings, how):
+@pytest.fixture
+def hot_rows(spark, settings):
+    """Rows that nearly all have one key, in a session that takes them for large."""
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -31,11 +32,20 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, settings,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(50_000, numPartitions=8).withColumn("key", F.when(F.col("id") < 999, F.col("id")).otherwise(1))
-    joined = attach(rows, spark.range(500).groupBy(F.col("id").alias("key")).count(), "key", how)
+    return spark.range(50_000, numPartitions=8).withColumn("key", F.when(F.col("id") < 999, F.col("id")).otherwise(1))
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, hot_rows, how):
+    joined = attach(hot_rows, spark.range(500).groupBy(F.col("id").alias("key")).count(), "key", how)
     assert "skew=true" in final_plan(joined.groupBy("key").sum())
 
 
+def test_a_hot_key_is_split_in_each_of_two_joins_on_it(spark, hot_rows):
+    joined = attach(attach(hot_rows, spark.range(5).toDF("key"), "key"), spark.range(9).toDF("key"), "key")
+    assert final_plan(joined).count("skew=true") == 2
+
+
 def test_exploded_rows_are_not_broadcast(spark):
     rows = spark.range(1).select(F.explode(F.array(F.lit(None), F.lit(-1), "id")).alias("key"))
     joined = attach(rows, spark.range(2_000_000).toDF("key"), "key", "inner")
