@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach, spread
+from sitecat.errors import SettingError
 from sitecat.sources.storage import materialize
 
 # A signature is compared directly if at most this many known texts share it, and is refined otherwise.
@@ -23,7 +24,7 @@ _KEPT_SEGMENTS = 3
 def close_pairs(sought: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
     """Every (sought, known, edits) at most ``max_edits`` apart, from two one-column frames of distinct texts."""
     if max_edits < 0:
-        raise ValueError("max_edits must not be negative")
+        raise SettingError("max_edits must not be negative")
     probes, index = _unsigned(sought, "sought"), _unsigned(known, "known")
     candidates = []
     while True:

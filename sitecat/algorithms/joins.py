@@ -1,6 +1,6 @@
 """Many-to-one joins and per-key choices that tolerate a hot key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +42,17 @@ def attach(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
 
 def first_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
     """Each key's row that comes first in ``order``. Tasks reduce their own rows before the shuffle."""
-    values = F.struct(*[name for name in rows.columns if name not in _names(keys)])
-    chosen = F.min_by(values, F.struct(*_names(order))).alias("_row")
-    return rows.groupBy(*_names(keys)).agg(chosen).select(*_names(keys), "_row.*")
+    return _one_per_key(rows, _names(keys), _names(order), F.min_by)
 
 
 def last_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
     """Each key's row that comes last in ``order``."""
-    values = F.struct(*[name for name in rows.columns if name not in _names(keys)])
-    chosen = F.max_by(values, F.struct(*_names(order))).alias("_row")
-    return rows.groupBy(*_names(keys)).agg(chosen).select(*_names(keys), "_row.*")
+    return _one_per_key(rows, _names(keys), _names(order), F.max_by)
+
+
+def _one_per_key(rows: DataFrame, keys: list[str], order: list[str], choose: Callable[..., Column]) -> DataFrame:
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    return rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

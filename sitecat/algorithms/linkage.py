@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sitecat.algorithms.graphs import connected_components
 from sitecat.algorithms.grid import Grid, least_distance
 from sitecat.algorithms.joins import attach
+from sitecat.errors import SettingError
 from sitecat.functions.columns import record
 from sitecat.functions.geo import METRES_PER_DEGREE, Box, distance_m
 from sitecat.sources.storage import materialize
@@ -21,7 +22,7 @@ def linked_groups(points: DataFrame, within_m: int, box: Box) -> DataFrame:
     need only one linked pair of points between them.
     """
     if within_m < 0:
-        raise ValueError("the linking distance must not be negative")
+        raise SettingError("the linking distance must not be negative")
     grid, offsets = _linking_grid(within_m, box)
     node = _cell_number(grid.x(F.col("lon")), grid.y(F.col("lat")))
     cells = materialize(grid.summarize(points), "cells")
@@ -58,7 +59,7 @@ def _linking_grid(within_m: int, box: Box) -> tuple[Grid, list[tuple[int, int]]]
     reach = (within_m + 0.501) / METRES_PER_DEGREE
     polemost = max(abs(box.south), abs(box.north))
     if polemost + reach >= 89:
-        raise ValueError("links cannot be searched this close to a pole")
+        raise SettingError("links cannot be searched this close to a pole")
     nearest_equator = 0.0 if box.south <= 0 <= box.north else min(abs(box.south), abs(box.north))
     height = (within_m + 0.49) / math.sqrt(2) / METRES_PER_DEGREE
     grid = Grid(height, height / math.cos(math.radians(nearest_equator)))

@@ -99,7 +99,7 @@ def _argument(name: str, options: argparse.Namespace) -> object:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job, and return the exit status: 1 if an input or a setting is missing."""
+    """Run one job, and return the exit status: 1 if an input is missing or a setting unusable."""
     options = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)

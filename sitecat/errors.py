@@ -9,5 +9,5 @@ class MissingInputError(SitecatError):
     """A required table, column or earlier stage is absent or empty."""
 
 
-class SettingError(SitecatError):
-    """A required setting is absent or unusable."""
+class SettingError(SitecatError, ValueError):
+    """A setting or parameter is absent or unusable."""

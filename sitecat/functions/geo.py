@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sitecat.errors import SettingError
 from sitecat.functions.numbers import finite_or_null
 
 EARTH_RADIUS_M = 6_371_000.0
@@ -23,7 +24,7 @@ class Box:
 
     def __post_init__(self) -> None:
         if not (-90 <= self.south <= self.north <= 90 and -180 <= self.west <= self.east <= 180):
-            raise ValueError(f"not a range of latitudes and longitudes: {self}")
+            raise SettingError(f"not a range of latitudes and longitudes: {self}")
 
     def holds(self, latitude: str, longitude: str) -> Column:
         """Whether the position in the two named columns lies in the box. False for null and NaN."""

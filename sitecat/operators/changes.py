@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach, last_per_key
 from sitecat.algorithms.ordering import OrderedRows, largest_group_of
+from sitecat.errors import SettingError
 from sitecat.functions.numbers import floor_div
 from sitecat.functions.text import or_default
 from sitecat.functions.times import HOUR, MINUTE, SECOND, micros_between, utc_hour
@@ -106,7 +107,7 @@ def waits(events: DataFrame) -> DataFrame:
 def time_slot(instant: Column | str, gap_minutes: int) -> Column:
     """Number periods as long as the gap. One never holds two bursts, and a burst skips none."""
     if gap_minutes < 1:
-        raise ValueError("the gap between bursts must be at least a minute")
+        raise SettingError("the gap between bursts must be at least a minute")
     return floor_div(F.unix_micros(instant), gap_minutes * MINUTE)
 
 

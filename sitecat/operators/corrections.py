@@ -106,11 +106,9 @@ def suggest_sites(corrections: DataFrame, sites: DataFrame, max_edits: int = MAX
     lines = _with_name_key(corrections.dropna(subset="nombre_original"), "nombre_original")
     unmatched = attach(lines, site_names, "_name_key", "anti")
     sought = materialize(unmatched.select("line_no", fold(F.col("nombre_original")).alias("sought")), "sought")
-    known = (
-        sites.groupBy(fold(F.col("name")).alias("known"))
-        .agg(F.count("*").alias("sites"), F.min("id").alias("id"))
-        .where(F.col("known") != "")
-    )
+    by_name = sites.groupBy(fold(F.col("name")).alias("known"))
+    counted = by_name.agg(F.count("*").alias("sites"), F.min("id").alias("id"))
+    known = materialize(counted, "known").where(F.col("known") != "")
     names = sought.select("sought").where(F.col("sought") != "").distinct()
     best = (
         attach(close_pairs(names, known.select("known"), max_edits), known, "known", "inner")

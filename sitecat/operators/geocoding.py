@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
 from sitecat.algorithms.ordering import number_rows
+from sitecat.errors import SettingError
 from sitecat.functions.columns import record
 from sitecat.functions.geo import SPAIN, Box, distance_m
 from sitecat.functions.numbers import floor_div
@@ -87,7 +88,7 @@ def schedule(
 ) -> DataFrame:
     """Number unanswered addresses by priority and deal them out over days. ``at_most`` bounds their number."""
     if daily_quota < 1:
-        raise ValueError("the daily quota must be at least 1")
+        raise SettingError("the daily quota must be at least 1")
     numbered = number_rows(addresses, [], ["priority"], "request_no", largest_group=at_most)
     return numbered.withColumn("day_no", floor_div(F.col("request_no") - 1, daily_quota) + 1).drop("priority")
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
+from sitecat.errors import SettingError
 from sitecat.functions.geo import SPAIN, SPAIN_CENTRE, Box, tile_x, tile_y
 from sitecat.functions.text import or_default
 
@@ -68,7 +69,7 @@ def tile_counts(sites: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int = MAX_
     Sites are summed into the finest tiles once; coarser tiles are sums of those.
     """
     if not 0 <= min_zoom <= max_zoom <= 30:
-        raise ValueError("zooms must ascend within 0..30")
+        raise SettingError("zooms must ascend within 0..30")
     sums = [F.sum(name).alias(name) for name in ("sites", "available_shifts", "latitude", "longitude")]
     finest = (
         sites.withColumn("sites", F.lit(1))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
+from sitecat.errors import SettingError
 from sitecat.functions.columns import add_absent_columns, record
 from sitecat.functions.text import or_default
 from sitecat.operators.lookups import with_brand, with_city_centre
@@ -25,7 +26,7 @@ TOP_SITES = 5
 def is_available(now: datetime) -> Column:
     """Whether a shift is published, visible to outsiders and still to come."""
     if now.tzinfo is None:
-        raise ValueError("now must carry a time zone")
+        raise SettingError("now must carry a time zone")
     return (F.col("status") == PUBLISHED) & F.col("external_visible") & (F.col("start_time_utc") > F.lit(now))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
 from sitecat.algorithms.ordering import number_rows
+from sitecat.errors import SettingError
 from sitecat.functions.numbers import finite_or_null, floor_div
 from sitecat.functions.text import NOT_GIVEN, id_text, or_default, shorten
 from sitecat.functions.times import LOCAL_ZONE, clock_text
@@ -88,7 +89,7 @@ def site_summaries(
 def entry_pages(shifts: DataFrame, offers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Nest numbered entries into rows of (facility_id, page_no, shifts, offers), each list in order."""
     if page_size < 1:
-        raise ValueError("a page must hold at least one entry")
+        raise SettingError("a page must hold at least one entry")
 
     def nested(entries: DataFrame, name: str) -> DataFrame:
         entry = F.struct(*[column for column in entries.columns if column not in ("facility_id", "entry_no")])

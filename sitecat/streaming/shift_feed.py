@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
 from sitecat.defaults import PULL_TIME
+from sitecat.functions.times import MINUTE
 from sitecat.operators import changes
 from sitecat.operators.current_state import OpenShiftCounts
 from sitecat.sources.keyed_table import KeyedTable
@@ -101,14 +102,18 @@ def stream_site_edit_bursts(
 
 
 def _slots_of_bursts_near(fresh: DataFrame, bursts: DataFrame, gap_minutes: int) -> DataFrame:
-    """Every time slot of the stored bursts that occupy or border the slot of a fresh change."""
+    """Every time slot of the stored bursts that a fresh change may extend: it lies in or next to one."""
     slot, first, last = (changes.time_slot(at, gap_minutes) for at in ("changed_at", "first_change", "last_change"))
     near = fresh.select("facility_id", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot")).distinct()
+    # Most bursts ended long ago; a plain bound on time lets the scan skip their files.
+    horizon = fresh.agg(F.timestamp_micros(F.unix_micros(F.min("changed_at")) - gap_minutes * MINUTE)).scalar()
+    recent = bursts.where(F.col("last_change") >= horizon)
     every_slot = F.explode(F.sequence(first, last))
-    touched = bursts.withColumn("slot", every_slot).join(near, ["facility_id", "slot"], "semi").drop("slot")
+    touched = recent.withColumn("slot", every_slot).join(near, ["facility_id", "slot"], "semi").drop("slot")
     return touched.distinct().select(*_BURST_KEY, every_slot.alias("slot"))
 
 
 def _in_slots(edits: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:
-    slotted = edits.withColumn("slot", changes.time_slot("changed_at", gap_minutes))
+    recent = edits.where(F.col("changed_at") >= slots.agg(F.min("first_change")).scalar())
+    slotted = recent.withColumn("slot", changes.time_slot("changed_at", gap_minutes))
     return attach(slotted, slots, ["facility_id", "slot"], "semi").drop("slot")

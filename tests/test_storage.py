@@ -78,6 +78,8 @@ def test_absent_tables(spark, tmp_path):
     assert read_optional(spark, str(tmp_path), CITY_CENTROIDS).count() == 55
     with pytest.raises(MissingInputError):
         read_table(spark, str(tmp_path), FACILITIES)
+    with pytest.raises(MissingInputError):
+        read_optional(spark, f"{tmp_path}/mistyped", OFFERS)
     with pytest.raises(MissingInputError):
         read_optional(spark, Inputs(str(tmp_path), {"offers": f"{tmp_path}/mistyped"}), OFFERS)
 
@@ -106,6 +108,15 @@ def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
     assert kept.count() == 1
 
 
+def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(spark, monkeypatch):
+    monkeypatch.setattr(storage, "CHECKPOINT_SETTING", "sitecat.test.unset")
+    chosen = []
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[0] if chosen else None)
+    paths = [storage.scratch_path(spark, "trial") for _ in range(2)]
+    assert len(chosen) == 1 and all(path.startswith(chosen[0]) for path in paths)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingError, match=storage.CHECKPOINT_SETTING):
