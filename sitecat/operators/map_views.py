@@ -11,6 +11,8 @@ from sitecat.functions.text import or_default
 VIEW_PADDING = 0.1
 MIN_ZOOM, MAX_ZOOM = 6, 14
 
+_SALTS = 256
+
 
 def _positions(combined: DataFrame) -> DataFrame:
     return combined.withColumnsRenamed({"latitud_corregida": "latitude", "longitud_corregida": "longitude"})
@@ -44,13 +46,17 @@ def extent(
 def shared_positions(combined: DataFrame) -> DataFrame:
     """One row per position that several listed sites share, with all their ids in one array.
 
-    The array grows with the crowd; where that can be very large, use ``shared_position_members``.
+    Ids are gathered in salted groups, so the last task only joins up compact arrays. The array still grows
+    with the crowd; where that can be very large, use ``shared_position_members``.
     """
+    all_ids = F.sort_array(F.flatten(F.collect_list("some_ids")))
     return (
         _positions(combined)
         .dropna(subset=["latitude", "longitude"])
+        .groupBy("latitude", "longitude", F.pmod(F.hash("facility_id"), F.lit(_SALTS)))
+        .agg(F.count("*").alias("sites"), F.collect_set("facility_id").alias("some_ids"))
         .groupBy("latitude", "longitude")
-        .agg(F.count("*").alias("sites"), F.sort_array(F.collect_set("facility_id")).alias("facility_ids"))
+        .agg(F.sum("sites").alias("sites"), all_ids.alias("facility_ids"))
         .where(F.col("sites") > 1)
     )
 

@@ -33,16 +33,21 @@ def write_records(
     page_size: int = records.PAGE_SIZE,
 ) -> dict[str, int]:
     """Write each site's record, and the further pages of those whose lists do not fit one, as JSON lines."""
-    entries = records.shift_entries(available), records.offer_entries(published)
-    pages = materialize(records.entry_pages(*entries, page_size), "pages")
-    summaries = records.site_summaries(combined, available, published, keywords)
+    spark = combined.sparkSession
+    parts = {
+        "shifts": partial(records.shift_entries, available),
+        "offers": partial(records.offer_entries, published),
+        "summaries": partial(records.site_summaries, combined, available, published, keywords),
+    }
+    shifts, offers, summaries = run_together(spark, parts).values()
+    pages = materialize(records.entry_pages(shifts, offers, page_size), "pages")
     further = pages.where(F.col("page_no") > 1).withColumn("id", id_text(F.col("facility_id")))
     outputs = {
         RECORDS: records.site_records(summaries, pages, page_size),
         FURTHER_PAGES: further.select("id", "page_no", "shifts", "offers"),
     }
     writes = {name: partial(write_json, rows, f"{folder}/{name}") for name, rows in outputs.items()}
-    written = run_together(combined.sparkSession, writes)
+    written = run_together(spark, writes)
     report("export_site_records", **written)
     return written
 

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The weekly sketches have a few hundred groups; above the default of 128 Spark would sort every shift.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Iterative jobs run the same generated code pass after pass, more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
