@@ -17,7 +17,7 @@ from sitecat.reporting import report
 from sitecat.session import run_together
 from sitecat.sources.map_page import write_map_page
 from sitecat.sources.schemas import BRAND_KEYWORDS
-from sitecat.sources.storage import materialize, output_folder, write_json
+from sitecat.sources.storage import materialize, output_folder, short_lived_scratch, write_json
 from sitecat.sources.tables import Data, read_optional
 
 RECORDS = "site_records"
@@ -68,7 +68,8 @@ def export_site_records(
     folder = output_folder(spark, output)
     openings = read_available(spark, data, now), read_published(spark, data)
     keywords = read_optional(spark, data, BRAND_KEYWORDS)
-    write_records(combined_positions(spark, data), *openings, keywords, folder, page_size)
+    with short_lived_scratch(spark):
+        write_records(combined_positions(spark, data), *openings, keywords, folder, page_size)
     return read_records(spark, folder)
 
 

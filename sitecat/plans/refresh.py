@@ -1,7 +1,8 @@
 """The whole flow from server responses to the map's records, resumable stage by stage.
 
-A stage leaves a receipt once all its outputs are in place. The receipt names what the stage was made
-from, the receipts of earlier stages included, so a stage is skipped only while it is complete and current.
+A stage leaves a receipt once all its outputs are in place. The receipt identifies those outputs and what
+they were made from, the run of the stage before included, so a stage is skipped only while it is both
+complete and current.
 """
 
 import json
@@ -54,12 +55,13 @@ class Stage:
     run: Callable[[SparkSession, Data, str, datetime], dict[str, int]]
     inputs: tuple[Table, ...]
     outputs: tuple[str, ...]
+    after: str | None = None
 
 
 STAGES = {
     "land": Stage(_land, (QUESTION_RESPONSES,), tuple(LANDED_SCHEMAS)),
-    "combine": Stage(_combine, (CORRECTIONS, GEOCODER_RESPONSES, CITY_CENTROIDS), (COMBINED.name,)),
-    "records": Stage(_records, (BRAND_KEYWORDS,), (RECORDS, FURTHER_PAGES)),
+    "combine": Stage(_combine, (CORRECTIONS, GEOCODER_RESPONSES, CITY_CENTROIDS), (COMBINED.name,), after="land"),
+    "records": Stage(_records, (BRAND_KEYWORDS,), (RECORDS, FURTHER_PAGES), after="combine"),
 }
 
 
@@ -76,38 +78,62 @@ def full_refresh(
     Returns a summary of each record. With ``stage`` (land, combine or records) only that stage runs, even
     if it is current, and the result is its row counts.
     """
-    if stage is not None and stage not in STAGES:
+    refresh = _Refresh(spark, data, storage.output_folder(spark, output), now)
+    if stage is None:
+        for name in STAGES:
+            refresh.bring_up_to_date(name)
+        summary = ("nombre_original", "id", "name", "latitude", "longitude", "brand", "shift_stats.*")
+        return read_records(spark, refresh.folder).select(*summary)
+    if stage not in STAGES:
         raise SettingError(f"no stage {stage}; there are {', '.join(STAGES)}")
-    folder = storage.output_folder(spark, output)
-    upstream = f"now: {now.timestamp()}"
-    for name, step in STAGES.items():
-        receipt = _receipt(spark, folder, name)
-        if stage not in (None, name):
-            if receipt is None:
-                raise MissingInputError(f"stage {name} must finish before {stage} can run")
+    return spark.createDataFrame(list(refresh.run(stage).items()), "measure string, row_count bigint")
+
+
+@dataclass(frozen=True)
+class _Refresh:
+    spark: SparkSession
+    data: Data
+    folder: str
+    now: datetime
+
+    def bring_up_to_date(self, name: str) -> None:
+        receipt = self._receipt(name)
+        if receipt and receipt["made_from"] == self._made_from(name):
+            report(f"full_refresh {name}", skipped=True, **receipt["rows"])
         else:
-            paths = [find_table(spark, data, table) for table in step.inputs]
-            made_from = [upstream, *[storage.fingerprint(spark, path) for path in paths if path]]
-            is_current = stage is None and receipt is not None and receipt["made_from"] == made_from
-            if not is_current:
-                _file_receipt(spark, folder, name, None)
-                receipt = {"run": uuid4().hex, "made_from": made_from, "rows": step.run(spark, data, folder, now)}
-                _file_receipt(spark, folder, name, receipt)
-            report(f"full_refresh {name}", skipped=is_current, **receipt["rows"])
-        if stage == name:
-            return spark.createDataFrame(list(receipt["rows"].items()), "measure string, row_count bigint")
-        upstream = receipt["run"]
-    summary = ("nombre_original", "id", "name", "latitude", "longitude", "brand", "shift_stats.*")
-    return read_records(spark, folder).select(*summary)
-
-
-def _receipt(spark: SparkSession, folder: str, name: str) -> dict | None:
-    """The receipt of a stage whose last run finished and whose outputs are all still there."""
-    path = f"{folder}/_receipts/{name}.json"
-    has_outputs = all(storage.is_finished(spark, f"{folder}/{output}") for output in STAGES[name].outputs)
-    return json.loads(storage.read_text(spark, path)) if has_outputs and storage.exists(spark, path) else None
-
-
-def _file_receipt(spark: SparkSession, folder: str, name: str, receipt: dict | None) -> None:
-    with storage.replacing(spark, f"{folder}/_receipts/{name}.json") as staging:
-        storage.write_text(spark, staging, json.dumps(receipt, indent=2))
+            self.run(name)
+
+    def run(self, name: str) -> dict[str, int]:
+        made_from = self._made_from(name)
+        with storage.short_lived_scratch(self.spark):
+            rows = STAGES[name].run(self.spark, self.data, self.folder, self.now)
+        receipt = {"run": uuid4().hex, "made_from": made_from, "outputs": self._outputs(name), "rows": rows}
+        with storage.replacing(self.spark, self._receipt_path(name)) as staging:
+            storage.write_text(self.spark, staging, json.dumps(receipt, indent=2))
+        report(f"full_refresh {name}", skipped=False, **rows)
+        return rows
+
+    def _receipt_path(self, name: str) -> str:
+        return f"{self.folder}/_receipts/{name}.json"
+
+    def _receipt(self, name: str) -> dict | None:
+        """The stage's receipt, unless it has none or any of its outputs has since been replaced or removed."""
+        if not storage.exists(self.spark, self._receipt_path(name)):
+            return None
+        receipt = json.loads(storage.read_text(self.spark, self._receipt_path(name)))
+        return receipt if receipt["outputs"] == self._outputs(name) else None
+
+    def _outputs(self, name: str) -> list[str | None]:
+        markers = [f"{self.folder}/{output}/{storage.SUCCESS_MARKER}" for output in STAGES[name].outputs]
+        return [storage.fingerprint(self.spark, marker) for marker in markers]
+
+    def _made_from(self, name: str) -> list[str | None]:
+        paths = [find_table(self.spark, self.data, table) for table in STAGES[name].inputs]
+        inputs = [storage.fingerprint(self.spark, path) for path in paths if path]
+        earlier = STAGES[name].after
+        if earlier is None:
+            return [f"now: {self.now.timestamp()}", *inputs]
+        receipt = self._receipt(earlier)
+        if receipt is None:
+            raise MissingInputError(f"stage {earlier} must finish before {name} can run")
+        return [f"{earlier}: {receipt['run']}", *inputs]

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,5 +37,5 @@ def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     """Run independent actions concurrently, so that one's last tasks do not leave the cluster idle."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = {name: pool.submit(inherit(action)) for name, action in actions.items()}
+        futures = {name: pool.submit(copy_context().run, inherit(action)) for name, action in actions.items()}
         return {name: future.result() for name, future in futures.items()}

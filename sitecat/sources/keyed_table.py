@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sitecat.algorithms.joins import last_per_key
+from sitecat.errors import MissingInputError, SettingError
 from sitecat.sources import storage
 from sitecat.sources.schemas import BOOLEAN, schema_of
 from sitecat.sources.tables import empty_frame
@@ -47,6 +48,15 @@ class KeyedTable:
         # Once this object has written, it is the one writer and need not list the folder again.
         self._parts_as_writer: list[_Part] = []
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """A table that a job has written, with the columns and key noted in its files."""
+        parts = _list_parts(spark, path)
+        if not parts:
+            raise MissingInputError(f"no table has been written to {path}")
+        schema = spark.read.parquet(max(parts).path).drop("_removed").schema
+        return cls(spark, path, schema, [column.name for column in schema if column.metadata["key"]])
+
     def next_version(self) -> int:
         """The version after the newest one written; 0 for a new table."""
         return max((part.last for part in self._parts()), default=-1) + 1
@@ -62,6 +72,8 @@ class KeyedTable:
 
     def upsert(self, version: int, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Write a version: ``rows`` replace those of their keys, and other ``removed_keys`` disappear."""
+        if version < self.next_version() - 1:
+            raise SettingError(f"{self._path} is past version {version}; has its stream lost its checkpoint?")
         earlier = _needed(self._parts(), before=version)
         if len(earlier) >= MAX_PARTS:
             self._merge_newest(earlier)
@@ -78,17 +90,17 @@ class KeyedTable:
         return sorted(part.path for part in parts if part not in needed)
 
     def _parts(self) -> list[_Part]:
-        if self._parts_as_writer:
-            return self._parts_as_writer
-        markers = storage.glob(self._spark, f"{self._path}/*/{storage.SUCCESS_MARKER}")
-        folders = [marker.rsplit("/", 1)[0] for marker in markers]
-        return [_Part(*map(int, folder.rsplit("/", 1)[1].split("-")[:3]), folder) for folder in folders]
+        return self._parts_as_writer or _list_parts(self._spark, self._path)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         parts = self._parts()
         serial = max((part.serial for part in parts), default=0) + 1
         folder = f"{self._path}/{serial:08d}-{first}-{last}-{uuid4().hex[:8]}"
-        rows.select(*[F.col(column.name).cast(column.dataType) for column in self._stored_schema]).write.parquet(folder)
+        typed = [
+            F.col(column.name).cast(column.dataType).alias(column.name, metadata={"key": column.name in self._key})
+            for column in self._stored_schema
+        ]
+        rows.select(*typed).write.options(**storage.MARK_SUCCESS).parquet(folder)
         self._parts_as_writer = [*parts, _Part(serial, first, last, folder)]
 
     def _overlay(self, parts: list[_Part], only: KeyFilter | None = None) -> DataFrame:
@@ -116,6 +128,11 @@ class KeyedTable:
         self._write(merged.hint("rebalance"), parts[start].first, parts[-1].last)
 
 
+def _list_parts(spark: SparkSession, path: str) -> list[_Part]:
+    folders = [marker.rsplit("/", 1)[0] for marker in storage.glob(spark, f"{path}/*/{storage.SUCCESS_MARKER}")]
+    return [_Part(*map(int, folder.rsplit("/", 1)[1].split("-")[:3]), folder) for folder in folders]
+
+
 def _needed(parts: list[_Part], before: int | None = None) -> list[_Part]:
     """The parts that make up the table before a version, or now, oldest first."""
     needed: list[_Part] = []

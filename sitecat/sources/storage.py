@@ -20,6 +20,8 @@ from sitecat.errors import SettingError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
+# Write options that ask for the marker even on clusters that have turned it off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -64,12 +66,14 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the file or folder is rewritten or added to."""
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """Text that changes when the file or folder is rewritten or added to; None if it does not exist."""
     system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
     summary = system.getContentSummary(location)
     modified = system.getFileStatus(location).getModificationTime()
-    return f"{path}: {summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"
+    return f"{uri(spark, path)}: {summary.getFileCount()} files, {summary.getLength()} bytes, modified {modified}"
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -152,7 +156,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch paths made in the block as soon as it ends, so that endless jobs do not pile them up."""
+    """Remove the scratch paths made in the block as soon as it ends, so that long sessions do not pile them up."""
     folder = scratch_path(spark, "block")
     outer = _block_folder.set(folder)
     try:
@@ -192,7 +196,7 @@ def write_counted(frame: DataFrame, path: str, file_format: str, **options: obje
     """Replace the folder at ``path`` with the frame's rows, and count them on the way."""
     written = Observation()
     with replacing(frame.sparkSession, path) as staging:
-        frame.observe(written, F.count("*").alias("rows")).write.save(staging, file_format, **options)
+        frame.observe(written, F.count("*").alias("rows")).write.save(staging, file_format, **options, **MARK_SUCCESS)
     return written.get["rows"]
 
 

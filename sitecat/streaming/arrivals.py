@@ -34,18 +34,11 @@ from sitecat.streaming.runner import CATCH_UP, Pace, keep_current, read_stream,
 _ALERTS = schema_of(change_id=LONG, id=LONG, changed_at=INSTANT, problem=TEXT)
 
 
-def refused_responses(spark: SparkSession, output: str) -> KeyedTable:
-    """The table in which ``stream_land_shifts`` records the responses it refuses."""
-    path = f"{output}/stream_land_shifts/refused_responses"
-    return KeyedTable(spark, path, schema_of(response_id=LONG, outcome=TEXT), ["response_id"])
-
-
 def stream_land_shifts(
     spark: SparkSession, data: Data, *, output: str | None = None, now: datetime = PULL_TIME, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Land the available shifts of each arriving response once, and record the responses that are refused."""
-    output = output_folder(spark, output)
-    folder = f"{output}/stream_land_shifts"
+    folder = f"{output_folder(spark, output)}/stream_land_shifts"
     arriving = read_stream(spark, data, QUESTION_RESPONSES, pace).where(F.col("dataset") == SHIFTS.name)
     parsed = responses.records_and_refusals(arriving.dropDuplicates(["response_id"]), SHIFTS)
     origin = ["response_id", "record_no"]
@@ -54,7 +47,7 @@ def stream_land_shifts(
         return rows.where(is_available(now)).select(*origin, *AVAILABLE_SHIFTS.columns)
 
     shifts = KeyedTable(spark, f"{folder}/available_shifts", available(parsed).schema, origin)
-    refused = refused_responses(spark, output)
+    refused = KeyedTable(spark, f"{folder}/refused_responses", responses.refusals_of(parsed).schema, ["response_id"])
 
     def land(batch: DataFrame, version: int) -> None:
         batch.persist()

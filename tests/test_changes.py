@@ -97,7 +97,7 @@ def test_a_response_is_landed_or_refused_once_even_if_delivered_twice(spark, awk
     assert_rows(landed, available_in(first + second))
     judged = {row["response_id"]: brute_force.judge(row) for row in first + second if row["dataset"] == "shifts"}
     refused = [(response_id, outcome) for response_id, (outcome, _, rows) in judged.items() if rows is None]
-    assert_rows(arrivals.refused_responses(spark, f"{tmp_path}/out").read(), refused)
+    assert_rows(KeyedTable.open(spark, f"{tmp_path}/out/stream_land_shifts/refused_responses").read(), refused)
 
 
 @pytest.mark.parametrize(
@@ -126,3 +126,5 @@ def test_counts_are_refreshed_once_despite_a_stop_and_a_repeat(spark, awkward, n
         refresh(awkward)
     assert_rows(refresh(awkward), run_sql(awkward, changes_sql.CHANGED_COUNTS))
     assert refresh(awkward).isEmpty()
+    stored = KeyedTable.open(spark, f"{tmp_path}/open_shift_counts")
+    assert_rows(stored.read(), run_sql(awkward, shift_feed_sql.OPEN_SHIFT_COUNTS))

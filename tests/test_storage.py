@@ -152,13 +152,16 @@ def test_a_keyed_table_behaves_like_a_dict_while_its_parts_are_merged(keyed, mon
     assert superseded and not superseded & folders_read
 
 
-def test_a_keyed_table_ignores_stopped_writes_and_takes_replays(spark, keyed):
+def test_a_keyed_table_ignores_stopped_writes_and_takes_replays(spark, keyed, tmp_path):
     table, upsert = keyed
     upsert(0, {"a": 1})
     with pytest.raises(PySparkException):
         table.upsert(1, spark.range(1).select(F.lit("a").alias("key"), F.raise_error("stopped").alias("value")))
-    assert table.next_version() == 1
-    assert_rows(table.read(), [("a", 1)])
+    reader = KeyedTable.open(spark, str(tmp_path))
+    assert reader.next_version() == 1
+    assert_rows(reader.read(), [("a", 1)])
     upsert(1, {"b": 2})
     upsert(1, {"c": 3})
-    assert_rows(table.read(), [("a", 1), ("c", 3)])
+    assert_rows(reader.read(), [("a", 1), ("c", 3)])
+    with pytest.raises(SettingError, match="past version 0"):
+        upsert(0, {"a": 9})
