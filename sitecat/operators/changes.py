@@ -70,19 +70,14 @@ def location_history(sites: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def hourly_counts(changes: DataFrame) -> DataFrame:
-    """Distinct shift changes per UTC hour and category: what they did and how many came late."""
+    """Count shift changes, each given once, per UTC hour and category: what they did and how many came late."""
     deleted = F.col("is_deleted")
-    distinct = changes.select("change_id", "changed_at", "landed_at", deleted, "status", "category")
-    return (
-        distinct.dropDuplicates(["change_id"])
-        .groupBy(utc_hour("changed_at").alias("hour_start"), "category")
-        .agg(
-            F.count("*").alias("changes"),
-            F.count_if(~deleted & (F.col("status") == PUBLISHED)).alias("published"),
-            F.count_if(~deleted & (F.col("status") == FILLED)).alias("filled"),
-            F.count_if(deleted).alias("deleted"),
-            F.count_if(micros_between("changed_at", "landed_at") > LATE_AFTER).alias("late"),
-        )
+    return changes.groupBy(utc_hour("changed_at").alias("hour_start"), "category").agg(
+        F.count("*").alias("changes"),
+        F.count_if(~deleted & (F.col("status") == PUBLISHED)).alias("published"),
+        F.count_if(~deleted & (F.col("status") == FILLED)).alias("filled"),
+        F.count_if(deleted).alias("deleted"),
+        F.count_if(micros_between("changed_at", "landed_at") > LATE_AFTER).alias("late"),
     )
 
 

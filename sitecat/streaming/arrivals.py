@@ -29,7 +29,7 @@ from sitecat.sources.schemas import (
 )
 from sitecat.sources.storage import output_folder
 from sitecat.sources.tables import Data, read_optional
-from sitecat.streaming.runner import CATCH_UP, Pace, keep_current, read_stream, run_batches
+from sitecat.streaming.runner import CATCH_UP, Pace, first_deliveries, read_stream, run_batches
 
 _ALERTS = schema_of(change_id=LONG, id=LONG, changed_at=INSTANT, problem=TEXT)
 
@@ -72,7 +72,9 @@ def stream_geocode_cache(
         .select("query_text", "attempts", "answer.*")
     )
     folder = f"{output_folder(spark, output)}/stream_geocode_cache"
-    return keep_current(cache, folder, "geocode_cache", ["query_text"], pace)
+    stored = KeyedTable(spark, f"{folder}/geocode_cache", cache.schema, ["query_text"])
+    run_batches(cache, folder, pace, lambda changed, version: stored.upsert(version, changed), mode="update")
+    return stored.read()
 
 
 def stream_coordinate_alerts(
@@ -84,10 +86,13 @@ def stream_coordinate_alerts(
         .withColumn("problem", position_problem(box))
         .where(~F.col("is_deleted") & F.col("problem").isNotNull())
         .select(*_ALERTS.fieldNames(), "name")
-        .dropDuplicates(["change_id"])
     )
     folder = f"{output_folder(spark, output)}/stream_coordinate_alerts"
     sheet = read_optional(spark, data, CORRECTIONS)
     alerts = KeyedTable(spark, f"{folder}/coordinate_alerts", _ALERTS, ["change_id"])
-    run_batches(troubled, folder, pace, lambda batch, version: alerts.upsert(version, without_correction(batch, sheet)))
+
+    def alert(batch: DataFrame, version: int) -> None:
+        alerts.upsert(version, without_correction(first_deliveries(batch, alerts, version), sheet))
+
+    run_batches(troubled, folder, pace, alert)
     return alerts.read()

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecat.sources import storage
 from sitecat.sources.keyed_table import KeyedTable
@@ -71,11 +72,16 @@ def run_batches(
         query.stop()
 
 
-def keep_current(results: DataFrame, folder: str, name: str, key: list[str], pace: Pace) -> DataFrame:
-    """Upsert the rows that each batch changes into the table ``name``, and return that table."""
-    table = KeyedTable(results.sparkSession, f"{folder}/{name}", results.schema, key)
-    run_batches(results, folder, pace, lambda rows, version: table.upsert(version, rows), mode="update")
-    return table.read()
+def first_deliveries(batch: DataFrame, seen: KeyedTable, version: int) -> DataFrame:
+    """Each change of the batch once, unless an earlier version of ``seen`` has its ``change_id``.
+
+    Unlike a stream's ``dropDuplicates``, this merges copies before it shuffles them. Ids grow with
+    arrival, so the lower bound lets the scan skip nearly all that was seen before.
+    """
+    distinct = storage.materialize(batch.distinct(), "changes")
+    is_recent = F.col("change_id") >= distinct.agg(F.min("change_id")).scalar()
+    repeats = seen.read(before=version, only=lambda stored: stored.where(is_recent).join(distinct, "change_id", "semi"))
+    return distinct.join(repeats, "change_id", "anti")
 
 
 @contextmanager

@@ -14,8 +14,9 @@ from sitecat.sources.keyed_table import KeyedTable
 from sitecat.sources.schemas import INSTANT, LONG, SHIFT_CHANGES, SHIFTS, schema_of
 from sitecat.sources.storage import materialize, output_folder
 from sitecat.sources.tables import Data, read_optional
-from sitecat.streaming.runner import CATCH_UP, Pace, keep_current, read_stream, run_batches
+from sitecat.streaming.runner import CATCH_UP, Pace, first_deliveries, read_stream, run_batches
 
+_HOUR_KEY = ["hour_start", "category"]
 _WAITS = schema_of(id=LONG, published_at=INSTANT, filled_at=INSTANT, wait_seconds=LONG)
 _BURSTS = schema_of(facility_id=LONG, first_change=INSTANT, last_change=INSTANT, changes=LONG, shifts=LONG)
 _BURST_KEY = ["facility_id", "first_change"]
@@ -37,9 +38,23 @@ def stream_hourly_shift_changes(
     spark: SparkSession, data: Data, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Monitor the feed: changes per hour and category, what they did and how many came late."""
-    hourly = changes.hourly_counts(read_stream(spark, data, SHIFT_CHANGES, pace))
     folder = f"{output_folder(spark, output)}/stream_hourly_shift_changes"
-    return keep_current(hourly, folder, "hourly_shift_changes", ["hour_start", "category"], pace)
+    arriving = read_stream(spark, data, SHIFT_CHANGES, pace).select(
+        "change_id", "changed_at", "landed_at", "is_deleted", "status", "category"
+    )
+    seen = KeyedTable(spark, f"{folder}/counted_changes", schema_of(change_id=LONG), ["change_id"])
+    hourly = KeyedTable(spark, f"{folder}/hourly_shift_changes", changes.hourly_counts(arriving).schema, _HOUR_KEY)
+
+    def update(batch: DataFrame, version: int) -> None:
+        fresh = first_deliveries(batch, seen, version)
+        added = changes.hourly_counts(fresh)
+        earlier = hourly.read(before=version, only=lambda stored: stored.join(added, "hour_start", "semi"))
+        sums = [F.sum(name).alias(name) for name in added.columns if name not in _HOUR_KEY]
+        seen.upsert(version, fresh)
+        hourly.upsert(version, added.unionByName(earlier).groupBy(*_HOUR_KEY).agg(*sums))
+
+    run_batches(arriving, folder, pace, update)
+    return hourly.read()
 
 
 def stream_time_to_fill(
