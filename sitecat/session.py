@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that share a key compress well, so a skewed partition looks less outsized in bytes than it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Unlike the legacy INT96 encoding, this one has the statistics that let scans skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The weekly sketches have a few hundred groups; above the default of 128 Spark would sort every shift.
