@@ -44,9 +44,12 @@ LEET = {
     "*": "aeiou",
 }
 SEPARATORS = " .-_*"
-# Log probabilities: a letter in leetspeak, a letter once too often, a separator between spaced letters, a
-# separator elsewhere in a word, and a digit or symbol that touches a letter and is meant as it stands.
-_LEET, _REPEAT, _SPACING, _SPLIT, _LITERAL = map(math.log, (0.2, 0.2, 0.5, 0.01, 1e-4))
+# The channel, in log probabilities. A letter in leetspeak, and a symbol beside a letter that is meant as it stands:
+_LEET, _LITERAL = math.log(0.2), math.log(1e-4)
+# A character too many in a run of three or more, and in a run of two:
+_STRETCHED, _DOUBLED = math.log(0.3), math.log(0.01)
+# A separator between single letters that spaces out a word, one that parts two words, and one elsewhere in a word:
+_SPACING, _PARTING, _SPLIT = math.log(0.9), math.log(0.1), math.log(0.01)
 _SMOOTHING = 5.0
 _LETTER = r"[^\W\d_]"
 _SINGLE = r"(?:[^\W_]|[@$!])"
@@ -71,9 +74,9 @@ def count_character_grams(docs: DataFrame, max_grams: int = 200_000) -> dict[str
             text = BOUNDARY.join(["", *batch["text"].to_pylist(), ""]).lower()
             codes = alphabet[np.frombuffer(text.encode("utf-16-le"), "<u2")]
             is_letter = codes != ord(BOUNDARY)
-            codes = codes[is_letter | np.append(True, is_letter[:-1])]
+            codes = np.pad(codes[is_letter | np.append(True, is_letter[:-1])], (0, 1))
             grams = np.ndarray(max(len(codes) - ORDER + 1, 0), "<i8", codes, strides=codes.itemsize)
-            # A run that spans two words would also span two documents, and depend on which are neighbours.
+            # Runs are cut off where their word ends, or they would depend on which documents are neighbours.
             is_inner = codes != ord(BOUNDARY)
             grams = grams[is_inner[1 : len(grams) + 1]]
             grams[grams >> 32 & 0xFFFF == ord(BOUNDARY)] &= 2**48 - 1
@@ -85,7 +88,7 @@ def count_character_grams(docs: DataFrame, max_grams: int = 200_000) -> dict[str
     return {gram.to_bytes(8, "little", signed=True).decode("utf-16-le").rstrip("\0"): n for gram, n in commonest}
 
 
-def with_restored_text(docs: DataFrame, grams: Mapping[str, int]) -> DataFrame:
+def with_restored_text(docs: DataFrame, grams: Mapping[str, float]) -> DataFrame:
     """Add ``restored_text``: the text with its disguised words in plain lower case; empty for a null text."""
     shared = docs.sparkSession.sparkContext.broadcast(dict(grams))
 
@@ -102,7 +105,7 @@ def with_restored_text(docs: DataFrame, grams: Mapping[str, int]) -> DataFrame:
 class Restorer:
     """Decodes the texts of one task."""
 
-    def __init__(self, grams: Mapping[str, int]) -> None:
+    def __init__(self, grams: Mapping[str, float]) -> None:
         self._seen, self._contexts = Counter(), Counter()
         for gram, count in grams.items():
             # A run that opens a word is also the only witness of the word's first two letters.
@@ -149,14 +152,14 @@ class Restorer:
         """The likeliest reading. For each context, only the best path that ends in it is kept."""
         seen = stretch.lower()
         paths = {BOUNDARY: (0.0, None)}
-        for readings in _lattice(seen):
+        for readings, surplus in _lattice(seen):
             reached = {}
             for context, (score, path) in paths.items():
                 for written, channel in readings:
                     after, likelihood = self._step(context, written) if written else (context, 0.0)
                     options = [(after, score + channel + likelihood, (path, written))]
-                    if written == context[-1] != BOUNDARY:
-                        options.append((context, score + channel + _REPEAT, path))
+                    if surplus is not None and written == context[-1] != BOUNDARY:
+                        options.append((context, score + surplus, path))
                     for after, total, longer in options:
                         if after not in reached or total > reached[after][0]:
                             reached[after] = (total, longer)
@@ -180,21 +183,23 @@ def _is_spacing(text: str, place: int) -> bool:
     return alone and text[place] in SEPARATORS
 
 
-def _lattice(seen: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, what may have been meant and the log probability of writing it so."""
+def _lattice(seen: str) -> Iterator[tuple[list[tuple[str, float]], float | None]]:
+    """Per character: what may have been meant, and whether it may just repeat the last, with log probabilities."""
     place = 0
     for character, run in groupby(seen):
         length = sum(1 for _ in run)
-        touches_letter = seen[max(place - 1, 0) : place].isalpha() or seen[place + length : place + length + 1].isalpha()
-        is_closing = character in "!*" and not seen[place + length : place + length + 1].isalnum()
-        readings = [(letter, _LEET) for letter in LEET.get(character, "")]
-        readings.append((character, _LITERAL if readings and touches_letter and not is_closing else 0.0))
-        if character in SEPARATORS:
-            if _is_spacing(seen, place):
-                readings.append(("", _SPACING))
-            elif character != " ":
+        previous, following = seen[max(place - 1, 0) : place], seen[place + length : place + length + 1]
+        is_closing = character in "!*" and not following.isalnum()
+        letters = "" if is_closing else LEET.get(character, "")
+        readings = [(letter, _LEET) for letter in letters]
+        if _is_spacing(seen, place):
+            readings += [("", _SPACING), (character, _PARTING)]
+        else:
+            readings.append((character, _LITERAL if letters and (previous.isalpha() or following.isalpha()) else 0.0))
+            if character in SEPARATORS.strip() and previous.isalnum() and following.isalnum():
                 readings.append(("", _SPLIT))
+        yield readings, None
         # No word has a letter four times in a row, so a longer run reads like one of three.
-        for _ in range(min(length, 3) if character.isalpha() else length):
-            yield readings
+        for _ in range(1, min(length, 3) if character.isalpha() else length):
+            yield readings, _STRETCHED if length > 2 else _DOUBLED
         place += length

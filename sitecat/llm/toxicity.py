@@ -6,32 +6,39 @@ at least one does. The terms are learned from labels. There is no built-in word
 """
 
 import math
-from collections.abc import Iterator, Mapping
+import zlib
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sitecat.llm.deobfuscation import Restorer, count_character_grams
+from sitecat.algorithms.joins import attach, spread
+from sitecat.llm.deobfuscation import BOUNDARY, ORDER, Restorer, count_character_grams
 from sitecat.llm.documents import decodable_text
 from sitecat.llm.execution import Batches, bound_batches, map_batches, store
 
 THRESHOLD = 0.3
 STEM_LENGTHS = (4, 5, 6)
-# A term must account for more toxic examples than this to keep any weight.
-_DISCOUNT = 0.5
-_ITERATIONS = 300
-_WORD = r"[\p{L}\p{M}]+"
+# Before any label is seen: the odds that a term is offensive, and how often a text with such a term is toxic.
+PRIOR_ODDS = 5e-4
+PURITY = 0.97
+# Offensive words are the ones that get disguised, so they add this share to the language model's counts.
+OFFENSIVE_SHARE = 0.25
+_BANDS = 8
+_ITERATIONS = 100
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The character counts that restore a text, each term's probability of offending, and that of no term."""
 
-    grams: Mapping[str, int]
+    grams: Mapping[str, float]
     terms: Mapping[str, float]
     background: float
 
@@ -41,10 +48,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1). The language model counts all of ``docs``.
 
-    The classifier sees at most ``max_examples`` labelled documents, chosen by a hash of their id, and weighs
-    the ``max_terms`` terms that lean most clearly towards the toxic ones. Null labels and ids are ignored. An
-    id or a text with several labels is toxic if any says so, and copies count once. Without a toxic example
-    no term is learned, and every text scores below the threshold.
+    The classifier sees at most ``max_examples`` labelled ids, chosen by a hash, and weighs the ``max_terms``
+    terms that are most clearly offensive. Null labels and ids are ignored. An id or a text with several labels
+    is toxic if any says so. Exact and near copies count once. Without both kinds of label no term is learned,
+    and every text scores below the threshold.
     """
     grams = count_character_grams(docs)
     examples = _examples(docs, labels, grams, max_examples)
@@ -52,14 +59,15 @@ def train_toxicity(
     if not 0 < toxic < total:
         return ToxicityModel(grams, {}, 1 / (total + 10))
     candidates = _candidates(examples, toxic / total, max_terms)
-    names = [row["term"] for row in candidates]
-    numbers = docs.sparkSession.createDataFrame(list(zip(names, range(len(names)))), "term string, number int")
+    numbered = [(row["term"], number) for number, row in enumerate(candidates)]
+    numbers = docs.sparkSession.createDataFrame(numbered, "term string, number int")
     uses = examples.where("toxic").select("example", F.explode("terms").alias("term"))
     # At most ``max_terms`` rows are broadcast, and at most that many numbers collected per toxic example.
     found = uses.join(F.broadcast(numbers), "term").groupBy("example").agg(F.sort_array(F.collect_list("number")))
-    seen = np.array([row["seen"] for row in candidates], np.float64)
-    weights, background = _fit_noisy_or([terms for _, terms in sorted(found.collect())], seen, toxic, total)
-    return ToxicityModel(grams, {name: weight for name, weight in zip(names, weights.tolist()) if weight}, background)
+    seen, belief = (np.array([row[name] for row in candidates], np.float64) for name in ("seen", "belief"))
+    weights, background = _fit_noisy_or([terms for _, terms in sorted(found.collect())], seen, belief, toxic, total)
+    terms = {row["term"]: weight for row, weight in zip(candidates, weights.tolist(), strict=True)}
+    return ToxicityModel(_favouring(terms, grams), terms, background)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -76,30 +84,39 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(_score(docs, model) < threshold)
 
 
-def terms_of(text: str) -> set[str]:
-    """A text's lower-case words, and their stems, which end in a hyphen."""
-    words = set(regex.findall(_WORD, text.lower()))
+def words_in(text: str) -> set[str]:
+    """The distinct runs of letters in a text, in lower case."""
+    tokens = set(text.lower().split())
+    mixed = set(filterfalse(str.isalpha, tokens))
+    return (tokens - mixed).union(regex.findall(r"[\p{L}\p{M}]+", " ".join(mixed)))
+
+
+def terms_of(words: set[str]) -> set[str]:
+    """The words and their stems, which end in a hyphen."""
     return words.union(*[{word[:length] + "-" for word in words if len(word) >= length} for length in STEM_LENGTHS])
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(dict(model.grams))
-    weights, background = dict(model.terms), model.background
+    weights, background, shortest = dict(model.terms), model.background, min(STEM_LENGTHS)
+    beginnings = {term[:shortest] for term in weights}
+
+    def score(restored: str) -> float:
+        terms = terms_of({word for word in words_in(restored) if word[:shortest] in beginnings})
+        return 1 - (1 - background) * math.prod(1 - weights.get(term, 0) for term in sorted(terms))
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer, known = Restorer(shared.value), set(weights)
+        restorer = Restorer(shared.value)
         for texts in batches:
-            found = (sorted(terms_of(restorer.restore(text)) & known) for text in texts.to_pylist())
-            harmless = [math.prod(1 - weights[term] for term in terms) for terms in found]
-            yield pa.array(1 - (1 - background) * np.array(harmless, np.float64))
+            yield pa.array([score(restorer.restore(text)) for text in texts.to_pylist()], pa.float64())
 
     bound_batches(docs.sparkSession)
     return toxicity(decodable_text())
 
 
 def _examples(docs: DataFrame, labels: DataFrame, grams: Mapping[str, int], max_examples: int) -> DataFrame:
-    """Per distinct text of the sample: its hash as ``example``, whether it is ``toxic``, and its ``terms``."""
+    """Per text of the sample that is no near copy of another: ``example``, ``toxic`` and its ``terms``."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -110,39 +127,68 @@ def _examples(docs: DataFrame, labels: DataFrame, grams: Mapping[str, int], max_
     def list_terms(batches: Batches) -> Batches:
         restorer = Restorer(shared.value)
         for batch in batches:
-            terms = (list(terms_of(restorer.restore(text))) for text in batch["text"].to_pylist())
-            yield batch.drop_columns("text").append_column("terms", pa.array(terms, pa.list_(pa.string())))
-
-    return store(map_batches(distinct, list_terms, "toxic boolean, example long, terms array<string>"), "examples")
-
-
-def _candidates(examples: DataFrame, base_rate: float, max_terms: int) -> list:
-    """The terms whose share of toxic examples exceeds the base rate most significantly."""
+            for start in range(0, len(batch), 100):
+                rows = batch[start : start + 100]
+                restored = list(map(restorer.restore, rows["text"].to_pylist()))
+                terms = pa.array([list(terms_of(words_in(text))) for text in restored], pa.list_(pa.string()))
+                bands = pa.array(map(_bands, restored), pa.list_(pa.int64()))
+                yield rows.drop_columns("text").append_column("terms", terms).append_column("bands", bands)
+
+    schema = "toxic boolean, example long, terms array<string>, bands array<long>"
+    examples = store(map_batches(spread(distinct, "example"), list_terms, schema), "examples")
+    # Near copies would pass for independent evidence against every rare word that they share.
+    banded = examples.select("toxic", "example", F.explode("bands").alias("band"))
+    firsts = banded.groupBy("toxic", "band").agg(F.min("example").alias("first"))
+    copies = attach(banded, firsts, ["toxic", "band"]).where(F.col("first") < F.col("example"))
+    return examples.join(store(copies.select("example").distinct(), "copies"), "example", "left_anti")
+
+
+def _bands(text: str) -> np.ndarray:
+    """Hashes of which near copies share at least one: pairs of min-hashes of the three-word shingles."""
+    words = np.fromiter(map(zlib.crc32, [b"", *text.encode().split(), b"", b""]), np.uint64)
+    shingles = words[:-2] << np.uint64(32) ^ words[1:-1] << np.uint64(16) ^ words[2:]
+    multipliers = np.cumprod(np.full((2 * _BANDS, 1), 0x9E3779B97F4A7C15, np.uint64), axis=0)
+    return (shingles * multipliers).min(axis=1).reshape(_BANDS, 2).sum(axis=1).view(np.int64)
+
+
+def _candidates(examples: DataFrame, base_rate: float, max_terms: int) -> list[Row]:
+    """Terms with the number of examples they were ``seen`` in, and the ``belief`` that they are offensive."""
     uses = examples.select("toxic", F.explode("terms").alias("term"))
     counts = uses.groupBy("term").agg(F.count("*").alias("seen"), F.count_if("toxic").alias("toxic"))
-    seen, toxic = F.col("seen"), F.col("toxic")
-    rate = toxic / (seen + 1e-9)
-    surprise = toxic * F.log(rate / base_rate) + (seen - toxic) * F.log((1 - rate) / (1 - base_rate))
-    leaning = counts.where((toxic >= 2) & (rate > (1 + 2 * base_rate) / 3))
-    return leaning.orderBy(surprise.desc(), "term").limit(max_terms).select("term", "seen").collect()
+    toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
+    evidence = toxic * math.log(PURITY / base_rate) + clean * math.log((1 - PURITY) / (1 - base_rate))
+    log_odds = evidence + math.log(PRIOR_ODDS)
+    likely = counts.where((log_odds > -2) & (toxic > clean)).orderBy(log_odds.desc(), "term").limit(max_terms)
+    return likely.select("term", "seen", (1 / (1 + F.exp(-log_odds))).alias("belief")).collect()
 
 
-def _fit_noisy_or(uses: list[list[int]], seen: np.ndarray, toxic: int, total: int) -> tuple[np.ndarray, float]:
-    """Expectation maximization, given the terms of each toxic example and how many examples have each term.
+def _fit_noisy_or(
+    uses: list[list[int]], seen: np.ndarray, belief: np.ndarray, toxic: int, total: int
+) -> tuple[np.ndarray, float]:
+    """Expectation maximization, given the terms of each toxic example. No weight exceeds its term's belief.
 
-    A toxic example credits its terms in proportion to their weights. A word that merely occurs beside
-    insults earns too little to outlast the discount.
+    A toxic example credits its terms in proportion to their weights, so a stem that also occurs in clean
+    texts keeps only what the whole words leave unexplained.
     """
-    if not uses:
-        return np.zeros(len(seen)), (toxic + 1) / (total + 10)
-    terms = np.concatenate(uses)
-    examples = np.repeat(np.arange(len(uses)), list(map(len, uses)))
-    weights, background = np.bincount(terms, minlength=len(seen)) / (seen + 5), toxic / total
+    terms = np.array([term for example in uses for term in example], np.int64)
+    examples = np.repeat(np.arange(len(uses)), np.array(list(map(len, uses)), np.int64))
+    weights, background = PURITY * belief, toxic / total
     for _ in range(_ITERATIONS):
         offending = 1 - (1 - background) * np.exp(np.bincount(examples, np.log1p(-weights[terms]), toxic))
         credit = np.bincount(terms, weights[terms] / offending[examples], len(seen))
-        weights = np.maximum(credit - _DISCOUNT, 0) / seen
+        weights = np.minimum((credit + PURITY / 2) / (seen + 1 / 2), PURITY * belief)
         background = (float((background / offending).sum()) + 1) / (total + 10)
-        alive = weights[terms] > 0
-        terms, examples = terms[alive], examples[alive]
     return weights, background
+
+
+def _favouring(terms: Mapping[str, float], grams: Mapping[str, int]) -> dict[str, float]:
+    """The character counts as if the offensive words were common."""
+
+    def grams_of(word: str) -> Iterable[str]:
+        bounded = BOUNDARY + word + BOUNDARY
+        return (bounded[start : start + ORDER] for start in range(len(word)))
+
+    words = [term for term, weight in terms.items() if weight >= THRESHOLD and not term.endswith("-")]
+    offensive = Counter(gram for word in words for gram in grams_of(word))
+    scale = OFFENSIVE_SHARE * sum(grams.values()) / max(offensive.total(), 1)
+    return dict(grams) | {gram: grams.get(gram, 0) + count * scale for gram, count in offensive.items()}
