@@ -58,7 +58,7 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows that ``judge_quality`` keeps, with all their columns."""
     keyed, key = with_key(docs, *rules.group_by)
     rejected = store(_verdicts(docs, rules).where(~F.col("kept")).select(*KEY).distinct(), "rejected")
-    return attach(keyed, rejected.toDF(*key), key, "left_anti").drop(*key)
+    return attach(keyed, rejected.toDF(*key).hint("shuffle_hash"), key, "left_anti").drop(*key)
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:

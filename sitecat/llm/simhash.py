@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 from sitecat.algorithms.graphs import connected_components
 from sitecat.algorithms.joins import attach
 from sitecat.errors import SettingError
+from sitecat.functions.columns import named
 from sitecat.llm.documents import KEY, at_most, row_key, whole_text, with_key
 from sitecat.llm.execution import Batches, map_batches, store
 from sitecat.llm.vantage_points import spanning_links
@@ -41,9 +42,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     keyed, key = with_key(docs)
     keepers = _keepers(_fingerprints(docs, shingle_words), max_distance)
     wanted = keepers.where(F.col("fingerprint") == F.col("keeper.fingerprint")).select("keeper.*").select(*KEY)
-    others = [name for name in docs.columns if name.lower() != "text"]
-    once = at_most(1, keyed, key, F.xxhash64(F.to_json(F.struct(*[docs[docs.columns.index(name)] for name in others]))))
-    return once.join(wanted.toDF(*key), key, "left_semi").drop(*key)
+    others = F.struct(*[named(name) for name in docs.columns if name.lower() != "text"])
+    once = at_most(1, keyed, key, F.xxhash64(F.to_json(others)))
+    return once.join(wanted.toDF(*key).hint("merge"), key, "left_semi").drop(*key)
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
