@@ -18,13 +18,15 @@ from sitecat.llm.execution import as_binaries, as_bytes, offsets_of
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Operators hand ids on as binary values of this type, which ``numpy.frombuffer`` reads without a copy.
 ID_TYPE = np.dtype("<u4")
-# The most that a task remembers of the words it has encoded.
-MEMO_BYTES = 32 * 2**20
+# The most that a Python worker remembers of the words it has encoded.
+MEMO_BYTES = 48 * 2**20
 
 # First bytes of UTF-8 characters that are certainly visible. Non-ASCII spaces start with C2, E1, E2 or E3.
 _STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
-_PROBE = "It's  one,\ttwo.\n\n Three... é 45,6 (x)  y \n"
+_ID_LISTS = pa.list_(pa.uint32())
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PROBE = "It's  one,\ttwo.\n\n Three... é CamelCase Übergröße 45,6 (x)\u00a0 y \n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -40,9 +42,13 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
 
 @dataclass(frozen=True)
 class Encoding:
-    """A tokenizer that has been sent to the executors, and the id that ends each document."""
+    """A tokenizer that has been sent to the executors, and the id that ends each document.
+
+    ``memo`` starts as an empty list. A worker keeps a broadcast's value between tasks, and so the words in it.
+    """
 
     tokenizer: Broadcast
+    memo: Broadcast
     end_id: int
     largest_id: int
     by_word: bool
@@ -51,17 +57,19 @@ class Encoding:
 def load_encoding(spark: SparkSession, path: str | Path, end_id: int, by_word: bool = False) -> Encoding:
     """Read a ``tokenizers`` file. Special tokens are never added, and their strings in a text are plain text.
 
-    Set ``by_word`` if no token reaches from one word into the next or into the full stop or comma behind
-    it, as in the usual byte-level vocabularies. Tasks then encode each distinct word once, which gives the
-    same ids several times faster.
+    Set ``by_word`` if the tokenizer encodes each run of letters, with the space before it, on its own, as
+    the usual byte-level ones do. Tasks then encode each distinct word once, which gives the same ids several
+    times faster.
     """
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
     largest_id = max(end_id, *tokenizer.get_vocab().values())
-    encoding = Encoding(spark.sparkContext.broadcast(tokenizer), end_id, largest_id, by_word)
-    ids, _ = Encoder(encoding).encode(pa.array([_PROBE]))
-    if ids[:-1].tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    broadcast = spark.sparkContext.broadcast
+    encoding = Encoding(broadcast(tokenizer), broadcast([]), end_id, largest_id, by_word)
+    probe = " ".join([_PROBE, *map(str, tokenizer.get_added_tokens_decoder().values())])
+    ids, _ = Encoder(encoding).encode(pa.array([probe]))
+    if ids[:-1].tolist() != encoding.tokenizer.value.encode(probe, add_special_tokens=False).ids:
         raise SettingError(f"{path} gives other ids word by word than for whole texts")
     return encoding
 
@@ -75,8 +83,8 @@ class Encoder:
         self._encoding = encoding
         self._tokenizer = encoding.tokenizer.value
         self._tokenizer.encode_special_tokens = True
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        spellings = {letter: self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
+        self._spellings = str.maketrans(spellings | {" ": self._as_the_model_sees(" a").removesuffix(spellings["a"])})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, each followed by the end id, and the offsets that delimit the texts."""
@@ -90,33 +98,55 @@ class Encoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, from the memo where it has them."""
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            # Common words were met first, so the older half is the one worth keeping.
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
-        wanted_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        memo = self._encoding.memo.value
+        known_words, known_ids = memo or (pa.array([], pa.binary()), pa.array([], _ID_LISTS))
+        wanted_as = pc.index_in(known_words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(wanted_as >= 0)
         places = np.full(len(words), -1)
         places[wanted_as[known]] = known
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        fresh = words.take(new)
-        encoded = [self._tokenize(part) for part in batched(fresh.cast(pa.string()).to_pylist(), 256)]
-        self._words, self._ids = pa.concat_arrays([self._words, fresh]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places)
+        order, encoded = self._tokenize_new(words.take(new).cast(pa.string()))
+        places[new[order]] = len(known_words) + np.arange(len(new))
+        memo[:] = pa.concat_arrays([known_words, words.take(new[order])]), pa.concat_arrays([known_ids, *encoded])
+        ids = memo[1].take(places)
+        if sum(column.nbytes for column in memo) > MEMO_BYTES:
+            # Common words were met first, so the older half is the one worth keeping.
+            memo[:] = [column[: len(column) // 2] for column in memo]
+        return ids
+
+    def _tokenize_new(self, words: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
+        """The order in which the words were encoded, and their ids in that order."""
+        is_plain = pc.match_substring_regex(words, rf"\A ?[{_LATIN_LETTERS}]+\z").to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self._encoding.by_word
+        texts = words.to_numpy(zero_copy_only=False)
+        others, plain = (batched(texts[chosen].tolist(), 256) for chosen in (~is_plain, is_plain))
+        return np.argsort(is_plain, kind="stable"), [*map(self._tokenize, others), *map(self._tokenize_plain, plain)]
 
     def _tokenize(self, texts: tuple[str, ...]) -> pa.Array:
         results = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return pa.array([result.ids for result in results], self._ids.type)
+        return pa.array([result.ids for result in results], _ID_LISTS)
+
+    def _tokenize_plain(self, words: tuple[str, ...]) -> pa.Array:
+        """Words of Latin letters need no splitting, which is most of a tokenizer's work, so they go to its model."""
+        tokenize = self._tokenizer.model.tokenize
+        spelled = "\n".join(words).translate(self._spellings).split("\n")
+        return pa.array([[token.id for token in tokenize(word)] for word in spelled], _ID_LISTS)
+
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts and the places within them that no token spans."""
+    # White space and the commonest punctuation all lie below the digits and letters.
+    places = np.flatnonzero(data[1:-1] <= ord("/"))
+    before, mark, after = (data[shift:].take(places) for shift in range(3))
+    opens_word = _STARTS_VISIBLE[after]
+    line_ends = places[(mark == ord("\n")) & opens_word]
+    line_ends = line_ends[_STARTS_VISIBLE[data[line_ends]]]
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = _STARTS_VISIBLE[data[spaces + 1]]
-    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    is_cut[marks + 1] = _IS_LETTER[data[marks]]
-    line_ends = np.flatnonzero(data[1:] == ord("\n"))
-    is_cut[line_ends + 1] = _STARTS_VISIBLE[data[line_ends]]
-    is_cut[offsets] = True
+    is_cut[1:][places] = (mark == ord(" ")) & opens_word | (mark > ord(" ")) & _IS_LETTER[before]
+    is_cut[line_ends + 1] = is_cut[line_ends + 2] = is_cut[offsets] = True
     return np.flatnonzero(is_cut)
