@@ -64,8 +64,9 @@ def annotate(docs: DataFrame, findings: DataFrame, derive: Callable[[Column], Ma
     """Add the columns ``derive(finding)`` to every document.
 
     ``findings`` has the ``KEY`` and one more column, at most once per key. A document without one gets null.
+    They grow with the corpus, so they are never broadcast, and a hash join spares sorting the texts.
     """
     keyed, key = with_key(docs)
     finding = unused_name(docs, "finding")
-    joined = attach(keyed, findings.toDF(*key, finding), key)
+    joined = attach(keyed, findings.toDF(*key, finding).hint("shuffle_hash"), key)
     return joined.withColumns(dict(derive(F.col(finding)))).drop(*key, finding)
