@@ -9,5 +9,9 @@ class MissingInputError(SitecatError):
     """A required table, column or earlier stage is absent or empty."""
 
 
+class DamagedInputError(SitecatError):
+    """A file cannot be read without losing or garbling rows."""
+
+
 class SettingError(SitecatError, ValueError):
     """A setting or parameter is absent or unusable."""

@@ -6,9 +6,9 @@ from sitecat.functions.geo import SPAIN, Box
 from sitecat.operators import cleaning, lookups
 from sitecat.reporting import report
 from sitecat.sources import site_files
-from sitecat.sources.delimited import write_delimited
+from sitecat.sources.delimited import read_written, write_delimited
 from sitecat.sources.schemas import BRAND_KEYWORDS, CORRECTIONS, FACILITIES, SITE_FILES
-from sitecat.sources.storage import output_folder
+from sitecat.sources.storage import materialize, output_folder
 from sitecat.sources.tables import Data, read_filled, read_optional, read_table
 
 
@@ -18,13 +18,17 @@ def read_cleaned_sites(spark: SparkSession, data: Data, box: Box = SPAIN) -> Dat
 
 
 def clean_sites(spark: SparkSession, data: Data, *, output: str | None = None, box: Box = SPAIN) -> DataFrame:
-    """Write the processed site table: standard names, repaired text, manual coordinates, inside the box."""
-    prepared = cleaning.prepare_sites(read_filled(spark, data, FACILITIES), read_optional(spark, data, CORRECTIONS))
-    counts = Observation()
-    observed = prepared.observe(counts, *cleaning.cleaning_counts(box))
-    write_delimited(cleaning.keep_in_box(observed, box), f"{output_folder(spark, output)}/processed_facilities")
+    """Write the processed site table: standard names, repaired text, manual coordinates, inside the box.
+
+    Columns beyond the declared ones reach the written files, but are not returned.
+    """
+    sites = read_filled(spark, data, FACILITIES, extras=True)
+    prepared = cleaning.prepare_sites(sites, read_optional(spark, data, CORRECTIONS))
+    counts, path = Observation(), f"{output_folder(spark, output)}/processed_facilities"
+    kept = cleaning.keep_in_box(prepared.observe(counts, *cleaning.cleaning_counts(box)), box)
+    write_delimited(kept, path)
     report("clean_sites", **counts.get)
-    return cleaning.keep_in_box(prepared, box)
+    return read_written(spark, path, kept.schema).select(*kept.columns[: len(FACILITIES.columns)])
 
 
 def clean_sites_report(spark: SparkSession, data: Data, *, box: Box = SPAIN) -> DataFrame:
@@ -51,10 +55,10 @@ def tag_site_brands(spark: SparkSession, data: Data) -> DataFrame:
 
 def read_site_files(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Read delimited site files of any header cell by cell, and list what had to be skipped."""
-    files = read_table(spark, data, SITE_FILES)
-    skipped = write_delimited(site_files.problems(files), f"{output_folder(spark, output)}/site_file_problems")
+    parsed = materialize(site_files.parse(read_table(spark, data, SITE_FILES)), "parsed")
+    skipped = write_delimited(site_files.problems(parsed), f"{output_folder(spark, output)}/site_file_problems")
     report("read_site_files", skipped_files_and_records=skipped)
-    return site_files.cells(files)
+    return site_files.cells(parsed)
 
 
 def standardize_site_files(spark: SparkSession, data: Data) -> DataFrame:

@@ -4,21 +4,24 @@ What ``write_delimited`` writes, ``read_written`` returns value for value: null
 text is a quoted one. ``read_cells`` is for files from elsewhere, whose header decides the columns.
 """
 
+import csv
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitecat.algorithms.ordering import number_rows
-from sitecat.functions.columns import named, standardize_names
+from sitecat.algorithms.ordering import OrderedRows, number_rows
+from sitecat.errors import DamagedInputError
+from sitecat.functions.columns import standardize_names, with_costly_column
 from sitecat.functions.text import null_if_missing
-from sitecat.sources.storage import is_finished, write_counted
+from sitecat.sources.storage import is_finished, materialize, write_counted
 
 # Quoted line breaks keep Spark from splitting a file, so no file may be more than one task's work.
 ROWS_PER_FILE = 500_000
+QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 
-_FORMAT = {
+_WRITTEN = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
@@ -26,8 +29,9 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
+    "lineSep": "\n",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-_WRITTEN = {**_FORMAT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # Spark reads a quoted empty cell as null unless it is given another text for null; no cell holds this one.
 _UNUSED_TEXT = uuid4().hex
@@ -44,24 +48,104 @@ def read_written(spark: SparkSession, path: str, schema: StructType, separator:
     return spark.read.schema(schema).options(**_WRITTEN, **strict, sep=separator, multiLine=True).csv(path)
 
 
+def written_columns(spark: SparkSession, path: str, separator: str = ",") -> list[str]:
+    """The header of what ``write_delimited`` wrote."""
+    return spark.read.options(**_WRITTEN, sep=separator, multiLine=True).csv(path).columns
+
+
+def split_cells(record: Column, separator: str) -> Column:
+    """The cells of one well-quoted record, without their quotes."""
+
+    def unquote(cell: Column) -> Column:
+        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), inner).otherwise(cell)
+
+    cell = F.lit(f"({QUOTED_CELL}|[^{separator}]*+){separator}")
+    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), cell, 1), unquote)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
+
+
 def read_cells(spark: SparkSession, path: str, separator: str = ",", position: str | None = None) -> DataFrame:
     """Read files that share one header as text columns with standard names.
 
-    In files from elsewhere, empty text and tokens like 'N/A' mean null; a folder that a job wrote is read
-    exactly. A header that ``separator`` does not divide is tried with the other of comma and semicolon.
-    If it has no column ``position``, one is added that numbers the records in file order.
+    A folder that a job wrote is read exactly. In files from elsewhere, empty text and tokens like 'N/A' mean
+    null, lines may end in LF or CRLF, and blank lines and repeats of the header are skipped. Broken quoting,
+    a record with more cells than the header, or differing headers raise ``DamagedInputError``.
+
+    A header that ``separator`` does not divide is tried with the other of comma and semicolon. If it has no
+    column ``position``, one is added that numbers the records in file order.
     """
-    is_own = is_finished(spark, path)
-    options = {**_WRITTEN, "nullValue": _UNUSED_TEXT} if is_own else _FORMAT
-    reader = spark.read.options(**options, multiLine=True, enforceSchema=False)
-    raw = reader.csv(path, sep=separator)
-    if len(raw.columns) == 1:
-        raw = reader.csv(path, sep=";" if separator == "," else ",")
-    cells = [named(name) if is_own else null_if_missing(named(name)).alias(name) for name in raw.columns]
-    table = standardize_names(raw.select(*cells))
-    if position is None or position in table.columns:
-        return table
-    # One task reads each file from start to end, so within a file the generated ids follow its lines.
-    file, line = F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_line")
-    located = standardize_names(raw.select(*cells, file, line))
-    return number_rows(located, [], ["_file", "_line"], position).drop("_file", "_line")
+    other = ";" if separator == "," else ","
+    read = _read_own if is_finished(spark, path) else _read_foreign
+    table = standardize_names(read(spark, path, separator, other))
+    if position is not None and position not in table.columns:
+        table = number_rows(table, [], ["_file", "_place"], position)
+    return table.drop("_file", "_place")
+
+
+def _read_own(spark: SparkSession, path: str, separator: str, other: str) -> DataFrame:
+    reader = spark.read.options(**_WRITTEN, nullValue=_UNUSED_TEXT, multiLine=True, enforceSchema=False)
+    table = reader.csv(path, sep=separator)
+    if len(table.columns) == 1:
+        table = reader.csv(path, sep=other)
+    return table.select("*", *_location())
+
+
+def _location() -> list[Column]:
+    """A row's file and its order in it. One task reads each block from start to end, so generated ids ascend."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    return [F.col("_metadata.file_path").alias("_file"), place.alias("_place")]
+
+
+def _read_foreign(spark: SparkSession, path: str, separator: str, other: str) -> DataFrame:
+    """Read the files as lines, which any number of tasks can share, and check every record before it is used."""
+    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("text"), *_location())
+    first = _trimmed(lines).first()
+    if first is None:
+        return lines.drop("text").limit(0)
+    separator = separator if separator in first["text"] or other not in first["text"] else other
+    header = next(csv.reader([first["text"].replace("\r", " ")], delimiter=separator))
+    cell = rf'(?:{QUOTED_CELL}|(?!")[^{separator}\r\n]*+)'
+    is_whole = F.col("text").rlike(rf"\A{cell}(?:{separator}{cell}){{0,{len(header) - 1}}}+\z")
+    records = _trimmed(lines)
+    if _damage(records, first["text"], is_whole):
+        records = _trimmed(materialize(_join_quoted_lines(lines), "records"))
+        if damage := _damage(records, first["text"], is_whole):
+            raise DamagedInputError(damage)
+    body = records.where(F.col("text") != first["text"])
+    split = with_costly_column(body, "cells", split_cells(F.col("text"), separator))
+    cells = [null_if_missing(F.get("cells", nth)).alias(name) for nth, name in enumerate(_distinct_names(header))]
+    return split.select(*cells, "_file", "_place")
+
+
+def _trimmed(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where(F.col("text") != "")
+
+
+def _damage(records: DataFrame, header: str, is_whole: Column) -> str | None:
+    """What is wrong with one of the files, if anything."""
+    files = records.groupBy("_file").agg(
+        (F.min_by("text", "_place") != header).alias("other_header"),
+        F.min_by(F.left("text", F.lit(80)), F.when(~is_whole, F.col("_place"))).alias("broken"),
+    )
+    found = files.where(F.col("other_header") | F.col("broken").isNotNull()).first()
+    if found is None:
+        return None
+    if found["other_header"]:
+        return f"{found['_file']} has another header than the files beside it"
+    return f"{found['_file']} has broken quoting or too many cells in the record that starts {found['broken']!r}"
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Make one row of the lines of each record. A line starts a record if the quotes before it are even."""
+    quotes = F.regexp_count("text", F.lit('"'))
+    ordered = OrderedRows(lines, ["_file"], ["_place"]).running_sum("quotes", quotes)
+    numbered = ordered.running_sum("record", ((F.col("quotes") - quotes) % 2 == 0).cast("int")).to_frame()
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("_place", "text")))["text"], "\n")
+    return numbered.groupBy("_file", "record").agg(text.alias("text"), F.min("_place").alias("_place")).drop("record")
+
+
+def _distinct_names(header: list[str]) -> list[str]:
+    """The header with its place appended to each name that is blank or has come before."""
+    standard = [name.strip().lower().replace(" ", "_") for name in header]
+    return [name if name and name not in standard[:nth] else f"{name}_{nth + 1}" for nth, name in enumerate(standard)]

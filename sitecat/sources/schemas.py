@@ -40,7 +40,7 @@ class Table:
     required: tuple[str, ...]
     omissible: tuple[str, ...] = ()
     spellings: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
-    # The names under which jobs write the table, and under which it is found too.
+    # The names under which jobs or people write the table, and under which it is found too.
     written_as: tuple[str, ...] = ()
     separator: str = ","
     # The column that gives source order. Delimited files that lack it are numbered as they are read.
@@ -150,6 +150,7 @@ CORRECTIONS = Table(
         fuente_problema=TEXT,
     ),
     required=("line_no", "nombre_original", "latitud_corregida", "longitud_corregida"),
+    written_as=("facilities_corrected_coords",),
     separator=";",
     position="line_no",
 )

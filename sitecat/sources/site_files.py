@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sitecat.functions.columns import standard_name, with_costly_column
 from sitecat.functions.numbers import parse_decimal
 from sitecat.functions.text import NOT_GIVEN, id_text, null_if_missing, or_default
+from sitecat.sources.delimited import QUOTED_CELL, split_cells
 
 SEPARATORS = (",", ";")
 
@@ -25,8 +26,7 @@ KNOWN_HEADERS = {
     "longitude": ("longitud_corregida", "address_longitude", "longitude"),
 }
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|\r(?!\n))++'
+_RECORD = rf'(?:{QUOTED_CELL}|[^"\r\n]++|\r(?!\n))++'
 
 
 def _by_separator(build: Callable[[str], Column]) -> Column:
@@ -41,24 +41,15 @@ def _content() -> Column:
 
 def _is_well_quoted(separator: str) -> Column:
     """Whether every quote belongs to a quoted text that makes up a whole cell."""
-    whole_cell = rf"(?<![^{separator}\n]){_QUOTED}(?={separator}|\r?\n|\z)"
+    whole_cell = rf"(?<![^{separator}\n]){QUOTED_CELL}(?={separator}|\r?\n|\z)"
     return _content().rlike(rf'\A(?:[^"]++|{whole_cell})*+\z')
 
 
 def _cells(line: Column) -> Column:
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inner).otherwise(cell)
+    return _by_separator(lambda separator: split_cells(line, separator))
 
-    def split(separator: str) -> Column:
-        cell = F.lit(f"({_QUOTED}|[^{separator}]*+){separator}")
-        quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(separator)), cell, 1), unquote)
-        return F.when(line.contains('"'), quoted).otherwise(F.split(line, separator))
 
-    return _by_separator(split)
-
-
-def _lines(files: DataFrame) -> DataFrame:
+def parse(files: DataFrame) -> DataFrame:
     """One row per record with its ``header`` and ``cells``; a file without records gives one without."""
     lines = F.when(_by_separator(_is_well_quoted), F.regexp_extract_all(_content(), F.lit(_RECORD), 0))
     body = F.slice("lines", F.lit(2), F.array_size("lines"))
@@ -69,28 +60,28 @@ def _lines(files: DataFrame) -> DataFrame:
         .select("file_id", "sep", "readable", "header", F.posexplode_outer(body).alias("index", "line"))
         .withColumn("record_no", F.col("index") + 1)
     )
-    return with_costly_column(numbered, "cells", _cells(F.col("line")))
+    return with_costly_column(numbered, "cells", _cells(F.col("line"))).drop("index", "line")
 
 
-def _records(files: DataFrame) -> DataFrame:
-    return _lines(files).where(F.array_size("cells") <= F.array_size("header"))
+def _records(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.array_size("cells") <= F.array_size("header"))
 
 
-def problems(files: DataFrame) -> DataFrame:
+def problems(parsed: DataFrame) -> DataFrame:
     """What reading skips: unreadable files, and records with more cells than their header."""
     problem = (
         F.when(~F.col("sep").isin(*SEPARATORS), "unknown_separator")
         .when(~F.col("readable"), "broken_quoting")
         .when(F.array_size("cells") > F.array_size("header"), "overlong_record")
     )
-    return _lines(files).select("file_id", "record_no", problem.alias("problem")).dropna(subset="problem")
+    return parsed.select("file_id", "record_no", problem.alias("problem")).dropna(subset="problem")
 
 
-def cells(files: DataFrame) -> DataFrame:
+def cells(parsed: DataFrame) -> DataFrame:
     """One row per record and header column. Missing-value tokens and cells left off are null."""
     columns = F.posexplode(F.arrays_zip("header", "cells")).alias("place", "column")
     return (
-        _records(files)
+        _records(parsed)
         .select("file_id", "record_no", columns)
         .select(
             "file_id",
@@ -112,7 +103,7 @@ def standardize(files: DataFrame) -> DataFrame:
 
         return F.coalesce(*map(under, headers))
 
-    chosen = _records(files).withColumns({name: first_filled(known) for name, known in KNOWN_HEADERS.items()})
+    chosen = _records(parse(files)).withColumns({name: first_filled(known) for name, known in KNOWN_HEADERS.items()})
     return chosen.select(
         "file_id",
         "record_no",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType, TimestampNTZType
 
 from sitecat.errors import MissingInputError
-from sitecat.functions.columns import merge_spellings, require_columns, standardize_names
+from sitecat.functions.columns import merge_spellings, named, require_columns, standardize_names
 from sitecat.functions.text import id_text
 from sitecat.functions.times import parse_instant
 from sitecat.reporting import logger
@@ -48,6 +48,11 @@ def find_table(spark: SparkSession, data: Data, table: Table) -> str | None:
     return found
 
 
+def is_named(data: Data, table: Table) -> bool:
+    """Whether the caller gave a path for this very table."""
+    return isinstance(data, Inputs) and table.name in data.paths
+
+
 def locate_table(spark: SparkSession, data: Data, table: Table) -> str:
     """The path of a table that must be there."""
     path = find_table(spark, data, table)
@@ -61,32 +66,32 @@ def read_table(spark: SparkSession, data: Data, table: Table) -> DataFrame:
     return read_path(spark, locate_table(spark, data, table), table)
 
 
-def read_filled(spark: SparkSession, data: Data, table: Table) -> DataFrame:
+def read_filled(spark: SparkSession, data: Data, table: Table, extras: bool = False) -> DataFrame:
     """Read a table that must have rows, so that an empty pull never replaces good output."""
-    frame = read_table(spark, data, table)
+    frame = read_path(spark, locate_table(spark, data, table), table, extras)
     if frame.isEmpty():
         raise MissingInputError(f"{table.name} has no rows")
     return frame
 
 
-def read_optional(spark: SparkSession, data: Data, table: Table) -> DataFrame:
+def read_optional(spark: SparkSession, data: Data, table: Table, extras: bool = False) -> DataFrame:
     """Read a table that may be absent. Then a lookup has its built-in rows and any other table has none."""
     path = find_table(spark, data, table)
     if path is not None:
-        return read_path(spark, path, table)
+        return read_path(spark, path, table, extras)
     rows = BUILTIN_ROWS.get(table.name)
     logger.info("no table %s in %s; going on with %s rows", table.name, data, "built-in" if rows else "no")
     return spark.createDataFrame(rows, table.schema) if rows else empty_frame(spark, table.schema)
 
 
-def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_path(spark: SparkSession, path: str, table: Table, extras: bool = False) -> DataFrame:
     """Read a Parquet or delimited file, or a folder of either, as the declared table."""
     size = storage.file_size(spark, path)
     if path.endswith(".csv") or (size is None and storage.has_match(spark, f"{path}/*.csv")):
         stored = read_cells(spark, path, table.separator, position=table.position)
     else:
         stored = spark.read.parquet(path)
-    frame = conform(stored, table)
+    frame = conform(stored, table, extras)
     cores = spark.sparkContext.defaultParallelism
     if table.holds_documents and size is not None and size < cores * _ROW_GROUP_BYTES:
         # A single file has too few row groups to give every core some documents to parse.
@@ -100,8 +105,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def conform(frame: DataFrame, table: Table) -> DataFrame:
-    """Give a frame the table's column names, order and types. Unreadable values become null."""
+def conform(frame: DataFrame, table: Table, extras: bool = False) -> DataFrame:
+    """Give a frame the table's column names, order and types. Unreadable values become null.
+
+    With ``extras``, the columns that the table does not declare follow unchanged.
+    """
     frame = merge_spellings(standardize_names(frame), table.spellings)
     if frame.schema == table.schema:
         return frame
@@ -112,7 +120,8 @@ def conform(frame: DataFrame, table: Table) -> DataFrame:
             _converted(column.name, stored.get(column.name), column.dataType).alias(column.name)
             for column in table.schema
             if column.name in stored or column.name not in table.omissible
-        ]
+        ],
+        *[named(name) for name in stored if extras and name not in table.columns],
     )
 
 
