@@ -3,41 +3,59 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitecat.errors import SettingError
 from sitecat.functions.numbers import floor_div
 from sitecat.functions.text import or_default
 from sitecat.functions.times import utc_day
 from sitecat.operators.openings import ASSISTANT, NURSE
+from sitecat.sources.storage import materialize
 
 CATEGORIES = (NURSE, ASSISTANT)
 BASELINE_WEEKS = 8
-HISTORY_WEEKS = 16
+HALF_LIFE_WEEKS = 6.0
 
 
-def forecast(shifts: DataFrame, first_day: date, days: int, categories: Sequence[str] = CATEGORIES) -> DataFrame:
+def forecast(
+    shifts: DataFrame,
+    first_day: date,
+    days: int,
+    categories: Sequence[str] = CATEGORIES,
+    half_life_weeks: float = HALF_LIFE_WEEKS,
+) -> DataFrame:
     """For each category and day from ``first_day`` on: the ``actual`` shifts, a ``baseline`` and a ``forecast``.
 
     The baseline is the weekday's mean over the last eight weeks. The forecast is the weekday's share of a
     week times a straight line through the weekly totals, flattened as far as the totals fail to follow it.
-    Both learn only from earlier days. The windows see one row per day, so their size is fixed.
+    It learns from all earlier days; a week's weight halves with every ``half_life_weeks`` of its age. The
+    windows see one row per day, however many shifts there are.
     """
+    if half_life_weeks <= 0:
+        raise SettingError("the half-life must be positive")
     count, week = F.col("shifts"), F.col("week")
     category = Window.partitionBy("category")
     same_week, same_weekday = (Window.partitionBy("category", name) for name in ("week", "weekday"))
     # Weeks before the first shift say that there were no records yet, not that there was no demand.
     is_history = (week < 0) & (week >= F.min(F.when(count > 0, week)).over(category))
-    past, past_week, level = F.col("past"), F.col("past_week"), F.col("level")
-    slope = F.regr_slope(level, past_week).over(category) * F.regr_r2(level, past_week).over(category)
-    line = F.avg(level).over(category) + or_default(slope, 0.0) * (week - F.avg(past_week).over(category))
-    weekday_share = F.try_divide(F.sum(past).over(same_weekday), F.sum(past).over(category))
+    weight, level = F.col("weight"), F.col("level")
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(category), F.sum(weight).over(category))
+
+    week_gap, level_gap = F.col("week_gap"), F.col("level_gap")
+    covariance = mean(week_gap * level_gap)
+    fit = F.try_divide(covariance**2, mean(week_gap**2) * mean(level_gap**2))
+    line = mean(level) + or_default(F.try_divide(covariance, mean(week_gap**2)) * fit, 0.0) * week_gap
+    weekday_share = F.try_divide(F.sum(weight * count).over(same_weekday), F.sum(weight * count).over(category))
     baseline = F.sum(F.when(week.between(-BASELINE_WEEKS, -1), count)).over(same_weekday) / BASELINE_WEEKS
     return (
         _daily_counts(shifts, first_day, days, categories)
         .withColumns({"week": floor_div(F.col("offset"), 7), "weekday": F.pmod("offset", F.lit(7))})
-        .withColumns({"past": F.when(is_history, count), "past_week": F.when(is_history, week)})
-        .withColumn("level", F.sum(past).over(same_week))
+        .withColumn("weight", F.when(is_history, 2 ** (week / half_life_weeks)))
+        .withColumn("level", F.sum(count).over(same_week))
+        .withColumns({"week_gap": week - mean(week), "level_gap": level - mean(level)})
         .select(
             "category",
             F.date_add(F.lit(first_day), "offset").alias("start_day"),
@@ -51,16 +69,16 @@ def forecast(shifts: DataFrame, first_day: date, days: int, categories: Sequence
 
 def _daily_counts(shifts: DataFrame, first_day: date, days: int, categories: Sequence[str]) -> DataFrame:
     """Distinct ``shifts`` per category and ``offset`` in days from ``first_day``, with 0 for quiet days."""
-    offsets = range(-7 * HISTORY_WEEKS, days)
-    start, end = (datetime.combine(first_day, time(), UTC) + timedelta(days=n) for n in (offsets.start, offsets.stop))
+    end = datetime.combine(first_day, time(), UTC) + timedelta(days=days)
     begins = F.col("start_time_utc")
-    busy = (
-        shifts.where(F.col("category").isin(*categories) & (begins >= F.lit(start)) & (begins < F.lit(end)))
-        .select("id", "category", F.datediff(utc_day(begins), F.lit(first_day)).alias("offset"))
-        .distinct()
+    counted = (
+        shifts.where(F.col("category").isin(*categories) & (begins < F.lit(end)))
+        .groupBy("category", F.datediff(utc_day(begins), F.lit(first_day)).alias("offset"))
+        .agg(F.count_distinct("id").alias("shifts"))
     )
-    calendar = shifts.sparkSession.range(offsets.start, offsets.stop, numPartitions=1).select(
-        F.explode(F.lit(list(categories))).alias("category"), F.col("id").cast("int").alias("offset")
+    busy = materialize(counted, "days")
+    earliest = min(busy.agg(F.min("offset")).first()[0] or 0, -7 * BASELINE_WEEKS)
+    calendar = shifts.sparkSession.range(earliest // 7 * 7, days, numPartitions=1).select(
+        F.explode(F.lit(list(categories))).alias("category"), F.col("id").cast("int").alias("offset"), F.lit(0)
     )
-    days_and_shifts = busy.unionByName(calendar, allowMissingColumns=True)
-    return days_and_shifts.groupBy("category", "offset").agg(F.count("id").alias("shifts"))
+    return busy.union(calendar).groupBy("category", "offset").agg(F.sum("shifts").alias("shifts"))

@@ -5,7 +5,6 @@ past. What that leaves unexplained at a site becomes the site's own effect. Fitt
 each of the two, and the model is two tables, so it grows to any number of sites.
 """
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,7 +14,7 @@ from sitecat.algorithms.joins import attach
 from sitecat.functions.numbers import floor_div, repeatable_sum
 from sitecat.functions.text import or_default, strip_space
 from sitecat.functions.times import local_day, local_hour_of_day
-from sitecat.sources.schemas import DOUBLE, INT, LONG, schema_of
+from sitecat.sources.schemas import DOUBLE, LONG, TEXT, schema_of
 from sitecat.sources.storage import replacing
 
 # A trait's fill rate is blended with the overall one as if it had this many more shifts.
@@ -23,10 +22,7 @@ TRAIT_SMOOTHING = 30.0
 # The same for a site, as the inverse of the variance expected among the sites' effects.
 SITE_SMOOTHING = 5.0
 
-# Each trait's values are hashed into this many slots, which bounds their table whatever the data holds.
-_SLOTS_PER_TRAIT = 1_024
-
-_TRAIT_EFFECTS = schema_of(trait=INT, slot=INT, effect=DOUBLE)
+_TRAIT_EFFECTS = schema_of(trait=TEXT, value=TEXT, effect=DOUBLE)
 _SITE_EFFECTS = schema_of(facility_id=LONG, site_effect=DOUBLE)
 _SCORE_DECIMALS = 4
 
@@ -47,18 +43,18 @@ def _traits() -> dict[str, Column]:
 
 
 def describe(shifts: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each distinct shift with the slots of its traits, and ``filled``: true, false if it expired, else null."""
+    """Each distinct shift with its traits as JSON text, and ``filled``: true, false if it expired, else null."""
     filled = F.when(F.col("status").isin("FILLED", "EXPIRED"), F.col("status") == "FILLED").alias("filled")
     identity = ("id", "facility_id", "start_time_utc")
     distinct = shifts.select(*identity, filled, "category", "specialization", "capacity", "external_visible").distinct()
     about_sites = sites.select(F.col("id").alias("facility_id"), "facility_type", "avg_review_rating")
-    traits = [F.pmod(F.hash(value), F.lit(_SLOTS_PER_TRAIT)).alias(name) for name, value in _traits().items()]
+    traits = [F.to_json(F.array(value)).alias(name) for name, value in _traits().items()]
     return attach(distinct, about_sites, "facility_id").select(*identity, "filled", *traits)
 
 
 @dataclass(frozen=True)
 class FillModel:
-    trait_effects: list[list[float]]
+    trait_effects: DataFrame
     site_effects: DataFrame
 
     @classmethod
@@ -93,30 +89,32 @@ def _log_odds(probability: Column) -> Column:
 
 
 def _fit_traits(examples: DataFrame) -> DataFrame:
-    """Each slot's log-odds relative to the overall ones. The first trait, which all share, holds those."""
+    """Each value's log-odds relative to the overall ones. The first trait, which all share, holds those."""
     names = list(_traits())
     counts = (
-        examples.select("filled", F.posexplode(F.array(*names)).alias("trait", "slot"))
-        .groupBy("trait", "slot")
+        examples.unpivot("filled", names, "trait", "value")
+        .groupBy("trait", "value")
         .agg(F.count_if("filled").alias("filled"), F.count("*").alias("shifts"))
     )
-    trait = Window.partitionBy("trait")
-    overall = (F.sum("filled").over(trait) + 1) / (F.sum("shifts").over(trait) + 2)
+    is_overall = F.col("trait") == names[0]
+    overall = counts.where(is_overall).agg((F.sum("filled") + 1) / (F.sum("shifts") + 2)).scalar()
     rate = (F.col("filled") + TRAIT_SMOOTHING * overall) / (F.col("shifts") + TRAIT_SMOOTHING)
-    base = F.when(F.col("trait") == 0, 0.0).otherwise(_log_odds(overall))
-    return counts.select("trait", "slot", (_log_odds(rate) - base).alias("effect"))
+    base = F.when(is_overall, 0.0).otherwise(_log_odds(overall))
+    return counts.select("trait", "value", (_log_odds(rate) - base).alias("effect"))
 
 
-def _with_trait_odds(rows: DataFrame, trait_effects: list[list[float]]) -> DataFrame:
-    effects = F.from_json(F.lit(json.dumps(trait_effects)), "array<array<double>>")
-    return rows.withColumn("log_odds", sum(effects[nth][F.col(name)] for nth, name in enumerate(_traits())))
+def _with_trait_odds(rows: DataFrame, trait_effects: DataFrame) -> DataFrame:
+    """Add ``log_odds``. Effects are joined to the distinct combinations of traits, and those to the rows."""
+    names = list(_traits())
+    combinations = rows.select(*names).distinct().withColumn("combination", F.struct(*names))
+    values = combinations.unpivot("combination", names, "trait", "value")
+    effects = attach(values, trait_effects, ["trait", "value"]).groupBy("combination")
+    odds = effects.agg(or_default(repeatable_sum(F.col("effect")), 0.0).alias("log_odds"))
+    return attach(rows, odds.select("combination.*", "log_odds"), names)
 
 
-def _read_trait_effects(spark: SparkSession, path: str) -> list[list[float]]:
-    effects = [[0.0] * _SLOTS_PER_TRAIT for _ in _traits()]
-    for trait, slot, effect in spark.read.schema(_TRAIT_EFFECTS).parquet(f"{path}/trait_effects").collect():
-        effects[trait][slot] = effect
-    return effects
+def _read_trait_effects(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_TRAIT_EFFECTS).parquet(f"{path}/trait_effects")
 
 
 def _fit_sites(examples: DataFrame) -> DataFrame:

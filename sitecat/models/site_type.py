@@ -52,8 +52,14 @@ def predict_types(sites: DataFrame) -> DataFrame:
     words = sites.select("id", "facility_type", F.explode("words").alias("word"))
     own = F.col("facility_type")
     weight = F.when(own.isNull(), F.col("if_none")).when(own == F.col("label"), F.col("if_own"))
+    evidence = materialize(_evidence(words, sites), "evidence")
+    # The word that every site has is one row of the evidence, so it is looked up once instead of being joined.
+    is_prior = F.col("word") == _ANY_SITE
+    priors = sites.select("id", own, evidence.where(is_prior).select("labels").scalar().alias("labels"))
     scores = (
-        attach(words, _evidence(words, sites), "word")
+        attach(words.where(~is_prior), evidence, "word")
+        .drop("word")
+        .unionByName(priors)
         .select("id", own, F.inline_outer("labels"))
         .groupBy("id", "label")
         .agg(repeatable_sum(weight.otherwise(F.col("if_other"))).alias("score"))

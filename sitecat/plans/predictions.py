@@ -49,7 +49,13 @@ def predict_shift_fill(
 
 
 def forecast_daily_shifts(
-    spark: SparkSession, data: Data, *, holdout_start: datetime = HOLDOUT_START, holdout_days: int = HOLDOUT_DAYS
+    spark: SparkSession,
+    data: Data,
+    *,
+    holdout_start: datetime = HOLDOUT_START,
+    holdout_days: int = HOLDOUT_DAYS,
+    half_life_weeks: float = demand.HALF_LIFE_WEEKS,
 ) -> DataFrame:
-    """Forecast the daily shifts for nurses and assistants from earlier ones, beside what came."""
-    return demand.forecast(read_table(spark, data, SHIFTS), holdout_start.astimezone(UTC).date(), holdout_days)
+    """Forecast the daily shifts for nurses and assistants from all earlier ones, beside what came."""
+    first_day = holdout_start.astimezone(UTC).date()
+    return demand.forecast(read_table(spark, data, SHIFTS), first_day, holdout_days, half_life_weeks=half_life_weeks)
