@@ -5,6 +5,7 @@ Both only store raw responses. All other jobs work from those, so they can be re
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,9 @@ from sitecat.operators import geocoding
 from sitecat.plans.openings import read_available
 from sitecat.reporting import report
 from sitecat.sources import storage
+from sitecat.sources.geocoder_responses import is_final
 from sitecat.sources.geocoders import Provider
+from sitecat.sources.http import read_journal
 from sitecat.sources.reporting_server import ACCESS_PATHS, CATALOG_PATH, ReportingServer, catalog_cards
 from sitecat.sources.responses import outcomes
 from sitecat.sources.schemas import (
@@ -43,7 +46,8 @@ def pull(questions: DataFrame, server: ReportingServer, folder: str) -> DataFram
     """Run ``questions`` (dataset, question_id), store the responses and the catalogue, and return the outcomes.
 
     A dataset too large for one response is listed as several questions, which executors fetch in
-    parallel. A pull without a site fails and leaves the earlier one in place.
+    parallel. If any question for sites stays refused, or none has a site, the pull fails and leaves the
+    earlier one in place.
     """
     spark = questions.sparkSession
     numbered = number_rows(questions.distinct(), [], ["question_id", "dataset"], "response_id")
@@ -53,7 +57,11 @@ def pull(questions: DataFrame, server: ReportingServer, folder: str) -> DataFram
         with storage.replacing(spark, f"{folder}/{QUESTION_RESPONSES.name}.parquet") as staging:
             replies.select(*QUESTION_RESPONSES.columns).write.parquet(staging)
             judged = storage.materialize(outcomes(spark.read.parquet(staging)), "outcomes")
-            if judged.where((F.col("dataset") == FACILITIES.name) & (F.col("record_count") > 0)).isEmpty():
+            for_sites = judged.where(F.col("dataset") == FACILITIES.name)
+            refused, sites = for_sites.agg(F.count_if(F.col("record_count").isNull()), F.sum("record_count")).first()
+            if refused:
+                raise MissingInputError(f"{refused} of the questions for sites got no usable reply")
+            if not sites:
                 raise MissingInputError("the reporting server returned no site")
     listed = cards.count()
     if listed:
@@ -79,19 +87,24 @@ def geocode_live(
     """Ask the providers in turn for the busiest unanswered addresses, as far as today's quotas allow.
 
     New responses are appended to ``geocoder_responses.parquet`` in ``output``, which may be the input
-    folder, and are returned. No provider is asked for one address twice in a day, even across restarts.
+    folder, and are returned. Replies that a stopped run received are stored first. A provider is asked for
+    an address again only on a later day, and only if it failed to give a verdict.
     """
     today = datetime.now(UTC).date()
     sites, sheet = read_table(spark, data, FACILITIES), read_optional(spark, data, CORRECTIONS)
     requested, available = geocoding.requests(sites, sheet, country), read_available(spark, data, now)
     store = f"{output}/{GEOCODER_RESPONSES.name}.parquet"
     known = _known_responses(spark, data, store)
-    waiting = storage.materialize(geocoding.unanswered(requested, known, available), "unanswered")
     received = empty_frame(spark, GEOCODER_RESPONSES.schema)
+    for provider in providers:
+        received = received.union(_recover(provider, known.union(received), output, store))
+    waiting = storage.materialize(geocoding.unanswered(requested, known, available), "unanswered")
     for provider in providers:
         still_waiting = waiting.join(geocoding.answered_texts(received), "query_text", "anti")
-        fresh = _ask(provider, still_waiting, known.union(received), today, output)
+        journal = f"{output}/_journal/{provider.name}/{uuid4().hex}"
+        fresh = _ask(provider, still_waiting, known.union(received), today, journal)
         fresh.write.mode("append").parquet(store)
+        storage.write_text(spark, f"{journal}/{storage.SUCCESS_MARKER}", "")
         report(f"geocode_live {provider.name}", requests=fresh.count())
         received = received.union(fresh)
     return received
@@ -110,16 +123,37 @@ def _known_responses(spark: SparkSession, data: Data, store: str) -> DataFrame:
     return known.union(read_path(spark, store, GEOCODER_RESPONSES))
 
 
-def _ask(provider: Provider, waiting: DataFrame, known: DataFrame, today: date, output: str) -> DataFrame:
+def _recover(provider: Provider, known: DataFrame, output: str, store: str) -> DataFrame:
+    """Append the replies in the journals of stopped runs that the store lacks, and return them."""
+    spark = known.sparkSession
+    journals = storage.glob(spark, f"{output}/_journal/{provider.name}/*")
+    unfinished = [journal for journal in journals if not storage.is_finished(spark, journal)]
+    if not unfinished:
+        return empty_frame(spark, GEOCODER_RESPONSES.schema)
+    own = known.where(F.col("provider") == provider.name)
+    stored = own.select("query_text", F.col("requested_at").alias("sent_at"))
+    noted = read_journal(spark, unfinished).withColumnRenamed("subject", "query_text")
+    lacking = number_rows(noted.join(stored, stored.columns, "anti"), [], ["sent_at", "query_text"], "place")
+    last_id = known.agg(or_default(F.max("response_id"), 0)).scalar()
+    numbered = lacking.withColumn("response_id", F.col("place") + last_id)
+    recovered = storage.materialize(provider.as_responses(numbered), "recovered")
+    recovered.write.mode("append").parquet(store)
+    for journal in unfinished:
+        storage.write_text(spark, f"{journal}/{storage.SUCCESS_MARKER}", "")
+    return recovered
+
+
+def _ask(provider: Provider, waiting: DataFrame, known: DataFrame, today: date, journal: str) -> DataFrame:
     """Use up a provider's quota for today, and number its responses on from the known ones."""
     spark = waiting.sparkSession
     is_own, day = F.col("provider") == provider.name, utc_day("requested_at")
     used, last_id = known.agg(F.count_if(is_own & (day >= today)), or_default(F.max("response_id"), 0)).first()
     allowed = provider.daily_quota - used
-    tried = known.where(is_own).groupBy("query_text").agg(F.max(day).alias("last_tried"))
-    due = waiting.join(tried, "query_text", "left").where(or_default(F.col("last_tried") < today, True))
+    attempts = known.where(is_own).groupBy("query_text")
+    tried = attempts.agg(F.max(day).alias("last_tried"), F.max(is_final()).alias("settled"))
+    may_retry = (F.col("last_tried") < today) & ~F.col("settled")
+    due = waiting.join(tried, "query_text", "left").where(or_default(may_retry, True))
     # Addresses never tried come first, or the same hopeless ones would take the quota day after day.
     queue = number_rows(due, [], ["last_tried", "priority"], "place").where(F.col("place") <= allowed)
     requests = queue.select((F.col("place") + last_id).alias("response_id"), "query_text")
-    journal = storage.uri(spark, f"{output}/_journal/{provider.name}/{today}")
-    return storage.materialize(provider.ask(requests, journal), "replies")
+    return storage.materialize(provider.ask(requests, storage.uri(spark, journal)), "replies")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.functions.columns import bind, record, with_costly_column
-from sitecat.functions.json_values import as_number, as_string, member, parse_tokens
+from sitecat.functions.json_values import as_number, as_string, is_json, member, parse_tokens
 
 PRIMARY = "primary"
 SECONDARY = "secondary"
@@ -44,3 +44,11 @@ def with_answers(responses: DataFrame) -> DataFrame:
     body = parse_tokens(F.when(F.col("http_status") == 200, F.col("body")), _BODY)
     answered = with_costly_column(responses, "answer", bind(body, _answer))
     return answered.select(*responses.columns, F.col("answer").isNotNull().alias("usable"), "answer.*")
+
+
+def is_final() -> Column:
+    """Whether a provider has given its verdict on the address, even "not found", so that asking again is futile."""
+    body = F.col("body")
+    status = as_string(parse_tokens(body, _BODY)["status"])
+    has_verdict = F.when(F.col("provider") == PRIMARY, status.isin("OK", "ZERO_RESULTS")).otherwise(is_json(body))
+    return F.coalesce((F.col("http_status") == 200) & has_verdict, F.lit(False))

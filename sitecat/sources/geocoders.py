@@ -44,6 +44,10 @@ class Provider:
             return Request("GET", target, timeout_s, {"User-Agent": "sitecat"})
 
         replies = fetch(requests, "query_text", build, self.transport, self.connections, self.pause_s, journal_uri)
+        return self.as_responses(replies)
+
+    def as_responses(self, replies: DataFrame) -> DataFrame:
+        """Numbered replies in the form in which responses are stored."""
         body = _first_place(F.col("body")) if self.name == SECONDARY else F.col("body")
         return replies.select(
             "response_id",

@@ -8,7 +8,7 @@ import hashlib
 import json
 import sys
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from typing import NamedTuple
@@ -18,7 +18,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,6 +41,11 @@ class Reply(NamedTuple):
     status: int | None
     body: str | None
 
+    @property
+    def may_pass(self) -> bool:
+        """Whether this is a failure that trying again can mend: no reply, too many requests, or a server error."""
+        return self.status is None or self.status == 429 or self.status >= 500
+
 
 Transport = Callable[[Request], Reply]
 
@@ -61,6 +66,27 @@ def send(message: Request) -> Reply:
         return Reply(None, None)
 
 
+def retrying(transport: Transport, pauses_s: Sequence[float]) -> Transport:
+    """The transport, tried once more after each of the pauses for as long as its failure may pass."""
+
+    def send_patiently(message: Request) -> Reply:
+        reply = transport(message)
+        for pause_s in pauses_s:
+            if not reply.may_pass:
+                break
+            time.sleep(pause_s)
+            reply = transport(message)
+        return reply
+
+    return send_patiently
+
+
+def read_journal(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """The replies noted in journal folders: ``subject``, ``sent_at``, ``http_status`` and ``body``."""
+    reader = spark.read.schema("subject string, sent_at bigint, http_status int, body string")
+    return reader.json(list(folders), pathGlobFilter="*.json").withColumn("sent_at", F.timestamp_micros("sent_at"))
+
+
 class _Journal:
     """A shared folder with one small file per reply, written the moment the reply arrives."""
 
@@ -76,7 +102,7 @@ class _Journal:
                 return json.loads(noted.read())
         entry, draft = ask(subject), f"{path}.{uuid4().hex}"
         with self._files.open_output_stream(draft) as note:
-            note.write(json.dumps(entry).encode())
+            note.write(json.dumps({"subject": subject, **entry}).encode())
         self._files.move(draft, path)
         return entry
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sitecat.errors import SettingError
 from sitecat.functions.json_values import parse_json
-from sitecat.sources.http import Request, Transport, fetch, send
+from sitecat.sources.http import Request, Transport, fetch, retrying, send
 
 LOGIN_TIMEOUT_S = 10
 QUERY_TIMEOUT_S = 30
@@ -27,7 +27,8 @@ API_KEY_HEADER = "X-API-KEY"
 class ReportingServer:
     """Where the server is and how to sign in: by ``api_key`` if given, else by name and password.
 
-    ``session_header`` is the header in which the server expects the token of a signed-in user.
+    ``session_header`` is the header in which the server expects the token of a signed-in user. A request
+    that times out, is throttled or meets a server error is sent again after each of ``retry_pauses_s``.
     """
 
     url: str
@@ -37,6 +38,7 @@ class ReportingServer:
     session_header: str | None = None
     connections: int = 4
     transport: Transport = send
+    retry_pauses_s: tuple[float, ...] = (1, 5, 25)
 
     def __post_init__(self) -> None:
         if not self.url.startswith(("http://", "https://")):
@@ -91,7 +93,8 @@ class Connection:
         def build(path: str) -> Request:
             return Request(method, base + path, QUERY_TIMEOUT_S, headers)
 
-        return fetch(rows, "path", build, self.server.transport, self.server.connections)
+        transport = retrying(self.server.transport, self.server.retry_pauses_s)
+        return fetch(rows, "path", build, transport, self.server.connections)
 
 
 def catalog_cards(replies: DataFrame) -> DataFrame:

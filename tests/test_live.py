@@ -8,6 +8,7 @@ import json
 import sys
 import time
 from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from pathlib import Path
 from urllib import error, request
 from urllib.parse import unquote
@@ -63,7 +64,7 @@ def questions_in(folder: Path, **question_ids: list[int]) -> str:
 
 
 def test_a_pull_by_key_feeds_the_other_jobs(spark, tmp_path, service):
-    server = ReportingServer("https://reports.example/", api_key="key", transport=service)
+    server = ReportingServer("https://reports.example/", api_key="key", transport=service, retry_pauses_s=())
     data = questions_in(tmp_path, facilities=[1, 2], shifts=[3])
     outcomes = live.pull_live_extracts(spark, data, server=server, output=data)
     assert_rows(outcomes.select("dataset", "outcome"), [("facilities", "record_list")] * 2 + [("shifts", "http_error")])
@@ -73,7 +74,7 @@ def test_a_pull_by_key_feeds_the_other_jobs(spark, tmp_path, service):
 
 
 def test_a_session_is_closed_even_if_the_pull_fails(spark, tmp_path, service):
-    server = ReportingServer("https://reports.example", None, "user", "secret", "X-Session", transport=service)
+    server = ReportingServer("https://reports.example", None, "user", "secret", "X-Session", 1, service, ())
     data = questions_in(tmp_path, shifts=[1])
     with pytest.raises(MissingInputError):
         live.pull_live_extracts(spark, data, server=server, output=data)
@@ -84,8 +85,25 @@ def test_a_session_is_closed_even_if_the_pull_fails(spark, tmp_path, service):
     assert "secret" not in repr(server)
 
 
+def test_a_site_shard_is_retried_and_its_loss_leaves_the_earlier_pull(spark, tmp_path, service):
+    def busy_at_first(message: Request) -> Reply:
+        reply = service(message)
+        return reply if sum(sent["url"] == message.url for sent in service.requests()) > 1 else Reply(503, "busy")
+
+    server = ReportingServer(
+        "https://reports.example", "key", connections=1, transport=busy_at_first, retry_pauses_s=(0, 0)
+    )
+    data = questions_in(tmp_path, facilities=[1, 2])
+    live.pull_live_extracts(spark, data, server=server, output=data)
+    del service.replies["/2/query/json"]
+    with pytest.raises(MissingInputError, match="1 of the questions for sites"):
+        live.pull_live_extracts(spark, data, server=server, output=data)
+    assert sum(sent["url"].endswith("/2/query/json") for sent in service.requests()) == 2 + 3
+    assert_rows(landing.ingest_sites(spark, data).select("id"), [(5,), (6,)])
+
+
 def test_access_is_checked_path_by_path(spark, service):
-    server = ReportingServer("https://reports.example", api_key="key", transport=service)
+    server = ReportingServer("https://reports.example", api_key="key", transport=service, retry_pauses_s=())
     access = live.check_server_access(spark, server=server)
     assert access.count() == 4
     assert_rows(access.where("http_status = 200").select("path"), [("/api/card",)])
@@ -123,6 +141,12 @@ def test_failures_on_the_network_become_replies(monkeypatch, failure, reply):
     assert http.send(Request("GET", "https://geo.example", 1)) == reply
 
 
+def stop_before_appending(writer: DataFrameWriter, mode: str | None) -> DataFrameWriter:
+    if mode == "append":
+        raise InterruptedError
+    return writer
+
+
 def test_geocoding_keeps_to_quota_and_pace_and_asks_nothing_twice(spark, tmp_path, monkeypatch):
     addresses = ["Known", "Hopeless", "Quiet", "Busy & Co", "Later"]
     old = {"provider": "primary", "requested_at": utc("2020-01-01"), "http_status": 200}
@@ -141,14 +165,9 @@ def test_geocoding_keeps_to_quota_and_pace_and_asks_nothing_twice(spark, tmp_pat
     primary = Provider("primary", "https://geo.example/one/{address}", daily_quota=2, pause_s=0.3, transport=service)
     providers = [primary, replace(primary, name="secondary", url="https://geo.example/two/{address}", pause_s=0)]
 
-    def stop(writer, mode):
-        if mode == "append":
-            raise InterruptedError
-        return writer
-
     # The first run stops after it has asked the primary provider, just as it is about to store the replies.
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DataFrameWriter, "mode", stop)
+        patch.setattr(DataFrameWriter, "mode", stop_before_appending)
         live.geocode_live(spark, data, providers=providers, output=output)
     assert len(service.requests()) == 2
     received = live.geocode_live(spark, data, providers=providers, output=output)
@@ -169,3 +188,25 @@ def test_responses_stored_in_the_input_folder_count_once_against_the_quota(spark
         provider = Provider("primary", "https://geo.example/{address}", quota, pause_s=0, transport=service)
         live.geocode_live(spark, data, providers=[provider], output=data)
     assert_rows(geocoding.parse_geocoder_responses(spark, data).select("response_id"), [(1,), (2,), (3,)])
+
+
+def test_the_next_day_repeats_only_what_got_no_verdict(spark, tmp_path, monkeypatch):
+    class Tomorrow(datetime):
+        @classmethod
+        def now(cls, zone):
+            return datetime.now(zone) + timedelta(days=1)
+
+    hit = {"status": "OK", "results": [{"formatted_address": "A", "geometry": {"location": {"lat": 40, "lng": -3}}}]}
+    replies = {"/Found": hit, "/Nowhere": {"status": "ZERO_RESULTS"}, "/Throttled": {"status": "OVER_QUERY_LIMIT"}}
+    service = Service(tmp_path / "requests.log", replies)
+    addresses = ["Found", "Nowhere", "Silent", "Throttled"]
+    data = store(tmp_path, {FACILITIES: [{"id": n, "address": address} for n, address in enumerate(addresses)]})
+    options = {"providers": [Provider("primary", "https://geo.example/{address}", pause_s=0, transport=service)]}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "mode", stop_before_appending)
+        live.geocode_live(spark, data, **options, output=data, country="")
+    monkeypatch.setattr(live, "datetime", Tomorrow)
+    live.geocode_live(spark, data, **options, output=data, country="")
+    asked = [sent["url"].rpartition("/")[2] for sent in service.requests()]
+    assert (sorted(asked[:4]), sorted(asked[4:])) == (addresses, ["Silent", "Throttled"])
+    assert_rows(geocoding.parse_geocoder_responses(spark, data).select("response_id"), [(n,) for n in range(1, 7)])
