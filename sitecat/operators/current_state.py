@@ -1,4 +1,4 @@
-"""Stored tables that batches of changes keep current, at a cost in writes that follows the batch."""
+"""Stored tables that batches of changes keep current, reading and writing only near the keys of the batch."""
 
 from datetime import datetime
 
@@ -6,15 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sitecat.errors import SettingError
 from sitecat.functions.columns import record
 from sitecat.functions.text import or_default
 from sitecat.operators.changes import as_initial_state, latest_changes, superseding
 from sitecat.operators.openings import ASSISTANT, NURSE, SHIFT_COUNTS, is_available, shift_counts
-from sitecat.sources.keyed_table import KeyedTable, KeyFilter
+from sitecat.sources import storage
+from sitecat.sources.keyed_table import KeyedTable, matching
 from sitecat.sources.schemas import BOOLEAN, INSTANT, LONG, TEXT, Table, schema_of
 from sitecat.sources.storage import materialize
 
 _LAST_CHANGE = schema_of(changed_at=INSTANT, change_id=LONG, is_deleted=BOOLEAN).fields
+_PLACE = {"facility_id": LONG, "category": TEXT, "start_time_utc": INSTANT}
 
 
 class CurrentRows:
@@ -37,7 +40,7 @@ class CurrentRows:
     def merge(self, changes: DataFrame) -> None:
         """Store those of the changes that are newer than what is stored."""
         latest = materialize(latest_changes(changes, *[name for name in self._columns if name != "id"]), "latest")
-        stored = self._table.read(only=_matching(latest, "id"))
+        stored = self._table.read(only=matching(latest, "id"))
         self._table.upsert(self._table.next_version(), superseding(latest, stored))
 
     def read(self) -> DataFrame:
@@ -46,15 +49,16 @@ class CurrentRows:
 
 
 class OpenShiftCounts:
-    """Each site's counts of available shifts, adjusted by what changes add and take away.
+    """Each site's counts of the shifts available at ``now``, adjusted by what changes and time take and add.
 
-    A second table remembers where each shift is counted, if anywhere, and its last change. It is written
-    first and read as of the counts' version, so a stop between the two writes loses nothing.
+    A second table remembers where each shift is counted, when it starts and its last change, and a note
+    the time at which a version was counted. Both are written first and read as of the counts' version, so a
+    stop between the writes loses nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, now: datetime) -> None:
-        self._now = now
-        shift_schema = StructType(schema_of(id=LONG, facility_id=LONG, category=TEXT).fields + _LAST_CHANGE)
+        self._spark, self._folder, self._now = spark, folder, now
+        shift_schema = StructType(schema_of(id=LONG, **_PLACE).fields + _LAST_CHANGE)
         count_schema = schema_of(facility_id=LONG, **dict.fromkeys(SHIFT_COUNTS, LONG))
         self._shifts = KeyedTable(spark, f"{folder}/counted_shifts", shift_schema, ["id"])
         self._counts = KeyedTable(spark, f"{folder}/open_shift_counts", count_schema, ["facility_id"])
@@ -64,24 +68,36 @@ class OpenShiftCounts:
 
     def start_from(self, shifts: DataFrame) -> None:
         """Count a pull of shifts into new tables."""
-        counted = shifts.where(is_available(self._now)).select("id", "facility_id", "category").distinct()
+        counted = shifts.where(is_available(self._now)).select("id", *_PLACE).distinct()
         self._shifts.upsert(0, as_initial_state(counted))
+        self._note_time(0)
         self._counts.upsert(0, shift_counts(self._shifts.read(before=1)))
 
-    def apply(self, changes: DataFrame, version: int | None = None) -> DataFrame:
-        """Merge a batch of changes, and return the counts before and after of the sites where they differ.
+    def is_behind(self) -> bool:
+        """Whether time has passed since the stored counts were made."""
+        return self._counted_at() < self._now
 
-        A stream passes the ``version`` that the batch makes, so that a replay writes the same one again.
+    def apply(self, changes: DataFrame) -> DataFrame:
+        """Merge changes and drop begun shifts; return the counts before and after where they differ.
+
+        Changes that were merged before change nothing, so a replayed batch is harmless.
         """
-        version = self._counts.next_version() if version is None else version
+        version, since = self._counts.next_version(), self._counted_at()
         counted_at = F.when(is_available(self._now) & ~F.col("is_deleted"), F.col("facility_id"))
-        place = ("facility_id", "category")
-        latest = materialize(latest_changes(changes.withColumn("facility_id", counted_at), *place), "latest")
-        stored = self._shifts.read(before=version, only=_matching(latest, "id"))
-        moves = materialize(superseding(latest, stored, *place), "moves")
-        differing = materialize(_recount(moves, self._counts.read(before=version)), "recounted")
+        latest = materialize(latest_changes(changes.withColumn("facility_id", counted_at), *_PLACE), "latest")
+        stored = self._shifts.read(before=version, only=matching(latest, "id"))
+        moves = materialize(superseding(latest, stored, *_PLACE), "moves")
+        steps = _steps(moves, self._now)
+        if since < self._now:
+            start = F.col("start_time_utc")
+            begun = self._shifts.read(before=version).where((start > F.lit(since)) & (start <= F.lit(self._now)))
+            steps = steps.union(begun.select("facility_id", "category", F.lit(-1)))
+        gains = materialize(_gains(steps), "gains")
+        counts = self._counts.read(before=version, only=matching(gains, "facility_id"))
+        differing = materialize(_before_and_after(gains, counts), "recounted")
         after = differing.select("facility_id", *[F.col(f"{name}_after").alias(name) for name in SHIFT_COUNTS])
         self._shifts.upsert(version, moves)
+        self._note_time(version)
         self._counts.upsert(version, after.where(F.col("total") > 0), after.where(F.col("total") == 0))
         return differing
 
@@ -89,30 +105,40 @@ class OpenShiftCounts:
         """The counts of every site that has an available shift."""
         return self._counts.read()
 
+    def _note_time(self, version: int) -> None:
+        with storage.replacing(self._spark, f"{self._folder}/_counted_at/{version}") as staging:
+            storage.write_text(self._spark, staging, self._now.isoformat())
 
-def _matching(rows: DataFrame, key: str) -> KeyFilter:
-    return lambda stored: stored.join(rows.select(key), key, "semi")
+    def _counted_at(self) -> datetime:
+        note = f"{self._folder}/_counted_at/{self._counts.next_version() - 1}"
+        if not storage.exists(self._spark, note):
+            raise SettingError(f"the counts in {self._folder} do not say when they were made; use a new folder")
+        since = datetime.fromisoformat(storage.read_text(self._spark, note))
+        if self._now.tzinfo is None or self._now < since:
+            raise SettingError(f"now must carry a time zone and not lie before the stored counts' {since}")
+        return since
 
 
-def _recount(moves: DataFrame, counts: DataFrame) -> DataFrame:
-    """Take each moved shift off its old site and category and put it on its new ones."""
+def _steps(moves: DataFrame, now: datetime) -> DataFrame:
+    """Take each moved shift off its old site and category, unless time has done so, and put it on its new ones."""
+    old_site = F.when(F.col("before.start_time_utc") > F.lit(now), F.col("before.facility_id"))
+    off = record(facility_id=old_site, category=F.col("before.category"), step=-1)
+    on = record(facility_id=F.col("facility_id"), category=F.col("category"), step=1)
+    return moves.select(F.inline(F.array(off, on)))
 
-    def net(applies: Column) -> Column:
-        return F.sum(F.when(applies, F.col("step")).otherwise(0))
 
-    category = F.col("category")
-    steps = F.array(
-        record(facility_id=F.col("before.facility_id"), category=F.col("before.category"), step=-1),
-        record(facility_id=F.col("facility_id"), category=category, step=1),
-    )
-    gain = record(total=F.sum("step"), enf=net(category == NURSE), tcae=net(category == ASSISTANT))
-    gains = (
-        moves.select(F.inline(steps))
-        .dropna(subset="facility_id")
-        .groupBy("facility_id")
-        .agg(gain.alias("gain"))
-        .where(F.greatest(*[F.abs(F.col("gain")[name]) for name in SHIFT_COUNTS]) > 0)
-    )
+def _gains(steps: DataFrame) -> DataFrame:
+    """The net effect of the steps on each site that they leave changed."""
+
+    def net(category: str) -> Column:
+        return F.sum(F.when(F.col("category") == category, F.col("step")).otherwise(0))
+
+    gain = record(total=F.sum("step"), enf=net(NURSE), tcae=net(ASSISTANT))
+    gains = steps.dropna(subset="facility_id").groupBy("facility_id").agg(gain.alias("gain"))
+    return gains.where(F.greatest(*[F.abs(F.col("gain")[name]) for name in SHIFT_COUNTS]) > 0)
+
+
+def _before_and_after(gains: DataFrame, counts: DataFrame) -> DataFrame:
     return gains.join(counts, "facility_id", "left").select(
         "facility_id",
         *[or_default(name, 0).alias(f"{name}_before") for name in SHIFT_COUNTS],

@@ -4,10 +4,14 @@ Each write is a new folder holding only the changed keys, named for the version
 Spark has marked it complete, so a stopped write leaves the previous version readable. Readers take each
 key from the newest folder that has it. Writing a version again supersedes the earlier attempt, which makes
 replayed batches harmless. There must be only one writer at a time.
+
+Files hold ranges of keys in order, so Parquet's statistics let a lookup skip all but the ranges it asks for.
 """
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import pairwise
+from operator import or_
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitecat.algorithms.joins import last_per_key
+from sitecat.algorithms.joins import attach, last_per_key
 from sitecat.errors import MissingInputError, SettingError
 from sitecat.sources import storage
 from sitecat.sources.schemas import BOOLEAN, schema_of
@@ -23,6 +27,10 @@ from sitecat.sources.tables import empty_frame
 
 # When a read would need more folders than this, the newest are merged into one.
 MAX_PARTS = 8
+# A lookup scans at most so many ranges of keys, made of cells of neighbouring keys.
+MAX_RANGES = 32
+_CELL_BITS = 12
+_MAX_CELLS = 10_000
 
 KeyFilter = Callable[[DataFrame], DataFrame]
 
@@ -36,6 +44,20 @@ class _Part(NamedTuple):
     path: str
 
 
+def matching(rows: DataFrame, key: str) -> KeyFilter:
+    """Selects the stored rows whose integer ``key`` occurs in ``rows``, and scans only the ranges around those."""
+    column = F.col(key)
+    cells = rows.dropna(subset=key).groupBy(F.shiftright(column, _CELL_BITS))
+    bounds = cells.agg(F.min(column).alias("low"), F.max(column).alias("high")).select("low", "high")
+    ranges = bounds.orderBy("low").limit(_MAX_CELLS).collect()
+    if len(ranges) == _MAX_CELLS:
+        ranges[-1] = (ranges[-1]["low"], rows.agg(F.max(column)).first()[0])
+    by_gap = sorted(range(1, len(ranges)), key=lambda nth: ranges[nth - 1][1] - ranges[nth][0])
+    cuts = sorted({0, *by_gap[: MAX_RANGES - 1], len(ranges)})
+    within = [column.between(ranges[first][0], ranges[after - 1][1]) for first, after in pairwise(cuts)]
+    return lambda stored: attach(stored.where(reduce(or_, within, F.lit(False))), rows.select(key), key, "semi")
+
+
 class KeyedTable:
     """Rows of ``schema``, unique in ``key``, stored under ``path``. Null is a key value like any other."""
 
@@ -100,7 +122,9 @@ class KeyedTable:
             F.col(column.name).cast(column.dataType).alias(column.name, metadata={"key": column.name in self._key})
             for column in self._stored_schema
         ]
-        rows.select(*typed).write.options(**storage.MARK_SUCCESS).parquet(folder)
+        # A batch is only sorted. The first fill and merged parts are large, so each of their files gets a range.
+        ranged = rows.repartitionByRange(*self._key) if first == 0 or first < last else rows
+        ranged.sortWithinPartitions(*self._key).select(*typed).write.options(**storage.MARK_SUCCESS).parquet(folder)
         self._parts_as_writer = [*parts, _Part(serial, first, last, folder)]
 
     def _overlay(self, parts: list[_Part], only: KeyFilter | None = None) -> DataFrame:
@@ -125,7 +149,7 @@ class KeyedTable:
         merged = self._overlay(parts[start:])
         if start == 0:
             merged = merged.where(~F.col("_removed"))
-        self._write(merged.hint("rebalance"), parts[start].first, parts[-1].last)
+        self._write(merged, parts[start].first, parts[-1].last)
 
 
 def _list_parts(spark: SparkSession, path: str) -> list[_Part]:

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitecat.algorithms.joins import spread
 from sitecat.defaults import PULL_TIME
@@ -13,6 +14,7 @@ from sitecat.operators.geocoding import best_answer
 from sitecat.operators.openings import is_available
 from sitecat.operators.positions import position_problem
 from sitecat.sources import responses
+from sitecat.sources.batch_log import BatchLog
 from sitecat.sources.geocoder_responses import with_answers
 from sitecat.sources.keyed_table import KeyedTable
 from sitecat.sources.schemas import (
@@ -21,16 +23,18 @@ from sitecat.sources.schemas import (
     FACILITY_CHANGES,
     GEOCODER_RESPONSES,
     INSTANT,
+    INT,
     LONG,
     QUESTION_RESPONSES,
     SHIFTS,
     TEXT,
     schema_of,
 )
-from sitecat.sources.storage import output_folder
+from sitecat.sources.storage import materialize, output_folder
 from sitecat.sources.tables import Data, read_optional
 from sitecat.streaming.runner import CATCH_UP, Pace, first_deliveries, read_stream, run_batches
 
+_LANDED = StructType(schema_of(response_id=LONG, record_no=INT).fields + AVAILABLE_SHIFTS.schema.fields)
 _ALERTS = schema_of(change_id=LONG, id=LONG, changed_at=INSTANT, problem=TEXT)
 
 
@@ -40,24 +44,19 @@ def stream_land_shifts(
     """Land the available shifts of each arriving response once, and record the responses that are refused."""
     folder = f"{output_folder(spark, output)}/stream_land_shifts"
     arriving = read_stream(spark, data, QUESTION_RESPONSES, pace).where(F.col("dataset") == SHIFTS.name)
-    parsed = responses.records_and_refusals(arriving.dropDuplicates(["response_id"]), SHIFTS)
-    origin = ["response_id", "record_no"]
-
-    def available(rows: DataFrame) -> DataFrame:
-        return rows.where(is_available(now)).select(*origin, *AVAILABLE_SHIFTS.columns)
-
-    shifts = KeyedTable(spark, f"{folder}/available_shifts", available(parsed).schema, origin)
-    refused = KeyedTable(spark, f"{folder}/refused_responses", responses.refusals_of(parsed).schema, ["response_id"])
+    shifts = BatchLog(spark, f"{folder}/available_shifts", _LANDED)
+    refused = BatchLog(spark, f"{folder}/refused_responses", schema_of(response_id=LONG, outcome=TEXT))
+    seen = BatchLog(spark, f"{folder}/landed_responses", schema_of(response_id=LONG))
 
     def land(batch: DataFrame, version: int) -> None:
-        batch.persist()
-        try:
-            shifts.upsert(version, available(batch))
-            refused.upsert(version, responses.refusals_of(batch))
-        finally:
-            batch.unpersist()
-
-    run_batches(parsed.where(is_available(now) | F.col("record_no").isNull()), folder, pace, land)
+        fresh = first_deliveries(batch, "response_id", seen, version)
+        parsed = responses.records_and_refusals(fresh, SHIFTS).where(is_available(now) | F.col("record_no").isNull())
+        parsed = materialize(parsed, "parsed")
+        shifts.append(version, responses.records_of(parsed))
+        refused.append(version, responses.refusals_of(parsed))
+        seen.append(version, fresh)
+
+    run_batches(arriving, folder, pace, land)
     return shifts.read()
 
 
@@ -89,10 +88,10 @@ def stream_coordinate_alerts(
     )
     folder = f"{output_folder(spark, output)}/stream_coordinate_alerts"
     sheet = read_optional(spark, data, CORRECTIONS)
-    alerts = KeyedTable(spark, f"{folder}/coordinate_alerts", _ALERTS, ["change_id"])
+    alerts = BatchLog(spark, f"{folder}/coordinate_alerts", _ALERTS)
 
     def alert(batch: DataFrame, version: int) -> None:
-        alerts.upsert(version, without_correction(first_deliveries(batch, alerts, version), sheet))
+        alerts.append(version, without_correction(first_deliveries(batch, "change_id", alerts, version), sheet))
 
     run_batches(troubled, folder, pace, alert)
     return alerts.read()

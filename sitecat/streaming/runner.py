@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.sources import storage
-from sitecat.sources.keyed_table import KeyedTable
+from sitecat.sources.batch_log import BatchLog
+from sitecat.sources.keyed_table import matching
 from sitecat.sources.schemas import Table
 from sitecat.sources.tables import Data, empty_frame, locate_table
 
@@ -72,16 +73,19 @@ def run_batches(
         query.stop()
 
 
-def first_deliveries(batch: DataFrame, seen: KeyedTable, version: int) -> DataFrame:
-    """Each change of the batch once, unless an earlier version of ``seen`` has its ``change_id``.
+def first_deliveries(batch: DataFrame, key: str, seen: BatchLog, version: int) -> DataFrame:
+    """Each row of the batch once, unless an earlier batch of ``seen`` has its ``key``. Equal keys mean copies.
 
-    Unlike a stream's ``dropDuplicates``, this merges copies before it shuffles them. Ids grow with
-    arrival, so the lower bound lets the scan skip nearly all that was seen before.
+    Repeats are found on the keys alone, and the rows themselves are deduplicated only where a key repeats.
+    Unlike a stream's ``dropDuplicates``, this keeps no state beside the log and reads only a range of that.
     """
-    distinct = storage.materialize(batch.distinct(), "changes")
-    is_recent = F.col("change_id") >= distinct.agg(F.min("change_id")).scalar()
-    repeats = seen.read(before=version, only=lambda stored: stored.where(is_recent).join(distinct, "change_id", "semi"))
-    return distinct.join(repeats, "change_id", "anti")
+    keys = storage.materialize(batch.groupBy(key).count(), "keys")
+    earlier = matching(keys, key)(seen.read(before=version)).select(key, F.lit(False).alias("is_new"))
+    doubled = keys.where(F.col("count") > 1).select(key, F.lit(True).alias("is_new"))
+    repeats = storage.materialize(earlier.union(doubled).groupBy(key).agg(F.min("is_new").alias("is_new")), "repeats")
+    if repeats.isEmpty():
+        return batch
+    return batch.join(repeats, key, "anti").unionByName(batch.join(repeats.where("is_new"), key, "semi").distinct())
 
 
 @contextmanager

@@ -10,10 +10,11 @@ from sitecat.defaults import PULL_TIME
 from sitecat.functions.times import MINUTE
 from sitecat.operators import changes
 from sitecat.operators.current_state import OpenShiftCounts
-from sitecat.sources.keyed_table import KeyedTable
+from sitecat.sources.batch_log import BatchLog
+from sitecat.sources.keyed_table import KeyedTable, matching
 from sitecat.sources.schemas import INSTANT, LONG, SHIFT_CHANGES, SHIFTS, schema_of
 from sitecat.sources.storage import materialize, output_folder
-from sitecat.sources.tables import Data, read_optional
+from sitecat.sources.tables import Data, empty_frame, read_optional
 from sitecat.streaming.runner import CATCH_UP, Pace, first_deliveries, read_stream, run_batches
 
 _HOUR_KEY = ["hour_start", "category"]
@@ -25,12 +26,14 @@ _BURST_KEY = ["facility_id", "first_change"]
 def stream_open_shift_counts(
     spark: SparkSession, data: Data, *, output: str | None = None, now: datetime = PULL_TIME, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each site's shift counts live as shifts are published, filled, moved and deleted."""
+    """Keep each site's shift counts live as shifts are published, filled, moved, deleted or have begun."""
     folder = f"{output_folder(spark, output)}/stream_open_shift_counts"
     counts = OpenShiftCounts(spark, folder, now)
     if counts.is_new():
         counts.start_from(read_optional(spark, data, SHIFTS))
-    run_batches(read_stream(spark, data, SHIFT_CHANGES, pace), folder, pace, counts.apply)
+    elif counts.is_behind():
+        counts.apply(empty_frame(spark, SHIFT_CHANGES.schema))
+    run_batches(read_stream(spark, data, SHIFT_CHANGES, pace), folder, pace, lambda batch, _: counts.apply(batch))
     return counts.read()
 
 
@@ -42,15 +45,15 @@ def stream_hourly_shift_changes(
     arriving = read_stream(spark, data, SHIFT_CHANGES, pace).select(
         "change_id", "changed_at", "landed_at", "is_deleted", "status", "category"
     )
-    seen = KeyedTable(spark, f"{folder}/counted_changes", schema_of(change_id=LONG), ["change_id"])
+    seen = BatchLog(spark, f"{folder}/counted_changes", schema_of(change_id=LONG))
     hourly = KeyedTable(spark, f"{folder}/hourly_shift_changes", changes.hourly_counts(arriving).schema, _HOUR_KEY)
 
     def update(batch: DataFrame, version: int) -> None:
-        fresh = first_deliveries(batch, seen, version)
+        fresh = first_deliveries(batch, "change_id", seen, version)
         added = changes.hourly_counts(fresh)
         earlier = hourly.read(before=version, only=lambda stored: stored.join(added, "hour_start", "semi"))
         sums = [F.sum(name).alias(name) for name in added.columns if name not in _HOUR_KEY]
-        seen.upsert(version, fresh)
+        seen.append(version, fresh)
         hourly.upsert(version, added.unionByName(earlier).groupBy(*_HOUR_KEY).agg(*sums))
 
     run_batches(arriving, folder, pace, update)
@@ -73,8 +76,7 @@ def stream_time_to_fill(
     def update(batch: DataFrame, version: int) -> None:
         fresh = materialize(batch.distinct(), "events")
         events.upsert(version, fresh)
-        ids = fresh.select("id").distinct()
-        earlier = events.read(before=version, only=lambda stored: attach(stored, ids, "id", "semi"))
+        earlier = events.read(before=version, only=matching(fresh.select("id").distinct(), "id"))
         waits.upsert(version, changes.waits(fresh.unionByName(earlier)))
 
     run_batches(arriving, folder, pace, update)

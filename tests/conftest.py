@@ -11,11 +11,12 @@ from tests.support import store
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # Results must not depend on the session's zone, so the tests run in one far from both UTC and Madrid.
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -26,6 +27,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -118,3 +118,18 @@ def final_plan(result: DataFrame) -> str:
     """The plan as adapted while it ran."""
     result.collect()
     return plan_of(result)
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """The rows that file scans produced when the result was last collected."""
+
+    def below(node: object) -> int:
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(nth)) for nth in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan())

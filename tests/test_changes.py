@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sitecat.errors import SettingError
 from sitecat.plans import changes, changes_sql
+from sitecat.sources.batch_log import BatchLog
 from sitecat.sources.keyed_table import KeyedTable
 from sitecat.sources.schemas import (
     AVAILABLE_SHIFTS,
@@ -22,7 +24,7 @@ from sitecat.sources.tables import Inputs
 from sitecat.streaming import arrivals, arrivals_sql, shift_feed, shift_feed_sql
 from sitecat.streaming.runner import Pace
 from tests import brute_force
-from tests.support import arrow_table, assert_rows, load, run_sql
+from tests.support import arrow_table, assert_rows, load, open_shift, run_sql, store, utc
 
 
 def shuffled_batches(folder: str, table: Table, count: int = 3) -> list[list[dict]]:
@@ -38,13 +40,13 @@ def deliver(rows: list[dict], table: Table, path: Path) -> None:
 
 def stop_after_next_write(patch: pytest.MonkeyPatch) -> None:
     """Let one table write succeed and then fail, before any other table or checkpoint hears of it."""
-    upsert = KeyedTable.upsert
+    for table, name in ((KeyedTable, "upsert"), (BatchLog, "append")):
 
-    def upsert_and_stop(*arguments) -> None:
-        upsert(*arguments)
-        raise InterruptedError("stopped by the test")
+        def write_and_stop(*arguments, write=getattr(table, name)) -> None:
+            write(*arguments)
+            raise InterruptedError("stopped by the test")
 
-    patch.setattr(KeyedTable, "upsert", upsert_and_stop)
+        patch.setattr(table, name, write_and_stop)
 
 
 def stream_with_a_stop(spark, job, table: Table, folder: str, scratch: Path, batches: list[list[dict]]):
@@ -97,7 +99,8 @@ def test_a_response_is_landed_or_refused_once_even_if_delivered_twice(spark, awk
     assert_rows(landed, available_in(first + second))
     judged = {row["response_id"]: brute_force.judge(row) for row in first + second if row["dataset"] == "shifts"}
     refused = [(response_id, outcome) for response_id, (outcome, _, rows) in judged.items() if rows is None]
-    assert_rows(KeyedTable.open(spark, f"{tmp_path}/out/stream_land_shifts/refused_responses").read(), refused)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/stream_land_shifts/refused_responses").drop("batch"), refused)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/stream_land_shifts/available_shifts").drop("batch"), landed)
 
 
 @pytest.mark.parametrize(
@@ -128,3 +131,29 @@ def test_counts_are_refreshed_once_despite_a_stop_and_a_repeat(spark, awkward, n
     assert refresh(awkward).isEmpty()
     stored = KeyedTable.open(spark, f"{tmp_path}/open_shift_counts")
     assert_rows(stored.read(), run_sql(awkward, shift_feed_sql.OPEN_SHIFT_COUNTS))
+
+
+@pytest.mark.parametrize("job", [changes.refresh_opening_counts, shift_feed.stream_open_shift_counts])
+def test_stored_counts_follow_the_clock(spark, tmp_path, job):
+    def shift(number: int, start: str) -> dict:
+        return open_shift(7, start) | {"id": number, "category": "ENF"}
+
+    def counted(now: str) -> list[tuple]:
+        job(spark, Inputs(folder, {SHIFT_CHANGES.name: f"{tmp_path}/feed"}), output=f"{tmp_path}/out", now=utc(now))
+        (path,) = tmp_path.glob("out/**/open_shift_counts")
+        return list(map(tuple, KeyedTable.open(spark, str(path)).read().collect()))
+
+    pulled = [shift(1, "2025-03-02"), shift(2, "2025-04-02"), shift(3, "2025-03-20"), shift(4, "2025-03-15")]
+    folder = store(tmp_path / "in", {SHIFTS: pulled})
+    deliver([], SHIFT_CHANGES, tmp_path / "feed" / "none.parquet")
+    assert counted("2025-03-01") == [(7, 4, 4, 0)]
+    assert counted("2025-03-10") == [(7, 3, 3, 0)]
+    # Shift 1 has begun and is put off, shift 4 begins and is deleted, and shift 3 begins exactly now.
+    change = {"changed_at": utc("2025-03-11"), "is_deleted": False}
+    later = [
+        shift(1, "2025-05-01") | change | {"change_id": 1}, pulled[3] | change | {"change_id": 2, "is_deleted": True}
+    ]
+    deliver(later, SHIFT_CHANGES, tmp_path / "feed" / "later.parquet")
+    assert counted("2025-03-20") == [(7, 2, 2, 0)]
+    with pytest.raises(SettingError, match="before the stored counts"):
+        counted("2025-03-19")

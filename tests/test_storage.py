@@ -1,5 +1,7 @@
 """Reading and writing tables."""
 
+import csv
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,13 +11,13 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sitecat.errors import MissingInputError, SettingError
+from sitecat.errors import DamagedInputError, MissingInputError, SettingError
 from sitecat.sources import keyed_table, storage
-from sitecat.sources.delimited import read_written, write_delimited
-from sitecat.sources.keyed_table import KeyedTable
+from sitecat.sources.delimited import read_cells, read_written, write_delimited
+from sitecat.sources.keyed_table import KeyedTable, matching
 from sitecat.sources.schemas import CITY_CENTROIDS, CORRECTIONS, FACILITIES, LONG, OFFERS, SHIFTS, TEXT, schema_of
 from sitecat.sources.tables import Inputs, read_optional, read_table
-from tests.support import assert_rows, load, read_csv, utc
+from tests.support import assert_rows, load, read_csv, rows_scanned, utc
 
 # Made-up text from the characters that delimited formats treat specially.
 TRICKY_TEXT = st.none() | st.text() | st.text(',;"\\\r\n\t #\x00\ufeff\'a')
@@ -58,6 +60,36 @@ def test_a_sheet_is_numbered_in_file_order(spark, tmp_path):
     assert_rows(sheet.select("line_no", "nombre_original"), enumerate("zbaaa", start=1))
 
 
+def test_mixed_line_ends_blank_lines_and_stray_quotes_lose_no_row(spark, tmp_path):
+    (tmp_path / "facilities.csv").write_bytes(b'id,name,,name\r\n1,A\n2,"B"\r\n\r\n3,5" pipe\n4\n5,E,x,y')
+    found = read_table(spark, str(tmp_path), FACILITIES).select("id", "name")
+    assert_rows(found, [(1, "A"), (2, "B"), (3, '5" pipe'), (4, None), (5, "E")])
+
+
+# The files are corrupted on purpose.
+@pytest.mark.parametrize(
+    "files", [['1,"A\n2,B\n3,C\n'], ['1,"A\n2,"B"\n'], ["1,A,too many\n"], ["1,A\n", "!name,id\nB,2\n"]]
+)
+def test_files_that_would_lose_rows_are_refused(spark, tmp_path, files):
+    for nth, text in enumerate(files):
+        (tmp_path / f"{nth}.csv").write_text(text[1:] if text.startswith("!") else f"id,name\n{text}")
+    with pytest.raises(DamagedInputError, match=r"[01]\.csv"):
+        read_table(spark, Inputs("elsewhere", {FACILITIES.name: str(tmp_path)}), FACILITIES)
+
+
+@pytest.mark.parametrize("name", ['plain, "quoted"', 'two\r\n\n"lines"\n'])
+def test_a_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path, request, name):
+    request.getfixturevalue("settings")({"spark.sql.files.maxPartitionBytes": "20000"})
+    with (tmp_path / "facilities_corrected_coords.csv").open("w", newline="") as file:
+        lines = [(f"{name}{number}", 40, 2) for number in range(1, 3_001)]
+        csv.writer(file, delimiter=";").writerows(
+            [("Nombre_Original", "Latitud_Corregida", "Longitud_Corregida"), *lines]
+        )
+    sheet = read_table(spark, str(tmp_path), CORRECTIONS).select("line_no", "nombre_original")
+    assert_rows(sheet, [(number, line[0]) for number, line in enumerate(lines, start=1)])
+    assert "\n" in name or read_cells(spark, file.name).rdd.getNumPartitions() > 3
+
+
 def test_either_separator_is_recognized(spark, tmp_path):
     (tmp_path / "facilities.csv").write_text("id;name\n1;Norte, Sur\n")
     assert_rows(read_table(spark, str(tmp_path), FACILITIES).select("id", "name"), [(1, "Norte, Sur")])
@@ -110,11 +142,9 @@ def test_short_lived_scratch_takes_only_its_own_tables_with_it(spark):
 
 def test_a_local_session_without_the_setting_gets_a_folder_of_its_own(spark, monkeypatch):
     monkeypatch.setattr(storage, "CHECKPOINT_SETTING", "sitecat.test.unset")
-    chosen = []
-    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[0] if chosen else None)
-    paths = [storage.scratch_path(spark, "trial") for _ in range(2)]
-    assert len(chosen) == 1 and all(path.startswith(chosen[0]) for path in paths)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert storage.scratch_path(spark, "trial").startswith(f"{tempfile.gettempdir()}/sitecat-")
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -165,3 +195,13 @@ def test_a_keyed_table_ignores_stopped_writes_and_takes_replays(spark, keyed, tm
     assert_rows(reader.read(), [("a", 1), ("c", 3)])
     with pytest.raises(SettingError, match="past version 0"):
         upsert(0, {"a": 9})
+
+
+def test_a_small_batch_scans_only_the_ranges_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), schema_of(id=LONG, value=LONG), ["id"])
+    table.upsert(0, spark.range(2_000_000).select((F.col("id") * 7 % 2_000_000).alias("id"), F.lit(0).alias("value")))
+    table.upsert(1, spark.range(5, 7).withColumn("value", F.lit(1)))
+    batch = spark.createDataFrame([(4,), (5,), (1_999_999,), (None,), (-8,)], "id long")
+    found = table.read(only=matching(batch, "id"))
+    assert sorted(found.collect()) == [(4, 0), (5, 1), (1_999_999, 0)]
+    assert rows_scanned(found) < 100_000
