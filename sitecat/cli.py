@@ -60,6 +60,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             )
         elif name == "output":
             parser.add_argument("--output", required=True, help="folder to write to")
+        elif name == "now" and parameter.annotation == datetime | None:
+            resumed = "default: the time of the unfinished run, or else the clock"
+            parser.add_argument("--now", help=resumed, **_OPTION_BY_TYPE[datetime])
         elif name == "now":
             parser.add_argument("--now", default=datetime.now(UTC), help="default: the clock", **option)
         elif name == "pace":

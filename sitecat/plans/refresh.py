@@ -8,7 +8,8 @@ complete and current.
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from sitecat.plans.geocoding import read_combined, write_combined
 from sitecat.plans.landing import LANDED_SCHEMAS, land, read_landed
 from sitecat.plans.publishing import FURTHER_PAGES, RECORDS, read_records, write_records
 from sitecat.reporting import report
+from sitecat.session import run_together
 from sitecat.sources import storage
 from sitecat.sources.schemas import (
     BRAND_KEYWORDS,
@@ -40,14 +42,19 @@ def _land(spark: SparkSession, data: Data, folder: str, now: datetime) -> dict[s
 
 
 def _combine(spark: SparkSession, data: Data, folder: str, _now: datetime) -> dict[str, int]:
-    return write_combined(read_landed(spark, folder, "raw_facilities"), data, folder, site_order=_PULL_ORDER)
+    sites = read_landed(spark, folder, "raw_facilities").select(*_PULL_ORDER, "id", "name", "address", "address_city")
+    return write_combined(storage.materialize(sites, "sites"), data, folder, site_order=_PULL_ORDER)
 
 
 def _records(spark: SparkSession, data: Data, folder: str, _now: datetime) -> dict[str, int]:
-    available = read_landed(spark, folder, "available_shifts")
-    published = published_offers(read_landed(spark, folder, "available_offers"))
-    keywords = read_optional(spark, data, BRAND_KEYWORDS)
-    return write_records(read_combined(spark, folder), available, published, keywords, folder)
+    landed = {
+        "combined": read_combined(spark, folder),
+        "shifts": read_landed(spark, folder, "available_shifts"),
+        "offers": published_offers(read_landed(spark, folder, "available_offers")),
+    }
+    # Each is used more than once, so its text is parsed into Parquet first.
+    parsed = run_together(spark, {name: partial(storage.materialize, rows, name) for name, rows in landed.items()})
+    return write_records(*parsed.values(), read_optional(spark, data, BRAND_KEYWORDS), folder)
 
 
 @dataclass(frozen=True)
@@ -70,22 +77,23 @@ def full_refresh(
     data: Data,
     *,
     output: str | None = None,
-    now: datetime = PULL_TIME,
+    now: datetime | None = PULL_TIME,
     stage: str | None = None,
 ) -> DataFrame:
     """Land a pull, correct its coordinates and write the map's records, resuming after the last finished stage.
 
     Returns a summary of each record. With ``stage`` (land, combine or records) only that stage runs, even
-    if it is current, and the result is its row counts.
+    if it is current, and the result is its row counts. If ``now`` is None, an unfinished refresh of the same
+    pull goes on with the time it started at, and any other takes the clock.
     """
-    refresh = _Refresh(spark, data, storage.output_folder(spark, output), now)
+    if stage is not None and stage not in STAGES:
+        raise SettingError(f"no stage {stage}; there are {', '.join(STAGES)}")
+    refresh = _Refresh.begin(spark, data, storage.output_folder(spark, output), now)
     if stage is None:
         for name in STAGES:
             refresh.bring_up_to_date(name)
         summary = ("nombre_original", "id", "name", "latitude", "longitude", "brand", "shift_stats.*")
         return read_records(spark, refresh.folder).select(*summary)
-    if stage not in STAGES:
-        raise SettingError(f"no stage {stage}; there are {', '.join(STAGES)}")
     return spark.createDataFrame(list(refresh.run(stage).items()), "measure string, row_count bigint")
 
 
@@ -96,10 +104,28 @@ class _Refresh:
     folder: str
     now: datetime
 
-    def bring_up_to_date(self, name: str) -> None:
+    @classmethod
+    def begin(cls, spark: SparkSession, data: Data, folder: str, now: datetime | None) -> "_Refresh":
+        """Note the time of this refresh, with the last receipt so far. A newer one will show that it finished."""
+        path, pull = f"{folder}/_receipts/begun.json", find_table(spark, data, QUESTION_RESPONSES)
+        last_receipt = f"{folder}/_receipts/{list(STAGES)[-1]}.json"
+        state = [source and storage.fingerprint(spark, source) for source in (pull, last_receipt)]
+        noted = json.loads(storage.read_text(spark, path)) if storage.exists(spark, path) else {}
+        if now is None:
+            now = datetime.fromisoformat(noted["now"]) if noted.get("state") == state else datetime.now(UTC)
+        refresh, begun = cls(spark, data, folder, now), {"now": now.isoformat(), "state": state}
+        if begun != noted and not all(map(refresh.is_current, STAGES)):
+            with storage.replacing(spark, path) as staging:
+                storage.write_text(spark, staging, json.dumps(begun, indent=2))
+        return refresh
+
+    def is_current(self, name: str) -> bool:
         receipt = self._receipt(name)
-        if receipt and receipt["made_from"] == self._made_from(name):
-            report(f"full_refresh {name}", skipped=True, **receipt["rows"])
+        return receipt is not None and receipt["made_from"] == self._made_from(name)
+
+    def bring_up_to_date(self, name: str) -> None:
+        if self.is_current(name):
+            report(f"full_refresh {name}", skipped=True, **self._receipt(name)["rows"])
         else:
             self.run(name)
 

@@ -2,6 +2,7 @@ import pytest
 
 from sitecat import cli
 from sitecat.jobs import JOBS
+from sitecat.plans import publishing, refresh
 from sitecat.sources.schemas import FACILITIES, SHIFTS
 from tests.support import assert_rows, open_shift, read_csv, store
 
@@ -42,3 +43,18 @@ def test_a_missing_input_or_setting_gives_a_failure_status(tmp_path, caplog):
     (tmp_path / "settings").write_text("# made up for the test\nSITECAT_SERVER_URL='https://reports.example'\n")
     assert cli.main(["check_server_access", "--env-file", f"{tmp_path}/settings"]) == 1
     assert "needs an API key" in caplog.text
+
+
+def test_the_same_command_resumes_a_stopped_refresh_and_renews_a_finished_one(awkward, tmp_path, monkeypatch, reported):
+    def skipped() -> list[bool]:
+        assert cli.main(["full_refresh", "--data", awkward, "--output", str(tmp_path)]) == 0
+        return [reported(f"full_refresh {name}")["skipped"] for name in refresh.STAGES]
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(publishing, "run_together", stop)
+        skipped()
+    assert skipped() == [True, True, False]
+    assert skipped() == [False, False, False]
