@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from sitecat.algorithms.joins import attach
 from sitecat.sources.storage import materialize
 
 ROWS_PER_SLICE = 200_000
@@ -97,6 +98,16 @@ def number_rows(
     return OrderedRows(rows, keys, order, largest_group).running_sum(name, F.lit(1)).to_frame()
 
 
+def exact_medians(rows: DataFrame, key: str, value: str, largest_group: int | None = None) -> DataFrame:
+    """The ``median`` of each key's non-null values, from running counts; Spark's own gathers a key in one task."""
+    amounts = rows.dropna(subset=value).groupBy(key, value).count()
+    sizes = amounts.groupBy(key).agg(F.sum("count").alias("size"))
+    ranked = OrderedRows(amounts, [key], [value], largest_group).running_sum("through", F.col("count"))
+    half, through = F.col("size") / 2, F.col("through")
+    middle = attach(ranked.to_frame(), sizes, key, "inner").where(half.between(through - F.col("count"), through))
+    return middle.groupBy(key).agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
+
+
 def _with_slices(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Add each row's slice, and whether its key also occurs in a neighbouring slice."""
     total = rows.count()

@@ -26,9 +26,9 @@ class Box:
         if not (-90 <= self.south <= self.north <= 90 and -180 <= self.west <= self.east <= 180):
             raise SettingError(f"not a range of latitudes and longitudes: {self}")
 
-    def holds(self, latitude: str, longitude: str) -> Column:
-        """Whether the position in the two named columns lies in the box. False for null and NaN."""
-        lat, lon = F.col(latitude), F.col(longitude)
+    def holds(self, latitude: Column | str, longitude: Column | str) -> Column:
+        """Whether the position in the two columns lies in the box. False for null and NaN."""
+        lat, lon = (F.col(axis) if isinstance(axis, str) else axis for axis in (latitude, longitude))
         known = lat.isNotNull() & lon.isNotNull()
         return known & lat.between(self.south, self.north) & lon.between(self.west, self.east)
 

@@ -59,17 +59,19 @@ def as_corrections(located: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def combine(
-    corrections: DataFrame, located: DataFrame, sites: DataFrame, site_order: Sequence[str] = ("id",)
-) -> DataFrame:
-    """One line per exact name: the first manual one, or else that of the first located site.
-
-    ``facility_id`` is the id of the last site in ``site_order`` that has the name, ignoring case.
-    """
+def winning_lines(corrections: DataFrame, located: DataFrame, site_order: Sequence[str] = ("id",)) -> DataFrame:
+    """One line per exact name: the first manual one, or else that of the first located site."""
     manual = corrections.select("line_no", *SHEET_COLUMNS).withColumn("priority", F.lit(0))
     geocoded = as_corrections(located, *site_order).withColumn("priority", F.lit(1))
     candidates = manual.unionByName(geocoded, allowMissingColumns=True)
-    chosen = first_per_key(candidates, "nombre_original", ["priority", "line_no", *site_order])
+    return first_per_key(candidates, "nombre_original", ["priority", "line_no", *site_order])
+
+
+def combine(
+    corrections: DataFrame, located: DataFrame, sites: DataFrame, site_order: Sequence[str] = ("id",)
+) -> DataFrame:
+    """The winning lines, each with the id of the last site in ``site_order`` that has its name, ignoring case."""
+    chosen = winning_lines(corrections, located, site_order)
     last_id = F.max("id") if tuple(site_order) == ("id",) else F.max_by("id", F.struct(*site_order))
     ids = _with_name_key(sites, "name").groupBy("_name_key").agg(last_id.alias("facility_id"))
     identified = attach(_with_name_key(chosen, "nombre_original"), ids, "_name_key")

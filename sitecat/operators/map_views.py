@@ -91,14 +91,33 @@ def tile_counts(sites: DataFrame, min_zoom: int = MIN_ZOOM, max_zoom: int = MAX_
     )
 
 
-def unlisted_sites(sites: DataFrame, combined: DataFrame) -> DataFrame:
-    """The sites that no combined correction carries the id of, each with the ``reason``."""
+def unlisted_sites(sites: DataFrame, listed_names: DataFrame) -> DataFrame:
+    """The sites that the combined list will lack, each with the ``reason``, given every ``name`` on that list.
+
+    A name's line carries the greatest id among its sites, so one aggregate per name decides for all of them.
+    """
+    named = sites.select("id", "name", F.lit(False).alias("listed"))
+    both = named.unionByName(listed_names.select("name", F.lit(True).alias("listed")), allowMissingColumns=True)
+    judged = _with_last_id(sites, both, F.max("listed").alias("listed"))
+    return judged.where(~or_default(F.col("listed") & (F.col("id") == F.col("last_id")), False)).select(*_explained())
+
+
+def sites_not_on(combined: DataFrame, sites: DataFrame) -> DataFrame:
+    """The sites whose id no line of a finished list carries, each with the ``reason``."""
     listed = combined.select(F.col("facility_id").alias("id")).dropna().distinct()
-    keyed = sites.select("id", "name", F.lower("name").alias("name_key"))
-    last_ids = keyed.groupBy("name_key").agg(F.max("id").alias("last_id"))
+    return _with_last_id(sites.join(listed, "id", "anti"), sites).select(*_explained())
+
+
+def _with_last_id(sites: DataFrame, namesakes: DataFrame, *further: Column) -> DataFrame:
+    name_key = F.lower("name").alias("name_key")
+    per_name = namesakes.groupBy(name_key).agg(F.max("id").alias("last_id"), *further)
+    return attach(sites.select("id", "name", name_key), per_name, "name_key")
+
+
+def _explained() -> list[Column]:
     reason = (
         F.when(F.col("name").isNull(), "no_name")
         .when(F.col("last_id") > F.col("id"), "namesake")
         .otherwise("unresolved")
     )
-    return attach(keyed.join(listed, "id", "anti"), last_ids, "name_key").select("id", "name", reason.alias("reason"))
+    return [F.col("id"), F.col("name"), reason.alias("reason")]

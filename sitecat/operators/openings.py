@@ -23,11 +23,20 @@ OPENING_COUNTS = (*SHIFT_COUNTS, "offers")
 TOP_SITES = 5
 
 
-def is_available(now: datetime) -> Column:
-    """Whether a shift is published, visible to outsiders and still to come."""
+def _is_to_come(now: datetime) -> Column:
     if now.tzinfo is None:
         raise SettingError("now must carry a time zone")
-    return (F.col("status") == PUBLISHED) & F.col("external_visible") & (F.col("start_time_utc") > F.lit(now))
+    return F.col("start_time_utc") > F.lit(now)
+
+
+def is_available(now: datetime) -> Column:
+    """Whether a shift is published, visible to outsiders and still to come."""
+    return (F.col("status") == PUBLISHED) & F.col("external_visible") & _is_to_come(now)
+
+
+def not_begun(available: DataFrame, now: datetime) -> DataFrame:
+    """Shifts that were available earlier, without those known to have started since."""
+    return available.where(F.col("start_time_utc").isNull() | _is_to_come(now))
 
 
 def available_shifts(shifts: DataFrame, now: datetime) -> DataFrame:
@@ -78,7 +87,9 @@ def with_opening_counts(
             F.count_if(~is_shift).alias("offers"),
         )
     )
-    return attach(sites, counts, site_id).fillna(0, subset=list(OPENING_COUNTS))
+    # A site's own id is unique, so that join can reuse the partitions of the counts. Other ids may repeat.
+    joined = sites.join(counts, site_id, "left") if site_id == "id" else attach(sites, counts, site_id)
+    return joined.fillna(0, subset=list(OPENING_COUNTS))
 
 
 @dataclass(frozen=True)

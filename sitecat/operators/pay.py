@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.algorithms.joins import attach
-from sitecat.algorithms.ordering import OrderedRows
+from sitecat.algorithms.ordering import exact_medians
 from sitecat.functions.numbers import positive_or_null
 from sitecat.functions.text import split_list
+from sitecat.sources.storage import materialize
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
@@ -40,6 +40,7 @@ def pay_by_skill(published: DataFrame) -> DataFrame:
         .withColumn("skill", F.explode(F.array_distinct(split_list(F.col("skill")))))
         .select(F.struct("skill", "category", "salary_period").alias("kind"), "facility_id", "pay")
     )
+    demands = materialize(demands, "demands")
     totals = demands.groupBy("kind").agg(
         F.count("*").alias("offers"),
         F.count_distinct("facility_id").alias("sites"),
@@ -47,17 +48,7 @@ def pay_by_skill(published: DataFrame) -> DataFrame:
         F.min("pay").alias("lowest_pay"),
         F.max("pay").alias("highest_pay"),
     )
-    medians = _exact_medians(demands, largest_group=published.count())
+    medians = exact_medians(demands, "kind", "pay", demands.count()).withColumnRenamed("median", "median_pay")
     return totals.join(medians, "kind", "left").select(
         "kind.*", "offers", "sites", "priced", "lowest_pay", "median_pay", "highest_pay"
     )
-
-
-def _exact_medians(demands: DataFrame, largest_group: int) -> DataFrame:
-    """The median ``pay`` per ``kind``, from running counts; Spark's own gathers a group in one task."""
-    amounts = demands.dropna(subset="pay").groupBy("kind", "pay").count()
-    sizes = amounts.groupBy("kind").agg(F.sum("count").alias("size"))
-    ranked = OrderedRows(amounts, ["kind"], ["pay"], largest_group).running_sum("through", F.col("count"))
-    half, through = F.col("size") / 2, F.col("through")
-    middle = attach(ranked.to_frame(), sizes, "kind", "inner").where(half.between(through - F.col("count"), through))
-    return middle.groupBy("kind").agg((F.min("pay") / 2 + F.max("pay") / 2).alias("median_pay"))

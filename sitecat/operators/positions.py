@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitecat.algorithms.ordering import exact_medians
 from sitecat.functions.columns import record
 from sitecat.functions.geo import SPAIN, Box, distance_m
 from sitecat.functions.numbers import is_finite, is_missing
-from sitecat.functions.text import look_up, or_default
+from sitecat.functions.text import look_up, or_default, strip_space
 from sitecat.operators.corrections import with_correction
+from sitecat.operators.geocoding import CITY_LOOKUP, UNRESOLVED
 from sitecat.operators.lookups import with_city_centre, with_nearest_city
+from sitecat.sources.storage import materialize
 
 LATITUDE, LONGITUDE = "address_latitude", "address_longitude"
 ALREADY_CORRECTED = "already_corrected"
@@ -25,6 +28,7 @@ PROBLEM_REASONS = {
 
 EXTREME_DEGREES = 100
 MISPLACED_M = 50_000
+MIN_TOWN_SITES = 3
 
 # Powers of ten up to this one are exact in floating point.
 _MAX_LOST_DECIMALS = 22
@@ -143,6 +147,64 @@ def link_positions(sites: DataFrame, box: Box = SPAIN) -> DataFrame:
     )
 
 
+def best_positions(
+    sites: DataFrame, corrections: DataFrame, answers: DataFrame, centroids: DataFrame, box: Box = SPAIN
+) -> DataFrame:
+    """Per site, the first position in the box among all the evidence, its ``source``, and those ``rejected``.
+
+    The order is: the manual correction, the stored position, a provider's answer, the map link, the stored
+    position with its decimal point restored, and the city's centre. ``answers`` has at most one row per id.
+    """
+
+    def candidate(source: Column | str, latitude: str = "latitude", longitude: str = "longitude") -> Column:
+        return record(source=source, latitude=F.col(latitude), longitude=F.col(longitude))
+
+    found = {
+        "answered": answers.select("id", candidate(F.col("source"))),
+        "linked": link_positions(sites, box).select("id", candidate("link")),
+        "restored": restore_decimal_points(sites, centroids, box).select("id", candidate("recovered")),
+    }
+    evidence = with_city_centre(with_correction(sites, corrections), centroids)
+    for name, rows in found.items():
+        evidence = evidence.join(rows.toDF("id", name), "id", "left")
+    in_order = F.array(
+        candidate("manual", "correction.latitud_corregida", "correction.longitud_corregida"),
+        candidate("stored", LATITUDE, LONGITUDE),
+        *found,
+        candidate(CITY_LOOKUP, "centre.lat", "centre.lon"),
+    )
+    present = F.filter(in_order, lambda one: ~is_missing(one["latitude"]) & ~is_missing(one["longitude"]))
+    inside = F.transform("present", lambda one: box.holds(one["latitude"], one["longitude"]))
+    passed = (F.array_position(F.array_append(inside, True), True) - 1).cast("int")
+    winner = F.get("present", F.col("passed"))
+    return (
+        evidence.select("id", present.alias("present"))
+        .withColumn("passed", passed)
+        .select(
+            "id",
+            or_default(winner["source"], UNRESOLVED).alias("source"),
+            *[winner[axis].alias(axis) for axis in ("latitude", "longitude")],
+            F.slice("present.source", 1, F.col("passed")).alias("rejected"),
+        )
+    )
+
+
+def derived_centres(
+    sites: DataFrame, centroids: DataFrame, unresolved: DataFrame, box: Box = SPAIN, min_sites: int = MIN_TOWN_SITES
+) -> DataFrame:
+    """The median position of the well-placed sites of each town that ``centroids`` lacks, if it has enough."""
+    city = F.lower("address_city").alias("city")
+    named = placed_sites(sites, box).where(strip_space(F.col("address_city")) != "")
+    unknown = with_city_centre(named, centroids).where(F.col("centre").isNull())
+    points = materialize(unknown.select(city, "lat", "lon"), "town-sites")
+    towns, at_most = points.groupBy("city").agg(F.count("*").alias("sites")), points.count()
+    for axis in ("lat", "lon"):
+        towns = towns.join(exact_medians(points, "city", axis, at_most).withColumnRenamed("median", axis), "city")
+    waiting = unresolved.groupBy(city).agg(F.count("*").alias("unresolved_sites"))
+    kept = towns.where(F.col("sites") >= min_sites).join(waiting, "city", "left").fillna({"unresolved_sites": 0})
+    return kept.select("city", "lat", "lon", "sites", "unresolved_sites")
+
+
 def check_against_cities(
     sites: DataFrame, centroids: DataFrame, box: Box = SPAIN, misplaced_m: int = MISPLACED_M
 ) -> DataFrame:

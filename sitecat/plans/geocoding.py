@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sitecat.algorithms.ordering import number_rows
 from sitecat.defaults import PULL_TIME
 from sitecat.errors import MissingInputError
 from sitecat.functions.geo import SPAIN, Box
@@ -15,22 +16,38 @@ from sitecat.plans.openings import read_available
 from sitecat.reporting import report
 from sitecat.sources import storage
 from sitecat.sources.delimited import read_written, write_delimited
-from sitecat.sources.geocoder_responses import FREE_DAILY_REQUESTS, REQUEST_PRICE_USD, with_answers
+from sitecat.sources.geocoder_responses import FREE_DAILY_REQUESTS, PRIMARY, REQUEST_PRICE_USD, SECONDARY, with_answers
 from sitecat.sources.schemas import CITY_CENTROIDS, COMBINED, CORRECTIONS, FACILITIES, GEOCODER_RESPONSES
-from sitecat.sources.tables import Data, find_table, read_filled, read_optional, read_table
+from sitecat.sources.tables import Data, find_table, is_named, read_filled, read_optional, read_table
 
 
-def _located(spark: SparkSession, data: Data, sites: DataFrame, sheet: DataFrame, country: str) -> DataFrame:
+def located_sites(spark: SparkSession, data: Data, sites: DataFrame, sheet: DataFrame, country: str) -> DataFrame:
+    """Those of the sites that are not on the sheet, placed by the responses and cities in ``data``."""
     answers, centroids = read_optional(spark, data, GEOCODER_RESPONSES), read_optional(spark, data, CITY_CENTROIDS)
     return geocoding.locate(geocoding.requests(sites, sheet, country), answers, centroids)
 
 
-def combined_positions(spark: SparkSession, data: Data, country: str = COUNTRY) -> DataFrame:
-    """The list that ``combine_corrections`` makes: as stored among the inputs, or else worked out from them."""
-    if find_table(spark, data, COMBINED):
+def has_given_list(spark: SparkSession, data: Data) -> bool:
+    """Whether a stored combined list stands in for the sites: if the caller names it, or there are no sites."""
+    if is_named(data, COMBINED):
+        return True
+    return find_table(spark, data, FACILITIES) is None and find_table(spark, data, COMBINED) is not None
+
+
+def sheet_and_located(spark: SparkSession, data: Data, country: str = COUNTRY) -> tuple[DataFrame, DataFrame]:
+    """The two sources of the combined list: the manual corrections, and the other sites as geocoded."""
+    sheet = read_optional(spark, data, CORRECTIONS)
+    return sheet, located_sites(spark, data, read_table(spark, data, FACILITIES), sheet, country)
+
+
+def combined_positions(spark: SparkSession, data: Data, country: str = COUNTRY, with_ids: bool = True) -> DataFrame:
+    """The list that ``combine_corrections`` makes, worked out from the current inputs unless one is given."""
+    if has_given_list(spark, data):
         return read_table(spark, data, COMBINED)
-    sites, sheet = read_table(spark, data, FACILITIES), read_optional(spark, data, CORRECTIONS)
-    return corrections.combine(sheet, _located(spark, data, sites, sheet, country), sites)
+    sheet, located = sheet_and_located(spark, data, country)
+    if with_ids:
+        return corrections.combine(sheet, located, read_table(spark, data, FACILITIES))
+    return corrections.winning_lines(sheet, located)
 
 
 def write_combined(
@@ -42,7 +59,7 @@ def write_combined(
     addressed = sites.select(*site_order, "name", "address", "address_city")
     outcome = Observation()
     found = F.col("source") != geocoding.UNRESOLVED
-    counted = _located(spark, data, addressed, sheet, country).observe(
+    counted = located_sites(spark, data, addressed, sheet, country).observe(
         outcome, F.count_if(found).alias("geocoded"), F.count_if(~found).alias("unresolved")
     )
     located = storage.materialize(counted.drop("query_text"), "located")
@@ -80,7 +97,7 @@ def geocode_problem_sites(
     sheet = read_optional(spark, data, CORRECTIONS)
     # A line without a name could never find its site again, so the next run would add it anew.
     troubled = positions.position_problem(box).isNotNull() & F.col("name").isNotNull()
-    located = _located(spark, data, read_table(spark, data, FACILITIES).where(troubled), sheet, country)
+    located = located_sites(spark, data, read_table(spark, data, FACILITIES).where(troubled), sheet, country)
     lines = corrections.as_corrections(located.withColumnRenamed("id", "facility_id"), "facility_id")
     folder = storage.output_folder(spark, output)
     path = f"{folder}/newly_geocoded_facilities"
@@ -92,6 +109,45 @@ def geocode_problem_sites(
     return new_lines
 
 
+def repair_site_positions(
+    spark: SparkSession, data: Data, *, output: str | None = None, box: Box = SPAIN, country: str = COUNTRY
+) -> DataFrame:
+    """Give every site the best position in the box, and write the placed sites and the unresolved ones apart."""
+    whole, sheet = read_filled(spark, data, FACILITIES, extras=True), read_optional(spark, data, CORRECTIONS)
+    sites, centroids = whole.select(*FACILITIES.columns), read_optional(spark, data, CITY_CENTROIDS)
+    troubled = sites.where(~box.holds(positions.LATITUDE, positions.LONGITUDE))
+    answers = located_sites(spark, data, troubled, sheet, country).where(F.col("source").isin(PRIMARY, SECONDARY))
+    best = storage.materialize(positions.best_positions(sites, sheet, answers, centroids, box), "positions")
+    folder, is_placed = storage.output_folder(spark, output), F.col("position_source") != geocoding.UNRESOLVED
+    chosen = best.select("id", "latitude", "longitude", F.col("source").alias("position_source"))
+    write_delimited(whole.drop("position_source").join(chosen.where(is_placed), "id"), f"{folder}/placed_sites")
+    write_delimited(whole.join(chosen.where(~is_placed), "id", "semi"), f"{folder}/unresolved_sites")
+    report("repair_site_positions", **dict(best.groupBy("source").count().collect()))
+    return best
+
+
+def extend_city_lookup(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: str | None = None,
+    box: Box = SPAIN,
+    country: str = COUNTRY,
+    min_sites: int = positions.MIN_TOWN_SITES,
+) -> DataFrame:
+    """Derive centres for the towns that the city table lacks, and write a copy of the table that ends with them."""
+    centroids, (_, located) = read_optional(spark, data, CITY_CENTROIDS), sheet_and_located(spark, data, country)
+    unresolved = located.where(F.col("source") == geocoding.UNRESOLVED)
+    towns = positions.derived_centres(read_table(spark, data, FACILITIES), centroids, unresolved, box, min_sites)
+    towns = storage.materialize(towns, "towns")
+    last_seq = centroids.agg(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    added = number_rows(towns, [], ["city"], "place").withColumn("seq", F.col("place") + last_seq)
+    extended = centroids.unionByName(added.select(*CITY_CENTROIDS.columns)).orderBy("seq")
+    cities = write_delimited(extended, f"{storage.output_folder(spark, output)}/extended_city_centroids")
+    report("extend_city_lookup", cities=cities)
+    return towns
+
+
 def geocode_requests(spark: SparkSession, data: Data, *, country: str = COUNTRY) -> DataFrame:
     """Form the full address to geocode for each site without a manual correction."""
     sites, sheet = read_table(spark, data, FACILITIES), read_optional(spark, data, CORRECTIONS)
@@ -107,7 +163,7 @@ def parse_geocoder_responses(spark: SparkSession, data: Data) -> DataFrame:
 def geocode_sites(spark: SparkSession, data: Data, *, country: str = COUNTRY) -> DataFrame:
     """Place every uncorrected site: by the primary provider, else the secondary, else its city's centre."""
     sites, sheet = read_table(spark, data, FACILITIES), read_optional(spark, data, CORRECTIONS)
-    return _located(spark, data, sites, sheet, country).select("id", "source", "latitude", "longitude", "label")
+    return located_sites(spark, data, sites, sheet, country).select("id", "source", "latitude", "longitude", "label")
 
 
 def geocode_displacement(
@@ -120,7 +176,7 @@ def geocode_displacement(
 ) -> DataFrame:
     """Measure how far geocoding moves sites whose position looked good, to catch results that do harm."""
     placed = positions.placed_sites(read_table(spark, data, FACILITIES), box)
-    located = _located(spark, data, placed, read_optional(spark, data, CORRECTIONS), country)
+    located = located_sites(spark, data, placed, read_optional(spark, data, CORRECTIONS), country)
     return geocoding.displacement(located, box, suspect_m)
 
 

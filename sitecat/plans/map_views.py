@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sitecat.defaults import CHOSEN_CITIES, CHOSEN_SPECIALIZATIONS, PULL_TIME
 from sitecat.functions.geo import SPAIN, Box
 from sitecat.operators import map_views, openings, selection
-from sitecat.plans.geocoding import combined_positions
+from sitecat.plans.geocoding import combined_positions, has_given_list, sheet_and_located
 from sitecat.plans.openings import read_available, read_published
 from sitecat.plans.sites import read_cleaned_sites
 from sitecat.sources.schemas import FACILITIES
@@ -21,7 +21,7 @@ def map_extent(
     spark: SparkSession, data: Data, *, box: Box = SPAIN, padding: float = map_views.VIEW_PADDING
 ) -> DataFrame:
     """Find the map's opening view: the padded bounds of the listed sites in the box."""
-    return map_views.extent(combined_positions(spark, data), box, padding)
+    return map_views.extent(combined_positions(spark, data, with_ids=False), box, padding)
 
 
 def colocated_sites(spark: SparkSession, data: Data) -> DataFrame:
@@ -36,7 +36,13 @@ def colocated_site_members(spark: SparkSession, data: Data) -> DataFrame:
 
 def sites_missing_from_map(spark: SparkSession, data: Data, *, now: datetime = PULL_TIME) -> DataFrame:
     """Find the sites that never reach the map, why, and how many openings vanish with them."""
-    unlisted = map_views.unlisted_sites(read_table(spark, data, FACILITIES), combined_positions(spark, data))
+    sites = read_table(spark, data, FACILITIES)
+    if has_given_list(spark, data):
+        unlisted = map_views.sites_not_on(combined_positions(spark, data), sites)
+    else:
+        sheet, located = sheet_and_located(spark, data)
+        names = located.dropna(subset="label").select("name").union(sheet.select("nombre_original"))
+        unlisted = map_views.unlisted_sites(sites, names)
     counted = openings.with_opening_counts(unlisted, read_available(spark, data, now), read_published(spark, data))
     lost = [F.col("total").alias("lost_shifts"), F.col("offers").alias("lost_offers")]
     return counted.select("id", "name", "reason", *lost)

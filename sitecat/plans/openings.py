@@ -13,10 +13,10 @@ from sitecat.sources.tables import Data, find_table, read_optional, read_table
 
 
 def read_available(spark: SparkSession, data: Data, now: datetime) -> DataFrame:
-    """The available ones of the shifts; without that table, those that were handed on as available, if any."""
+    """The available ones of the shifts; without that table, those handed on as available that have not begun."""
     if find_table(spark, data, SHIFTS):
         return openings.available_shifts(read_table(spark, data, SHIFTS), now)
-    return read_optional(spark, data, AVAILABLE_SHIFTS)
+    return openings.not_begun(read_optional(spark, data, AVAILABLE_SHIFTS), now)
 
 
 def read_published(spark: SparkSession, data: Data) -> DataFrame:

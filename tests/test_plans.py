@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from sitecat.plans import coordinates, geocoding, landing, map_views, openings, sites
+from sitecat.plans import coordinates, geocoding, landing, map_views, openings, sites, staffing
 from sitecat.sources import responses, site_files
 from sitecat.sources.schemas import SHIFTS
 from tests.support import plan_of
@@ -62,3 +62,17 @@ def test_the_optimizer_does_not_repeat_a_parse(spark, sample, job, parsers):
 
 def test_top_sites_are_limited_before_the_shuffle(spark, sample):
     assert re.search("WindowGroupLimit.*Partial", plan_of(openings.top_sites_per_city(spark, sample)))
+
+
+@pytest.mark.parametrize(
+    ("job", "exchanges"),
+    [(openings.site_opening_counts, 2), (map_views.map_extent, 9), (map_views.sites_missing_from_map, 12)],
+)
+def test_joins_on_unique_ids_add_no_shuffle_of_their_own(spark, sample, job, exchanges):
+    assert plan_of(job(spark, sample)).count("Exchange") == exchanges
+
+
+def test_written_and_stored_steps_are_not_worked_out_again(spark, sample):
+    assert "facilities.parquet" not in plan_of(sites.clean_sites(spark, sample))
+    assert "site_files.parquet" not in plan_of(sites.read_site_files(spark, sample))
+    assert "offers.parquet" not in plan_of(staffing.offer_pay_by_skill(spark, sample))
