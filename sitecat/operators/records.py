@@ -7,14 +7,14 @@ Records are meant for JSON, which has no NaN or infinity, so they hold null inst
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
 from sitecat.algorithms.ordering import number_rows
 from sitecat.errors import SettingError
 from sitecat.functions.numbers import finite_or_null, floor_div
-from sitecat.functions.text import NOT_GIVEN, id_text, or_default, shorten
+from sitecat.functions.text import NOT_GIVEN, id_text, null_if_empty, or_default, repair_text, shorten, split_list
 from sitecat.functions.times import LOCAL_ZONE, clock_text
 from sitecat.operators.lookups import with_brand
 from sitecat.operators.openings import OPENING_COUNTS, with_opening_counts
@@ -23,11 +23,7 @@ from sitecat.sources.schemas import AVAILABLE_SHIFTS, OFFERS
 PAGE_SIZE = 500
 DESCRIPTION_LENGTH = 100
 
-RECORD_SCHEMA = """
-    nombre_original string, id string, name string, city string, address string,
-    latitude double, longitude double, brand string,
-    shift_stats struct<total: bigint, enf: bigint, tcae: bigint, offers: bigint>,
-    pages bigint,
+_LISTS = """
     shifts array<struct<
         shift_id: string, start_time: string, finish_time: string, specialization: string,
         category: string, capacity: int>>,
@@ -36,6 +32,13 @@ RECORD_SCHEMA = """
         salary_min: double, salary_max: double, salary_period: string, start_date: string, status: string,
         job_description: string>>
 """
+RECORD_SCHEMA = f"""
+    nombre_original string, id string, name string, city string, address string,
+    latitude double, longitude double, brand string,
+    shift_stats struct<total: bigint, enf: bigint, tcae: bigint, offers: bigint>,
+    pages bigint, {_LISTS}
+"""
+PAGE_SCHEMA = f"id string, page_no bigint, {_LISTS}"
 
 
 def _numbered(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
@@ -44,19 +47,22 @@ def _numbered(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
     return number_rows(owned.withColumn("content", F.xxhash64(*shown)), ["facility_id"], ["id", "content"], "entry_no")
 
 
-def shift_entries(available: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each site's shifts in order of id, with local clock times and no null text."""
-    shown = [name for name in AVAILABLE_SHIFTS.columns if name not in ("facility_id", "id", "facility_name")]
-    return _numbered(available, shown).select(
-        "facility_id",
-        "entry_no",
+def shown_shift(zone: str = LOCAL_ZONE) -> list[Column]:
+    """A shift as it is displayed, with local clock times and no null text."""
+    return [
         id_text(F.col("id")).alias("shift_id"),
         clock_text(F.col("start_time_utc"), zone).alias("start_time"),
         clock_text(F.col("finish_time_utc"), zone).alias("finish_time"),
         F.coalesce("specialization_display_text", "specialization", F.lit("")).alias("specialization"),
         or_default("category", "").alias("category"),
-        "capacity",
-    )
+        F.col("capacity"),
+    ]
+
+
+def shift_entries(available: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Each site's shifts as they are displayed, in order of id."""
+    shown = [name for name in AVAILABLE_SHIFTS.columns if name not in ("facility_id", "id", "facility_name")]
+    return _numbered(available, shown).select("facility_id", "entry_no", *shown_shift(zone))
 
 
 def offer_entries(published: DataFrame) -> DataFrame:
@@ -78,6 +84,7 @@ def site_summaries(
         id_text(F.col("facility_id")).alias("id"),
         or_default("nombre_correcto", NOT_GIVEN).alias("name"),
         or_default("ciudad", NOT_GIVEN).alias("city"),
+        F.col("ciudad").alias("given_city"),
         or_default("direccion", NOT_GIVEN).alias("address"),
         finite_or_null(F.col("latitud_corregida")).alias("latitude"),
         finite_or_null(F.col("longitud_corregida")).alias("longitude"),
@@ -86,6 +93,17 @@ def site_summaries(
     return with_opening_counts(branded, available, published, site_id="facility_id")
 
 
+def markers(summaries: DataFrame, sites: DataFrame) -> DataFrame:
+    """The summaries that have a position, with the values that the map filters by and ``sites_here``."""
+    position = ["latitude", "longitude"]
+    placed = summaries.dropna(subset=position).withColumn("city", null_if_empty(repair_text(F.col("given_city"))))
+    items = F.sort_array(F.array_distinct(split_list(repair_text(F.col("specialization")))))
+    offered = sites.groupBy(F.col("id").alias("facility_id")).agg(F.max("specialization").alias("specialization"))
+    crowds = placed.groupBy(*position).agg(F.count("*").alias("sites_here"))
+    described = attach(attach(placed, offered, "facility_id"), crowds, position).withColumn("specializations", items)
+    return described.drop("facility_id", "given_city", "specialization")
+
+
 def entry_pages(shifts: DataFrame, offers: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Nest numbered entries into rows of (facility_id, page_no, shifts, offers), each list in order."""
     if page_size < 1:
@@ -112,5 +130,13 @@ def site_records(summaries: DataFrame, pages: DataFrame, page_size: int = PAGE_S
     return (
         attach(nested.drop(*OPENING_COUNTS), first_pages, "facility_id")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("shifts", "offers")})
-        .drop("facility_id")
+        .drop("facility_id", "given_city")
     )
+
+
+def record_pages(first_pages: DataFrame, further_pages: DataFrame) -> DataFrame:
+    """One row per record and ``page_no``: the site's summary with that page of its shifts and offers."""
+    summary = [name for name in first_pages.columns if name not in ("shifts", "offers")]
+    continued = first_pages.where(F.col("pages") > 1).select(*summary).join(further_pages, "id")
+    first = first_pages.select(*summary, F.lit(1).cast("bigint").alias("page_no"), "shifts", "offers")
+    return first.unionByName(continued)

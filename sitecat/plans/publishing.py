@@ -16,7 +16,7 @@ from sitecat.plans.openings import read_available, read_published
 from sitecat.reporting import report
 from sitecat.session import run_together
 from sitecat.sources.map_page import write_map_page
-from sitecat.sources.schemas import BRAND_KEYWORDS
+from sitecat.sources.schemas import BRAND_KEYWORDS, FACILITIES
 from sitecat.sources.storage import materialize, output_folder, short_lived_scratch, write_json
 from sitecat.sources.tables import Data, read_optional
 
@@ -64,13 +64,17 @@ def export_site_records(
     now: datetime = PULL_TIME,
     page_size: int = records.PAGE_SIZE,
 ) -> DataFrame:
-    """Write every listed site as a nested JSON record with its brand, counts, shifts and offers."""
+    """Write every listed site as a nested JSON record with its brand, counts, shifts and offers.
+
+    Returns one row per record and page, so that the rows of a site hold all its openings between them.
+    """
     folder = output_folder(spark, output)
     openings = read_available(spark, data, now), read_published(spark, data)
     keywords = read_optional(spark, data, BRAND_KEYWORDS)
     with short_lived_scratch(spark):
         write_records(combined_positions(spark, data), *openings, keywords, folder, page_size)
-    return read_records(spark, folder)
+    further = spark.read.schema(records.PAGE_SCHEMA).json(f"{folder}/{FURTHER_PAGES}", mode="FAILFAST")
+    return records.record_pages(read_records(spark, folder), further)
 
 
 def publish_map_page(
@@ -89,9 +93,23 @@ def publish_map_page(
     openings = read_available(spark, data, now), read_published(spark, data)
     keywords = read_optional(spark, data, BRAND_KEYWORDS)
     summaries = records.site_summaries(combined_positions(spark, data), *openings, keywords)
-    sites = materialize(summaries.drop("facility_id"), "sites")
-    markers = sites.dropna(subset=["latitude", "longitude"])
+    listed = materialize(summaries, "listed")
+    markers = materialize(records.markers(listed, read_optional(spark, data, FACILITIES)), "markers")
     view = extent(markers, box).first().asDict()
     drawn = write_map_page(markers, view, f"{output_folder(spark, output)}/public", logo_url)
-    report("publish_map_page", markers=drawn, without_position=sites.count() - drawn)
+    report("publish_map_page", markers=drawn, without_position=listed.count() - drawn)
     return markers
+
+
+def publish_map_filters(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: str | None = None,
+    now: datetime = PULL_TIME,
+    box: Box = SPAIN,
+    logo_url: str | None = None,
+) -> DataFrame:
+    """Publish the map, and return for each marker the values behind its filters, its brand and its count."""
+    markers = publish_map_page(spark, data, output=output, now=now, box=box, logo_url=logo_url)
+    return markers.select("nombre_original", "city", "specializations", "brand", "sites_here")

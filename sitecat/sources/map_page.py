@@ -1,13 +1,16 @@
 """Writing markers as a static web map that stays usable with any number of sites.
 
-A few markers are simply embedded in the page. More are sorted along a space-filling curve and written as
-JSON files of neighbouring markers. Each file is summarized by one entry, with its bounds and counts, and
-those entries are treated the same way until few enough remain to embed. The browser opens just the files
-in view, and shows the others as a bubble with their count.
+Markers are sorted along a space-filling curve and written as files of neighbours. Each file is summarized by
+one entry, with its bounds and counts, and those entries are treated the same way until few enough remain to
+embed. The browser opens just the files in view, and shows the others as a bubble with their count. A second
+tree of files holds the counts per city and set of specializations, from which the filters count the whole map.
+All files are scripts, which a page may load from disk as well as from a web host.
 """
 
 import json
 import math
+from collections.abc import Callable
+from functools import partial
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
@@ -16,29 +19,32 @@ from pyspark.sql import functions as F
 from sitecat.errors import MissingInputError
 from sitecat.functions.numbers import clamp
 from sitecat.operators.openings import ALL_SETTINGS
+from sitecat.session import run_together
 from sitecat.sources import storage
 
 ENTRIES_PER_FILE = 1_000
 
 _CURVE_BITS = 24
 _CONTENT_PLACEHOLDER = "MAP_CONTENT"
+# Only the delimited writer can choose its files' ending. JSON has no bare control characters, so nothing is quoted.
+_AS_SCRIPTS = {"extension": "mjs", "sep": "\x01", "quote": "\x02", "lineSep": "\n"}
 
 
 def write_map_page(markers: DataFrame, view: dict, path: str, logo_url: str | None = None) -> int:
     """Replace the folder at ``path`` with ``index.html`` and its data, and return the number of markers."""
     spark = markers.sparkSession
-    total = remaining = markers.count()
+    total = markers.count()
     if total == 0:
         raise MissingInputError("there is no site to put on the map")
-    # The page holds no filter logic: each entry says how many sites it shows under each of the settings.
+    # The page holds no logic for the check boxes: each entry says how many sites it shows under each setting.
     entries = markers.withColumn("visible", F.array(*[setting.shows().cast("bigint") for setting in ALL_SETTINGS]))
+    facets = storage.materialize(entries.groupBy("city", "specializations").agg(_visible_in_all()), "facets")
     with storage.replacing(spark, path) as staging:
-        level = 0
-        while remaining > ENTRIES_PER_FILE:
-            entries = storage.materialize(_write_level(entries, remaining, staging, level), "map-index")
-            remaining, level = entries.count(), level + 1
-        top = [json.loads(row[0]) for row in entries.select(F.to_json(F.struct("*"))).collect()]
-        page = _render({"view": view, "logoUrl": logo_url, "entries": top})
+        trees = {
+            "entries": partial(_write_tree, entries, staging, "markers", [_curve_position()], _bounds_and_counts),
+            "facets": partial(_write_tree, facets, staging, "facets", [], lambda level: [_visible_in_all()]),
+        }
+        page = _render({"view": view, "logoUrl": logo_url, **run_together(spark, trees)})
         storage.write_text(spark, f"{staging}/index.html", page)
     return total
 
@@ -57,28 +63,40 @@ def _curve_position() -> Column:
     return spread(cell("latitude", 90)) * 2 + spread(cell("longitude", 180))
 
 
-def _write_level(entries: DataFrame, count: int, root: str, level: int) -> DataFrame:
-    """Write entries in files of neighbours, and return one summary entry per file."""
-    spark = entries.sparkSession
-    folder = f"data/level-{level}"
-    # The second sort key lets a crowd on one position be divided among tasks and files.
-    order = [_curve_position(), F.xxhash64(*entries.columns)]
-    tasks = min(math.ceil(count / ENTRIES_PER_FILE), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    arranged = entries.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    arranged.write.option("maxRecordsPerFile", ENTRIES_PER_FILE).json(f"{root}/{folder}")
-
-    written = spark.read.schema(entries.schema).json(f"{root}/{folder}")
+def _write_tree(
+    entries: DataFrame, root: str, name: str, order: list[Column], summary: Callable[[int], list[Column]]
+) -> list[dict]:
+    """Write entries as files, and the files' summaries likewise, and return the last few summaries."""
+    spark, level, count = entries.sparkSession, 0, entries.count()
+    while level == 0 or count > ENTRIES_PER_FILE:
+        folder = f"data/{name}-{level}"
+        # The last sort key lets a crowd on one position be divided among tasks and files.
+        keys = [*order, F.xxhash64(*entries.columns)]
+        tasks = min(math.ceil(count / ENTRIES_PER_FILE), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        arranged = entries.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+        calls = arranged.select(F.format_string("receive(%s);", F.to_json(F.struct("*"))))
+        calls.write.option("maxRecordsPerFile", ENTRIES_PER_FILE).options(**_AS_SCRIPTS).csv(f"{root}/{folder}")
+        entry = F.from_json(F.regexp_extract("value", r"(?s)\((.*)\);", 1), entries.schema).alias("entry")
+        file = F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("holder")
+        written = spark.read.text(f"{root}/{folder}").select(file, entry).select("holder", "entry.*")
+        summaries = written.groupBy(F.col("holder").alias("file")).agg(*summary(level))
+        entries = storage.materialize(summaries, "map-index")
+        level, count = level + 1, entries.count()
+    return [json.loads(row[0]) for row in entries.select(F.to_json(F.struct("*"))).collect()]
+
+
+def _visible_in_all() -> Column:
+    return F.array(*[F.sum(F.col("visible")[nth]) for nth in range(len(ALL_SETTINGS))]).alias("visible")
+
+
+def _bounds_and_counts(level: int) -> list[Column]:
     edges = {"south": "latitude", "north": "latitude", "west": "longitude", "east": "longitude"}
     bounds = [
         (F.min if edge in ("south", "west") else F.max)(edge if level else axis).alias(edge)
         for edge, axis in edges.items()
     ]
-    visible = F.array(*[F.sum(F.col("visible")[nth]) for nth in range(len(ALL_SETTINGS))])
-    return written.groupBy(F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("file")).agg(
-        *[F.percentile_approx(axis, 0.5).alias(axis) for axis in ("latitude", "longitude")],
-        *bounds,
-        visible.alias("visible"),
-    )
+    middle = [F.percentile_approx(axis, 0.5).alias(axis) for axis in ("latitude", "longitude")]
+    return [*middle, *bounds, _visible_in_all()]
 
 
 def _render(content: dict) -> str:
