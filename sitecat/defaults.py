@@ -5,6 +5,8 @@ from datetime import UTC, datetime
 # The instant at which the sample tables were pulled. Library calls default to it so that their results
 # are reproducible; the command line passes the clock instead.
 PULL_TIME = datetime(2025, 3, 1, 7, tzinfo=UTC)
+# The end of the two weeks of changes that follow that pull.
+FEED_END = datetime(2025, 3, 15, 7, tzinfo=UTC)
 
 # The last full month before that pull. Models learn from what came earlier and are measured on it.
 HOLDOUT_START = datetime(2025, 2, 1, tzinfo=UTC)

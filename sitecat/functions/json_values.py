@@ -29,6 +29,10 @@ _STRING_MARK = "'"
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 # Everything up to the next string that is not a key, and that string after its opening quote.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
+# A number with a fraction or exponent and more digits than a double holds, and everything before it.
+_DECIMAL = r"(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+(?:[,\]}]|\z))"
+_LONG_DECIMAL = "-?(?=[0-9.]{16})" + _DECIMAL
+_NEXT_LONG_DECIMAL = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING}|(?!{_LONG_DECIMAL})[0-9.eE+-]++)*+)({_LONG_DECIMAL})'
 _INTEGER = r"\A-?(0|[1-9][0-9]*+)\z"
 _NUMBER = rf"\A{_STRING_MARK}?(-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?)\z"
 
@@ -58,7 +62,9 @@ def parse_json(text: Column, schema: str) -> Column:
 
 def parse_tokens(text: Column, schema: str) -> Column:
     """Like ``parse_json``, but wherever the schema has a string, the result has a token."""
-    return parse_json(F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2"), schema)
+    marked = F.regexp_replace(text, _NEXT_STRING_VALUE, f"$1{_STRING_MARK}$2")
+    # The parser would round a long decimal on its way to a token. In quotes, its text comes through as it is.
+    return parse_json(F.regexp_replace(marked, _NEXT_LONG_DECIMAL, '$1"$2"'), schema)
 
 
 def member(token: Column, path: str) -> Column:
@@ -70,6 +76,12 @@ def as_string(token: Column) -> Column:
     return F.when(token.startswith(_STRING_MARK), F.substr(token, F.lit(2)))
 
 
+def as_text(token: Column) -> Column:
+    """A string's own text, or the JSON text of any other value."""
+    marked = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+)(?:("){_STRING_MARK}({_REST_OF_STRING})|"([^"]*+)")'
+    return F.coalesce(as_string(token), F.regexp_replace(token, marked, "$1$2$3$4"))
+
+
 def as_digits(token: Column) -> Column:
     """A JSON integer of any size as decimal text."""
     return F.when(token.rlike(_INTEGER), token)

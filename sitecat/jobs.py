@@ -31,7 +31,9 @@ JOBS = {
         landing.ingest_shifts,
         landing.ingest_offers,
         landing.localize_shift_times,
+        landing.diff_site_pulls,
         landing.land_extracts,
+        landing.land_extra_fields,
         landing.export_available_shifts,
         landing.export_published_offers,
         catalog.flatten_question_cards,
@@ -57,6 +59,8 @@ JOBS = {
         coordinates.resolve_rename_chains,
         geocoding.combine_corrections,
         geocoding.geocode_problem_sites,
+        geocoding.repair_site_positions,
+        geocoding.extend_city_lookup,
         geocoding.geocode_requests,
         geocoding.parse_geocoder_responses,
         geocoding.geocode_sites,
@@ -72,6 +76,7 @@ JOBS = {
         openings.top_sites_per_city,
         publishing.export_site_records,
         publishing.publish_map_page,
+        publishing.publish_map_filters,
         map_views.map_extent,
         map_views.colocated_sites,
         map_views.colocated_site_members,
@@ -96,6 +101,7 @@ JOBS = {
         changes.upsert_sites,
         changes.upsert_shifts,
         changes.refresh_opening_counts,
+        changes.refresh_site_records,
         changes.site_location_history,
         changes.regeocode_changed_sites,
         predictions.predict_site_type,

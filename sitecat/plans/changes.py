@@ -4,14 +4,23 @@ The first run on an output folder starts from the pulled table; later runs merge
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitecat.defaults import PULL_TIME
+from sitecat.defaults import FEED_END, PULL_TIME
 from sitecat.operators.changes import location_history
+from sitecat.operators.corrections import combine
 from sitecat.operators.current_state import CurrentRows, OpenShiftCounts
+from sitecat.operators.differences import record_differences
 from sitecat.operators.geocoding import COUNTRY, changed_requests
+from sitecat.operators.openings import available_shifts
+from sitecat.plans.geocoding import located_sites
+from sitecat.plans.openings import read_published
+from sitecat.plans.publishing import write_records
+from sitecat.session import run_together
 from sitecat.sources.schemas import (
+    BRAND_KEYWORDS,
     CORRECTIONS,
     FACILITIES,
     FACILITY_CHANGES,
@@ -19,7 +28,7 @@ from sitecat.sources.schemas import (
     SHIFT_CHANGES,
     SHIFTS,
 )
-from sitecat.sources.storage import output_folder, write_parquet
+from sitecat.sources.storage import exists, materialize, output_folder, replacing, write_parquet
 from sitecat.sources.tables import Data, read_optional, read_table
 
 
@@ -44,13 +53,53 @@ def upsert_shifts(spark: SparkSession, data: Data, *, output: str | None = None)
 def refresh_opening_counts(
     spark: SparkSession, data: Data, *, output: str | None = None, now: datetime = PULL_TIME
 ) -> DataFrame:
-    """Update the stored shift counts from shift changes, and name the sites whose markers must be redrawn."""
+    """Bring the stored shift counts up to the changes and to now, and name the sites whose markers must be redrawn."""
     counts = OpenShiftCounts(spark, output_folder(spark, output), now)
     if counts.is_new():
         counts.start_from(read_table(spark, data, SHIFTS))
     return counts.apply(read_table(spark, data, SHIFT_CHANGES))
 
 
+def refresh_site_records(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: str | None = None,
+    now: datetime = FEED_END,
+    pulled_at: datetime = PULL_TIME,
+    country: str = COUNTRY,
+) -> DataFrame:
+    """Merge site and shift changes, write the records as they stand at now, and name those that differ.
+
+    A first run compares with the pulled tables as of ``pulled_at``, any other with the last finished run.
+    """
+    folder, sheet = output_folder(spark, output), read_optional(spark, data, CORRECTIONS)
+
+    def state_in(path: str) -> tuple[DataFrame, DataFrame]:
+        return spark.read.parquet(f"{path}/listed"), spark.read.parquet(f"{path}/available")
+
+    def write_state(path: str, sites: DataFrame, available: DataFrame) -> None:
+        listed = combine(sheet, located_sites(spark, data, sites, sheet, country), sites)
+        tables = {"listed": listed, "available": available}
+        run_together(spark, {name: partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items()})
+
+    def note_first_state() -> None:
+        if not exists(spark, recorded):
+            pulled = available_shifts(read_table(spark, data, SHIFTS), pulled_at).distinct()
+            with replacing(spark, recorded) as staging:
+                write_state(staging, read_table(spark, data, FACILITIES), pulled)
+
+    recorded = f"{folder}/_recorded_state"
+    merges = {job.__name__: partial(job, spark, data, output=folder) for job in (upsert_sites, upsert_shifts)}
+    sites, shifts, _ = run_together(spark, merges | {"before": note_first_state}).values()
+    # The new state counts only once the records are written, so a stopped run reports its differences again.
+    with replacing(spark, recorded) as staging:
+        write_state(staging, sites, available_shifts(shifts, now))
+        after = state_in(staging)
+        write_records(*after, read_published(spark, data), read_optional(spark, data, BRAND_KEYWORDS), folder)
+        return materialize(record_differences(state_in(recorded), after), "differences")
+
+
 def site_location_history(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Write every address and position each site has had, with the period in which it held."""
     history = location_history(read_table(spark, data, FACILITIES), read_table(spark, data, FACILITY_CHANGES))
