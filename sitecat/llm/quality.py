@@ -65,7 +65,8 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     if not (0.5 <= rules.support < 1 and 0 < rules.tail < 1 and rules.group_by):
         raise SettingError("the support must be from a half to below 1, the tail a probability, and groups named")
     depths = range(len(rules.group_by), 0, -1)
-    groups = F.array(*[F.to_json(F.array(*[F.col(name).cast("string") for name in rules.group_by[:depth]])) for depth in depths])
+    labels = [F.col(name).cast("string") for name in rules.group_by]
+    groups = F.array(*[F.to_json(F.array(*labels[:depth])) for depth in depths])
     texts = docs.select(*row_key(*rules.group_by), "doc_id", groups.alias("groups"), whole_text().alias("text"))
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     fails = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)

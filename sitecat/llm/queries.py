@@ -39,7 +39,9 @@ def repeated_passages(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def stored_tokens(spark: SparkSession, data: Data, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data: Data, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write the corpus as plane-compressed token ids to ``tokens``, and report each document as read back."""
     encoding = load_encoding(spark, vocabulary_path("word_bpe_49k.json", tokenizers), end_id=2, by_word=True)
     folder = f"{output_folder(spark, output)}/tokens"
@@ -93,16 +95,16 @@ def near_duplicates(spark: SparkSession, data: Data) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data: Data) -> DataFrame:
     """Every document's statistics, and whether it is usual enough for its language and source to be kept."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(read_table(spark, data, DOCUMENTS)).select("doc_id", *counts, "base_failed", "kept", "distance")
+    verdicts = judge_quality(read_table(spark, data, DOCUMENTS))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def toxicity_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every document's toxicity, and whether its label was held out so that the score can be judged by it."""
     scored = score_toxicity(read_table(spark, data, DOCUMENTS), toxicity_model(spark, data))
     score = F.col("toxicity")
-    return scored.select(
-        "doc_id", _is_held_out().alias("held_out"), score.alias("score"), (score >= THRESHOLD).cast("int").alias("predicted")
-    )
+    predicted = (score >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"), predicted)
 
 
 def packed_sequences(spark: SparkSession, data: Data, tokenizers: str | None = None) -> DataFrame:

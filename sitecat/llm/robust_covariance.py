@@ -80,7 +80,9 @@ def _start(points: DataFrame, resolution: Sequence[float], min_rows: int) -> Dat
     )
 
 
-def _concentrate(points: DataFrame, models: DataFrame, resolution: Sequence[float], support: float, size: int) -> DataFrame:
+def _concentrate(
+    points: DataFrame, models: DataFrame, resolution: Sequence[float], support: float, size: int
+) -> DataFrame:
     x, pairs = F.col("x"), _pairs(size)
     distance = squared_distance(x, F.col("center"), F.col("precision"), size)
     moments = {f"m{i}": x[i] for i in range(size)} | {f"m{i}_{j}": x[i] * x[j] for i, j in pairs}

@@ -58,7 +58,8 @@ class Rule(NamedTuple):
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered; empty if there is none."""
-    return F.translate(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
+    host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
+    return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
 def path_of(url: Column) -> Column:
@@ -88,7 +89,8 @@ def filter_urls(
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise SettingError(f"a rule's verdict is {ALLOW} or {BLOCK}")
     url = F.col("url").cast("string")
-    seen = outcomes.select(url, F.col("is_bad").cast("boolean")).unionByName(pages.select(url), allowMissingColumns=True)
+    labelled = outcomes.select(url, F.col("is_bad").cast("boolean"))
+    seen = labelled.unionByName(pages.select(url), allowMissingColumns=True)
     known = unused_name(pages, "reputation")
     reputation = host_reputation(seen, credibility, suffixes)
     reputation = store(reputation.select("host", F.struct("bad_rate", "bad_rate_bound").alias(known)), "reputation")
@@ -176,7 +178,9 @@ def _worth(strength: float) -> Column:
 def _fitting_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     """The ``name`` and ``verdict`` of the longest rule that fits, or null."""
     ordered = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    listed = [record(name=at + under, verdict=verdict, host=f".{at.lower()}", path=under) for verdict, at, under in ordered]
+    listed = [
+        record(name=at + under, verdict=verdict, host=f".{at.lower()}", path=under) for verdict, at, under in ordered
+    ]
     table = F.array(*listed).cast("array<struct<name:string,verdict:string,host:string,path:string>>")
 
     def first_fit(dotted: Column) -> Column:

@@ -95,7 +95,8 @@ def _shards(distinct: DataFrame, max_distance: int) -> DataFrame:
             .otherwise(_by_masks(F.col("shard"), F.col("masks")))
         )
         routed = attach(members, _splits(members, crowded, max_distance), "shard")
-        level = store(routed.select(fingerprint, F.explode(children).alias("shard"), is_settled.alias("done")), "shards")
+        level = routed.select(fingerprint, F.explode(children).alias("shard"), is_settled.alias("done"))
+        level = store(level, "shards")
         settled.append(level.where("done").drop("done"))
         members = level.where(~F.col("done")).drop("done")
     return reduce(DataFrame.unionByName, settled, members)
@@ -142,7 +143,7 @@ def _splits(members: DataFrame, crowded: DataFrame, max_distance: int) -> DataFr
 
 def _dealt_bits(bits: Column, hands: int) -> Column:
     """The set bits dealt in turn into so many masks."""
-    singles = F.transform(F.sequence(F.lit(0), F.lit(_BITS - 1)), lambda bit: F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    singles = F.array(*[F.shiftleft(F.lit(1).cast("bigint"), bit) for bit in range(_BITS)])
     present = F.filter(singles, lambda single: bits.bitwiseAND(single) != 0)
 
     def mask(hand: Column) -> Column:
