@@ -89,7 +89,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts, each followed by the end id, and the offsets that delimit the texts."""
         data, offsets = as_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self._encoding.by_word else np.unique(offsets)
+        cuts = word_cuts(data, offsets) if self._encoding.by_word else np.unique(offsets)
         words = as_binaries(data, cuts).dictionary_encode()
         encoded = self._look_up(words.dictionary).take(words.indices)
         bounds = offsets_of(encoded.value_lengths().to_numpy())[np.searchsorted(cuts, offsets)]
@@ -100,10 +100,7 @@ class Encoder:
         """The ids of distinct words, from the memo where it has them."""
         memo = self._encoding.memo.value
         known_words, known_ids = memo or (pa.array([], pa.binary()), pa.array([], _ID_LISTS))
-        wanted_as = pc.index_in(known_words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_as >= 0)
-        places = np.full(len(words), -1)
-        places[wanted_as[known]] = known
+        places = places_among(known_words, words)
         new = np.flatnonzero(places < 0)
         order, encoded = self._tokenize_new(words.take(new).cast(pa.string()))
         places[new[order]] = len(known_words) + np.arange(len(new))
@@ -116,8 +113,7 @@ class Encoder:
 
     def _tokenize_new(self, words: pa.Array) -> tuple[np.ndarray, list[pa.Array]]:
         """The order in which the words were encoded, and their ids in that order."""
-        is_plain = pc.match_substring_regex(words, rf"\A ?[{_LATIN_LETTERS}]+\z").to_numpy(zero_copy_only=False)
-        is_plain = is_plain & self._encoding.by_word
+        is_plain = are_plain(words) & self._encoding.by_word
         texts = words.to_numpy(zero_copy_only=False)
         others, plain = (batched(texts[chosen].tolist(), 256) for chosen in (~is_plain, is_plain))
         return np.argsort(is_plain, kind="stable"), [*map(self._tokenize, others), *map(self._tokenize_plain, plain)]
@@ -138,7 +134,21 @@ class Encoder:
         return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
 
-def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def places_among(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """Where each of the distinct words stands among the known ones, or -1. The few are hashed, the many probe."""
+    wanted_as = pc.index_in(known, words).fill_null(-1).to_numpy()
+    found = np.flatnonzero(wanted_as >= 0)
+    places = np.full(len(words), -1)
+    places[wanted_as[found]] = found
+    return places
+
+
+def are_plain(words: pa.Array) -> np.ndarray:
+    """Which strings are Latin letters alone, perhaps after one space."""
+    return pc.match_substring_regex(words, rf"\A ?[{_LATIN_LETTERS}]+\z").to_numpy(zero_copy_only=False)
+
+
+def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts and the places within them that no token spans."""
     # White space and the commonest punctuation all lie below the digits and letters.
     places = np.flatnonzero(data[1:-1] <= ord("/"))
