@@ -1,21 +1,21 @@
 """Scoring documents for toxicity after their disguised words have been restored.
 
-One insult makes a document toxic however long it is, so the classifier is a noisy-or: every term that a text
-has, a word or the stem it begins with, offends with its own probability, and the score is the probability that
-at least one does. The terms are learned from labels. There is no built-in word list.
+Labels tell which terms, words or the stems they begin with, are offensive; there is no built-in word list. Each
+distinct word of a text adds the evidence of its strongest term. A logistic model turns that sum into a
+probability, allowing for the text's length, since a long text meets a doubtful word by chance.
 """
 
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach, spread
@@ -30,17 +30,18 @@ PRIOR_ODDS = 5e-4
 PURITY = 0.97
 # Offensive words are the ones that get disguised, so they add this share to the language model's counts.
 OFFENSIVE_SHARE = 0.25
+_SHORT_TEXT_WORDS = 100
 _BANDS = 8
-_ITERATIONS = 100
+_NEWTON_STEPS = 30
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character counts that restore a text, each term's probability of offending, and that of no term."""
+    """The character counts that restore a text, each offensive term's evidence, and the logistic coefficients."""
 
     grams: Mapping[str, float]
     terms: Mapping[str, float]
-    background: float
+    coefficients: tuple[float, ...] = (-5.0, 0.0, 0.0)
 
 
 def train_toxicity(
@@ -50,30 +51,30 @@ def train_toxicity(
 
     The classifier sees at most ``max_examples`` labelled ids, chosen by a hash, and weighs the ``max_terms``
     terms that are most clearly offensive. Null labels and ids are ignored. An id or a text with several labels
-    is toxic if any says so. Exact and near copies count once. Without both kinds of label no term is learned,
-    and every text scores below the threshold.
+    is toxic if any says so. Exact and near copies count once. If the labels show no term to be offensive,
+    every text scores below the threshold.
     """
     grams = count_character_grams(docs)
     examples = _examples(docs, labels, grams, max_examples)
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if not 0 < toxic < total:
-        return ToxicityModel(grams, {}, 1 / (total + 10))
-    candidates = _candidates(examples, toxic / total, max_terms)
-    numbered = [(row["term"], number) for number, row in enumerate(candidates)]
-    numbers = docs.sparkSession.createDataFrame(numbered, "term string, number int")
-    uses = examples.where("toxic").select("example", F.explode("terms").alias("term"))
-    # At most ``max_terms`` rows are broadcast, and at most that many numbers collected per toxic example.
-    found = uses.join(F.broadcast(numbers), "term").groupBy("example").agg(F.sort_array(F.collect_list("number")))
-    seen, belief = (np.array([row[name] for row in candidates], np.float64) for name in ("seen", "belief"))
-    weights, background = _fit_noisy_or([terms for _, terms in sorted(found.collect())], seen, belief, toxic, total)
-    terms = {row["term"]: weight for row, weight in zip(candidates, weights.tolist(), strict=True)}
-    return ToxicityModel(_favouring(terms, grams), terms, background)
+    terms = _offensive_terms(examples, toxic / total, max_terms) if 0 < toxic < total else {}
+    if not terms:
+        return ToxicityModel(grams, terms)
+    features = _features(terms)
+
+    def measure(batches: Batches) -> Batches:
+        for batch in batches:
+            found = pa.array(map(features, batch["restored"].to_pylist()), pa.list_(pa.float64()))
+            yield pa.record_batch([found, batch["toxic"]], ["features", "toxic"])
+
+    rows = map_batches(examples.select("restored", "toxic"), measure, "features array<double>, toxic boolean")
+    return ToxicityModel(_favouring(terms, grams), terms, _fit_logistic(*map(np.array, zip(*sorted(rows.collect())))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity``, from 0 to 1. It depends on the whole text and on nothing else.
 
-    A null or empty text scores the model's background rate. Repeated rows stay and score alike, whatever
+    A null or empty text scores like one harmless word. Repeated rows stay and score alike, whatever
     their ids. A column named ``toxicity`` is replaced, others are kept. An empty frame stays empty.
     """
     return docs.withColumn("toxicity", _score(docs, model))
@@ -96,27 +97,37 @@ def terms_of(words: set[str]) -> set[str]:
     return words.union(*[{word[:length] + "-" for word in words if len(word) >= length} for length in STEM_LENGTHS])
 
 
+def _features(terms: Mapping[str, float]) -> Callable[[str], list[float]]:
+    """A function from a restored text to a constant, its words' evidence, and its length beyond a short text."""
+    evidence, shortest = dict(terms), min(STEM_LENGTHS)
+    beginnings = {term[:shortest] for term in terms}
+
+    def features(restored: str) -> list[float]:
+        words = words_in(restored)
+        suspects = (terms_of({word}) for word in words if word[:shortest] in beginnings)
+        total = math.fsum(max(evidence.get(term, 0) for term in own) for own in suspects)
+        return [1.0, total, math.log(max(len(words) / _SHORT_TEXT_WORDS, 1))]
+
+    return features
+
+
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(dict(model.grams))
-    weights, background, shortest = dict(model.terms), model.background, min(STEM_LENGTHS)
-    beginnings = {term[:shortest] for term in weights}
-
-    def score(restored: str) -> float:
-        terms = terms_of({word for word in words_in(restored) if word[:shortest] in beginnings})
-        return 1 - (1 - background) * math.prod(1 - weights.get(term, 0) for term in sorted(terms))
+    features, coefficients = _features(model.terms), np.array(model.coefficients)
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         restorer = Restorer(shared.value)
         for texts in batches:
-            yield pa.array([score(restorer.restore(text)) for text in texts.to_pylist()], pa.float64())
+            rows = np.reshape([features(restorer.restore(text)) for text in texts.to_pylist()], (-1, 3))
+            yield pa.array(_probability((rows * coefficients).sum(axis=1)))
 
     bound_batches(docs.sparkSession)
     return toxicity(decodable_text())
 
 
 def _examples(docs: DataFrame, labels: DataFrame, grams: Mapping[str, int], max_examples: int) -> DataFrame:
-    """Per text of the sample that is no near copy of another: ``example``, ``toxic`` and its ``terms``."""
+    """Per text of the sample that is no near copy of another: ``toxic``, the ``restored`` text and its ``terms``."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
@@ -132,9 +143,10 @@ def _examples(docs: DataFrame, labels: DataFrame, grams: Mapping[str, int], max_
                 restored = list(map(restorer.restore, rows["text"].to_pylist()))
                 terms = pa.array([list(terms_of(words_in(text))) for text in restored], pa.list_(pa.string()))
                 bands = pa.array(map(_bands, restored), pa.list_(pa.int64()))
-                yield rows.drop_columns("text").append_column("terms", terms).append_column("bands", bands)
+                columns = [rows["toxic"], rows["example"], pa.array(restored, pa.string()), terms, bands]
+                yield pa.record_batch(columns, ["toxic", "example", "restored", "terms", "bands"])
 
-    schema = "toxic boolean, example long, terms array<string>, bands array<long>"
+    schema = "toxic boolean, example long, restored string, terms array<string>, bands array<long>"
     examples = store(map_batches(spread(distinct, "example"), list_terms, schema), "examples")
     # Near copies would pass for independent evidence against every rare word that they share.
     banded = examples.select("toxic", "example", F.explode("bands").alias("band"))
@@ -151,34 +163,32 @@ def _bands(text: str) -> np.ndarray:
     return (shingles * multipliers).min(axis=1).reshape(_BANDS, 2).sum(axis=1).view(np.int64)
 
 
-def _candidates(examples: DataFrame, base_rate: float, max_terms: int) -> list[Row]:
-    """Terms with the number of examples they were ``seen`` in, and the ``belief`` that they are offensive."""
+def _offensive_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
+    """Each term's evidence: how much likelier toxic texts are to have it, times the belief that it is offensive."""
     uses = examples.select("toxic", F.explode("terms").alias("term"))
     counts = uses.groupBy("term").agg(F.count("*").alias("seen"), F.count_if("toxic").alias("toxic"))
     toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
     evidence = toxic * math.log(PURITY / base_rate) + clean * math.log((1 - PURITY) / (1 - base_rate))
     log_odds = evidence + math.log(PRIOR_ODDS)
     likely = counts.where((log_odds > -2) & (toxic > clean)).orderBy(log_odds.desc(), "term").limit(max_terms)
-    return likely.select("term", "seen", (1 / (1 + F.exp(-log_odds))).alias("belief")).collect()
+    lift = F.log((toxic / base_rate + 1) / (clean / (1 - base_rate) + 1))
+    return dict(likely.select("term", lift / (1 + F.exp(-log_odds))).collect())
 
 
-def _fit_noisy_or(
-    uses: list[list[int]], seen: np.ndarray, belief: np.ndarray, toxic: int, total: int
-) -> tuple[np.ndarray, float]:
-    """Expectation maximization, given the terms of each toxic example. No weight exceeds its term's belief.
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
 
-    A toxic example credits its terms in proportion to their weights, so a stem that also occurs in clean
-    texts keeps only what the whole words leave unexplained.
-    """
-    terms = np.array([term for example in uses for term in example], np.int64)
-    examples = np.repeat(np.arange(len(uses)), np.array(list(map(len, uses)), np.int64))
-    weights, background = PURITY * belief, toxic / total
-    for _ in range(_ITERATIONS):
-        offending = 1 - (1 - background) * np.exp(np.bincount(examples, np.log1p(-weights[terms]), toxic))
-        credit = np.bincount(terms, weights[terms] / offending[examples], len(seen))
-        weights = np.minimum((credit + PURITY / 2) / (seen + 1 / 2), PURITY * belief)
-        background = (float((background / offending).sum()) + 1) / (total + 10)
-    return weights, background
+
+def _fit_logistic(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ...]:
+    """Newton's method, with a ridge that keeps the coefficients finite where the examples separate."""
+    ridge, coefficients = np.diag([0.01, 1.0, 1.0]), np.zeros(3)
+    for _ in range(_NEWTON_STEPS):
+        predicted = _probability(features @ coefficients)
+        curvature = features.T * predicted * (1 - predicted) @ features + ridge
+        coefficients += np.linalg.solve(curvature, features.T @ (is_toxic - predicted) - ridge @ coefficients)
+    intercept, per_evidence, per_length = coefficients.tolist()
+    # Length may discount evidence, but must never stand in for it.
+    return intercept, per_evidence, min(per_length, 0.0)
 
 
 def _favouring(terms: Mapping[str, float], grams: Mapping[str, int]) -> dict[str, float]:

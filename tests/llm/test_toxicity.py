@@ -73,7 +73,8 @@ def test_odd_rows_clashing_columns_and_an_empty_frame(spark, model):
     docs = as_frame(spark, odd_documents(), clashing=True)
     scored = records(score_toxicity(docs, model))
     assert len(scored) == len(odd_documents())
-    assert all(row["toxicity"] == pytest.approx(model.background) for row in scored if not row["text"])
+    (harmless,) = {row["toxicity"] for row in scored if row["text"] in (None, "", "one")}
+    assert 0 < harmless < THRESHOLD
     assert_rows(drop_toxic(docs, model), docs)
     assert score_toxicity(as_frame(spark, []), model).isEmpty()
 
@@ -83,4 +84,4 @@ def test_labels_that_teach_nothing_flag_nothing(spark, toxic):
     docs = as_frame(spark, numbered(["one text", "another"][: len(toxic)]))
     labels = frame(spark, LABELS, [{"doc_id": number, "toxic": label} for number, label in enumerate(toxic)])
     learned = train_toxicity(docs, labels)
-    assert learned.terms == {} and learned.background < THRESHOLD
+    assert learned.terms == {} and drop_toxic(docs, learned).count() == len(toxic)
