@@ -1,40 +1,44 @@
 """Byte-level byte-pair encoding and decoding as Spark expressions.
 
-A task splits a few megabytes of text into words and hands Spark one row with the distinct ones. Higher-order
-functions fold the ranked merges over each word's bytes, then spread the ids back over the documents. Nothing
-is shuffled, and the only table that travels is the vocabulary, as a literal of fixed size.
+Higher-order functions fold the ranked merges over the bytes of distinct words, looking ranks up in a literal.
+The corpus's commonest words are folded once, and a bounded table of them goes to every task. A task then
+splits a few megabytes of text at a time and hands Spark one row with its distinct words, where the rare ones
+are folded and all ids are spread back over the documents. Neither texts nor ids are shuffled.
 """
 
 import heapq
 import json
 import zlib
 from base64 import b64decode, b64encode
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from itertools import count
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sitecat.algorithms.joins import spread
 from sitecat.errors import SettingError
 from sitecat.functions.columns import bind, record
 from sitecat.llm.documents import decodable_text
-from sitecat.llm.execution import Batches, map_batches, offsets_of
+from sitecat.llm.execution import Batches, as_binaries, as_bytes, map_batches, offsets_of, store
+from sitecat.llm.tokenizing import are_plain, places_among, word_cuts
 
 Ranks = Mapping[bytes, int]
 
 # How the public byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The fold copies a word's parts at every merge. Longer words get the same merges from a heap instead.
-LONGEST_FOLDED = 255
-# A part of a word is one number: its start, plus this times the rank of merging it with the next part.
-_RANK = LONGEST_FOLDED + 1
-_NO_MERGE = 2**31 // _RANK - 1
-_BUNDLE = "words array<binary>, merged array<array<int>>, documents array<struct<doc_id:long,words:array<int>>>"
+# The fold passes over a whole word at every merge. Longer words get the same merges from a heap instead.
+LONGEST_FOLDED = 128
+_NO_MERGE = 2**31 - 1
+_LONGEST_COMMON = 32
+_WORDS_PER_ROW = 10_000
+_IDS = pa.list_(pa.int32())
+_BUNDLE = "words array<binary>, known array<array<int>>, documents array<struct<doc_id:long,words:array<int>>>"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -43,25 +47,22 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {b64decode(piece): int(rank) for piece, rank in lines}
 
 
-def encode_documents(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, max_common_words: int = 1_000_000
+) -> DataFrame:
     """One row per input row: ``doc_id`` and ``ids``, the tokens of its text, without special ones.
 
     Each match of ``pattern`` is a word. A word that is a piece is one token. In any other, the neighbours
     whose joined bytes have the lowest rank are merged, the leftmost of ties, until none can be.
+    ``max_common_words`` bounds the table that is broadcast; it affects only the speed.
 
     A null or empty text has no ids. Texts and words of any length are encoded whole. Null and repeated ids
     and repeated rows pass through. Other columns are ignored. An empty frame gives an empty one.
     """
-    if any(bytes([value]) not in ranks for value in range(256)) or max(ranks.values()) >= _NO_MERGE:
-        raise SettingError(f"a vocabulary needs all 256 single bytes, and ranks below {_NO_MERGE}")
+    if any(bytes([value]) not in ranks for value in range(256)):
+        raise SettingError("a byte-level vocabulary needs all 256 single bytes")
     texts = docs.select(F.col("doc_id").cast("bigint"), decodable_text().alias("text"))
 
-    def encode_words(rank_map: Column) -> Column:
-        def rank_of(piece: Column) -> Column:
-            return F.get(rank_map, (F.crc32(piece) % len(ranks)).cast("int"))[piece]
-
-        return F.zip_with("words", "merged", lambda word, merged: F.coalesce(merged, _fold_merges(word, rank_of)))
-
     def spread_out(encoded: Column) -> Column:
         def ids_of(document: Column) -> Column:
             ids = F.flatten(F.transform(document["words"], lambda word: F.get(encoded, word)))
@@ -69,7 +70,9 @@ def encode_documents(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN
 
         return F.transform("documents", ids_of)
 
-    return _bundles(texts, ranks, pattern).select(F.inline(bind(bind(_rank_map(ranks), encode_words), spread_out)))
+    encoded = _encoded_words(ranks)
+    common = _common_words(texts, pattern, max_common_words, encoded)
+    return _bundles(texts, ranks, pattern, common).select(F.inline(bind(encoded, spread_out)))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -86,76 +89,127 @@ def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
     Only strings can be joined in one go. Spark joins their bytes without asking that they be valid text.
     """
     table = F.from_json(F.lit(json.dumps([b64encode(piece).decode() for piece in pieces])), "array<binary>")
-    joined = bind(table.cast("array<string>"), lambda texts: F.array_join(F.transform(ids, lambda one: F.get(texts, one)), ""))
-    return joined.cast("binary")
 
+    def joined(texts: Column) -> Column:
+        return F.array_join(F.transform(ids, lambda one: F.get(texts, one)), "")
 
-def _rank_map(ranks: Ranks) -> Column:
-    """The literal map from piece to rank. Spark searches a map entry by entry, so it is cut up by checksum."""
+    return bind(table.cast("array<string>"), joined).cast("binary")
+
+
+def _encoded_words(ranks: Ranks) -> Column:
+    """For each of a row's ``words``, its ids: those that are ``known``, or else those that the fold gives."""
+    # Spark searches a map entry by entry, so the rank map is cut into many small ones by checksum.
     slots = [[] for _ in ranks]
     for piece, rank in ranks.items():
         slots[zlib.crc32(piece) % len(ranks)].append({"k": b64encode(piece).decode(), "v": rank})
     entries = F.from_json(F.lit(json.dumps(slots, separators=",:")), "array<array<struct<k:binary,v:int>>>")
-    return F.transform(entries, lambda slot: F.map_from_entries(slot))
+
+    def encode_words(rank_map: Column) -> Column:
+        def rank_of(piece: Column) -> Column:
+            return F.get(rank_map, (F.crc32(piece) % len(ranks)).cast("int"))[piece]
+
+        return F.zip_with("words", "known", lambda word, known: F.coalesce(known, _fold_merges(word, rank_of)))
+
+    return bind(F.transform(entries, lambda slot: F.map_from_entries(slot)), encode_words)
 
 
 def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
-    """The ids of a word. The state is its parts and an end mark; the least of them names the next merge."""
+    """The ids of a word. The state is the cuts between its parts, and a merge takes away the cut of least rank."""
     length = F.length(word)
 
     def rank_between(start: Column, stop: Column) -> Column:
         return rank_of(F.substring(word, start + 1, stop - start))
 
-    def part(start: Column, next_stop: Column) -> Column:
-        return F.coalesce(rank_between(start, next_stop), F.lit(_NO_MERGE)) * _RANK + start
+    def cut(start: Column, at: Column, stop: Column) -> Column:
+        """The cut between the parts [start, at) and [at, stop). The one at the word's end has no stop."""
+        return record(rank=F.coalesce(rank_between(start, stop), F.lit(_NO_MERGE)), at=at, start=start, stop=stop)
 
-    def start_of(parts: Column, place: Column) -> Column:
-        return F.get(parts, place).bitwiseAND(_RANK - 1)
+    def merge_best(cuts: Column, _: Column) -> Column:
+        def without(best: Column) -> Column:
+            def widened(other: Column) -> Column:
+                return (
+                    F.when(other["stop"] == best["at"], cut(other["start"], other["at"], best["stop"]))
+                    .when(other["start"] == best["at"], cut(best["start"], other["at"], other["stop"]))
+                    .otherwise(other)
+                )
 
-    def merge_best(parts: Column, _: Column) -> Column:
-        def merge_before(second: Column) -> Column:
-            merged_stop = start_of(parts, second + 1)
-            merged = F.array(part(start_of(parts, second - 1), start_of(parts, second + 2)))
-            rest = F.slice(parts, second + 2, _RANK)
-            previous = F.array(part(start_of(parts, second - 2), merged_stop))
-            within = F.concat(F.slice(parts, 1, second - 2), previous, merged, rest)
-            return F.when(second > 1, within).otherwise(F.concat(merged, rest))
+            merged = F.transform(F.filter(cuts, lambda other: other["at"] != best["at"]), widened)
+            return F.when(best["rank"] < _NO_MERGE, merged).otherwise(cuts)
 
-        best = F.array_min(parts)
-        merged = bind(F.array_position(parts, best).cast("int"), merge_before)
-        return F.when(best < _NO_MERGE * _RANK, merged).otherwise(parts)
+        return bind(F.array_min(cuts), without)
 
-    def ids_of(parts: Column) -> Column:
-        proper = F.slice(parts, 1, F.size(parts) - 1)
-        return F.transform(proper, lambda one, place: rank_between(one.bitwiseAND(_RANK - 1), start_of(parts, place + 1)))
+    def ids_of(cuts: Column) -> Column:
+        return F.transform(cuts, lambda one: rank_between(one["start"], one["at"]))
 
-    singles = F.transform(F.sequence(F.lit(0), length), lambda start: part(start, F.when(start + 2 <= length, start + 2)))
+    singles = F.transform(F.sequence(F.lit(1), length), lambda at: cut(at - 1, at, F.when(at < length, at + 1)))
     folded = F.aggregate(F.array_repeat(F.lit(0), length - 2), singles, merge_best, ids_of)
     return bind(rank_of(word), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
 
 
-def _bundles(texts: DataFrame, ranks: Ranks, pattern: str) -> DataFrame:
-    """One row per batch: its distinct words, the ids of overlong ones, and each document as word numbers."""
-    shared_ranks = texts.sparkSession.sparkContext.broadcast(dict(ranks))
+def _common_words(texts: DataFrame, pattern: str, at_most: int, encoded: Column) -> pa.Table:
+    """The ``word`` and ``ids`` of the short words that occur in most batches, and in at least two."""
+
+    def list_words(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch([_split(batch["text"], pattern)[0]], ["word"])
+
+    short = map_batches(texts.select("text"), list_words, "word binary").where(F.length("word") <= _LONGEST_COMMON)
+    counts = store(short.groupBy("word").count().where(F.col("count") > 1), "words")
+    level = F.floor(8 * F.log2("count"))
+    levels = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = [total for total in accumulate(words for _, words in levels) if total <= at_most]
+    if not totals:
+        return pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
+    row = F.pmod(F.hash("word"), F.lit(totals[-1] // _WORDS_PER_ROW + 1)).alias("row")
+    rows = counts.where(level >= levels[len(totals) - 1][0]).groupBy(row).agg(F.collect_list("word").alias("words"))
+    unknown = spread(rows, "row").withColumn("known", F.array().cast("array<array<int>>"))
+    pairs = F.zip_with("words", encoded, lambda word, ids: record(word=word, ids=ids))
+    return unknown.select(F.inline(pairs)).toArrow().cast(pa.schema({"word": pa.binary(), "ids": _IDS}))
+
+
+def _bundles(texts: DataFrame, ranks: Ranks, pattern: str, common: pa.Table) -> DataFrame:
+    """One row per batch: its distinct words, the ids of common and overlong ones, and documents as word numbers."""
+    shared = texts.sparkSession.sparkContext.broadcast((dict(ranks), *[part.combine_chunks() for part in common]))
 
     def split_into_words(batches: Batches) -> Batches:
-        find_words = regex.compile(pattern).findall
+        rank_map, common_words, common_ids = shared.value
         for batch in batches:
-            numbers = defaultdict(count().__next__)
-            lists = [np.fromiter(map(numbers.__getitem__, find_words(text)), np.int32) for text in batch["text"].to_pylist()]
-            numbered = pa.ListArray.from_arrays(offsets_of(list(map(len, lists))), np.concatenate(lists))
-            words = [word.encode() for word in numbers]
-            merged = [_merge_by_heap(word, shared_ranks.value) if len(word) > LONGEST_FOLDED else None for word in words]
-            columns = {
-                "words": pa.array(words, pa.binary()),
-                "merged": pa.array(merged, pa.list_(pa.int32())),
-                "documents": pa.StructArray.from_arrays([batch["doc_id"], numbered], ["doc_id", "words"]),
-            }
+            words, numbered = _split(batch["text"], pattern)
+            places = places_among(common_words, words)
+            known = common_ids.take(pa.array(places, mask=places < 0))
+            is_long = pc.binary_length(words).to_numpy() > LONGEST_FOLDED
+            if is_long.any():
+                merged = pa.array([_merge_by_heap(word, rank_map) for word in words.filter(is_long).to_pylist()], _IDS)
+                known = pc.if_else(is_long, merged.take(pa.array(np.cumsum(is_long) - 1, mask=~is_long)), known)
+            documents = pa.StructArray.from_arrays([batch["doc_id"], numbered], ["doc_id", "words"])
+            columns = {"words": words, "known": known, "documents": documents}
             yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(one)], one) for name, one in columns.items()})
 
     return map_batches(texts, split_into_words, _BUNDLE)
 
 
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array]:
+    """The distinct matches of the pattern, and each text as a list of their numbers.
+
+    The usual pattern is only run on the distinct stretches between cuts that it is known to make.
+    """
+    data, offsets = as_bytes(texts)
+    is_usual = pattern == SPLIT_PATTERN
+    cuts = word_cuts(data, offsets) if is_usual else np.unique(offsets)
+    stretches = as_binaries(data, cuts).dictionary_encode()
+    distinct = stretches.dictionary.cast(pa.string())
+    is_word = are_plain(distinct) & is_usual
+    find = regex.compile(pattern).finditer
+    others = distinct.filter(~is_word).to_numpy(zero_copy_only=False)
+    matches = [[match[0] for match in find(stretch) if match[0]] for stretch in others]
+    words = pa.concat_arrays([pa.array(chain(*matches), pa.string()), distinct.filter(is_word)]).dictionary_encode()
+    sizes = [*map(len, matches), *[1] * is_word.sum()]
+    places = np.argsort(np.argsort(is_word, kind="stable"))
+    in_order = pa.ListArray.from_arrays(offsets_of(sizes), words.indices).take(places[stretches.indices.to_numpy()])
+    bounds = offsets_of(in_order.value_lengths().to_numpy())[np.searchsorted(cuts, offsets)]
+    return words.dictionary.cast(pa.binary()), pa.ListArray.from_arrays(bounds, in_order.flatten())
+
+
 def _merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:
     """The ids of a long word. Parts are linked by their ends, and a candidate counts while its ends are current."""
     if word in ranks:
