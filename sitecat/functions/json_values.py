@@ -29,9 +29,9 @@ _STRING_MARK = "'"
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 # Everything up to the next string that is not a key, and that string after its opening quote.
 _NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
-# A number with a fraction or exponent and more digits than a double holds, and everything before it.
+# A decimal with more digits or a larger exponent than a double is sure to hold, and everything before it.
 _DECIMAL = r"(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+(?:[,\]}]|\z))"
-_LONG_DECIMAL = "-?(?=[0-9.]{16})" + _DECIMAL
+_LONG_DECIMAL = "-?(?=[0-9.]{16}|[0-9.]++[eE][+-]?[0-9]{3})" + _DECIMAL
 _NEXT_LONG_DECIMAL = rf'\G((?:[^"0-9-]++|"{_REST_OF_STRING}|(?!{_LONG_DECIMAL})[0-9.eE+-]++)*+)({_LONG_DECIMAL})'
 _INTEGER = r"\A-?(0|[1-9][0-9]*+)\z"
 _NUMBER = rf"\A{_STRING_MARK}?(-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][+-]?[0-9]++)?)\z"

@@ -1,7 +1,16 @@
 """What the jobs in ``geocoding`` return, in DuckDB SQL."""
 
-from sitecat.plans.coordinates_sql import CITY_MATCHES
-from sitecat.plans.fragments_sql import in_box, json_number, json_string, metres, shift_counts, uncorrected
+from sitecat.plans.coordinates_sql import CITY_MATCHES, CORRECTED_SITES, LINK_POSITIONS, RECOVERED_POSITIONS
+from sitecat.plans.fragments_sql import (
+    WHITE_SPACE,
+    in_box,
+    json_number,
+    json_string,
+    metres,
+    missing,
+    shift_counts,
+    uncorrected,
+)
 
 
 def requests_of(sites: str) -> str:
@@ -96,3 +105,31 @@ SELECT provider, CAST(timezone('UTC', requested_at) AS DATE) AS request_day, cou
 FROM (SELECT *, min(requested_at) FILTER (usable) OVER (PARTITION BY provider, query_text) AS answered_at FROM parsed)
 GROUP BY provider, request_day
 """
+
+BEST_POSITIONS = f"""
+WITH candidates(id, turn, source, latitude, longitude) AS (
+    SELECT id, 1, 'manual', corrected_lat, corrected_lon FROM ({CORRECTED_SITES})
+    UNION ALL SELECT id, 2, 'stored', address_latitude, address_longitude FROM facilities
+    UNION ALL SELECT id, 3, source, latitude, longitude FROM ({GEOCODED_SITES}) WHERE source IN ('primary', 'secondary')
+    UNION ALL SELECT id, 4, 'link', latitude, longitude FROM ({LINK_POSITIONS})
+    UNION ALL SELECT id, 5, 'recovered', latitude, longitude FROM ({RECOVERED_POSITIONS})
+    UNION ALL SELECT id, 6, 'city lookup', latitude, longitude FROM ({CITY_MATCHES})
+    UNION ALL SELECT id, 7, 'unresolved', NULL, NULL FROM facilities
+), judged AS (
+    SELECT *, min(turn) FILTER (turn = 7 OR {in_box("latitude", "longitude")}) OVER (PARTITION BY id) AS winner
+    FROM candidates WHERE turn = 7 OR NOT ({missing("latitude")} OR {missing("longitude")})
+)
+SELECT id, max(source) FILTER (turn = winner) AS source,
+    max(latitude) FILTER (turn = winner) AS latitude, max(longitude) FILTER (turn = winner) AS longitude,
+    coalesce(list(source ORDER BY turn) FILTER (turn < winner), []) AS rejected
+FROM judged GROUP BY id
+"""
+
+DERIVED_CENTRES = f"""
+SELECT lower(address_city) AS city,
+    median(address_latitude) FILTER ({in_box()}) AS lat, median(address_longitude) FILTER ({in_box()}) AS lon,
+    count(*) FILTER ({in_box()}) AS sites, count(*) FILTER (source = 'unresolved') AS unresolved_sites
+FROM facilities JOIN ({CITY_MATCHES}) USING (id) LEFT JOIN ({GEOCODED_SITES}) USING (id)
+WHERE match_kind = 'none' AND NOT regexp_full_match(address_city, '{WHITE_SPACE}*')
+GROUP BY city HAVING sites >= 3
+"""

@@ -59,6 +59,8 @@ STATEMENTS = {
     geocoding.geocode_sites: geocoding_sql.GEOCODED_SITES,
     geocoding.geocode_problem_sites: geocoding_sql.GEOCODED_PROBLEM_SITES,
     geocoding.combine_corrections: geocoding_sql.COMBINED_CORRECTIONS,
+    geocoding.repair_site_positions: geocoding_sql.BEST_POSITIONS,
+    geocoding.extend_city_lookup: geocoding_sql.DERIVED_CENTRES,
     geocoding.geocode_displacement: geocoding_sql.DISPLACEMENTS,
     geocoding.plan_geocoding_quota: geocoding_sql.QUOTA_PLAN,
     geocoding.geocoder_daily_usage: geocoding_sql.DAILY_USAGE,
@@ -100,7 +102,9 @@ STATEMENTS = {
     shift_feed.stream_site_edit_bursts: shift_feed_sql.EDIT_BURSTS,
 }
 
-NEED_SITES = (sites.clean_sites, coordinates.audit_coordinates, geocoding.combine_corrections)
+NEED_SITES = (
+    sites.clean_sites, coordinates.audit_coordinates, geocoding.combine_corrections, geocoding.repair_site_positions
+)
 
 
 def compare(spark, job, folder):
