@@ -7,9 +7,8 @@ per bucket (128).
 """
 
 import math
-from functools import reduce
+from collections.abc import Callable
 from itertools import combinations
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -66,8 +65,13 @@ def digest(data: bytes) -> str:
 def difference(one: Column, other: Column) -> Column:
     """How far two digests are apart, from 0 for equal ones to ``MAX_DIFFERENCE``; null if either is null."""
 
-    def numbers(position: int, digits: int) -> list[Column]:
-        return [F.conv(F.substring(side, position, digits), 16, 10).cast("bigint") for side in (one, other)]
+    def summed(positions: list[int], digits: int, gap: Callable[[Column, Column], Column]) -> Column:
+        """The sum of the gaps between the numbers of so many digits at these positions."""
+
+        def numbers(side: Column) -> Column:
+            return F.transform(F.lit(positions), lambda at: F.conv(F.substring(side, at, digits), 16, 10).cast("long"))
+
+        return F.aggregate(F.zip_with(numbers(one), numbers(other), gap), F.lit(0).cast("long"), lambda a, b: a + b)
 
     def header(ours: Column, theirs: Column) -> Column:
         # One step may be no more than a rounding edge.
@@ -83,9 +87,8 @@ def difference(one: Column, other: Column) -> Column:
         by_two = high.bitwiseAND(F.bitwise_not(low))
         return F.bit_count(low.bitwiseXOR(outer)) + 2 * F.bit_count(by_two) + OPPOSITE * F.bit_count(outer)
 
-    headers = [header(*numbers(position, digits)) for position, digits in ((1, 2), (3, 1), (4, 1))]
-    bodies = [sixteen_buckets(*numbers(position, 8)) for position in range(5, 5 + BUCKETS // 2, 8)]
-    capped = F.least(reduce(add, headers + bodies), F.lit(MAX_DIFFERENCE))
+    body = summed(list(range(5, 5 + BUCKETS // 2, 8)), 8, sixteen_buckets)
+    capped = F.least(summed([1], 2, header) + summed([3, 4], 1, header) + body, F.lit(MAX_DIFFERENCE))
     return F.when(one.isNotNull() & other.isNotNull(), capped)
 
 
