@@ -29,7 +29,7 @@ from sitecat.llm.execution import Batches, map_batches, offsets_of, store
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
-SHARD_SIZE = 2048
+SHARD_SIZE = 4096
 LEAF_SIZE = 128
 # A vantage point is used if neither side keeps more than this share of the shard.
 _LARGEST_SIDE = 0.8
@@ -68,8 +68,8 @@ def _search(
 
 
 def root_masks(size: int, max_distance: int) -> list[int]:
-    """Bit masks, on one of which any close pair agrees, just wide enough to leave trees of two shards or less."""
-    wanted = math.ceil(math.log2(max(size / (2 * SHARD_SIZE), 1)))
+    """Bit masks, on one of which any close pair agrees, just wide enough for the average tree to fit a shard."""
+    wanted = math.ceil(math.log2(max(size / SHARD_SIZE, 1)))
     agreeing = next((blocks for blocks in (1, 2, 3) if blocks * (_BITS // (max_distance + blocks)) >= wanted), 4)
     width = min(math.ceil(wanted / agreeing), _BITS // (max_distance + agreeing))
     blocks = [(2**width - 1) << width * block for block in range(max_distance + agreeing)]
@@ -79,29 +79,35 @@ def root_masks(size: int, max_distance: int) -> list[int]:
 def _shards(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Rows (fingerprint, shard) such that every close pair shares a shard and no shard is crowded."""
     fingerprint = F.col("fingerprint")
-    masks = F.array(*[F.lit(mask).cast("bigint") for mask in root_masks(distinct.count(), max_distance)])
-    members = distinct.select(fingerprint, F.explode(_by_masks(F.lit(0), masks)).alias("shard"))
-    settled = []
-    while not (crowded := store(_crowded(members, max_distance), "crowded")).isEmpty():
-        distance = _distance_from_vantage()
-        sides = F.array(
-            F.when(distance <= F.col("radius"), F.xxhash64("shard", F.lit("inner"))),
-            F.when(distance > F.col("radius") - max_distance, F.xxhash64("shard", F.lit("outer"))),
-        )
-        is_settled = F.col("vantage").isNull()
-        children = (
-            F.when(is_settled, F.array("shard"))
-            .when(F.col("radius").isNotNull(), F.array_compact(sides))
-            .otherwise(_by_masks(F.col("shard"), F.col("masks")))
-        )
-        routed = attach(members, _splits(members, crowded, max_distance), "shard")
-        level = routed.select(fingerprint, F.explode(children).alias("shard"), is_settled.alias("done"))
-        level = store(level, "shards")
-        settled.append(level.where("done").drop("done"))
-        members = level.where(~F.col("done")).drop("done")
+    size = distinct.count()
+    masks = root_masks(size, max_distance)
+    # Splitting down to the average tree keeps the share of copies the same, wherever the size falls between masks.
+    limit = min(max(size >> (masks[0] % 2**_BITS).bit_count(), SHARD_SIZE // 2), SHARD_SIZE)
+    roots = _by_masks(F.lit(0), F.array(*[F.lit(mask).cast("bigint") for mask in masks]))
+    members, settled = distinct.select(fingerprint, F.explode(roots).alias("shard")), []
+    while not (crowded := store(_crowded(members, limit, max_distance), "crowded")).isEmpty():
+        routed = attach(members, _splits(members, crowded, limit, max_distance), "shard")
+        level = store(routed.select(fingerprint, F.inline(_children(limit, max_distance))), "shards")
+        settled.append(level.where("fits").drop("fits"))
+        members = level.where(~F.col("fits")).drop("fits")
     return reduce(DataFrame.unionByName, settled, members)
 
 
+def _children(limit: int, max_distance: int) -> Column:
+    """The shards that a member goes to by its shard's split, and whether each is known to fit the limit."""
+
+    def side(name: str) -> Column:
+        return record(shard=F.xxhash64("shard", F.lit(name)), fits=F.col(name) <= limit)
+
+    distance, radius = _distance_from_vantage(), F.col("radius")
+    sides = F.array(F.when(distance <= radius, side("inner")), F.when(distance > radius - max_distance, side("outer")))
+    return (
+        F.when(F.col("vantage").isNull(), F.array(record(shard=F.col("shard"), fits=True)))
+        .when(radius.isNotNull(), F.array_compact(sides))
+        .otherwise(F.transform(_by_masks(F.col("shard"), F.col("masks")), lambda root: record(shard=root, fits=False)))
+    )
+
+
 def _by_masks(parent: Column, masks: Column) -> Column:
     return F.transform(masks, lambda mask: F.xxhash64(parent, mask, F.col("fingerprint").bitwiseAND(mask)))
 
@@ -110,18 +116,18 @@ def _distance_from_vantage() -> Column:
     return F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("vantage")))
 
 
-def _crowded(members: DataFrame, max_distance: int) -> DataFrame:
+def _crowded(members: DataFrame, limit: int, max_distance: int) -> DataFrame:
     """The shards to split, each with a ``vantage`` point and the bits that are ``varying`` in it."""
     summary = members.groupBy("shard").agg(
         F.count("*").alias("size"),
         F.min_by("fingerprint", F.xxhash64("shard", "fingerprint")).alias("vantage"),
         F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying"),
     )
-    return summary.where((F.col("size") > SHARD_SIZE) & (F.bit_count("varying") > max_distance))
+    return summary.where((F.col("size") > limit) & (F.bit_count("varying") > max_distance))
 
 
-def _splits(members: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
-    """Per crowded shard, the ``radius`` that halves it best, or else ``masks`` for new roots."""
+def _splits(members: DataFrame, crowded: DataFrame, limit: int, max_distance: int) -> DataFrame:
+    """Per crowded shard, the best ``radius`` with its ``inner`` and ``outer`` sizes, or ``masks`` for new roots."""
     measured = attach(members, crowded.select("shard", "vantage"), "shard", "inner")
     histogram = measured.groupBy("shard", _distance_from_vantage().alias("radius")).count()
     outwards = Window.partitionBy("shard").orderBy("radius")
@@ -131,14 +137,15 @@ def _splits(members: DataFrame, crowded: DataFrame, max_distance: int) -> DataFr
             "outer": F.sum("count").over(outwards.rangeBetween(1 - max_distance, Window.unboundedFollowing)),
         }
     )
-    option = record(larger=F.greatest("inner", "outer"), both=F.col("inner") + F.col("outer"), radius=F.col("radius"))
+    option = F.struct(F.greatest("inner", "outer").alias("larger"), "inner", "outer", "radius")
     best = sides.groupBy("shard").agg(F.min(option).alias("best")).select("shard", "best.*").join(crowded, "shard")
     size = F.col("size")
-    levels = F.try_divide(F.log(size / SHARD_SIZE), F.log(size / F.col("larger")))
-    copies = F.pow(F.col("both") / size, levels)
+    levels = F.try_divide(F.log(size / limit), F.log(size / F.col("larger")))
+    copies = F.pow((F.col("inner") + F.col("outer")) / size, levels)
     pays = (F.col("larger") <= _LARGEST_SIDE * size) & (copies <= max_distance + 1)
     masks = _dealt_bits(F.col("varying"), max_distance + 1)
-    return best.select("shard", "vantage", F.when(pays, F.col("radius")).alias("radius"), masks.alias("masks"))
+    radius = F.when(pays, F.col("radius"))
+    return best.select("shard", "vantage", radius.alias("radius"), "inner", "outer", masks.alias("masks"))
 
 
 def _dealt_bits(bits: Column, hands: int) -> Column:
