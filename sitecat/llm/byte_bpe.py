@@ -11,6 +11,7 @@ import json
 import zlib
 from base64 import b64decode, b64encode
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -29,6 +30,7 @@ from sitecat.llm.execution import Batches, as_binaries, as_bytes, map_batches, o
 from sitecat.llm.tokenizing import are_plain, places_among, word_cuts
 
 Ranks = Mapping[bytes, int]
+Splitter = Callable[[pa.Array], tuple[pa.Array, pa.Array]]
 
 # How the public byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -71,8 +73,9 @@ def encode_documents(
         return F.transform("documents", ids_of)
 
     encoded = _encoded_words(ranks)
-    common = _common_words(texts, pattern, max_common_words, encoded)
-    return _bundles(texts, ranks, pattern, common).select(F.inline(bind(encoded, spread_out)))
+    split = partial(_split, pattern=pattern, bonds=_bonds(ranks))
+    common = _common_words(texts, split, max_common_words, encoded)
+    return _bundles(texts, ranks, split, common).select(F.inline(bind(encoded, spread_out)))
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
@@ -146,12 +149,12 @@ def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     return bind(rank_of(word), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
 
 
-def _common_words(texts: DataFrame, pattern: str, at_most: int, encoded: Column) -> pa.Table:
+def _common_words(texts: DataFrame, split: Splitter, at_most: int, encoded: Column) -> pa.Table:
     """The ``word`` and ``ids`` of the short words that occur in most batches, and in at least two."""
 
     def list_words(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch([_split(batch["text"], pattern)[0]], ["word"])
+            yield pa.record_batch([split(batch["text"])[0]], ["word"])
 
     short = map_batches(texts.select("text"), list_words, "word binary").where(F.length("word") <= _LONGEST_COMMON)
     counts = store(short.groupBy("word").count().where(F.col("count") > 1), "words")
@@ -167,14 +170,14 @@ def _common_words(texts: DataFrame, pattern: str, at_most: int, encoded: Column)
     return unknown.select(F.inline(pairs)).toArrow().cast(pa.schema({"word": pa.binary(), "ids": _IDS}))
 
 
-def _bundles(texts: DataFrame, ranks: Ranks, pattern: str, common: pa.Table) -> DataFrame:
+def _bundles(texts: DataFrame, ranks: Ranks, split: Splitter, common: pa.Table) -> DataFrame:
     """One row per batch: its distinct words, the ids of common and overlong ones, and documents as word numbers."""
     shared = texts.sparkSession.sparkContext.broadcast((dict(ranks), *[part.combine_chunks() for part in common]))
 
     def split_into_words(batches: Batches) -> Batches:
         rank_map, common_words, common_ids = shared.value
         for batch in batches:
-            words, numbered = _split(batch["text"], pattern)
+            words, numbered = split(batch["text"])
             places = places_among(common_words, words)
             known = common_ids.take(pa.array(places, mask=places < 0))
             is_long = pc.binary_length(words).to_numpy() > LONGEST_FOLDED
@@ -188,8 +191,8 @@ def _bundles(texts: DataFrame, ranks: Ranks, pattern: str, common: pa.Table) ->
     return map_batches(texts, split_into_words, _BUNDLE)
 
 
-def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array]:
-    """The distinct matches of the pattern, and each text as a list of their numbers.
+def _split(texts: pa.Array, pattern: str, bonds: tuple[np.ndarray, np.ndarray] | None) -> tuple[pa.Array, pa.Array]:
+    """The distinct matches of the pattern, cut again where no merge can reach, and each text as their numbers.
 
     The usual pattern is only run on the distinct stretches between cuts that it is known to make.
     """
@@ -202,18 +205,48 @@ def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.Array]:
     find = regex.compile(pattern).finditer
     others = distinct.filter(~is_word).to_numpy(zero_copy_only=False)
     matches = [[match[0] for match in find(stretch) if match[0]] for stretch in others]
-    words = pa.concat_arrays([pa.array(chain(*matches), pa.string()), distinct.filter(is_word)]).dictionary_encode()
-    sizes = [*map(len, matches), *[1] * is_word.sum()]
+    matched, ends = as_bytes(pa.concat_arrays([pa.array(chain(*matches), pa.string()), distinct.filter(is_word)]))
+    finer = ends if bonds is None else _loose_places(matched, ends, *bonds)
+    words = as_binaries(matched, finer).dictionary_encode()
+    firsts = np.searchsorted(finer, ends[offsets_of([*map(len, matches), *[1] * is_word.sum()])])
     places = np.argsort(np.argsort(is_word, kind="stable"))
-    in_order = pa.ListArray.from_arrays(offsets_of(sizes), words.indices).take(places[stretches.indices.to_numpy()])
+    in_order = pa.ListArray.from_arrays(firsts, words.indices).take(places[stretches.indices.to_numpy()])
     bounds = offsets_of(in_order.value_lengths().to_numpy())[np.searchsorted(cuts, offsets)]
-    return words.dictionary.cast(pa.binary()), pa.ListArray.from_arrays(bounds, in_order.flatten())
+    return words.dictionary, pa.ListArray.from_arrays(bounds, in_order.flatten())
+
+
+def _bonds(ranks: Ranks) -> tuple[np.ndarray, np.ndarray] | None:
+    """The pieces of two bytes and the runs of three within any piece, as numbers.
+
+    None if merges fail to reach some piece, because a part cut from a word could then pass for that piece.
+    """
+    if any(len(_merged_parts(piece, ranks)) > 1 for piece in ranks):
+        return None
+    pairs = [piece for piece in ranks if len(piece) == 2]
+    triples = {piece[start : start + 3] for piece in ranks for start in range(len(piece) - 2)}
+    return tuple(np.array(list(map(int.from_bytes, runs)), np.int32) for runs in (pairs, triples))
+
+
+def _loose_places(data: np.ndarray, ends: np.ndarray, pairs: np.ndarray, triples: np.ndarray) -> np.ndarray:
+    """The ends of words and the places in them that no piece spans. The parts recur far more often than words."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[ends] = True
+    twos = data[:-1].astype(np.int32) << 8 | data[1:]
+    is_spanned = np.isin(twos, pairs, kind="table")
+    in_piece = np.isin(twos[:-1] << 8 | data[2:], triples, kind="table") & ~is_cut[1:-2] & ~is_cut[2:-1]
+    is_spanned[:-1] |= in_piece
+    is_spanned[1:] |= in_piece
+    is_cut[1:-1] |= ~is_spanned
+    return np.flatnonzero(is_cut)
 
 
 def _merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:
-    """The ids of a long word. Parts are linked by their ends, and a candidate counts while its ends are current."""
-    if word in ranks:
-        return [ranks[word]]
+    """The ids of a word that is too long for the fold."""
+    return [ranks[part] for part in ([word] if word in ranks else _merged_parts(word, ranks))]
+
+
+def _merged_parts(word: bytes, ranks: Ranks) -> list[bytes]:
+    """Parts are linked by their ends, and a candidate for merging counts while its ends are current."""
     length = len(word)
     stop_of, start_before = [*range(1, length + 1), None], list(range(-1, length))
     candidates = []
@@ -232,4 +265,4 @@ def _merge_by_heap(word: bytes, ranks: Ranks) -> list[int]:
             stop_of[start], stop_of[middle], start_before[stop] = stop, None, start
             offer(start_before[start])
             offer(start)
-    return [ranks[word[start:stop]] for start, stop in enumerate(stop_of) if stop is not None]
+    return [word[start:stop] for start, stop in enumerate(stop_of) if stop is not None]

@@ -41,17 +41,18 @@ def test_the_sample_is_encoded_as_the_library_does_and_decoded_again(spark, samp
     assert_rows(byte_pair_round_trip(spark, sample), expected)
 
 
-def test_odd_rows_and_white_space_of_all_kinds(spark):
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_odd_rows_and_white_space_of_all_kinds(spark, name):
     draw, characters = random.Random(0), "as'l1٣²é日😀  \n\t\r\x0b\x1c\x1f\x85\u00a0\u180e\u2028\u200b\ufeff\u0301."
     rows = odd_documents() + numbered("".join(draw.choices(characters, k=60)) for _ in range(200))
-    ranks = byte_bpe.read_ranks(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    ranks = byte_bpe.read_ranks(vocabulary_path(name))
     assert_like_library(as_frame(spark, rows, clashing=True), rows, ranks)
 
 
 def test_ties_and_unusual_ranks_on_both_sides_of_the_longest_folded_word(spark):
     draw, longest = random.Random(1), byte_bpe.LONGEST_FOLDED
     lengths = [*range(1, 12)] * 20 + [longest - 1, longest, longest + 1] * 5
-    rows = numbered(["ccc", "cccc", "aaaaa", *("".join(draw.choices("aabc", k=length)) for length in lengths)])
+    rows = numbered(["ccc", "cccc", "cccx", "aaaaa", *("".join(draw.choices("aabc", k=length)) for length in lengths)])
     assert_like_library(as_frame(spark, rows), rows, TOY)
 
 
