@@ -8,8 +8,9 @@ probabilities and a character language model of the corpus. Other text has one p
 import math
 import re
 import unicodedata
-from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections import ChainMap, Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import groupby
 
@@ -18,12 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.llm.documents import decodable_text
-from sitecat.llm.execution import Batches, bound_batches, map_batches
+from sitecat.algorithms.joins import attach, spread
+from sitecat.llm.documents import KEY, annotate, decodable_text, row_key
+from sitecat.llm.execution import Batches, bound_batches, map_batches, store
 
 ORDER = 4
 # What the language model reads for any run of characters that are not letters.
 BOUNDARY = " "
+# Stands for the last character in the count of all runs that continue a context.
+_ANY = "?"
+MAX_CACHED_GRAMS = 200_000
 # The letters that digits and symbols are written for.
 LEET = {
     "0": "o",
@@ -61,10 +66,42 @@ _SIGNS = (
 )
 
 
-def count_character_grams(docs: DataFrame, max_grams: int = 200_000) -> dict[str, int]:
-    """The language model: the ``max_grams`` commonest runs of four characters, counted over all texts.
+@dataclass(frozen=True)
+class CharacterModel:
+    """The ``count`` of every ``gram`` of one to four characters, as a stored table, from ``total`` counted runs.
 
-    Texts are lower-cased, and anything but letters becomes one boundary. Rarer runs are left to smoothing.
+    The ``max_cached`` commonest are also in ``cache``, which is broadcast. Its size never changes a result.
+    """
+
+    counts: DataFrame
+    total: float
+    max_cached: int
+    cache: Counter[str]
+    is_all_cached: bool
+
+    def plus(self, grams: Mapping[str, float]) -> "CharacterModel":
+        """The model as if these runs had been counted too."""
+        added = self.counts.sparkSession.createDataFrame(_as_table(_with_shorter(grams.items())))
+        return _summed(self.counts.union(added), self.total + sum(grams.values()), self.max_cached)
+
+
+def learn_characters(docs: DataFrame, max_cached: int = MAX_CACHED_GRAMS) -> CharacterModel:
+    """The language model of all texts, with every run that they have, however rare."""
+
+    def add_shorter(batches: Batches) -> Batches:
+        for batch in batches:
+            grams = zip(batch["gram"].to_pylist(), batch["count"].to_pylist())
+            yield from _as_table(_with_shorter(grams)).to_batches()
+
+    longest = store(count_character_grams(docs), "grams")
+    counts = map_batches(longest, add_shorter, "gram string, count double")
+    return _summed(counts, longest.agg(F.sum("count")).first()[0] or 0, max_cached)
+
+
+def count_character_grams(docs: DataFrame) -> DataFrame:
+    """Each run of four characters (``gram``) with its ``count`` over all texts.
+
+    Texts are lower-cased, and anything but letters becomes one boundary.
     """
 
     def count_grams(batches: Batches) -> Batches:
@@ -80,17 +117,25 @@ def count_character_grams(docs: DataFrame, max_grams: int = 200_000) -> dict[str
             is_inner = codes != ord(BOUNDARY)
             grams = grams[is_inner[1 : len(grams) + 1]]
             grams[grams >> 32 & 0xFFFF == ord(BOUNDARY)] &= 2**48 - 1
-            yield pa.record_batch(list(np.unique(grams, return_counts=True)), ["gram", "count"])
+            distinct, counts = np.unique(grams, return_counts=True)
+            spelled = distinct.view("<u2").astype("<u4").view(f"<U{ORDER}")
+            yield pa.record_batch([pa.array(spelled.tolist(), pa.string()), counts], ["gram", "count"])
+
+    counts = map_batches(docs.select(decodable_text().alias("text")), count_grams, "gram string, count long")
+    return counts.groupBy("gram").agg(F.sum("count").alias("count"))
 
-    counts = map_batches(docs.select(decodable_text().alias("text")), count_grams, "gram long, count long")
-    totals = counts.groupBy("gram").agg(F.sum("count").alias("count"))
-    commonest = totals.orderBy(F.desc("count"), "gram").limit(max_grams).collect()
-    return {gram.to_bytes(8, "little", signed=True).decode("utf-16-le").rstrip("\0"): n for gram, n in commonest}
 
+def with_restored_text(docs: DataFrame, model: CharacterModel, name: str = "restored_text") -> DataFrame:
+    """Add the column ``name``: the text with its disguised words in plain lower case; empty for a null text."""
+    bound_batches(docs.sparkSession)
+    if not model.is_all_cached:
 
-def with_restored_text(docs: DataFrame, grams: Mapping[str, float]) -> DataFrame:
-    """Add ``restored_text``: the text with its disguised words in plain lower case; empty for a null text."""
-    shared = docs.sparkSession.sparkContext.broadcast(dict(grams))
+        @F.arrow_udf("string")
+        def replaced(texts: pa.Array, changes: pa.Array) -> pa.Array:
+            return pa.array(map(_apply_changes, texts.to_pylist(), changes.to_pylist()), pa.string())
+
+        return annotate(docs, _changes(docs, model), lambda changes: {name: replaced(decodable_text(), changes)})
+    shared = docs.sparkSession.sparkContext.broadcast(model.cache)
 
     @F.arrow_udf("string")
     def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -98,49 +143,123 @@ def with_restored_text(docs: DataFrame, grams: Mapping[str, float]) -> DataFrame
         for texts in batches:
             yield pa.array(map(restorer.restore, texts.to_pylist()), pa.string())
 
-    bound_batches(docs.sparkSession)
-    return docs.withColumn("restored_text", restored(decodable_text()))
+    return docs.withColumn(name, restored(decodable_text()))
+
+
+def _with_shorter(grams: Iterable[tuple[str, float]]) -> Counter[str]:
+    """The counts of these runs, of the shorter ones that smoothing falls back on, and of their contexts."""
+    counts = Counter()
+    for gram, count in grams:
+        # A run that opens a word is also the only witness of the word's first two letters.
+        for stop in range(2 if gram[0] == BOUNDARY else ORDER, len(gram) + 1):
+            for start in range(stop):
+                counts[gram[start:stop]] += count
+                counts[gram[start : stop - 1] + _ANY] += count
+    return counts
+
+
+def _as_table(counts: Mapping[str, float]) -> pa.Table:
+    return pa.table({"gram": pa.array(list(counts), pa.string()), "count": pa.array(counts.values(), pa.float64())})
+
+
+def _summed(parts: DataFrame, total: float, max_cached: int) -> CharacterModel:
+    counts = store(parts.groupBy("gram").agg(F.sum("count").alias("count")), "grams")
+    commonest = counts.orderBy(F.desc("count"), "gram").limit(max_cached + 1).collect()
+    cache = Counter(dict(commonest[:max_cached]))
+    return CharacterModel(counts, total, max_cached, cache, len(commonest) <= max_cached)
+
+
+def _changes(docs: DataFrame, model: CharacterModel) -> DataFrame:
+    """Per ``KEY`` of a document with a disguised word: the pairs of a stretch and what it stands for."""
+
+    @F.arrow_udf("array<string>")
+    def suspects(texts: pa.Array) -> pa.Array:
+        found = [sorted({text[start:stop] for start, stop in _stretches(text)}) for text in texts.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    uses = store(docs.select(*row_key(), F.explode(suspects(decodable_text())).alias("stretch")), "stretches")
+    changed = attach(uses, _decode_by_join(uses.select("stretch").distinct(), model), "stretch", "inner")
+    return store(changed.groupBy(*KEY).agg(F.collect_set(F.array("stretch", "reading")).alias("changes")), "changes")
+
+
+def _decode_by_join(stretches: DataFrame, model: CharacterModel) -> DataFrame:
+    """Each ``stretch`` that has another ``reading``, decoded with the counts that its lattice needs."""
+    shared = stretches.sparkSession.sparkContext.broadcast(model.cache)
+
+    @F.arrow_udf("array<string>")
+    def uncached(batch: pa.Array) -> pa.Array:
+        cache = shared.value
+        grams = [[gram for gram in _needed_grams(stretch) if gram not in cache] for stretch in batch.to_pylist()]
+        return pa.array(grams, pa.list_(pa.string()))
+
+    def decode(batches: Batches) -> Batches:
+        for batch in batches:
+            fetched = {row["gram"]: row["count"] for row in batch["counts"].flatten().to_pylist()}
+            restorer = Restorer(ChainMap(fetched, shared.value))
+            readings = pa.array(map(restorer.decode, batch["stretch"].to_pylist()), pa.string())
+            yield pa.record_batch([batch["stretch"], readings], ["stretch", "reading"])
+
+    # In a script without spaces a stretch can be a whole text, so only its digest travels with each of its grams.
+    named = store(spread(stretches, "stretch").withColumn("digest", F.unhex(F.sha2("stretch", 256))), "suspects")
+    needed = named.select("digest", F.explode(uncached("stretch")).alias("gram"))
+    found = attach(needed, model.counts, "gram", "inner")
+    counts = found.groupBy("digest").agg(F.collect_list(F.struct("gram", "count")).alias("counts"))
+    decoded = map_batches(attach(named, counts, "digest"), decode, "stretch string, reading string")
+    return store(decoded.where(F.col("reading") != F.col("stretch")), "readings")
+
+
+def _needed_grams(stretch: str) -> Iterable[str]:
+    """The grams that decoding looks up. No context is ever pruned, so they do not depend on the counts."""
+    asked = defaultdict(float)
+    Restorer(asked).decode(stretch)
+    return asked
+
+
+def _stretches(text: str) -> list[list[int]]:
+    """Where each stretch of words that show signs of disguise starts and stops."""
+    stretches = []
+    for start, stop in sorted(found.span() for sign in _SIGNS for found in re.finditer(sign, text)):
+        if not stretches or start > stretches[-1][1] + 1:
+            start = max(start - 1, 0) if text[start] == " " else start
+            while start and not text[start - 1].isspace():
+                start -= 1
+            stretches.append([start, start])
+        stop = max(stop, stretches[-1][1])
+        while stop < len(text) and (not text[stop].isspace() or _is_spacing(text, stop)):
+            stop += 1
+        stretches[-1][1] = stop
+    return stretches
+
+
+def _rewrite(text: str, read: Callable[[str], str]) -> str:
+    parts, done = [], 0
+    for start, stop in _stretches(text):
+        parts += [text[done:start], read(text[start:stop])]
+        done = stop
+    return "".join([*parts, text[done:]])
+
+
+def _apply_changes(text: str, changes: list[list[str]] | None) -> str:
+    readings = dict(changes or [])
+    return _rewrite(text, lambda stretch: readings.get(stretch, stretch)) if readings else text
 
 
 class Restorer:
-    """Decodes the texts of one task."""
-
-    def __init__(self, grams: Mapping[str, float]) -> None:
-        self._seen, self._contexts = Counter(), Counter()
-        for gram, count in grams.items():
-            # A run that opens a word is also the only witness of the word's first two letters.
-            for stop in range(2 if gram[0] == BOUNDARY else ORDER, len(gram) + 1):
-                for start in range(stop):
-                    self._seen[gram[start:stop]] += count
-        for gram, count in self._seen.items():
-            self._contexts[gram[:-1]] += count
-        self._signs = [re.compile(sign) for sign in _SIGNS]
+    """Decodes the texts of one task. ``counts`` has every gram that they need, and gives 0 for one never seen."""
+
+    def __init__(self, counts: Mapping[str, float]) -> None:
+        self._counts = counts
         self._probability = lru_cache(2**16)(self._probability)
-        self._decode = lru_cache(2**14)(self._decode)
+        self.decode = lru_cache(2**14)(self.decode)
 
     def restore(self, text: str) -> str:
         """The text with each stretch of words that show signs of disguise decoded."""
-        stretches = []
-        for start, stop in sorted(found.span() for sign in self._signs for found in sign.finditer(text)):
-            if not stretches or start > stretches[-1][1] + 1:
-                start = max(start - 1, 0) if text[start] == " " else start
-                while start and not text[start - 1].isspace():
-                    start -= 1
-                stretches.append([start, start])
-            stop = max(stop, stretches[-1][1])
-            while stop < len(text) and (not text[stop].isspace() or _is_spacing(text, stop)):
-                stop += 1
-            stretches[-1][1] = stop
-        parts, done = [], 0
-        for start, stop in stretches:
-            parts += [text[done:start], self._decode(text[start:stop])]
-            done = stop
-        return "".join([*parts, text[done:]])
+        return _rewrite(text, self.decode)
 
     def _probability(self, gram: str) -> float:
         """The probability of the last character after the others, smoothed towards shorter contexts."""
         shorter = self._probability(gram[1:]) if len(gram) > 1 else 1e-3
-        return (self._seen[gram] + _SMOOTHING * shorter) / (self._contexts[gram[:-1]] + _SMOOTHING)
+        return (self._counts[gram] + _SMOOTHING * shorter) / (self._counts[gram[:-1] + _ANY] + _SMOOTHING)
 
     def _step(self, context: str, written: str) -> tuple[str, float]:
         """The context after writing one character, and the log probability of doing so."""
@@ -148,7 +267,7 @@ class Restorer:
             return (context + written)[1 - ORDER :], math.log(self._probability(context + written))
         return BOUNDARY, 0.0 if context == BOUNDARY else math.log(self._probability(context + BOUNDARY))
 
-    def _decode(self, stretch: str) -> str:
+    def decode(self, stretch: str) -> str:
         """The likeliest reading. For each context, only the best path that ends in it is kept."""
         seen = stretch.lower()
         paths = {BOUNDARY: (0.0, None)}

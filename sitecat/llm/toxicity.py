@@ -19,9 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach, spread
-from sitecat.llm.deobfuscation import BOUNDARY, ORDER, Restorer, count_character_grams
-from sitecat.llm.documents import decodable_text
-from sitecat.llm.execution import Batches, bound_batches, map_batches, store
+from sitecat.llm.deobfuscation import (
+    BOUNDARY,
+    MAX_CACHED_GRAMS,
+    ORDER,
+    CharacterModel,
+    learn_characters,
+    with_restored_text,
+)
+from sitecat.llm.documents import decodable_text, unused_name
+from sitecat.llm.execution import Batches, map_batches, store
 
 THRESHOLD = 0.3
 STEM_LENGTHS = (4, 5, 6)
@@ -39,22 +46,27 @@ _NEWTON_STEPS = 30
 class ToxicityModel:
     """The character counts that restore a text, each offensive term's evidence, and the logistic coefficients."""
 
-    grams: Mapping[str, float]
+    grams: CharacterModel
     terms: Mapping[str, float]
     coefficients: tuple[float, ...] = (-5.0, 0.0, 0.0)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 40_000, max_terms: int = 5_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 40_000,
+    max_terms: int = 5_000,
+    max_cached_grams: int = MAX_CACHED_GRAMS,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1). The language model counts all of ``docs``.
 
     The classifier sees at most ``max_examples`` labelled ids, chosen by a hash, and weighs the ``max_terms``
     terms that are most clearly offensive. Null labels and ids are ignored. An id or a text with several labels
     is toxic if any says so. Exact and near copies count once. If the labels show no term to be offensive,
-    every text scores below the threshold.
+    every text scores below the threshold. ``max_cached_grams`` bounds the character counts that are broadcast;
+    the others are joined, so it changes no score.
     """
-    grams = count_character_grams(docs)
+    grams = learn_characters(docs, max_cached_grams)
     examples = _examples(docs, labels, grams, max_examples)
     total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     terms = _offensive_terms(examples, toxic / total, max_terms) if 0 < toxic < total else {}
@@ -77,12 +89,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text scores like one harmless word. Repeated rows stay and score alike, whatever
     their ids. A column named ``toxicity`` is replaced, others are kept. An empty frame stays empty.
     """
-    return docs.withColumn("toxicity", _score(docs, model))
+    name = unused_name(docs, "restored")
+    return with_restored_text(docs, model.grams, name).withColumn("toxicity", _score(name, model)).drop(name)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return docs.where(_score(docs, model) < threshold)
+    name = unused_name(docs, "restored")
+    return with_restored_text(docs, model.grams, name).where(_score(name, model) < threshold).drop(name)
 
 
 def words_in(text: str) -> set[str]:
@@ -111,43 +125,39 @@ def _features(terms: Mapping[str, float]) -> Callable[[str], list[float]]:
     return features
 
 
-def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(dict(model.grams))
+def _score(restored: str, model: ToxicityModel) -> Column:
     features, coefficients = _features(model.terms), np.array(model.coefficients)
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer = Restorer(shared.value)
         for texts in batches:
-            rows = np.reshape([features(restorer.restore(text)) for text in texts.to_pylist()], (-1, 3))
+            rows = np.reshape([features(text) for text in texts.to_pylist()], (-1, 3))
             yield pa.array(_probability((rows * coefficients).sum(axis=1)))
 
-    bound_batches(docs.sparkSession)
-    return toxicity(decodable_text())
+    return toxicity(restored)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, grams: Mapping[str, int], max_examples: int) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, grams: CharacterModel, max_examples: int) -> DataFrame:
     """Per text of the sample that is no near copy of another: ``toxic``, the ``restored`` text and its ``terms``."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("example", F.xxhash64("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(dict(grams))
+    plain = with_restored_text(spread(distinct, "example").withColumn("doc_id", F.col("example")), grams, "text")
 
     def list_terms(batches: Batches) -> Batches:
-        restorer = Restorer(shared.value)
         for batch in batches:
             for start in range(0, len(batch), 100):
                 rows = batch[start : start + 100]
-                restored = list(map(restorer.restore, rows["text"].to_pylist()))
+                restored = rows["text"].to_pylist()
                 terms = pa.array([list(terms_of(words_in(text))) for text in restored], pa.list_(pa.string()))
                 bands = pa.array(map(_bands, restored), pa.list_(pa.int64()))
                 columns = [rows["toxic"], rows["example"], pa.array(restored, pa.string()), terms, bands]
                 yield pa.record_batch(columns, ["toxic", "example", "restored", "terms", "bands"])
 
     schema = "toxic boolean, example long, restored string, terms array<string>, bands array<long>"
-    examples = store(map_batches(spread(distinct, "example"), list_terms, schema), "examples")
+    examples = store(map_batches(plain, list_terms, schema), "examples")
     # Near copies would pass for independent evidence against every rare word that they share.
     banded = examples.select("toxic", "example", F.explode("bands").alias("band"))
     firsts = banded.groupBy("toxic", "band").agg(F.min("example").alias("first"))
@@ -191,7 +201,7 @@ def _fit_logistic(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ..
     return intercept, per_evidence, min(per_length, 0.0)
 
 
-def _favouring(terms: Mapping[str, float], grams: Mapping[str, int]) -> dict[str, float]:
+def _favouring(terms: Mapping[str, float], grams: CharacterModel) -> CharacterModel:
     """The character counts as if the offensive words were common."""
 
     def grams_of(word: str) -> Iterable[str]:
@@ -200,5 +210,5 @@ def _favouring(terms: Mapping[str, float], grams: Mapping[str, int]) -> dict[str
 
     words = [term for term, weight in terms.items() if weight >= THRESHOLD and not term.endswith("-")]
     offensive = Counter(gram for word in words for gram in grams_of(word))
-    scale = OFFENSIVE_SHARE * sum(grams.values()) / max(offensive.total(), 1)
-    return dict(grams) | {gram: grams.get(gram, 0) + count * scale for gram, count in offensive.items()}
+    scale = OFFENSIVE_SHARE * grams.total / max(offensive.total(), 1)
+    return grams.plus({gram: count * scale for gram, count in offensive.items()})

@@ -1,8 +1,9 @@
+import random
 import zlib
 
 import pytest
 
-from sitecat.llm.deobfuscation import Restorer, count_character_grams, with_restored_text
+from sitecat.llm.deobfuscation import Restorer, count_character_grams, learn_characters, with_restored_text
 from sitecat.llm.queries import toxicity_scores
 from sitecat.llm.tables import LABELS
 from sitecat.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
@@ -26,23 +27,28 @@ DISGUISES = {
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     def text(number: int) -> str:
         return f"{prose(number, 40)} {INSULTS[number // 5 % 4] if number % 5 == 0 else ''} {PLAIN}"
 
     labels = [{"doc_id": number, "toxic": int(number % 5 == 0)} for number in range(400)]
     labels += [{"doc_id": None, "toxic": 1}, {"doc_id": 1, "toxic": None}, {"doc_id": 5, "toxic": 0}]
-    return train_toxicity(as_frame(spark, numbered(map(text, range(400))), clashing=True), frame(spark, LABELS, labels))
+    return as_frame(spark, numbered(map(text, range(400))), clashing=True), frame(spark, LABELS, labels)
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return train_toxicity(*labelled)
 
 
 @pytest.mark.parametrize(("disguised", "plain"), DISGUISES.items())
 def test_disguises_are_undone(model, disguised, plain):
-    assert Restorer(model.grams).restore(disguised) == plain
+    assert Restorer(model.grams.cache).restore(disguised) == plain
 
 
 @pytest.mark.parametrize("text", ["", PLAIN, "Good!! It was $15 in 2024, or 3 + 4 *** ok", "small***  tree\n"])
 def test_plain_text_is_left_as_it_is(model, text):
-    assert Restorer(model.grams).restore(text) == text
+    assert Restorer(model.grams.cache).restore(text) == text
 
 
 def test_disguised_insults_score_like_plain_ones_at_the_end_of_any_text(spark, model):
@@ -55,7 +61,27 @@ def test_disguised_insults_score_like_plain_ones_at_the_end_of_any_text(spark, m
 def test_the_character_counts_do_not_depend_on_partitions(spark):
     docs = as_frame(spark, numbered(["A bc, Def", None, "def"]))
     expected = {" a ": 1, " bc ": 1, "bc ": 1, " def": 2, "def ": 2, "ef ": 2}
-    assert count_character_grams(docs) == count_character_grams(docs.coalesce(1)) == expected
+    assert_rows(count_character_grams(docs), expected.items())
+    assert_rows(count_character_grams(docs.coalesce(1)), expected.items())
+
+
+def test_a_rare_word_is_restored_among_more_grams_than_are_cached(spark):
+    # Random ideographs, made up for the test, stand for a dominant language.
+    crowd = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x4E80), k=210_000)))
+    grams = learn_characters(as_frame(spark, numbered([crowd] * 4 + ["lilt lilt lilt"])))
+    assert not grams.is_all_cached and "lilt" not in grams.cache
+    restored = with_restored_text(as_frame(spark, numbered(["a l11t"])), grams)
+    assert_rows(restored.select("restored_text"), [("a lilt",)])
+
+
+def test_a_tiny_cache_gives_the_same_scores(spark, labelled, model):
+    joined = train_toxicity(*labelled, max_cached_grams=5)
+    assert model.grams.is_all_cached and len(joined.grams.cache) == 5
+    assert (joined.terms, joined.coefficients) == (model.terms, model.coefficients)
+    docs = as_frame(spark, odd_documents() + numbered([PLAIN, *DISGUISES]), clashing=True)
+    assert_rows(score_toxicity(docs, joined), score_toxicity(docs, model))
+    assert_rows(drop_toxic(docs, joined), drop_toxic(docs, model))
+    assert score_toxicity(as_frame(spark, []), joined).isEmpty()
 
 
 def test_held_out_labels_are_predicted(spark, data_root):
