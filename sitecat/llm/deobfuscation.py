@@ -62,7 +62,9 @@ _SIGNS = (
     # Leetspeak before a letter, or at the end of a word. A row of exclamation marks or stars there is decoration.
     rf"[0-9@$!|+*](?:(?={_LETTER})|(?<={_LETTER}[0-9@$])[0-9@$]?(?![\w@$]))",
     rf"[ ._*-](?<!\w\w.)(?<={_SINGLE}.){_SINGLE}[ ._*-]{_SINGLE}(?![^\W_])",
-    rf"(.)\1\1(?<={_LETTER})",
+    # Separators inside a word, and a letter that is repeated, in either case.
+    r"[._*-](?<=[^\W_].)[._*-]*+(?=[^\W_])",
+    rf"(?i)(.)\1(?<={_LETTER})",
 )
 
 
@@ -219,7 +221,8 @@ def _stretches(text: str) -> list[list[int]]:
     """Where each stretch of words that show signs of disguise starts and stops."""
     stretches = []
     for start, stop in sorted(found.span() for sign in _SIGNS for found in re.finditer(sign, text)):
-        if not stretches or start > stretches[-1][1] + 1:
+        # Neighbouring words stay apart, so that each distinct word is decoded once and not each pair.
+        if not stretches or start > stretches[-1][1]:
             start = max(start - 1, 0) if text[start] == " " else start
             while start and not text[start - 1].isspace():
                 start -= 1
@@ -250,7 +253,8 @@ class Restorer:
     def __init__(self, counts: Mapping[str, float]) -> None:
         self._counts = counts
         self._probability = lru_cache(2**16)(self._probability)
-        self.decode = lru_cache(2**14)(self.decode)
+        self._step = lru_cache(2**16)(self._step)
+        self.decode = lru_cache(2**16)(self.decode)
 
     def restore(self, text: str) -> str:
         """The text with each stretch of words that show signs of disguise decoded."""
@@ -276,12 +280,12 @@ class Restorer:
             for context, (score, path) in paths.items():
                 for written, channel in readings:
                     after, likelihood = self._step(context, written) if written else (context, 0.0)
-                    options = [(after, score + channel + likelihood, (path, written))]
+                    total = score + channel + likelihood
+                    if after not in reached or total > reached[after][0]:
+                        reached[after] = (total, (path, written))
                     if surplus is not None and written == context[-1] != BOUNDARY:
-                        options.append((context, score + surplus, path))
-                    for after, total, longer in options:
-                        if after not in reached or total > reached[after][0]:
-                            reached[after] = (total, longer)
+                        if context not in reached or score + surplus > reached[context][0]:
+                            reached[context] = (score + surplus, path)
             paths = reached
         path = paths[max(paths, key=lambda context: paths[context][0] + self._step(context, BOUNDARY)[1])][1]
         backwards = []
@@ -306,7 +310,11 @@ def _lattice(seen: str) -> Iterator[tuple[list[tuple[str, float]], float | None]
     """Per character: what may have been meant, and whether it may just repeat the last, with log probabilities."""
     place = 0
     for character, run in groupby(seen):
-        length = sum(1 for _ in run)
+        length = len(list(run))
+        if length == 1 and character.isalpha():
+            yield [(character, 0.0)], None
+            place += 1
+            continue
         previous, following = seen[max(place - 1, 0) : place], seen[place + length : place + length + 1]
         is_closing = character in "!*" and not following.isalnum()
         letters = "" if is_closing else LEET.get(character, "")

@@ -23,6 +23,15 @@ DISGUISES = {
     "L-O-S-E-R": "loser",
     "s 7 u p 1 d": "stupid",
     "st*pid f00000l": "stupid fool",
+    "an idi-ot": "an idiot",
+    "stu.pid": "stupid",
+    "lo_ser": "loser",
+    "st.up.id": "stupid",
+    "idi--ot": "idiot",
+    "stuupid": "stupid",
+    "stuUpid": "stupid",
+    "iiddiioott": "idiot",
+    "Good ffool": "Good fool",
 }
 
 
@@ -51,6 +60,11 @@ def test_plain_text_is_left_as_it_is(model, text):
     assert Restorer(model.grams.cache).restore(text) == text
 
 
+def test_doubled_letters_and_separators_that_are_meant_stay(model):
+    text = "A Good-film, a small_tree and a tree.I saw 3.14 on 2024-01-05"
+    assert Restorer(model.grams.cache).restore(text) == text
+
+
 def test_disguised_insults_score_like_plain_ones_at_the_end_of_any_text(spark, model):
     docs = as_frame(spark, numbered([PLAIN, *(f"{prose(1, 20_000)} {disguised}" for disguised in DISGUISES)]))
     assert [row["doc_id"] for row in records(drop_toxic(docs, model))] == [0]
