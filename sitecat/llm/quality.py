@@ -28,7 +28,7 @@ class QualityRules:
 
     A fit describes the share ``support`` of a group, so up to the rest may be junk. A normal sample would
     lie beyond the cut-off with probability ``tail``. Documents are grouped by all of ``group_by``; where that
-    leaves fewer than ``min_group``, the last column is left out, and so on down to the first alone.
+    leaves fewer than ``min_group``, the last column is left out, and so on down to one group of all documents.
     """
 
     min_words: int = 50
@@ -46,10 +46,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     and ``n_repeat_words`` words in three-word windows that the text has more than once.
 
     A null or empty text has no words and fails the fixed rules. Texts of any length are read whole. A null
-    language or source is a value like any other. Where no group is large enough, ``distance`` is null and
-    the fixed rules decide alone. Repeated rows each count and get the same verdict, as do equal statistics
-    in a group. Ids pass through, even if null or repeated. Other columns are ignored. An empty frame gives
-    an empty one.
+    language or source is a value like any other. A rare language is judged by the fit of all documents. Only if
+    even those are too few to fit is ``distance`` null, and the fixed rules decide alone. Repeated rows each count
+    and get the same verdict, as do equal statistics in a group. Ids pass through, even if null or repeated. Other
+    columns are ignored. An empty frame gives an empty one.
     """
     return _verdicts(docs, rules).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
 
@@ -64,9 +64,9 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     if not (0.5 <= rules.support < 1 and 0 < rules.tail < 1 and rules.group_by):
         raise SettingError("the support must be from a half to below 1, the tail a probability, and groups named")
-    depths = range(len(rules.group_by), 0, -1)
+    depths = range(len(rules.group_by), -1, -1)
     labels = [F.col(name).cast("string") for name in rules.group_by]
-    groups = F.array(*[F.to_json(F.array(*labels[:depth])) for depth in depths])
+    groups = F.array(*[F.to_json(F.array(*labels[:depth]).cast("array<string>")) for depth in depths])
     texts = docs.select(*row_key(*rules.group_by), "doc_id", groups.alias("groups"), whole_text().alias("text"))
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     fails = (words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * words)

@@ -67,6 +67,15 @@ def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     assert_rows(kept.select("doc_id", "lang"), [(row["doc_id"], row["lang"]) for row in [*plain, *loud, strays[2]]])
 
 
+def test_a_rare_language_is_judged_by_the_fit_of_all_documents(spark):
+    common = [document(number, prose(number, 200)) for number in range(60)]
+    # The junk in capitals is made up for the test.
+    rare = [document(100, prose(100, 200), lang="rare"), document(101, prose(101, 200).upper(), lang="rare")]
+    verdicts = {row["doc_id"]: row for row in records(judge_quality(as_frame(spark, common + rare)))}
+    assert all(row["distance"] is not None for row in verdicts.values())
+    assert verdicts[100]["kept"] and not verdicts[101]["kept"]
+
+
 def test_odd_rows_and_the_edges_of_the_fixed_rules(spark):
     def with_repeats(distinct: int, repeated: int) -> str:
         return " ".join([f"w{number}" for number in range(distinct)] + ["r"] * repeated)
