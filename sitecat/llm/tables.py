@@ -10,3 +10,4 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", schema_of(doc_id=LONG, quality=INT, toxic=INT), required=("doc_id",))
 PAGES = Table("pages", schema_of(page_id=LONG, url=TEXT, html=TEXT), required=("page_id", "url"))
+BENCHMARK = Table("benchmark", schema_of(item_id=LONG, text=TEXT), required=("item_id", "text"))
