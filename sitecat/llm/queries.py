@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from sitecat.algorithms.joins import attach
 from sitecat.llm import byte_bpe
 from sitecat.llm.documents import whole_text, words_of
+from sitecat.llm.jaccard_join import jaccard_classes
+from sitecat.llm.lexical_search import search
 from sitecat.llm.packing import pack_documents
 from sitecat.llm.quality import judge_quality
 from sitecat.llm.simhash import near_duplicate_classes
+from sitecat.llm.source_divergence import audit_sources
 from sitecat.llm.substring_dedup import remove_repeated_passages
 from sitecat.llm.suffix_dedup import remove_repeated_bytes
-from sitecat.llm.tables import DOCUMENTS, LABELS, PAGES
+from sitecat.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from sitecat.llm.token_files import read_token_files, write_token_files
 from sitecat.llm.tokenizing import Encoding, load_encoding, vocabulary_path
 from sitecat.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
@@ -113,6 +116,21 @@ def packed_sequences(spark: SparkSession, data: Data, tokenizers: str | None = N
     return with_checksums(pieces).drop("ids")
 
 
+def benchmark_matches(spark: SparkSession, data: Data) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to show where the benchmark may have leaked."""
+    return search(read_table(spark, data, DOCUMENTS), read_table(spark, data, BENCHMARK), top=20)
+
+
+def overlapping_documents(spark: SparkSession, data: Data) -> DataFrame:
+    """Every document's number of four-word shingles, and the smallest id that overlaps of 85% lead to."""
+    return jaccard_classes(read_table(spark, data, DOCUMENTS), shingle_words=4, min_percent=85)
+
+
+def source_divergences(spark: SparkSession, data: Data) -> DataFrame:
+    """Per language and source, how far its words lie from each other source's, and its ten most telling ones."""
+    return audit_sources(read_table(spark, data, DOCUMENTS), min_documents=10, top_terms=10)
+
+
 def toxicity_model(spark: SparkSession, data: Data) -> ToxicityModel:
     """The model learned from three quarters of the labels. The rest are held out to judge it by."""
     return train_toxicity(read_table(spark, data, DOCUMENTS), read_table(spark, data, LABELS).where(~_is_held_out()))
