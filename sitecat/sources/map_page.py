@@ -3,7 +3,7 @@
 Markers are sorted along a space-filling curve and written as files of neighbours. Each file is summarized by
 one entry, with its bounds and counts, and those entries are treated the same way until few enough remain to
 embed. The browser opens just the files in view, and shows the others as a bubble with their count. A second
-tree of files holds the counts per city and set of specializations, from which the filters count the whole map.
+tree of files holds the filters' choices, and a third their posting lists, of which only the chosen ones are opened.
 All files are scripts, which a page may load from disk as well as from a web host.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sitecat.errors import MissingInputError
 from sitecat.functions.numbers import clamp
+from sitecat.operators.filter_index import filter_index
 from sitecat.operators.openings import ALL_SETTINGS
 from sitecat.session import run_together
 from sitecat.sources import storage
@@ -38,17 +39,25 @@ def write_map_page(markers: DataFrame, view: dict, path: str, logo_url: str | No
         raise MissingInputError("there is no site to put on the map")
     # The page holds no logic for the check boxes: each entry says how many sites it shows under each setting.
     entries = markers.withColumn("visible", F.array(*[setting.shows().cast("bigint") for setting in ALL_SETTINGS]))
-    facets = storage.materialize(entries.groupBy("city", "specializations").agg(_visible_in_all()), "facets")
     with storage.replacing(spark, path) as staging:
         trees = {
             "entries": partial(_write_tree, entries, staging, "markers", [_curve_position()], _bounds_and_counts),
-            "facets": partial(_write_tree, facets, staging, "facets", [], lambda level: [_visible_in_all()]),
+            "filters": partial(_write_filters, markers, total, staging),
         }
         page = _render({"view": view, "logoUrl": logo_url, **run_together(spark, trees)})
         storage.write_text(spark, f"{staging}/index.html", page)
     return total
 
 
+def _write_filters(markers: DataFrame, count: int, root: str) -> dict[str, list[dict]]:
+    choices, lists = filter_index(markers, count)
+    trees = {
+        "choices": partial(_write_tree, choices, root, "choices", [], lambda level: [F.count("*").alias("entries")]),
+        "lists": partial(_write_tree, lists, root, "lists", [F.col("kind"), F.col("city")], _first_and_last_list),
+    }
+    return run_together(markers.sparkSession, trees)
+
+
 def _curve_position() -> Column:
     """The entry's place on a Z-order curve over the globe. Positions beyond the globe count as its edge."""
 
@@ -85,6 +94,11 @@ def _write_tree(
     return [json.loads(row[0]) for row in entries.select(F.to_json(F.struct("*"))).collect()]
 
 
+def _first_and_last_list(level: int) -> list[Column]:
+    own = F.struct("kind", "city")
+    return [*[F.min(own)[name].alias(name) for name in ("kind", "city")], F.max("last" if level else own).alias("last")]
+
+
 def _visible_in_all() -> Column:
     return F.array(*[F.sum(F.col("visible")[nth]) for nth in range(len(ALL_SETTINGS))]).alias("visible")
 
