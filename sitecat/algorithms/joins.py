@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A table within both limits may be embedded in the plan and searched row by row, without a shuffle.
@@ -17,7 +17,7 @@ def _names(keys: Keys) -> list[str]:
 
 
 def attach(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Join ``rows``, where one key may dominate, to a ``table`` that has at most one row per key.
+    """Join ``rows``, where one key may dominate, to a ``table`` that has one row per key, or very few.
 
     Spark broadcasts the table if it finds it small, and otherwise splits the oversized partitions of
     ``rows`` among several tasks. It does not split a join that shares its partitioning with a step before
@@ -60,16 +60,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left alone, Spark would give a small input to a few tasks however much work each row turns into.
     """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Spark would skip repartitioning by the bare keys after an aggregation on them, and then coalesce.
-    return rows.repartition(tasks, F.xxhash64(*keys))
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(*keys))
 
 
-def inline_if_small(table: DataFrame, order: str) -> Column | None:
+def task_count(spark: SparkSession) -> int:
+    """How many tasks keep the cluster busy."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def inline_if_small(table: DataFrame, order: str, max_rows: int = INLINE_ROWS) -> Column | None:
     """The table as a constant array of structs sorted by ``order``; None if it is too large for that."""
-    head = table.orderBy(order).limit(INLINE_ROWS + 1)
+    max_rows = min(max_rows, INLINE_ROWS)
+    head = table.orderBy(order).limit(max_rows + 1)
     rows = [row[0] for row in head.select(F.to_json(F.struct("*"))).collect()]
-    if len(rows) > INLINE_ROWS or sum(map(len, rows)) > INLINE_CHARACTERS:
+    if len(rows) > max_rows or sum(map(len, rows)) > INLINE_CHARACTERS:
         return None
     return F.from_json(F.lit(f"[{','.join(rows)}]"), f"array<{table.schema.simpleString()}>")

@@ -1,7 +1,9 @@
 """Matching texts to an ordered lookup table by containment.
 
-A small table is embedded in the plan and searched in place. A large one is joined on equality with the
-texts' substrings, so that no text is ever paired with every key.
+A short table is embedded in the plan and searched in place. A longer one becomes an inverted index: every key is
+filed under the one of its q-grams that the fewest texts have. A text can only contain the keys filed under its own
+grams, so only those few are checked. Each text costs a number of rows that is linear in its length, however many
+keys there are and however their lengths vary.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,13 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach, first_per_key, inline_if_small
 from sitecat.functions.columns import bind
-from sitecat.functions.text import null_if_empty
+from sitecat.functions.text import null_if_empty, or_default
+from sitecat.sources.storage import materialize
+
+# Up to so many keys, trying each on every row is cheaper than the shuffles of the index.
+SCANNED_KEYS = 200
+# A key is filed under a gram of the longest of these sizes that it has, since long grams are rare.
+GRAM_SIZES = (16, 8, 4, 2, 1, 0)
 
 
 def attach_first_match(
@@ -21,11 +29,11 @@ def attach_first_match(
     others. The struct is null without a match, and always for a null or empty text.
     """
     text = null_if_empty(text)
-    entries = inline_if_small(table, "seq")
+    entries = inline_if_small(table, "seq", SCANNED_KEYS)
     if entries is not None:
         return rows.withColumn(name, bind(text, lambda bound: _search(bound, entries, key, either_way)))
     rows = rows.withColumn("_text", text)
-    matches = _join_matches(rows.select("_text").dropna().distinct(), table, key, either_way)
+    matches = _join_matches(materialize(rows.select("_text").dropna().distinct(), "texts"), table, key, either_way)
     winners = matches.select("_text", F.struct(*table.columns).alias(name))
     return attach(rows, winners, "_text").drop("_text")
 
@@ -42,7 +50,7 @@ def _search(text: Column, entries: Column, key: str, either_way: bool) -> Column
 
 
 def _join_matches(texts: DataFrame, table: DataFrame, key: str, either_way: bool) -> DataFrame:
-    entries = first_per_key(table, key, "seq")
+    entries = materialize(first_per_key(table.dropna(subset=key), key, "seq"), "keys")
     pairs = _containing(texts, "_text", entries, key)
     if not either_way:
         return first_per_key(pairs, "_text", "seq")
@@ -51,13 +59,34 @@ def _join_matches(texts: DataFrame, table: DataFrame, key: str, either_way: bool
 
 
 def _containing(wholes: DataFrame, whole: str, parts: DataFrame, part: str) -> DataFrame:
-    """The pairs of rows in which ``part`` occurs in ``whole``, trying only lengths that some part has."""
-    lengths = parts.agg(F.collect_set(F.length(part))).first()[0]
-    size, start = F.col("_size"), F.col("_start")
-    pieces = (
-        wholes.withColumn("_size", F.explode(F.lit(lengths).cast("array<int>")))
-        .where(size <= F.length(whole))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(whole) - size + 1)))
-        .select(*wholes.columns, F.substr(whole, start, size).alias(part))
-    )
-    return attach(pieces, parts, part, "inner")
+    """The pairs of rows in which ``part`` occurs in ``whole``."""
+    pairs = candidate_pairs(wholes.select(F.col(whole).alias("text")), parts.select(F.col(part).alias("text")))
+    for side, rows, name in (("whole", wholes, whole), ("part", parts, part)):
+        pairs = attach(pairs, rows.withColumn(f"_{side}", F.xxhash64(name)), f"_{side}").drop(f"_{side}")
+    return pairs.where(F.col(whole).contains(F.col(part)).eqNullSafe(True))
+
+
+def candidate_pairs(wholes: DataFrame, parts: DataFrame) -> DataFrame:
+    """The hashes (_whole, _part) of each two texts of which the first has the second's rarest gram.
+
+    Only hashes are shuffled. A collision adds a candidate, and loses none.
+    """
+    size = F.coalesce(*[F.when(F.length("text") >= size, size) for size in GRAM_SIZES])
+    sizes = parts.agg(F.collect_set(size)).first()[0] or [0]
+    postings = _postings(wholes, "_whole", F.concat(*map(_grams, sizes)))
+    choices = _postings(parts, "_part", F.coalesce(*[F.when(size == one, _grams(one)) for one in sizes]))
+    rarest = F.min_by("_gram", or_default("count", 0)).alias("_gram")
+    index = attach(choices, postings.groupBy("_gram").count(), "_gram").groupBy("_part").agg(rarest)
+    # Of equally rare grams any will do, but a task that is run again must not choose another.
+    return attach(postings, materialize(index, "index"), "_gram", "inner").drop("_gram")
+
+
+def _postings(texts: DataFrame, name: str, grams: Column) -> DataFrame:
+    hashed = texts.select(F.xxhash64("text").alias(name), grams.alias("grams"))
+    return hashed.select(name, F.explode_outer("grams").alias("_gram")).dropna()
+
+
+def _grams(size: int) -> Column:
+    """The distinct hashes of the runs of so many characters in ``text``."""
+    runs = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{size}}}))"), 1)
+    return F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))
