@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from sitecat.errors import SitecatError
+from sitecat.errors import SettingError, SitecatError
 from sitecat.functions.geo import Box
 from sitecat.jobs import JOBS
 from sitecat.reporting import logger, report
@@ -19,6 +19,7 @@ from sitecat.sources.geocoders import providers_from_environment
 from sitecat.sources.reporting_server import ReportingServer
 from sitecat.sources.storage import write_parquet
 from sitecat.sources.tables import Inputs
+from sitecat.sources.warehouse import publish
 from sitecat.streaming.runner import Pace
 
 # Parameters that hold credentials come from the environment, where process listings do not show them.
@@ -58,8 +59,11 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             parser.add_argument(
                 "--input", type=assignment, action="append", metavar="TABLE=PATH", help="a table that lies elsewhere"
             )
+            parser.add_argument("--database", help="a database of the catalog whose tables come before the folder's")
         elif name == "output":
             parser.add_argument("--output", required=True, help="folder to write to")
+        elif name == "into":
+            parser.add_argument("--into", required=True, metavar="DATABASE", help="database to publish in")
         elif name == "now" and parameter.annotation == datetime | None:
             resumed = "default: the time of the unfinished run, or else the clock"
             parser.add_argument("--now", help=resumed, **_OPTION_BY_TYPE[datetime])
@@ -71,9 +75,11 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
         elif name in _FROM_ENVIRONMENT:
             parser.add_argument("--env-file", type=Path, help="NAME=VALUE lines that add to the environment")
         elif name != "spark":
-            flag = "--" + name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, help=_SHOW_DEFAULT, **option)
+            is_required = parameter.default is parameter.empty
+            default = {"required": True} if is_required else {"default": parameter.default, "help": _SHOW_DEFAULT}
+            parser.add_argument("--" + name.replace("_", "-"), **default, **option)
     parser.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its first rows")
+    parser.add_argument("--publish", metavar="DATABASE.TABLE", help="with --save, switch this name to the new result")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -93,7 +99,7 @@ def _environment(env_file: Path | None) -> dict[str, str]:
 
 def _argument(name: str, options: argparse.Namespace) -> object:
     if name == "data":
-        return Inputs(options.data, dict(options.input or []))
+        return Inputs(options.data, dict(options.input or []), options.database)
     if name == "pace":
         return Pace(options.files_per_batch, options.every_seconds)
     if name in _FROM_ENVIRONMENT:
@@ -108,10 +114,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     job = JOBS[options.job]
     try:
+        if options.publish and not options.save:
+            raise SettingError("--publish needs --save, the folder in which the table's editions are kept")
         arguments = {name: _argument(name, options) for name in inspect.signature(job).parameters if name != "spark"}
         report(f"starting {options.job}", **arguments)
         result = job(build_session(), **arguments)
-        if options.save:
+        if options.publish:
+            publish(result, options.publish, options.save)
+        elif options.save:
             write_parquet(result, options.save)
         else:
             result.show()

@@ -13,5 +13,9 @@ class DamagedInputError(SitecatError):
     """A file cannot be read without losing or garbling rows."""
 
 
+class UnexpectedShapeError(DamagedInputError):
+    """A file is sound JSON, but not laid out like a reply of the reporting server."""
+
+
 class SettingError(SitecatError, ValueError):
     """A setting or parameter is absent or unusable."""

@@ -33,9 +33,11 @@ JOBS = {
         landing.localize_shift_times,
         landing.diff_site_pulls,
         landing.land_extracts,
+        landing.land_reply_files,
         landing.land_extra_fields,
         landing.export_available_shifts,
         landing.export_published_offers,
+        landing.retire_outdated_offers,
         catalog.flatten_question_cards,
         catalog.search_question_cards,
         catalog.export_question_catalog,
@@ -44,6 +46,7 @@ JOBS = {
         sites.repair_site_text,
         sites.profile_site_text,
         sites.tag_site_brands,
+        sites.import_hand_edited_sheet,
         sites.read_site_files,
         sites.standardize_site_files,
         coordinates.audit_coordinates,
@@ -75,6 +78,7 @@ JOBS = {
         openings.openings_by_city_and_brand,
         openings.top_sites_per_city,
         publishing.export_site_records,
+        publishing.publish_site_tables,
         publishing.publish_map_page,
         publishing.publish_map_filters,
         map_views.map_extent,
@@ -102,6 +106,7 @@ JOBS = {
         changes.upsert_shifts,
         changes.refresh_opening_counts,
         changes.refresh_site_records,
+        changes.backfill_opening_history,
         changes.site_location_history,
         changes.regeocode_changed_sites,
         predictions.predict_site_type,

@@ -1,6 +1,8 @@
-"""Stored tables that batches of changes keep current, reading and writing only near the keys of the batch."""
+"""Stored tables that batches of changes keep current, reading and writing only the partitions of a batch's keys."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,111 +12,115 @@ from sitecat.errors import SettingError
 from sitecat.functions.columns import record
 from sitecat.functions.text import or_default
 from sitecat.operators.changes import as_initial_state, latest_changes, superseding
-from sitecat.operators.openings import ASSISTANT, NURSE, SHIFT_COUNTS, is_available, shift_counts
-from sitecat.sources import storage
-from sitecat.sources.keyed_table import KeyedTable, matching
-from sitecat.sources.schemas import BOOLEAN, INSTANT, LONG, TEXT, Table, schema_of
+from sitecat.operators.openings import ASSISTANT, NURSE, SHIFT_COUNTS, is_available, is_to_come, shift_counts
+from sitecat.session import run_together
+from sitecat.sources.buckets import BucketedTable, neighbouring, overlay
+from sitecat.sources.schemas import BOOLEAN, INSTANT, LONG, TEXT, schema_of
 from sitecat.sources.storage import materialize
+from sitecat.sources.updates import Update, finish_stopped, read_note, updating
 
 _LAST_CHANGE = schema_of(changed_at=INSTANT, change_id=LONG, is_deleted=BOOLEAN).fields
 _PLACE = {"facility_id": LONG, "category": TEXT, "start_time_utc": INSTANT}
+_TIME_NOTE = "_counted_at.json"
 
 
 class CurrentRows:
-    """The latest state of every site or shift.
+    """The latest state of every site or shift, in the columns of ``schema``. Until the first merge, that is the pull.
 
-    Deleted rows stay stored as such, so that an older change that arrives late cannot revive them.
+    Deleted rows stay stored with ``is_deleted``, so that an older change that arrives late cannot revive them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, table: Table) -> None:
-        self._columns = table.columns
-        self._table = KeyedTable(spark, path, StructType(table.schema.fields + _LAST_CHANGE), ["id"])
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: StructType, pull: Callable[[], DataFrame]
+    ) -> None:
+        self._columns, self._pull = schema.fieldNames(), pull
+        stored = StructType(schema.fields + _LAST_CHANGE)
+        self._table = BucketedTable(spark, folder, name, stored, ["id"], neighbouring("id"))
 
-    def is_new(self) -> bool:
-        return self._table.next_version() == 0
+    def newer(self, changes: DataFrame, *before: str) -> DataFrame:
+        """Each id's latest change if it beats what is stored, with the columns ``before`` of the row that it beats."""
+        latest = materialize(latest_changes(changes, *[name for name in self._columns if name != "id"]), "latest")
+        if not before and not self._table.exists():
+            return latest
+        return materialize(superseding(latest, self._stored(near=latest), *before), "newer")
 
-    def start_from(self, pulled: DataFrame) -> None:
-        """Fill a new table with a pull that has one row per id."""
-        self._table.upsert(0, as_initial_state(pulled))
+    def merge(self, update: Update, newer: DataFrame) -> None:
+        """Stage the result of ``newer``."""
+        if self._table.exists():
+            self._table.upsert(update, newer)
+        else:
+            self._table.fill(update, overlay(self._stored(), newer, ["id"]), self._pulled.count() + newer.count())
 
-    def merge(self, changes: DataFrame) -> None:
-        """Store those of the changes that are newer than what is stored."""
-        latest = materialize(latest_changes(changes, *[name for name in self._columns if name != "id"]), "latest")
-        stored = self._table.read(only=matching(latest, "id"))
-        self._table.upsert(self._table.next_version(), superseding(latest, stored))
+    def read(self, newer: DataFrame | None = None) -> DataFrame:
+        """The rows that exist now, or will once ``newer`` is merged, each with ``changed_at`` of its last change."""
+        rows = self._stored() if newer is None else overlay(self._stored(), newer, ["id"])
+        return rows.where(~F.col("is_deleted")).select(*self._columns, "changed_at")
 
-    def read(self) -> DataFrame:
-        """The rows that exist now, each with ``changed_at`` of its last change, if any."""
-        return self._table.read().where(~F.col("is_deleted")).select(*self._columns, "changed_at")
+    @cached_property
+    def _pulled(self) -> DataFrame:
+        return self._pull().select(*self._columns)
+
+    def _stored(self, near: DataFrame | None = None) -> DataFrame:
+        return self._table.read(near) if self._table.exists() else as_initial_state(self._pulled.dropDuplicates(["id"]))
 
 
 class OpenShiftCounts:
     """Each site's counts of the shifts available at ``now``, adjusted by what changes and time take and add.
 
-    A second table remembers where each shift is counted, when it starts and its last change, and a note
-    the time at which a version was counted. Both are written first and read as of the counts' version, so a
-    stop between the writes loses nothing.
+    A second table remembers where each shift is counted, when it starts and its last change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, now: datetime) -> None:
+    def __init__(self, spark: SparkSession, folder: str, pull: Callable[[], DataFrame], now: datetime) -> None:
         self._spark, self._folder, self._now = spark, folder, now
-        shift_schema = StructType(schema_of(id=LONG, **_PLACE).fields + _LAST_CHANGE)
-        count_schema = schema_of(facility_id=LONG, **dict.fromkeys(SHIFT_COUNTS, LONG))
-        self._shifts = KeyedTable(spark, f"{folder}/counted_shifts", shift_schema, ["id"])
-        self._counts = KeyedTable(spark, f"{folder}/open_shift_counts", count_schema, ["facility_id"])
-
-    def is_new(self) -> bool:
-        return self._counts.next_version() == 0
-
-    def start_from(self, shifts: DataFrame) -> None:
-        """Count a pull of shifts into new tables."""
-        counted = shifts.where(is_available(self._now)).select("id", *_PLACE).distinct()
-        self._shifts.upsert(0, as_initial_state(counted))
-        self._note_time(0)
-        self._counts.upsert(0, shift_counts(self._shifts.read(before=1)))
+        shifts, counts = schema_of(id=LONG, **_PLACE), schema_of(facility_id=LONG, **dict.fromkeys(SHIFT_COUNTS, LONG))
+        self._shifts = CurrentRows(spark, folder, "counted_shifts", shifts, lambda: pull().where(is_available(now)))
+        self._counts = BucketedTable(
+            spark, folder, "open_shift_counts", counts, ["facility_id"], neighbouring("facility_id")
+        )
 
     def is_behind(self) -> bool:
-        """Whether time has passed since the stored counts were made."""
-        return self._counted_at() < self._now
+        """Whether no counts are stored, or time has passed since they were made."""
+        finish_stopped(self._spark, self._folder, self._counts.name)
+        return self._counted_at() != self._now
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Merge changes and drop begun shifts; return the counts before and after where they differ.
 
         Changes that were merged before change nothing, so a replayed batch is harmless.
         """
-        version, since = self._counts.next_version(), self._counted_at()
         counted_at = F.when(is_available(self._now) & ~F.col("is_deleted"), F.col("facility_id"))
-        latest = materialize(latest_changes(changes.withColumn("facility_id", counted_at), *_PLACE), "latest")
-        stored = self._shifts.read(before=version, only=matching(latest, "id"))
-        moves = materialize(superseding(latest, stored, *_PLACE), "moves")
-        steps = _steps(moves, self._now)
-        if since < self._now:
-            start = F.col("start_time_utc")
-            begun = self._shifts.read(before=version).where((start > F.lit(since)) & (start <= F.lit(self._now)))
-            steps = steps.union(begun.select("facility_id", "category", F.lit(-1)))
-        gains = materialize(_gains(steps), "gains")
-        counts = self._counts.read(before=version, only=matching(gains, "facility_id"))
-        differing = materialize(_before_and_after(gains, counts), "recounted")
-        after = differing.select("facility_id", *[F.col(f"{name}_after").alias(name) for name in SHIFT_COUNTS])
-        self._shifts.upsert(version, moves)
-        self._note_time(version)
-        self._counts.upsert(version, after.where(F.col("total") > 0), after.where(F.col("total") == 0))
-        return differing
+        with updating(self._spark, self._folder, self._counts.name) as update:
+            since = self._counted_at()
+            moves = self._shifts.newer(changes.withColumn("facility_id", counted_at), *_PLACE)
+            steps = _steps(moves, self._now)
+            if since and since < self._now:
+                begun = self._shifts.read().where(is_to_come(since) & ~is_to_come(self._now))
+                steps = steps.union(begun.select("facility_id", "category", F.lit(-1)))
+            if since != self._now:
+                update.note(_TIME_NOTE, self._now.isoformat())
+            recount, merge = partial(self._recount, update, steps), partial(self._shifts.merge, update, moves)
+            return run_together(self._spark, {"counts": recount, "shifts": merge})["counts"]
 
     def read(self) -> DataFrame:
         """The counts of every site that has an available shift."""
         return self._counts.read()
 
-    def _note_time(self, version: int) -> None:
-        with storage.replacing(self._spark, f"{self._folder}/_counted_at/{version}") as staging:
-            storage.write_text(self._spark, staging, self._now.isoformat())
+    def _recount(self, update: Update, steps: DataFrame) -> DataFrame:
+        gains, is_new = materialize(_gains(steps), "gains"), not self._counts.exists()
+        counts = materialize(shift_counts(self._shifts.read()), "counts") if is_new else self._counts.read(near=gains)
+        differing = materialize(_before_and_after(gains, counts), "recounted")
+        after = differing.select("facility_id", *[F.col(f"{name}_after").alias(name) for name in SHIFT_COUNTS])
+        left = after.where(F.col("total") > 0)
+        if is_new:
+            self._counts.fill(update, overlay(counts, left, self._counts.key, after), counts.count())
+        else:
+            self._counts.upsert(update, left, after)
+        return differing
 
-    def _counted_at(self) -> datetime:
-        note = f"{self._folder}/_counted_at/{self._counts.next_version() - 1}"
-        if not storage.exists(self._spark, note):
-            raise SettingError(f"the counts in {self._folder} do not say when they were made; use a new folder")
-        since = datetime.fromisoformat(storage.read_text(self._spark, note))
-        if self._now.tzinfo is None or self._now < since:
+    def _counted_at(self) -> datetime | None:
+        noted = read_note(self._spark, f"{self._folder}/{_TIME_NOTE}")
+        since = noted and datetime.fromisoformat(noted)
+        if since and (self._now.tzinfo is None or self._now < since):
             raise SettingError(f"now must carry a time zone and not lie before the stored counts' {since}")
         return since
 

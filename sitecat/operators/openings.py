@@ -13,6 +13,7 @@ from sitecat.functions.columns import add_absent_columns, record
 from sitecat.functions.text import or_default
 from sitecat.operators.lookups import with_brand, with_city_centre
 from sitecat.sources.schemas import AVAILABLE_SHIFTS, OFFERS
+from sitecat.sources.warehouse import BUSY, stored_parts
 
 PUBLISHED = "PUBLISHED"
 NURSE = "ENF"
@@ -23,20 +24,25 @@ OPENING_COUNTS = (*SHIFT_COUNTS, "offers")
 TOP_SITES = 5
 
 
-def _is_to_come(now: datetime) -> Column:
+def is_to_come(now: datetime) -> Column:
     if now.tzinfo is None:
         raise SettingError("now must carry a time zone")
     return F.col("start_time_utc") > F.lit(now)
 
 
+def is_on_offer() -> Column:
+    """Whether a shift is published and visible to outsiders, and so available until it starts."""
+    return F.col("start_time_utc").isNotNull() & (F.col("status") == PUBLISHED) & F.col("external_visible")
+
+
 def is_available(now: datetime) -> Column:
     """Whether a shift is published, visible to outsiders and still to come."""
-    return (F.col("status") == PUBLISHED) & F.col("external_visible") & _is_to_come(now)
+    return is_on_offer() & is_to_come(now)
 
 
 def not_begun(available: DataFrame, now: datetime) -> DataFrame:
     """Shifts that were available earlier, without those known to have started since."""
-    return available.where(F.col("start_time_utc").isNull() | _is_to_come(now))
+    return available.where(F.col("start_time_utc").isNull() | is_to_come(now))
 
 
 def available_shifts(shifts: DataFrame, now: datetime) -> DataFrame:
@@ -73,11 +79,35 @@ def with_shift_total(sites: DataFrame, available: DataFrame, site_id: str = "id"
 def with_opening_counts(
     sites: DataFrame, available: DataFrame, published: DataFrame, site_id: str = "id"
 ) -> DataFrame:
-    """Add the four ``OPENING_COUNTS``. Shifts and offers are counted in one aggregation before the join."""
+    """Add the four ``OPENING_COUNTS``. Shifts and offers are counted before the join.
+
+    Usually that is one aggregation. Bucketed tables are each counted where they lie, since a union would hide their
+    buckets, and their busy sites, of which there are only a few per bucket, apart from them.
+    """
+    if BUSY in available.columns and BUSY in published.columns:
+        (shifts, busy_shifts), (offers, busy_offers) = stored_parts(available), stored_parts(published)
+        parts = [
+            _opening_counts(shifts, offers.limit(0), site_id),
+            _opening_counts(shifts.limit(0), offers, site_id),
+            F.broadcast(_opening_counts(busy_shifts, busy_offers, site_id)),
+        ]
+    else:
+        parts = [_opening_counts(available, published, site_id)]
+    counted = sites.withColumns(dict.fromkeys(OPENING_COUNTS, F.lit(0)))
+    for counts in parts:
+        more = counts.select(site_id, F.struct(*OPENING_COUNTS).alias("_more"))
+        # A site's own id is unique, so that join can reuse the partitions of the counts. Other ids may repeat.
+        joined = counted.join(more, site_id, "left") if site_id == "id" else attach(counted, more, site_id)
+        added = {name: F.col(name) + or_default(F.col("_more")[name], 0) for name in OPENING_COUNTS}
+        counted = joined.withColumns(added).drop("_more")
+    return counted
+
+
+def _opening_counts(available: DataFrame, published: DataFrame, site_id: str) -> DataFrame:
     is_shift, category = F.col("is_shift"), F.col("category")
     shifts = available.select("facility_id", "category", F.lit(True).alias("is_shift"))
     offers = published.select("facility_id", F.lit(False).alias("is_shift"))
-    counts = (
+    return (
         shifts.unionByName(offers, allowMissingColumns=True)
         .groupBy(F.col("facility_id").alias(site_id))
         .agg(
@@ -87,9 +117,6 @@ def with_opening_counts(
             F.count_if(~is_shift).alias("offers"),
         )
     )
-    # A site's own id is unique, so that join can reuse the partitions of the counts. Other ids may repeat.
-    joined = sites.join(counts, site_id, "left") if site_id == "id" else attach(sites, counts, site_id)
-    return joined.fillna(0, subset=list(OPENING_COUNTS))
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ Records are meant for JSON, which has no NaN or infinity, so they hold null inst
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from sitecat.functions.times import LOCAL_ZONE, clock_text
 from sitecat.operators.lookups import with_brand
 from sitecat.operators.openings import OPENING_COUNTS, with_opening_counts
 from sitecat.sources.schemas import AVAILABLE_SHIFTS, OFFERS
+from sitecat.sources.warehouse import stored_parts
 
 PAGE_SIZE = 500
 DESCRIPTION_LENGTH = 100
@@ -43,8 +45,18 @@ PAGE_SCHEMA = f"id string, page_no bigint, {_LISTS}"
 
 def _numbered(rows: DataFrame, shown: Sequence[str]) -> DataFrame:
     """Number each site's rows by id. Rows of one id that differ are ordered by content, to be repeatable."""
-    owned = rows.where(F.col("facility_id").isNotNull()).select("facility_id", "id", *shown)
-    return number_rows(owned.withColumn("content", F.xxhash64(*shown)), ["facility_id"], ["id", "content"], "entry_no")
+    order = ["id", "content"]
+
+    def number(part: DataFrame) -> DataFrame:
+        owned = part.where(F.col("facility_id").isNotNull()).withColumn("content", F.xxhash64(*shown))
+        return number_rows(owned.select("facility_id", *order, *shown), ["facility_id"], order, "entry_no")
+
+    return reduce(DataFrame.union, map(number, stored_parts(rows)))
+
+
+def shown_name() -> Column:
+    """The name that a combined line is displayed under, and that decides its brand."""
+    return or_default("nombre_correcto", NOT_GIVEN)
 
 
 def shown_shift(zone: str = LOCAL_ZONE) -> list[Column]:
@@ -82,7 +94,7 @@ def site_summaries(
         "nombre_original",
         "facility_id",
         id_text(F.col("facility_id")).alias("id"),
-        or_default("nombre_correcto", NOT_GIVEN).alias("name"),
+        shown_name().alias("name"),
         or_default("ciudad", NOT_GIVEN).alias("city"),
         F.col("ciudad").alias("given_city"),
         or_default("direccion", NOT_GIVEN).alias("address"),

@@ -3,50 +3,53 @@
 The first run on an output folder starts from the pulled table; later runs merge into what is there.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitecat.defaults import FEED_END, PULL_TIME
+from sitecat.functions.times import utc_day
 from sitecat.operators.changes import location_history
-from sitecat.operators.corrections import combine
 from sitecat.operators.current_state import CurrentRows, OpenShiftCounts
-from sitecat.operators.differences import record_differences
 from sitecat.operators.geocoding import COUNTRY, changed_requests
-from sitecat.operators.openings import available_shifts
-from sitecat.plans.geocoding import located_sites
+from sitecat.operators.opening_history import daily_openings, days_between
+from sitecat.operators.stored_records import RECORDS, CurrentRecords, RecordSources
 from sitecat.plans.openings import read_published
-from sitecat.plans.publishing import write_records
-from sitecat.session import run_together
+from sitecat.reporting import report
 from sitecat.sources.schemas import (
     BRAND_KEYWORDS,
+    CITY_CENTROIDS,
     CORRECTIONS,
     FACILITIES,
     FACILITY_CHANGES,
     GEOCODER_RESPONSES,
+    OFFERS,
     SHIFT_CHANGES,
     SHIFTS,
+    Table,
 )
-from sitecat.sources.storage import exists, materialize, output_folder, replacing, write_parquet
-from sitecat.sources.tables import Data, read_optional, read_table
+from sitecat.sources.storage import output_folder, short_lived_scratch, write_parquet
+from sitecat.sources.tables import Data, read_optional, read_table, version_of
+from sitecat.sources.updates import updating
 
 
 def upsert_sites(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Merge site changes into the stored site table, and return its current rows."""
-    current = CurrentRows(spark, f"{output_folder(spark, output)}/current_facilities", FACILITIES)
-    if current.is_new():
-        current.start_from(read_table(spark, data, FACILITIES))
-    current.merge(read_table(spark, data, FACILITY_CHANGES))
-    return current.read()
+    return _upsert(spark, data, FACILITIES, FACILITY_CHANGES, output_folder(spark, output))
 
 
 def upsert_shifts(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Merge late, repeated and deleting changes into the stored shift table, and return its current rows."""
-    current = CurrentRows(spark, f"{output_folder(spark, output)}/current_shifts", SHIFTS)
-    if current.is_new():
-        current.start_from(read_table(spark, data, SHIFTS).distinct())
-    current.merge(read_table(spark, data, SHIFT_CHANGES))
+    return _upsert(spark, data, SHIFTS, SHIFT_CHANGES, output_folder(spark, output))
+
+
+def _upsert(spark: SparkSession, data: Data, table: Table, feed: Table, folder: str) -> DataFrame:
+    name = f"current_{table.name}"
+    current = CurrentRows(spark, folder, name, table.schema, partial(read_table, spark, data, table))
+    with short_lived_scratch(spark), updating(spark, folder, name) as update:
+        current.merge(update, current.newer(read_table(spark, data, feed)))
     return current.read()
 
 
@@ -54,9 +57,7 @@ def refresh_opening_counts(
     spark: SparkSession, data: Data, *, output: str | None = None, now: datetime = PULL_TIME
 ) -> DataFrame:
     """Bring the stored shift counts up to the changes and to now, and name the sites whose markers must be redrawn."""
-    counts = OpenShiftCounts(spark, output_folder(spark, output), now)
-    if counts.is_new():
-        counts.start_from(read_table(spark, data, SHIFTS))
+    counts = OpenShiftCounts(spark, output_folder(spark, output), partial(read_table, spark, data, SHIFTS), now)
     return counts.apply(read_table(spark, data, SHIFT_CHANGES))
 
 
@@ -69,35 +70,44 @@ def refresh_site_records(
     pulled_at: datetime = PULL_TIME,
     country: str = COUNTRY,
 ) -> DataFrame:
-    """Merge site and shift changes, write the records as they stand at now, and name those that differ.
+    """Bring the stored records up to site changes, shift changes and now, and name those that differ.
+
+    A first run compares with the pulled tables as of ``pulled_at`` and writes every record. Any other compares with
+    the last finished run, and rewrites only the partitions of the records that differ.
+    """
+    folder = output_folder(spark, output)
+    lookups = (CORRECTIONS, GEOCODER_RESPONSES, CITY_CENTROIDS, BRAND_KEYWORDS)
+    version = [country, *[version_of(spark, data, table) for table in (*lookups, OFFERS)]]
+    tables = [read_optional(spark, data, table) for table in lookups]
+    sources = RecordSources(*tables, read_published(spark, data), country, version)
+    pulls = [partial(read_table, spark, data, table) for table in (FACILITIES, SHIFTS)]
+    feeds = [read_table(spark, data, table) for table in (FACILITY_CHANGES, SHIFT_CHANGES)]
+    with updating(spark, folder, RECORDS) as update:
+        differences, written = CurrentRecords(spark, folder, *pulls, pulled_at).refresh(update, *feeds, sources, now)
+    report("refresh_site_records", **written)
+    return differences
+
+
+def backfill_opening_history(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: str | None = None,
+    first: datetime = PULL_TIME + timedelta(days=1),
+    last: datetime = FEED_END,
+) -> DataFrame:
+    """Rebuild, for every 24 hours from first to last, each site's available shifts and how many came and went.
 
-    A first run compares with the pulled tables as of ``pulled_at``, any other with the last finished run.
+    ``opening_history`` has a partition per UTC day. A run replaces those of its own days and leaves the others.
     """
-    folder, sheet = output_folder(spark, output), read_optional(spark, data, CORRECTIONS)
-
-    def state_in(path: str) -> tuple[DataFrame, DataFrame]:
-        return spark.read.parquet(f"{path}/listed"), spark.read.parquet(f"{path}/available")
-
-    def write_state(path: str, sites: DataFrame, available: DataFrame) -> None:
-        listed = combine(sheet, located_sites(spark, data, sites, sheet, country), sites)
-        tables = {"listed": listed, "available": available}
-        run_together(spark, {name: partial(rows.write.parquet, f"{path}/{name}") for name, rows in tables.items()})
-
-    def note_first_state() -> None:
-        if not exists(spark, recorded):
-            pulled = available_shifts(read_table(spark, data, SHIFTS), pulled_at).distinct()
-            with replacing(spark, recorded) as staging:
-                write_state(staging, read_table(spark, data, FACILITIES), pulled)
-
-    recorded = f"{folder}/_recorded_state"
-    merges = {job.__name__: partial(job, spark, data, output=folder) for job in (upsert_sites, upsert_shifts)}
-    sites, shifts, _ = run_together(spark, merges | {"before": note_first_state}).values()
-    # The new state counts only once the records are written, so a stopped run reports its differences again.
-    with replacing(spark, recorded) as staging:
-        write_state(staging, sites, available_shifts(shifts, now))
-        after = state_in(staging)
-        write_records(*after, read_published(spark, data), read_optional(spark, data, BRAND_KEYWORDS), folder)
-        return materialize(record_differences(state_in(recorded), after), "differences")
+    folder, days = output_folder(spark, output), days_between(first, last)
+    history = daily_openings(read_table(spark, data, SHIFTS), read_table(spark, data, SHIFT_CHANGES), first, last)
+    dated = history.withColumn("day", utc_day("as_of"))
+    with updating(spark, folder, "opening_history") as update:
+        rows = update.write("opening_history", dated.hint("rebalance", "day"), "day", days, format="parquet")
+    report("backfill_opening_history", days=len(days), rows=rows)
+    stored = spark.read.schema(dated.schema).parquet(f"{folder}/opening_history")
+    return stored.where(F.col("day").between(days[0], days[-1])).drop("day")
 
 
 def site_location_history(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the jobs in ``changes`` return, in DuckDB SQL."""
 
-from sitecat.plans.fragments_sql import shift_counts
+from sitecat.plans.fragments_sql import NOW, shift_counts
 from sitecat.plans.geocoding_sql import ANSWERED_TEXTS, GEOCODE_REQUESTS, requests_of
 
 
@@ -49,3 +49,21 @@ SELECT id, CASE WHEN earlier.id IS NULL THEN 'new' ELSE 'moved' END AS reason, l
 FROM ({requests_of(f"({CURRENT_SITES})")}) AS later LEFT JOIN ({GEOCODE_REQUESTS}) AS earlier USING (id)
 WHERE later.query_text IS DISTINCT FROM earlier.query_text
 """
+
+OPENING_HISTORY = f"""
+WITH offered AS (
+    SELECT as_of, id, facility_id, start_time_utc > as_of AS is_open
+    FROM (
+        FROM (FROM shifts UNION ALL BY NAME FROM shift_changes)
+        JOIN (SELECT {NOW} + to_hours(24 * nth) AS as_of FROM range(15) AS days(nth))
+            ON changed_at IS NULL OR changed_at <= as_of
+        QUALIFY row_number() OVER (PARTITION BY id, as_of ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+    ) WHERE is_deleted IS NOT TRUE AND status = 'PUBLISHED' AND external_visible AND facility_id IS NOT NULL
+), earlier AS (
+    SELECT as_of + to_hours(24) AS as_of, id, facility_id, true AS was_open FROM offered WHERE is_open
+)
+SELECT as_of, facility_id, count(*) FILTER (is_open) AS total, count(*) FILTER (was_open IS NULL) AS added,
+    count(*) FILTER (is_open IS NOT TRUE) AS removed, count(*) FILTER (NOT is_open) AS lapsed
+FROM offered FULL JOIN earlier USING (as_of, id, facility_id)
+WHERE (is_open OR was_open) AND as_of BETWEEN {NOW} + to_hours(24) AND {NOW} + to_hours(24 * 14) GROUP BY ALL
+"""

@@ -18,7 +18,7 @@ from sitecat.sources import storage
 from sitecat.sources.delimited import read_written, write_delimited
 from sitecat.sources.geocoder_responses import FREE_DAILY_REQUESTS, PRIMARY, REQUEST_PRICE_USD, SECONDARY, with_answers
 from sitecat.sources.schemas import CITY_CENTROIDS, COMBINED, CORRECTIONS, FACILITIES, GEOCODER_RESPONSES
-from sitecat.sources.tables import Data, find_table, is_named, read_filled, read_optional, read_table
+from sitecat.sources.tables import Data, has_table, is_named, read_filled, read_optional, read_table
 
 
 def located_sites(spark: SparkSession, data: Data, sites: DataFrame, sheet: DataFrame, country: str) -> DataFrame:
@@ -31,7 +31,7 @@ def has_given_list(spark: SparkSession, data: Data) -> bool:
     """Whether a stored combined list stands in for the sites: if the caller names it, or there are no sites."""
     if is_named(data, COMBINED):
         return True
-    return find_table(spark, data, FACILITIES) is None and find_table(spark, data, COMBINED) is not None
+    return not has_table(spark, data, FACILITIES) and has_table(spark, data, COMBINED)
 
 
 def sheet_and_located(spark: SparkSession, data: Data, country: str = COUNTRY) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """What the jobs in ``landing`` return, in DuckDB SQL."""
 
-from sitecat.plans.fragments_sql import IS_AVAILABLE
+from sitecat.plans.fragments_sql import IS_AVAILABLE, NOW, WHITE_SPACE
 
 RESPONSE_OUTCOMES = """
 WITH parsed AS (
@@ -42,3 +42,26 @@ SELECT id, nullif(external_id, '') AS external_id, facility_id, nullif(category,
     nullif(job_description, '') AS job_description
 FROM offers WHERE status = 'PUBLISHED'
 """
+
+_ISO_DAY = r"\d{4}-\d\d-\d\d"
+_ISO_TIME = r"[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?"
+
+OFFER_STARTS = rf"""
+WITH stripped AS (
+    SELECT DISTINCT id, facility_id,
+        regexp_replace(coalesce(start_date, ''), '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g') AS text
+    FROM offers WHERE status = 'PUBLISHED'
+), dated AS (
+    SELECT *, CASE
+        WHEN regexp_matches(text, '^0000|/0000$') THEN NULL
+        WHEN regexp_full_match(text, '{_ISO_DAY}({_ISO_TIME})?') THEN try_cast(text AS TIMESTAMPTZ)
+        WHEN regexp_full_match(text, '\d\d/\d\d/\d\d\d\d') THEN timezone('UTC', try_strptime(text, '%d/%m/%Y'))
+    END AS starts_at
+    FROM stripped
+)
+SELECT id, facility_id, starts_at, CASE
+    WHEN text = '' THEN 'undated' WHEN starts_at IS NULL THEN 'unreadable'
+    WHEN starts_at > {NOW} THEN 'upcoming' ELSE 'outdated'
+END AS verdict
+FROM dated
+"""

@@ -8,19 +8,35 @@ from sitecat.defaults import PULL_TIME
 from sitecat.functions.times import LOCAL_ZONE
 from sitecat.operators import openings, records
 from sitecat.operators.openings import OPENING_COUNTS, CheckBoxes
-from sitecat.sources.schemas import AVAILABLE_SHIFTS, BRAND_KEYWORDS, CITY_CENTROIDS, FACILITIES, OFFERS, SHIFTS
-from sitecat.sources.tables import Data, find_table, read_optional, read_table
+from sitecat.sources.schemas import AVAILABLE_SHIFTS, BRAND_KEYWORDS, CITY_CENTROIDS, FACILITIES, OFFERS, SHIFTS, Table
+from sitecat.sources.shift_days import read_copy
+from sitecat.sources.tables import Data, conform, find_published, find_table, read_optional, read_path, read_table
+from sitecat.sources.warehouse import BUSY
 
 
 def read_available(spark: SparkSession, data: Data, now: datetime) -> DataFrame:
     """The available ones of the shifts; without that table, those handed on as available that have not begun."""
-    if find_table(spark, data, SHIFTS):
-        return openings.available_shifts(read_table(spark, data, SHIFTS), now)
-    return openings.not_begun(read_optional(spark, data, AVAILABLE_SHIFTS), now)
+    if shifts := _read_with_layout(spark, data, SHIFTS):
+        return shifts.where(openings.is_available(now)).drop(*set(SHIFTS.columns) - set(AVAILABLE_SHIFTS.columns))
+    path = find_table(spark, data, SHIFTS)
+    if path is None:
+        return openings.not_begun(read_optional(spark, data, AVAILABLE_SHIFTS), now)
+    if copy := read_copy(spark, path, now):
+        return copy.where(openings.is_to_come(now))
+    return openings.available_shifts(read_path(spark, path, SHIFTS), now)
 
 
 def read_published(spark: SparkSession, data: Data) -> DataFrame:
-    return openings.published_offers(read_optional(spark, data, OFFERS))
+    return openings.published_offers(_read_with_layout(spark, data, OFFERS) or read_optional(spark, data, OFFERS))
+
+
+def _read_with_layout(spark: SparkSession, data: Data, table: Table) -> DataFrame | None:
+    """The table from the catalog, with the column that tells its bucketed rows from the others if it has that."""
+    name = find_published(spark, data, table)
+    if name is None:
+        return None
+    rows = conform(spark.table(name), table, extras=True)
+    return rows.select(*[column for column in rows.columns if column in (*table.columns, BUSY)])
 
 
 def _counted_sites(spark: SparkSession, data: Data, now: datetime) -> DataFrame:

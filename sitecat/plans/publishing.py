@@ -1,27 +1,27 @@
-"""The map's two products: the JSON record of every site, and the web page that shows them."""
+"""The map's products: the JSON record of every site, the web page that shows them, and tables in the catalog."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitecat.defaults import PULL_TIME
 from sitecat.functions.geo import SPAIN, Box
-from sitecat.functions.text import id_text
 from sitecat.operators import records
 from sitecat.operators.map_views import extent
+from sitecat.operators.stored_records import RECORDS, RecordTables
 from sitecat.plans.geocoding import combined_positions
-from sitecat.plans.openings import read_available, read_published
+from sitecat.plans.openings import read_available, read_published, site_opening_counts
 from sitecat.reporting import report
 from sitecat.session import run_together
+from sitecat.sources import warehouse
 from sitecat.sources.map_page import write_map_page
-from sitecat.sources.schemas import BRAND_KEYWORDS, FACILITIES
-from sitecat.sources.storage import materialize, output_folder, short_lived_scratch, write_json
-from sitecat.sources.tables import Data, read_optional
-
-RECORDS = "site_records"
-FURTHER_PAGES = "site_record_pages"
+from sitecat.sources.schemas import BRAND_KEYWORDS, FACILITIES, OFFERS, SHIFTS
+from sitecat.sources.storage import materialize, output_folder, short_lived_scratch
+from sitecat.sources.tables import Data, as_inputs, read_filled, read_optional
+from sitecat.sources.updates import updating
 
 
 def write_records(
@@ -34,28 +34,12 @@ def write_records(
 ) -> dict[str, int]:
     """Write each site's record, and the further pages of those whose lists do not fit one, as JSON lines."""
     spark = combined.sparkSession
-    parts = {
-        "shifts": partial(records.shift_entries, available),
-        "offers": partial(records.offer_entries, published),
-        "summaries": partial(records.site_summaries, combined, available, published, keywords),
-    }
-    shifts, offers, summaries = run_together(spark, parts).values()
-    pages = materialize(records.entry_pages(shifts, offers, page_size), "pages")
-    further = pages.where(F.col("page_no") > 1).withColumn("id", id_text(F.col("facility_id")))
-    outputs = {
-        RECORDS: records.site_records(summaries, pages, page_size),
-        FURTHER_PAGES: further.select("id", "page_no", "shifts", "offers"),
-    }
-    writes = {name: partial(write_json, rows, f"{folder}/{name}") for name, rows in outputs.items()}
-    written = run_together(spark, writes)
+    with updating(spark, folder, RECORDS) as update:
+        written = RecordTables(spark, folder, page_size).write(update, combined, available, published, keywords)
     report("export_site_records", **written)
     return written
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(records.RECORD_SCHEMA).json(f"{folder}/{RECORDS}", mode="FAILFAST")
-
-
 def export_site_records(
     spark: SparkSession,
     data: Data,
@@ -73,8 +57,32 @@ def export_site_records(
     keywords = read_optional(spark, data, BRAND_KEYWORDS)
     with short_lived_scratch(spark):
         write_records(combined_positions(spark, data), *openings, keywords, folder, page_size)
-    further = spark.read.schema(records.PAGE_SCHEMA).json(f"{folder}/{FURTHER_PAGES}", mode="FAILFAST")
-    return records.record_pages(read_records(spark, folder), further)
+    stored = RecordTables(spark, folder)
+    return records.record_pages(stored.records.read(), stored.further_pages.read())
+
+
+def publish_site_tables(
+    spark: SparkSession, data: Data, *, output: str | None = None, into: str | None = None, now: datetime = PULL_TIME
+) -> DataFrame:
+    """Publish sites, shifts and offers in a database of the catalog, all bucketed alike by site.
+
+    Jobs that read from the database ``into`` count, number and join a site's openings without shuffling them.
+    Returns each site's counts as read from there. Without ``into``, a database is made up for a trial run.
+    """
+    folder, database = output_folder(spark, output), into or f"trial_{uuid4().hex[:12]}"
+    tables = {FACILITIES: read_filled(spark, data, FACILITIES, extras=True)}
+    tables |= {table: read_optional(spark, data, table, extras=True) for table in (SHIFTS, OFFERS)}
+    sizes = run_together(spark, {table.name: rows.count for table, rows in tables.items()})
+    buckets = warehouse.bucket_count(spark, max(sizes.values()))
+
+    def publish(name: str, rows: DataFrame) -> None:
+        key = "id" if name == FACILITIES.name else "facility_id"
+        warehouse.publish_bucketed(rows, f"{database}.{name}", folder, key, buckets)
+
+    with short_lived_scratch(spark):
+        run_together(spark, {table.name: partial(publish, table.name, rows) for table, rows in tables.items()})
+    report("publish_site_tables", database=database, buckets=buckets, **sizes)
+    return site_opening_counts(spark, replace(as_inputs(data), paths={}, database=database), now=now)
 
 
 def publish_map_page(

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sitecat.defaults import PULL_TIME
 from sitecat.errors import MissingInputError, SettingError
 from sitecat.operators.openings import published_offers
+from sitecat.operators.stored_records import FURTHER_PAGES, RECORDS, RecordTables
 from sitecat.plans.geocoding import read_combined, write_combined
-from sitecat.plans.landing import LANDED_SCHEMAS, land, read_landed
-from sitecat.plans.publishing import FURTHER_PAGES, RECORDS, read_records, write_records
+from sitecat.plans.landing import LANDED_SCHEMAS, land, parse_reply_files, read_landed, reply_paths, write_landed
+from sitecat.plans.publishing import write_records
 from sitecat.reporting import report
 from sitecat.session import run_together
 from sitecat.sources import storage
@@ -32,12 +33,20 @@ from sitecat.sources.schemas import (
     QUESTION_RESPONSES,
     Table,
 )
-from sitecat.sources.tables import Data, find_table, read_optional, read_table
+from sitecat.sources.tables import Data, has_table, read_optional, read_table, version_of
 
 _PULL_ORDER = ("response_id", "record_no")
 
 
+def _pull_version(spark: SparkSession, data: Data) -> list[str]:
+    """Identifies the table of responses, or without one the saved reply files."""
+    stored = version_of(spark, data, QUESTION_RESPONSES)
+    return [stored] if stored else [storage.fingerprint(spark, path) for path in reply_paths(spark, data).values()]
+
+
 def _land(spark: SparkSession, data: Data, folder: str, now: datetime) -> dict[str, int]:
+    if not has_table(spark, data, QUESTION_RESPONSES) and reply_paths(spark, data):
+        return write_landed(spark, parse_reply_files(spark, data), folder, now)
     return land(read_table(spark, data, QUESTION_RESPONSES), folder, now)
 
 
@@ -66,7 +75,7 @@ class Stage:
 
 
 STAGES = {
-    "land": Stage(_land, (QUESTION_RESPONSES,), tuple(LANDED_SCHEMAS)),
+    "land": Stage(_land, (), tuple(LANDED_SCHEMAS)),
     "combine": Stage(_combine, (CORRECTIONS, GEOCODER_RESPONSES, CITY_CENTROIDS), (COMBINED.name,), after="land"),
     "records": Stage(_records, (BRAND_KEYWORDS,), (RECORDS, FURTHER_PAGES), after="combine"),
 }
@@ -93,7 +102,7 @@ def full_refresh(
         for name in STAGES:
             refresh.bring_up_to_date(name)
         summary = ("nombre_original", "id", "name", "latitude", "longitude", "brand", "shift_stats.*")
-        return read_records(spark, refresh.folder).select(*summary)
+        return RecordTables(spark, refresh.folder).records.read().select(*summary)
     return spark.createDataFrame(list(refresh.run(stage).items()), "measure string, row_count bigint")
 
 
@@ -107,9 +116,8 @@ class _Refresh:
     @classmethod
     def begin(cls, spark: SparkSession, data: Data, folder: str, now: datetime | None) -> "_Refresh":
         """Note the time of this refresh, with the last receipt so far. A newer one will show that it finished."""
-        path, pull = f"{folder}/_receipts/begun.json", find_table(spark, data, QUESTION_RESPONSES)
-        last_receipt = f"{folder}/_receipts/{list(STAGES)[-1]}.json"
-        state = [source and storage.fingerprint(spark, source) for source in (pull, last_receipt)]
+        path, last_receipt = f"{folder}/_receipts/begun.json", f"{folder}/_receipts/{list(STAGES)[-1]}.json"
+        state = [*_pull_version(spark, data), storage.fingerprint(spark, last_receipt)]
         noted = json.loads(storage.read_text(spark, path)) if storage.exists(spark, path) else {}
         if now is None:
             now = datetime.fromisoformat(noted["now"]) if noted.get("state") == state else datetime.now(UTC)
@@ -154,11 +162,10 @@ class _Refresh:
         return [storage.fingerprint(self.spark, marker) for marker in markers]
 
     def _made_from(self, name: str) -> list[str | None]:
-        paths = [find_table(self.spark, self.data, table) for table in STAGES[name].inputs]
-        inputs = [storage.fingerprint(self.spark, path) for path in paths if path]
+        inputs = [version_of(self.spark, self.data, table) for table in STAGES[name].inputs]
         earlier = STAGES[name].after
         if earlier is None:
-            return [f"now: {self.now.timestamp()}", *inputs]
+            return [f"now: {self.now.timestamp()}", *_pull_version(self.spark, self.data)]
         receipt = self._receipt(earlier)
         if receipt is None:
             raise MissingInputError(f"stage {earlier} must finish before {name} can run")

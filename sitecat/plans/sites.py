@@ -1,15 +1,19 @@
 """Reading, profiling and cleaning the sites."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
+from sitecat.errors import MissingInputError
+from sitecat.functions.columns import named
 from sitecat.functions.geo import SPAIN, Box
 from sitecat.operators import cleaning, lookups
 from sitecat.reporting import report
 from sitecat.sources import site_files
-from sitecat.sources.delimited import read_written, write_delimited
+from sitecat.sources.delimited import read_cells, read_written, write_delimited
 from sitecat.sources.schemas import BRAND_KEYWORDS, CORRECTIONS, FACILITIES, SITE_FILES
-from sitecat.sources.storage import materialize, output_folder
-from sitecat.sources.tables import Data, read_filled, read_optional, read_table
+from sitecat.sources.storage import exists, materialize, output_folder, write_parquet
+from sitecat.sources.tables import Data, conform, read_filled, read_optional, read_table
 
 
 def read_cleaned_sites(spark: SparkSession, data: Data, box: Box = SPAIN) -> DataFrame:
@@ -53,6 +57,24 @@ def tag_site_brands(spark: SparkSession, data: Data) -> DataFrame:
     return branded.select("id", "keyword", "brand")
 
 
+def import_hand_edited_sheet(
+    spark: SparkSession, *, sheet: str, separator: str = ";", output: str | None = None
+) -> DataFrame:
+    """Import one hand-edited sheet of sites, of any size, as the typed table ``imported_sites``.
+
+    Stray quotes may stand beside cells of several lines. Records are numbered in file order. Columns of the sites
+    get their standard names and types, and any others follow as text.
+    """
+    if not exists(spark, sheet):
+        raise MissingInputError(f"there is no sheet {sheet}")
+    cells = read_cells(spark, sheet, separator, position="record_no")
+    typed = conform(cells, replace(FACILITIES, omissible=tuple(FACILITIES.columns)), extras=True)
+    numbered = typed.select("record_no", *map(named, typed.drop("record_no").columns))
+    imported = write_parquet(numbered, f"{output_folder(spark, output)}/imported_sites")
+    report("import_hand_edited_sheet", records=imported.count())
+    return imported
+
+
 def read_site_files(spark: SparkSession, data: Data, *, output: str | None = None) -> DataFrame:
     """Read delimited site files of any header cell by cell, and list what had to be skipped."""
     parsed = materialize(site_files.parse(read_table(spark, data, SITE_FILES)), "parsed")

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python workers that get whole texts would otherwise hold 64 MB of them at a time, many times over.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
     "spark.ui.enabled": "false",
 }
 

@@ -4,22 +4,25 @@ What ``write_delimited`` writes, ``read_written`` returns value for value: null
 text is a quoted one. ``read_cells`` is for files from elsewhere, whose header decides the columns.
 """
 
-import csv
+import re
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sitecat.algorithms.ordering import OrderedRows, number_rows
-from sitecat.errors import DamagedInputError
+from sitecat.algorithms.ordering import number_rows
+from sitecat.errors import DamagedInputError, SettingError
 from sitecat.functions.columns import standardize_names, with_costly_column
 from sitecat.functions.text import null_if_missing
-from sitecat.sources.storage import is_finished, materialize, write_counted
+from sitecat.sources.splitting import join_records, location, read_pieces, state
+from sitecat.sources.storage import is_finished, replacing, save_counted
 
 # Quoted line breaks keep Spark from splitting a file, so no file may be more than one task's work.
 ROWS_PER_FILE = 500_000
-QUOTED_CELL = r'"(?:[^"]++|"")*+"'
+SEPARATORS = (",", ";")
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+QUOTED_CELL = f'"{_IN_QUOTES}"'
 
 _WRITTEN = {
     "header": "true",
@@ -30,16 +33,19 @@ _WRITTEN = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
     "lineSep": "\n",
+    "maxColumns": 2**17,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 # Spark reads a quoted empty cell as null unless it is given another text for null; no cell holds this one.
 _UNUSED_TEXT = uuid4().hex
+_PLACE = ["_file", "_place"]
 
 
 def write_delimited(frame: DataFrame, path: str, separator: str = ",") -> int:
     """Replace the folder at ``path`` with the frame's rows, and return how many were written."""
-    return write_counted(frame, path, "csv", **_WRITTEN, sep=separator, maxRecordsPerFile=ROWS_PER_FILE)
+    with replacing(frame.sparkSession, path) as staging:
+        return save_counted(frame, staging, format="csv", **_WRITTEN, sep=separator, maxRecordsPerFile=ROWS_PER_FILE)
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType, separator: str = ",") -> DataFrame:
@@ -54,13 +60,13 @@ def written_columns(spark: SparkSession, path: str, separator: str = ",") -> lis
 
 
 def split_cells(record: Column, separator: str) -> Column:
-    """The cells of one well-quoted record, without their quotes."""
+    """The cells of one record, without their quotes. Text after a closing quote belongs to its cell."""
 
     def unquote(cell: Column) -> Column:
-        inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), inner).otherwise(cell)
+        inner, rest = (F.regexp_extract(cell, rf'(?s)"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
+        return F.when(cell.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(cell)
 
-    cell = F.lit(f"({QUOTED_CELL}|[^{separator}]*+){separator}")
+    cell = F.lit(f"((?:{QUOTED_CELL})?+[^{separator}]*+){separator}")
     quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), cell, 1), unquote)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
 
@@ -69,18 +75,21 @@ def read_cells(spark: SparkSession, path: str, separator: str = ",", position: s
     """Read files that share one header as text columns with standard names.
 
     A folder that a job wrote is read exactly. In files from elsewhere, empty text and tokens like 'N/A' mean
-    null, lines may end in LF or CRLF, and blank lines and repeats of the header are skipped. Broken quoting,
-    a record with more cells than the header, or differing headers raise ``DamagedInputError``.
+    null, lines may end in LF or CRLF, and blank lines and repeats of the header are skipped. A quote opens quoting
+    only as a cell's first character, and is plain text anywhere else. A quoted cell that is never closed, a record
+    with more cells than the header, or differing headers raise ``DamagedInputError``.
 
     A header that ``separator`` does not divide is tried with the other of comma and semicolon. If it has no
     column ``position``, one is added that numbers the records in file order.
     """
-    other = ";" if separator == "," else ","
+    if separator not in SEPARATORS:
+        raise SettingError(f"the separator must be one of {' '.join(SEPARATORS)}")
+    (other,) = set(SEPARATORS) - {separator}
     read = _read_own if is_finished(spark, path) else _read_foreign
     table = standardize_names(read(spark, path, separator, other))
     if position is not None and position not in table.columns:
-        table = number_rows(table, [], ["_file", "_place"], position)
-    return table.drop("_file", "_place")
+        table = number_rows(table, [], _PLACE, position)
+    return table.drop(*_PLACE)
 
 
 def _read_own(spark: SparkSession, path: str, separator: str, other: str) -> DataFrame:
@@ -88,61 +97,75 @@ def _read_own(spark: SparkSession, path: str, separator: str, other: str) -> Dat
     table = reader.csv(path, sep=separator)
     if len(table.columns) == 1:
         table = reader.csv(path, sep=other)
-    return table.select("*", *_location())
-
-
-def _location() -> list[Column]:
-    """A row's file and its order in it. One task reads each block from start to end, so generated ids ascend."""
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
-    return [F.col("_metadata.file_path").alias("_file"), place.alias("_place")]
+    return table.select("*", *location())
 
 
 def _read_foreign(spark: SparkSession, path: str, separator: str, other: str) -> DataFrame:
     """Read the files as lines, which any number of tasks can share, and check every record before it is used."""
-    lines = spark.read.text(path, lineSep="\n").select(F.col("value").alias("text"), *_location())
-    first = _trimmed(lines).first()
+    lines = read_pieces(spark, path, "\n")
+    records = _trimmed(lines)
+    first = records.first()
     if first is None:
         return lines.drop("text").limit(0)
     separator = separator if separator in first["text"] or other not in first["text"] else other
-    header = next(csv.reader([first["text"].replace("\r", " ")], delimiter=separator))
-    cell = rf'(?:{QUOTED_CELL}|(?!")[^{separator}\r\n]*+)'
-    is_whole = F.col("text").rlike(rf"\A{cell}(?:{separator}{cell}){{0,{len(header) - 1}}}+\z")
-    records = _trimmed(lines)
-    if _damage(records, first["text"], is_whole):
-        records = _trimmed(materialize(_join_quoted_lines(lines), "records"))
-        if damage := _damage(records, first["text"], is_whole):
+    # If every line is a whole record, none starts inside quotes, and nothing needs to be shuffled.
+    if _damage(records, first["text"], separator):
+        records = _trimmed(join_records(lines, _line_step(separator), "\n")).withColumnRenamed("record_no", "_place")
+        first = records.orderBy("_file", "_place").first()
+        if damage := _damage(records, first["text"], separator):
             raise DamagedInputError(damage)
     body = records.where(F.col("text") != first["text"])
     split = with_costly_column(body, "cells", split_cells(F.col("text"), separator))
-    cells = [null_if_missing(F.get("cells", nth)).alias(name) for nth, name in enumerate(_distinct_names(header))]
-    return split.select(*cells, "_file", "_place")
+    names = _distinct_names(_header_cells(first["text"], separator))
+    return split.select(*[null_if_missing(F.get("cells", nth)).alias(name) for nth, name in enumerate(names)], *_PLACE)
 
 
 def _trimmed(lines: DataFrame) -> DataFrame:
     return lines.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where(F.col("text") != "")
 
 
-def _damage(records: DataFrame, header: str, is_whole: Column) -> str | None:
-    """What is wrong with one of the files, if anything."""
-    files = records.groupBy("_file").agg(
+def _header_cells(header: str, separator: str) -> list[str]:
+    cells = re.findall(f'(?:"({_IN_QUOTES})")?+([^{separator}]*+){separator}', header + separator)
+    return [quoted.replace('""', '"') + rest for quoted, rest in cells]
+
+
+def _ends_in_quotes(text: Column, separator: str) -> Column:
+    """Whether text that starts a cell ends within a quoted one."""
+    return text.rlike(rf'\A(?:(?:{QUOTED_CELL}|(?!"))[^{separator}]*+{separator})*+"{_IN_QUOTES}\z')
+
+
+def _line_step(separator: str) -> Column:
+    """Whether a line ends inside a quoted cell if it starts a record, and if it continues such a cell."""
+    return F.array(*[state(_ends_in_quotes(F.concat(F.lit(opening), "text"), separator)) for opening in ("", '"')])
+
+
+def _damage(records: DataFrame, header: str, separator: str) -> str | None:
+    """What is wrong with one of the files, if anything.
+
+    Text may follow a closing quote only on the line of the opening one. Further down, that quote is far likelier to
+    open another cell, and reading on would join all the records in between.
+    """
+    plain = rf"[^{separator}\r\n]*+"
+    cell = rf'(?>"(?:[^"\n]++|"")*+"{plain}|{QUOTED_CELL}(?![^{separator}])|(?!"){plain})'
+    more_cells = len(_header_cells(header, separator)) - 1
+    text = F.col("text")
+    is_whole = text.rlike(rf"\A{cell}(?:{separator}{cell}){{0,{more_cells}}}+\z")
+    problem = (
+        F.when(text.rlike(rf"\A(?:{cell}{separator})*+{cell}\z"), "more cells than the header")
+        .when(text.rlike(rf"\A(?:{cell}{separator})*+{cell}\r"), "a carriage return outside quotes")
+        .otherwise("a quoted cell that is never closed")
+    )
+    described = F.when(~is_whole, F.struct(problem.alias("problem"), F.left(text, F.lit(80)).alias("start")))
+    files = records.withColumn("broken", described).groupBy("_file").agg(
         (F.min_by("text", "_place") != header).alias("other_header"),
-        F.min_by(F.left("text", F.lit(80)), F.when(~is_whole, F.col("_place"))).alias("broken"),
+        F.min_by("broken", F.when(F.col("broken").isNotNull(), F.col("_place"))).alias("broken"),
     )
     found = files.where(F.col("other_header") | F.col("broken").isNotNull()).first()
     if found is None:
         return None
     if found["other_header"]:
         return f"{found['_file']} has another header than the files beside it"
-    return f"{found['_file']} has broken quoting or too many cells in the record that starts {found['broken']!r}"
-
-
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Make one row of the lines of each record. A line starts a record if the quotes before it are even."""
-    quotes = F.regexp_count("text", F.lit('"'))
-    ordered = OrderedRows(lines, ["_file"], ["_place"]).running_sum("quotes", quotes)
-    numbered = ordered.running_sum("record", ((F.col("quotes") - quotes) % 2 == 0).cast("int")).to_frame()
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("_place", "text")))["text"], "\n")
-    return numbered.groupBy("_file", "record").agg(text.alias("text"), F.min("_place").alias("_place")).drop("record")
+    return f"{found['_file']} has {found['broken']['problem']} in the record that starts {found['broken']['start']!r}"
 
 
 def _distinct_names(header: list[str]) -> list[str]:

@@ -17,7 +17,6 @@ from sitecat.functions.times import LOCAL_ZONE, clock_text, parse_instant
 from sitecat.sources.schemas import SHIFTS, Table
 
 ACCEPTED = ("record_list", "tabular")
-MAX_EXTRA_COLUMNS = 1_000
 
 _RECORD_LIST = "array<map<string, string>>"
 _TABULAR = "struct<data: struct<rows: array<array<string>>, cols: array<struct<display_name: string>>>>"
@@ -64,30 +63,42 @@ def outcomes(responses: DataFrame) -> DataFrame:
     return _parse(responses).select("response_id", "dataset", "outcome", record_count.alias("record_count"))
 
 
-def _fields(responses: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
-    """The tokens of ``columns`` and the ``extras`` of each record; a response without any gives a row of nulls."""
-    records = _by_shape(
-        F.transform("objects", lambda entry: record(keys=F.map_keys(entry), values=F.map_values(entry))),
-        F.transform("rows", lambda row: record(keys=F.lit(None).cast("array<string>"), values=row)),
-    )
+def standard_backwards(names: Column | str) -> Column:
+    """Field names in their standard form, the last first, so that a search finds the one that counts."""
+    return F.reverse(F.transform(names, standard_name))
 
-    def standard_backwards(names: Column | str) -> Column:
-        return F.reverse(F.transform(names, standard_name))
+
+def field_tokens(table: Table, columns: Sequence[str]) -> list[Column]:
+    """The tokens of ``columns``, and the ``extras``, of a record's ``values`` and ``standard_backwards`` ``names``."""
 
     def last_named(name: Column | str) -> Column:
         return F.get("values", F.array_size("values") - F.array_position("names", name).cast("int"))
 
-    named = record(names=F.coalesce("header", standard_backwards("record.keys")), values=F.col("record.values"))
     first_present = [F.coalesce(*map(last_named, table.spellings.get(name, [name]))).alias(name) for name in columns]
     declared = [spelling for name in table.columns for spelling in table.spellings.get(name, [name])]
-    undeclared = F.when(F.col("record_no").isNotNull(), F.array_except("names", F.lit(declared)))
+    undeclared = F.when(F.col("values").isNotNull(), F.array_except("names", F.lit(declared)))
     extras = F.map_from_entries(F.transform(undeclared, lambda name: F.struct(name, as_text(last_named(name)))))
+    return [*first_present, extras.alias("extras")]
+
+
+def typed_fields(table: Table) -> list[Column]:
+    """The table's columns, read from the tokens under their names."""
+    return [as_field(F.col(column.name), column.dataType).alias(column.name) for column in table.schema]
+
+
+def _fields(responses: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
+    """The ``field_tokens`` of each record; a response without any gives a row of nulls."""
+    records = _by_shape(
+        F.transform("objects", lambda entry: record(keys=F.map_keys(entry), values=F.map_values(entry))),
+        F.transform("rows", lambda row: record(keys=F.lit(None).cast("array<string>"), values=row)),
+    )
+    named = record(names=F.coalesce("header", standard_backwards("record.keys")), values=F.col("record.values"))
     return (
         _parse(responses.where(F.col("dataset") == table.name), with_values=True)
         .withColumn("header", standard_backwards("header"))
         .select("response_id", "outcome", "header", F.posexplode_outer(records).alias("index", "record"))
         .select("response_id", "outcome", (F.col("index") + 1).alias("record_no"), F.inline(F.array(named)))
-        .select("response_id", "outcome", "record_no", *first_present, extras.alias("extras"))
+        .select("response_id", "outcome", "record_no", *field_tokens(table, columns))
     )
 
 
@@ -97,8 +108,8 @@ def records_and_refusals(responses: DataFrame, table: Table) -> DataFrame:
     Store or cache the result and take it apart with ``records_of`` and ``refusals_of``. ``extras`` maps
     the fields that the table does not declare to their values as text.
     """
-    typed = [as_field(F.col(column.name), column.dataType).alias(column.name) for column in table.schema]
-    return _fields(responses, table, table.columns).select("response_id", "outcome", "record_no", *typed, "extras")
+    tokens = _fields(responses, table, table.columns)
+    return tokens.select("response_id", "outcome", "record_no", *typed_fields(table), "extras")
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
@@ -117,20 +128,15 @@ def ingest(responses: DataFrame, table: Table) -> DataFrame:
 def extras_as_columns(records: DataFrame) -> DataFrame:
     """The records with one text column per extra field after their own, in order of name.
 
-    A field named like one of their own columns, or not at all, gets the prefix ``extra_``. If there are more
-    than ``MAX_EXTRA_COLUMNS``, those that sort last stay together as a JSON object in ``other_fields``.
+    A field named like one of their own columns, or not at all, gets the prefix ``extra_``.
     """
     fields = records.select(F.explode(F.map_keys("extras")).alias("field")).distinct()
-    names = [row["field"] for row in fields.orderBy("field").limit(MAX_EXTRA_COLUMNS + 1).collect()]
-    own, listed = records.drop("extras").columns, names[:MAX_EXTRA_COLUMNS]
-    values = [(name, F.col("extras")[name]) for name in listed]
-    if names != listed:
-        values.append(("other_fields", F.to_json(F.map_filter("extras", lambda name, _: ~name.isin(listed)))))
-    columns = {}
-    for name, value in values:
+    own, columns = records.drop("extras").columns, {}
+    for field in sorted(row["field"] for row in fields.collect()):
+        name = field
         while not name or name in own or name in columns:
             name = f"extra_{name}"
-        columns[name] = value.alias(name)
+        columns[name] = F.col("extras")[field].alias(name)
     return records.select(*own, *columns.values())
 
 

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from sitecat.functions.columns import standard_name, with_costly_column
 from sitecat.functions.numbers import parse_decimal
 from sitecat.functions.text import NOT_GIVEN, id_text, null_if_missing, or_default
-from sitecat.sources.delimited import QUOTED_CELL, split_cells
-
-SEPARATORS = (",", ";")
+from sitecat.sources.delimited import QUOTED_CELL, SEPARATORS, split_cells
 
 # For each standard column, the headers it has appeared under, the most trusted first.
 KNOWN_HEADERS = {

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.errors import SettingError
+from sitecat.functions.columns import named
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
+STAGING, REPLACED = "_staging", "_replaced"
 # Write options that ask for the marker even on clusters that have turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -49,6 +51,12 @@ def uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with the scheme of its file system. Unlike a URI, it escapes nothing."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether Spark completed the write that made this folder."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
@@ -96,6 +104,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_bytes(spark: SparkSession, path: str, start: int, count: int) -> bytes:
+    """Up to ``count`` bytes of a file from ``start`` on."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        stream.seek(start)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. It must not exist yet."""
     system, location = _locate(spark, path)
@@ -106,7 +125,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
+def move(spark: SparkSession, source: str, target: str) -> None:
     system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     system.mkdirs(destination.getParent())
@@ -114,20 +133,34 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def new_edition(name: str) -> str:
+    """A name for one write of an output. Later ones sort after earlier ones."""
+    return f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a new folder to write to, and put it in the place of ``path`` once the block succeeds.
 
     Earlier output stays readable during the write and survives a failed one.
     """
-    system, location = _locate(spark, path)
-    parent = system.makeQualified(location).getParent().toString()
-    edition = f"{location.getName()}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
-    staging = f"{parent}/_staging/{edition}"
+    parent, _, name = qualified(spark, path).rpartition("/")
+    edition = new_edition(name)
+    staging = f"{parent}/{STAGING}/{edition}"
     yield staging
-    if system.exists(location):
-        _move(spark, path, f"{parent}/_replaced/{edition}")
-    _move(spark, staging, path)
+    if exists(spark, path):
+        move(spark, path, f"{parent}/{REPLACED}/{edition}")
+    move(spark, staging, path)
+
+
+def stranded(spark: SparkSession, folder: str) -> dict[str, str]:
+    """By name, the complete outputs that a stop left in staging after the ones they replace were moved aside."""
+    staged = {path.rpartition("/")[2]: path for path in sorted(glob(spark, f"{folder}/{STAGING}/*"))}
+    return {
+        edition.rsplit("-", 2)[0]: path
+        for edition, path in staged.items()
+        if is_finished(spark, path) and exists(spark, f"{folder}/{REPLACED}/{edition}")
+    }
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -172,7 +205,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output).rstrip("/") if output else scratch_path(spark, "output")
 
 
-def materialize(frame: DataFrame, label: str) -> DataFrame:
+def materialize(frame: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a frame once into a table in shared storage, and read it from there.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage, lets each reader prune columns,
@@ -180,7 +213,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -189,17 +222,11 @@ def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     spark = frame.sparkSession
     with replacing(spark, path) as staging:
         frame.write.partitionBy(*partition_by).parquet(staging)
-    return spark.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    return spark.read.schema(frame.schema).parquet(path).select(*map(named, frame.columns))
 
 
-def write_counted(frame: DataFrame, path: str, file_format: str, **options: object) -> int:
-    """Replace the folder at ``path`` with the frame's rows, and count them on the way."""
+def save_counted(frame: DataFrame, path: str, **options: object) -> int:
+    """Write the frame to a new folder, with the arguments of ``DataFrameWriter.save``, and count its rows."""
     written = Observation()
-    with replacing(frame.sparkSession, path) as staging:
-        frame.observe(written, F.count("*").alias("rows")).write.save(staging, file_format, **options, **MARK_SUCCESS)
+    frame.observe(written, F.count("*").alias("rows")).write.save(path, **options, **MARK_SUCCESS)
     return written.get["rows"]
-
-
-def write_json(frame: DataFrame, path: str) -> int:
-    """Write UTF-8 JSON lines in which every record has every key, and return their number."""
-    return write_counted(frame, path, "json", ignoreNullFields=False)

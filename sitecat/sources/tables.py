@@ -1,7 +1,8 @@
 """Finding a job's input tables and bringing them into their declared shape."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,42 +16,76 @@ from sitecat.reporting import logger
 from sitecat.sources import storage
 from sitecat.sources.builtin import BUILTIN_ROWS
 from sitecat.sources.delimited import read_cells
+from sitecat.sources.reply_files import read_reply
+from sitecat.sources.responses import extras_as_columns
 from sitecat.sources.schemas import INSTANT, INT, LONG, TEXT, Table
+from sitecat.sources.warehouse import BUSY
 
+REPLY_ENDING = ".json"
+_ENDINGS = (".parquet", ".csv", REPLY_ENDING, "")
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Where the input tables lie: in ``folder`` under their names, unless ``paths`` says otherwise."""
+    """Where the input tables lie: at their ``paths``, or else in the catalog's ``database``, or else in ``folder``."""
 
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
+    database: str | None = None
 
 
 Data = str | Inputs
 
 
-def find_table(spark: SparkSession, data: Data, table: Table) -> str | None:
-    """The path of a table stored as ``NAME.parquet``, ``NAME.csv`` or a folder ``NAME``, if any."""
-    inputs = data if isinstance(data, Inputs) else Inputs(str(data))
+def as_inputs(data: Data) -> Inputs:
+    return data if isinstance(data, Inputs) else Inputs(str(data))
+
+
+def find_table(spark: SparkSession, data: Data, table: Table, endings: Sequence[str] = _ENDINGS) -> str | None:
+    """The path of a table stored as ``NAME.parquet``, ``NAME.csv``, ``NAME.json`` or a folder ``NAME``, if any."""
+    inputs = as_inputs(data)
     if table.name in inputs.paths:
         path = inputs.paths[table.name]
         if not storage.exists(spark, path):
             raise MissingInputError(f"{table.name} is not at {path}")
         return path
-    names = (table.name, *table.written_as)
     folder = inputs.folder.rstrip("/")
-    candidates = (f"{folder}/{name}{ending}" for name in names for ending in (".parquet", ".csv", ""))
-    found = next((path for path in candidates if storage.exists(spark, path)), None)
-    if found is None and not storage.exists(spark, folder):
+    names = [name + ending for name in (table.name, *table.written_as) for ending in endings]
+    if found := next((name for name in names if storage.exists(spark, f"{folder}/{name}")), None):
+        return f"{folder}/{found}"
+    if not storage.exists(spark, folder):
         raise MissingInputError(f"there is no folder {folder}")
-    return found
+    stranded = storage.stranded(spark, folder)
+    return next((stranded[name] for name in names if name in stranded), None)
+
+
+def find_published(spark: SparkSession, data: Data, table: Table) -> str | None:
+    """The name of the table in the catalog, if that is where it is to be read from."""
+    database = as_inputs(data).database
+    if database is None or is_named(data, table):
+        return None
+    if not spark.catalog.databaseExists(database):
+        raise MissingInputError(f"there is no database {database}")
+    name = f"{database}.{table.name}"
+    return name if spark.catalog.tableExists(name) else None
+
+
+def has_table(spark: SparkSession, data: Data, table: Table) -> bool:
+    return bool(find_published(spark, data, table) or find_table(spark, data, table))
+
+
+def version_of(spark: SparkSession, data: Data, table: Table) -> str | None:
+    """Text that changes whenever the table is rewritten, added to or published anew; None if there is no table."""
+    if name := find_published(spark, data, table):
+        return sha256("\n".join(sorted(spark.table(name).inputFiles())).encode()).hexdigest()
+    path = find_table(spark, data, table)
+    return path and storage.fingerprint(spark, path)
 
 
 def is_named(data: Data, table: Table) -> bool:
     """Whether the caller gave a path for this very table."""
-    return isinstance(data, Inputs) and table.name in data.paths
+    return table.name in as_inputs(data).paths
 
 
 def locate_table(spark: SparkSession, data: Data, table: Table) -> str:
@@ -61,14 +96,16 @@ def locate_table(spark: SparkSession, data: Data, table: Table) -> str:
     return path
 
 
-def read_table(spark: SparkSession, data: Data, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, data: Data, table: Table, extras: bool = False) -> DataFrame:
     """Read a table that must be there."""
-    return read_path(spark, locate_table(spark, data, table), table)
+    if name := find_published(spark, data, table):
+        return conform(spark.table(name).drop(BUSY), table, extras)
+    return read_path(spark, locate_table(spark, data, table), table, extras)
 
 
 def read_filled(spark: SparkSession, data: Data, table: Table, extras: bool = False) -> DataFrame:
     """Read a table that must have rows, so that an empty pull never replaces good output."""
-    frame = read_path(spark, locate_table(spark, data, table), table, extras)
+    frame = read_table(spark, data, table, extras)
     if frame.isEmpty():
         raise MissingInputError(f"{table.name} has no rows")
     return frame
@@ -76,19 +113,23 @@ def read_filled(spark: SparkSession, data: Data, table: Table, extras: bool = Fa
 
 def read_optional(spark: SparkSession, data: Data, table: Table, extras: bool = False) -> DataFrame:
     """Read a table that may be absent. Then a lookup has its built-in rows and any other table has none."""
-    path = find_table(spark, data, table)
-    if path is not None:
-        return read_path(spark, path, table, extras)
+    if has_table(spark, data, table):
+        return read_table(spark, data, table, extras)
     rows = BUILTIN_ROWS.get(table.name)
     logger.info("no table %s in %s; going on with %s rows", table.name, data, "built-in" if rows else "no")
     return spark.createDataFrame(rows, table.schema) if rows else empty_frame(spark, table.schema)
 
 
 def read_path(spark: SparkSession, path: str, table: Table, extras: bool = False) -> DataFrame:
-    """Read a Parquet or delimited file, or a folder of either, as the declared table."""
+    """Read a saved reply, a Parquet or delimited file, or a folder of either of those, as the declared table."""
     size = storage.file_size(spark, path)
     if path.endswith(".csv") or (size is None and storage.has_match(spark, f"{path}/*.csv")):
         stored = read_cells(spark, path, table.separator, position=table.position)
+    elif path.endswith(REPLY_ENDING):
+        parsed = read_reply(spark, path, table)
+        if table.position:
+            parsed = parsed.withColumn(table.position, F.coalesce(table.position, "record_no"))
+        stored = (extras_as_columns(parsed) if extras else parsed).drop("record_no")
     else:
         stored = spark.read.parquet(path)
     frame = conform(stored, table, extras)

@@ -15,8 +15,8 @@ from sitecat.operators.openings import is_available
 from sitecat.operators.positions import position_problem
 from sitecat.sources import responses
 from sitecat.sources.batch_log import BatchLog
+from sitecat.sources.buckets import BucketedTable
 from sitecat.sources.geocoder_responses import with_answers
-from sitecat.sources.keyed_table import KeyedTable
 from sitecat.sources.schemas import (
     AVAILABLE_SHIFTS,
     CORRECTIONS,
@@ -32,7 +32,7 @@ from sitecat.sources.schemas import (
 )
 from sitecat.sources.storage import materialize, output_folder
 from sitecat.sources.tables import Data, read_optional
-from sitecat.streaming.runner import CATCH_UP, Pace, first_deliveries, read_stream, run_batches
+from sitecat.streaming.runner import CATCH_UP, Pace, first_deliveries, keep_current, read_stream, run_batches
 
 _LANDED = StructType(schema_of(response_id=LONG, record_no=INT).fields + AVAILABLE_SHIFTS.schema.fields)
 _ALERTS = schema_of(change_id=LONG, id=LONG, changed_at=INSTANT, problem=TEXT)
@@ -71,9 +71,8 @@ def stream_geocode_cache(
         .select("query_text", "attempts", "answer.*")
     )
     folder = f"{output_folder(spark, output)}/stream_geocode_cache"
-    stored = KeyedTable(spark, f"{folder}/geocode_cache", cache.schema, ["query_text"])
-    run_batches(cache, folder, pace, lambda changed, version: stored.upsert(version, changed), mode="update")
-    return stored.read()
+    stored = BucketedTable(spark, folder, "geocode_cache", cache.schema, ["query_text"], F.col("query_text"))
+    return keep_current(cache, stored, pace)
 
 
 def stream_coordinate_alerts(

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from sitecat.sources import storage
 from sitecat.sources.batch_log import BatchLog
-from sitecat.sources.keyed_table import matching
+from sitecat.sources.buckets import BucketedTable
 from sitecat.sources.schemas import Table
 from sitecat.sources.tables import Data, empty_frame, locate_table
+from sitecat.sources.updates import updating
 
 # Without a watermark, state grows with the feed. These keep it off the heap and checkpoint only its changes.
 _STATE_SETTINGS = {
@@ -73,6 +74,20 @@ def run_batches(
         query.stop()
 
 
+def keep_current(aggregates: DataFrame, table: BucketedTable, pace: Pace) -> DataFrame:
+    """Run a streaming aggregation, merge the rows that each batch changes into the table, and read that.
+
+    Spark's state store holds the aggregates. A replayed batch gives the same rows, so merging them again is harmless.
+    """
+
+    def merge(changed: DataFrame, _version: int) -> None:
+        with updating(table.spark, table.folder, table.name) as update:
+            table.upsert(update, storage.materialize(changed, "changed"))
+
+    run_batches(aggregates, table.folder, pace, merge, mode="update")
+    return table.read()
+
+
 def first_deliveries(batch: DataFrame, key: str, seen: BatchLog, version: int) -> DataFrame:
     """Each row of the batch once, unless an earlier batch of ``seen`` has its ``key``. Equal keys mean copies.
 
@@ -80,7 +95,8 @@ def first_deliveries(batch: DataFrame, key: str, seen: BatchLog, version: int) -
     Unlike a stream's ``dropDuplicates``, this keeps no state beside the log and reads only a range of that.
     """
     keys = storage.materialize(batch.groupBy(key).count(), "keys")
-    earlier = matching(keys, key)(seen.read(before=version)).select(key, F.lit(False).alias("is_new"))
+    in_range = seen.read(before=version).where(F.col(key).between(*keys.agg(F.min(key), F.max(key)).first()))
+    earlier = in_range.join(keys, key, "semi").select(key, F.lit(False).alias("is_new"))
     doubled = keys.where(F.col("count") > 1).select(key, F.lit(True).alias("is_new"))
     repeats = storage.materialize(earlier.union(doubled).groupBy(key).agg(F.min("is_new").alias("is_new")), "repeats")
     if repeats.isEmpty():

@@ -1,21 +1,24 @@
 """Streams over the feed of shift changes."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
 from sitecat.defaults import PULL_TIME
-from sitecat.functions.times import MINUTE
+from sitecat.functions.times import MINUTE, utc_day
 from sitecat.operators import changes
 from sitecat.operators.current_state import OpenShiftCounts
+from sitecat.session import run_together
 from sitecat.sources.batch_log import BatchLog
-from sitecat.sources.keyed_table import KeyedTable, matching
+from sitecat.sources.buckets import BucketedTable, neighbouring
 from sitecat.sources.schemas import INSTANT, LONG, SHIFT_CHANGES, SHIFTS, schema_of
 from sitecat.sources.storage import materialize, output_folder
 from sitecat.sources.tables import Data, empty_frame, read_optional
-from sitecat.streaming.runner import CATCH_UP, Pace, first_deliveries, read_stream, run_batches
+from sitecat.sources.updates import updating
+from sitecat.streaming.runner import CATCH_UP, Pace, keep_current, read_stream, run_batches
 
 _HOUR_KEY = ["hour_start", "category"]
 _WAITS = schema_of(id=LONG, published_at=INSTANT, filled_at=INSTANT, wait_seconds=LONG)
@@ -28,12 +31,11 @@ def stream_open_shift_counts(
 ) -> DataFrame:
     """Keep each site's shift counts live as shifts are published, filled, moved, deleted or have begun."""
     folder = f"{output_folder(spark, output)}/stream_open_shift_counts"
-    counts = OpenShiftCounts(spark, folder, now)
-    if counts.is_new():
-        counts.start_from(read_optional(spark, data, SHIFTS))
-    elif counts.is_behind():
-        counts.apply(empty_frame(spark, SHIFT_CHANGES.schema))
+    counts = OpenShiftCounts(spark, folder, partial(read_optional, spark, data, SHIFTS), now)
+    was_behind = counts.is_behind()
     run_batches(read_stream(spark, data, SHIFT_CHANGES, pace), folder, pace, lambda batch, _: counts.apply(batch))
+    if was_behind and counts.is_behind():
+        counts.apply(empty_frame(spark, SHIFT_CHANGES.schema))
     return counts.read()
 
 
@@ -45,19 +47,9 @@ def stream_hourly_shift_changes(
     arriving = read_stream(spark, data, SHIFT_CHANGES, pace).select(
         "change_id", "changed_at", "landed_at", "is_deleted", "status", "category"
     )
-    seen = BatchLog(spark, f"{folder}/counted_changes", schema_of(change_id=LONG))
-    hourly = KeyedTable(spark, f"{folder}/hourly_shift_changes", changes.hourly_counts(arriving).schema, _HOUR_KEY)
-
-    def update(batch: DataFrame, version: int) -> None:
-        fresh = first_deliveries(batch, "change_id", seen, version)
-        added = changes.hourly_counts(fresh)
-        earlier = hourly.read(before=version, only=lambda stored: stored.join(added, "hour_start", "semi"))
-        sums = [F.sum(name).alias(name) for name in added.columns if name not in _HOUR_KEY]
-        seen.append(version, fresh)
-        hourly.upsert(version, added.unionByName(earlier).groupBy(*_HOUR_KEY).agg(*sums))
-
-    run_batches(arriving, folder, pace, update)
-    return hourly.read()
+    hourly = changes.hourly_counts(arriving.dropDuplicates(["change_id"]))
+    stored = BucketedTable(spark, folder, "hourly_shift_changes", hourly.schema, _HOUR_KEY, utc_day("hour_start"))
+    return keep_current(hourly, stored, pace)
 
 
 def stream_time_to_fill(
@@ -70,16 +62,18 @@ def stream_time_to_fill(
     """
     folder = f"{output_folder(spark, output)}/stream_time_to_fill"
     arriving = changes.fill_events(read_stream(spark, data, SHIFT_CHANGES, pace))
-    events = KeyedTable(spark, f"{folder}/fill_events", arriving.schema, arriving.columns)
-    waits = KeyedTable(spark, f"{folder}/shift_waits", _WAITS, ["id"])
-
-    def update(batch: DataFrame, version: int) -> None:
-        fresh = materialize(batch.distinct(), "events")
-        events.upsert(version, fresh)
-        earlier = events.read(before=version, only=matching(fresh.select("id").distinct(), "id"))
-        waits.upsert(version, changes.waits(fresh.unionByName(earlier)))
-
-    run_batches(arriving, folder, pace, update)
+    events = BucketedTable(spark, folder, "fill_events", arriving.schema, arriving.columns, neighbouring("id"))
+    waits = BucketedTable(spark, folder, "shift_waits", _WAITS, ["id"], neighbouring("id"))
+
+    def follow(batch: DataFrame, _version: int) -> None:
+        with updating(spark, folder, waits.name) as update:
+            fresh = materialize(batch.distinct(), "events")
+            earlier = attach(events.read(near=fresh), fresh.select("id").distinct(), "id", "semi")
+            changed = materialize(changes.waits(fresh.unionByName(earlier)), "waits")
+            merges = {"events": partial(events.upsert, update, fresh), "waits": partial(waits.upsert, update, changed)}
+            run_together(spark, merges)
+
+    run_batches(arriving, folder, pace, follow)
     return waits.read()
 
 
@@ -102,19 +96,19 @@ def stream_site_edit_bursts(
         .where(F.col("facility_id").isNotNull())
         .select("change_id", "facility_id", "id", "changed_at")
     )
-    edits = KeyedTable(spark, f"{folder}/site_edits", arriving.schema, arriving.columns)
-    bursts = KeyedTable(spark, f"{folder}/site_edit_bursts", _BURSTS, _BURST_KEY)
-
-    def update(batch: DataFrame, version: int) -> None:
-        fresh = materialize(batch.distinct(), "edits")
-        edits.upsert(version, fresh)
-        disturbed = materialize(_slots_of_bursts_near(fresh, bursts.read(before=version), gap_minutes), "slots")
-        earlier = edits.read(before=version, only=lambda stored: _in_slots(stored, disturbed, gap_minutes))
-        regrouped = materialize(changes.bursts(fresh.unionByName(earlier).distinct(), gap_minutes), "bursts")
-        absorbed = disturbed.select(*_BURST_KEY).distinct().join(regrouped, _BURST_KEY, "anti")
-        bursts.upsert(version, regrouped, absorbed)
-
-    run_batches(arriving, folder, pace, update)
+    edits = BatchLog(spark, f"{folder}/site_edits", arriving.schema)
+    bursts = BucketedTable(spark, folder, "site_edit_bursts", _BURSTS, _BURST_KEY, utc_day("first_change"))
+
+    def regroup(batch: DataFrame, version: int) -> None:
+        with updating(spark, folder, bursts.name) as update:
+            fresh = materialize(batch.distinct(), "edits")
+            edits.append(version, fresh)
+            disturbed = materialize(_slots_of_bursts_near(fresh, bursts.read(), gap_minutes), "slots")
+            earlier = _in_slots(edits.read(before=version), disturbed, gap_minutes)
+            regrouped = materialize(changes.bursts(fresh.unionByName(earlier).distinct(), gap_minutes), "bursts")
+            bursts.upsert(update, regrouped, disturbed)
+
+    run_batches(arriving, folder, pace, regroup)
     return bursts.read()
 
 

@@ -1,11 +1,14 @@
 import logging
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from sitecat.algorithms import edit_distance, grid, joins, ordering
 from sitecat.session import build_session
+from sitecat.sources import storage
 from tests.awkward import awkward_tables
 from tests.support import store
 
@@ -83,6 +86,26 @@ def settings(spark):
         spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@pytest.fixture
+def stop_at_move():
+    """A context in which the process seems to stop just before its n-th move of a file or folder, counted from 0."""
+
+    @contextmanager
+    def stopping(nth: int):
+        moves, move = count(), storage.move
+
+        def move_or_stop(*arguments) -> None:
+            if next(moves) >= nth:
+                raise InterruptedError("stopped by the test")
+            move(*arguments)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(storage, "move", move_or_stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def as_if_large(monkeypatch, settings):
     """Lower every size threshold, so that small tables take the paths meant for large and skewed ones."""

@@ -60,7 +60,17 @@ def read_csv(folder: Path, separator: str = ",") -> list[dict]:
 
 
 def read_json(folder: Path) -> list[dict]:
-    return [json.loads(line) for part in sorted(folder.glob("*.json")) for line in part.read_bytes().splitlines()]
+    return [json.loads(line) for part in sorted(folder.rglob("*.json")) for line in part.read_bytes().splitlines()]
+
+
+def data_files(folder: Path) -> set[str]:
+    """The part files of a table. Every write gives its files new names."""
+    return {str(part.relative_to(folder)) for part in folder.rglob("part-*")}
+
+
+def rewritten(before: set[str], folder: Path) -> set[str]:
+    """The partitions whose files are no longer the ``data_files`` from before."""
+    return {part.partition("/")[0] for part in before ^ data_files(folder)}
 
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
@@ -120,12 +130,12 @@ def final_plan(result: DataFrame) -> str:
     return plan_of(result)
 
 
-def rows_scanned(result: DataFrame) -> int:
-    """The rows that file scans produced when the result was last collected."""
+def scanned(result: DataFrame, metric: str = "numOutputRows") -> int:
+    """The sum of a metric over the Parquet scans of the result, when it was last collected."""
 
     def below(node: object) -> int:
         if node.nodeName().startswith("Scan parquet"):
-            return node.metrics().apply("numOutputRows").value()
+            return node.metrics().apply(metric).value()
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):

@@ -22,6 +22,7 @@ from sitecat.plans import (
     neighbours_sql,
     openings,
     openings_sql,
+    publishing,
     sites,
     sites_sql,
     staffing,
@@ -35,6 +36,7 @@ STATEMENTS = {
     landing.response_outcomes: landing_sql.RESPONSE_OUTCOMES,
     landing.export_available_shifts: landing_sql.AVAILABLE_SHIFTS,
     landing.export_published_offers: landing_sql.PUBLISHED_OFFERS,
+    landing.retire_outdated_offers: landing_sql.OFFER_STARTS,
     catalog.flatten_question_cards: catalog_sql.FLAT_CARDS,
     catalog.search_question_cards: catalog_sql.CARDS_ABOUT_SITES,
     catalog.export_question_catalog: catalog_sql.CATALOG_LISTING,
@@ -65,6 +67,7 @@ STATEMENTS = {
     geocoding.plan_geocoding_quota: geocoding_sql.QUOTA_PLAN,
     geocoding.geocoder_daily_usage: geocoding_sql.DAILY_USAGE,
     openings.site_opening_counts: openings_sql.OPENING_COUNTS,
+    publishing.publish_site_tables: openings_sql.OPENING_COUNTS,
     openings.site_shift_entries: openings_sql.SHIFT_ENTRIES,
     openings.site_offer_entries: openings_sql.OFFER_ENTRIES,
     openings.filter_sites_by_openings: openings_sql.SITES_WITH_NURSING_OFFERS,
@@ -92,6 +95,7 @@ STATEMENTS = {
     changes.upsert_sites: changes_sql.CURRENT_SITES,
     changes.upsert_shifts: changes_sql.CURRENT_SHIFTS,
     changes.refresh_opening_counts: changes_sql.CHANGED_COUNTS,
+    changes.backfill_opening_history: changes_sql.OPENING_HISTORY,
     changes.site_location_history: changes_sql.LOCATION_HISTORY,
     changes.regeocode_changed_sites: changes_sql.SITES_TO_REGEOCODE,
     arrivals.stream_geocode_cache: arrivals_sql.GEOCODE_CACHE,
@@ -103,7 +107,11 @@ STATEMENTS = {
 }
 
 NEED_SITES = (
-    sites.clean_sites, coordinates.audit_coordinates, geocoding.combine_corrections, geocoding.repair_site_positions
+    sites.clean_sites,
+    coordinates.audit_coordinates,
+    geocoding.combine_corrections,
+    geocoding.repair_site_positions,
+    publishing.publish_site_tables,
 )
 
 

@@ -9,8 +9,6 @@ from pyspark.errors import StreamingQueryException
 
 from sitecat.errors import SettingError
 from sitecat.plans import changes, changes_sql
-from sitecat.sources.batch_log import BatchLog
-from sitecat.sources.keyed_table import KeyedTable
 from sitecat.sources.schemas import (
     AVAILABLE_SHIFTS,
     FACILITY_CHANGES,
@@ -24,7 +22,7 @@ from sitecat.sources.tables import Inputs
 from sitecat.streaming import arrivals, arrivals_sql, shift_feed, shift_feed_sql
 from sitecat.streaming.runner import Pace
 from tests import brute_force
-from tests.support import arrow_table, assert_rows, load, open_shift, run_sql, store, utc
+from tests.support import arrow_table, assert_rows, data_files, load, open_shift, rewritten, run_sql, store, utc
 
 
 def shuffled_batches(folder: str, table: Table, count: int = 3) -> list[list[dict]]:
@@ -38,18 +36,8 @@ def deliver(rows: list[dict], table: Table, path: Path) -> None:
     pq.write_table(arrow_table(table, rows), path)
 
 
-def stop_after_next_write(patch: pytest.MonkeyPatch) -> None:
-    """Let one table write succeed and then fail, before any other table or checkpoint hears of it."""
-    for table, name in ((KeyedTable, "upsert"), (BatchLog, "append")):
-
-        def write_and_stop(*arguments, write=getattr(table, name)) -> None:
-            write(*arguments)
-            raise InterruptedError("stopped by the test")
-
-        patch.setattr(table, name, write_and_stop)
-
-
-def stream_with_a_stop(spark, job, table: Table, folder: str, scratch: Path, batches: list[list[dict]]):
+def stream_with_a_stop(spark, job, table: Table, folder: str, scratch: Path, batches: list[list[dict]], stop_at_move):
+    """Stop the second batch when some of what it wrote is in place, before the checkpoint hears of it."""
     data = Inputs(folder, {table.name: f"{scratch}/feed"})
 
     def run():
@@ -60,8 +48,8 @@ def stream_with_a_stop(spark, job, table: Table, folder: str, scratch: Path, bat
     run()
     for nth, rows in enumerate(later):
         deliver(rows, table, scratch / "feed" / f"later-{nth}.parquet")
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-        stop_after_next_write(patch)
+    moves = 1 if job is arrivals.stream_coordinate_alerts else 2
+    with stop_at_move(moves), pytest.raises(StreamingQueryException, match="stopped by the test"):
         run()
     return run()
 
@@ -78,8 +66,8 @@ def stream_with_a_stop(spark, job, table: Table, folder: str, scratch: Path, bat
     ],
     ids=["geocode_cache", "alerts", "open_counts", "hourly", "time_to_fill", "bursts"],
 )
-def test_streams_resume(spark, awkward, tmp_path, job, table, statement):
-    result = stream_with_a_stop(spark, job, table, awkward, tmp_path, shuffled_batches(awkward, table))
+def test_streams_resume(spark, awkward, tmp_path, stop_at_move, job, table, statement):
+    result = stream_with_a_stop(spark, job, table, awkward, tmp_path, shuffled_batches(awkward, table), stop_at_move)
     assert_rows(result, run_sql(awkward, statement))
 
 
@@ -92,10 +80,10 @@ def test_landing_as_a_stream(spark, sample):
     assert_rows(arrivals.stream_land_shifts(spark, sample), available_in(load(sample, QUESTION_RESPONSES)))
 
 
-def test_a_response_is_landed_or_refused_once_even_if_delivered_twice(spark, awkward, tmp_path):
+def test_a_response_is_landed_or_refused_once_even_if_delivered_twice(spark, awkward, tmp_path, stop_at_move):
     first, second = shuffled_batches(awkward, QUESTION_RESPONSES, 2)
     job = arrivals.stream_land_shifts
-    landed = stream_with_a_stop(spark, job, QUESTION_RESPONSES, awkward, tmp_path, [first, second, first])
+    landed = stream_with_a_stop(spark, job, QUESTION_RESPONSES, awkward, tmp_path, [first, second, first], stop_at_move)
     assert_rows(landed, available_in(first + second))
     judged = {row["response_id"]: brute_force.judge(row) for row in first + second if row["dataset"] == "shifts"}
     refused = [(response_id, outcome) for response_id, (outcome, _, rows) in judged.items() if rows is None]
@@ -115,22 +103,25 @@ def test_upserts_in_any_order_and_repeated(spark, awkward, tmp_path, job, table,
     first, second = shuffled_batches(awkward, table, 2)
     for nth, rows in enumerate([first, second, first]):
         deliver(rows, table, tmp_path / f"{nth}.parquet")
+        before = data_files(tmp_path / "out")
         current = job(spark, Inputs(awkward, {table.name: f"{tmp_path}/{nth}.parquet"}), output=f"{tmp_path}/out")
     assert_rows(current, run_sql(awkward, statement))
+    assert data_files(tmp_path / "out") == before
+    (stored,) = tmp_path.glob("out/current_*")
+    assert_rows(spark.read.parquet(str(stored)).where("NOT is_deleted").select(*current.columns), current)
 
 
-def test_counts_are_refreshed_once_despite_a_stop_and_a_repeat(spark, awkward, nothing, tmp_path, monkeypatch):
+def test_counts_are_refreshed_once_despite_a_stop_and_a_repeat(spark, awkward, nothing, tmp_path, stop_at_move):
     def refresh(data):
         return changes.refresh_opening_counts(spark, data, output=str(tmp_path))
 
     assert refresh(Inputs(awkward, {SHIFT_CHANGES.name: f"{nothing}/shift_changes.parquet"})).isEmpty()
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        stop_after_next_write(patch)
+    with stop_at_move(0), pytest.raises(InterruptedError):
         refresh(awkward)
     assert_rows(refresh(awkward), run_sql(awkward, changes_sql.CHANGED_COUNTS))
     assert refresh(awkward).isEmpty()
-    stored = KeyedTable.open(spark, f"{tmp_path}/open_shift_counts")
-    assert_rows(stored.read(), run_sql(awkward, shift_feed_sql.OPEN_SHIFT_COUNTS))
+    stored = spark.read.parquet(f"{tmp_path}/open_shift_counts").drop("bucket")
+    assert_rows(stored, run_sql(awkward, shift_feed_sql.OPEN_SHIFT_COUNTS))
 
 
 @pytest.mark.parametrize("job", [changes.refresh_opening_counts, shift_feed.stream_open_shift_counts])
@@ -140,8 +131,8 @@ def test_stored_counts_follow_the_clock(spark, tmp_path, job):
 
     def counted(now: str) -> list[tuple]:
         job(spark, Inputs(folder, {SHIFT_CHANGES.name: f"{tmp_path}/feed"}), output=f"{tmp_path}/out", now=utc(now))
-        (path,) = tmp_path.glob("out/**/open_shift_counts")
-        return list(map(tuple, KeyedTable.open(spark, str(path)).read().collect()))
+        (path,) = [*tmp_path.glob("out/open_shift_counts"), *tmp_path.glob("out/stream_*/open_shift_counts")]
+        return list(map(tuple, spark.read.parquet(str(path)).drop("bucket").collect()))
 
     pulled = [shift(1, "2025-03-02"), shift(2, "2025-04-02"), shift(3, "2025-03-20"), shift(4, "2025-03-15")]
     folder = store(tmp_path / "in", {SHIFTS: pulled})
@@ -157,3 +148,24 @@ def test_stored_counts_follow_the_clock(spark, tmp_path, job):
     assert counted("2025-03-20") == [(7, 2, 2, 0)]
     with pytest.raises(SettingError, match="before the stored counts"):
         counted("2025-03-19")
+
+
+def test_a_backfill_replaces_just_its_own_days(spark, tmp_path):
+    def backfill(shifts: list[dict], feed: list[dict], first: int, last: int):
+        data = store(tmp_path / f"in-{first}", {SHIFTS: shifts, SHIFT_CHANGES: feed})
+        return changes.backfill_opening_history(spark, data, output=str(tmp_path), first=day(first), last=day(last))
+
+    def day(number: int):
+        return utc(f"2025-03-{number:02}T07:00")
+
+    # The first shift begins exactly as the third day is counted, and the second moves exactly as the fourth is.
+    pulled = [open_shift(7, "2025-03-03T07:00"), open_shift(7, "2025-04-01") | {"id": 2}]
+    moved = pulled[1] | {"facility_id": 8, "change_id": 1, "changed_at": day(4), "is_deleted": False}
+    expected = [(day(2), 7, 2, 0, 0, 0), (day(3), 7, 1, 0, 1, 1), (day(4), 7, 0, 0, 1, 0), (day(4), 8, 1, 1, 0, 0)]
+    assert_rows(backfill(pulled, [moved], 2, 5), [*expected, (day(5), 8, 1, 0, 0, 0)])
+    history = tmp_path / "opening_history"
+    before = data_files(history)
+    assert_rows(backfill(pulled[:1], [], 3, 4), [(day(3), 7, 0, 0, 1, 1)])
+    assert rewritten(before, history) == {"day=2025-03-03", "day=2025-03-04"}
+    assert not (history / "day=2025-03-04").exists()
+    assert_rows(spark.read.parquet(f"{history}/day=2025-03-02"), expected[:1])

@@ -54,7 +54,17 @@ def test_the_same_command_resumes_a_stopped_refresh_and_renews_a_finished_one(aw
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(publishing, "run_together", stop)
+        patch.setattr(publishing, "RecordTables", stop)
         skipped()
     assert skipped() == [True, True, False]
     assert skipped() == [False, False, False]
+
+
+def test_a_sheet_is_imported_published_and_read_from_the_catalog(spark, tmp_path):
+    (tmp_path / "sheet.txt").write_text('ID;Name\n7;5" Sur\n')
+    published = ["--save", f"{tmp_path}/editions", "--publish", "from_the_shell.facilities"]
+    command = ["import_hand_edited_sheet", "--sheet", f"{tmp_path}/sheet.txt", "--output", str(tmp_path)]
+    assert cli.main([*command, *published]) == 0
+    command = ["site_opening_counts", "--data", str(tmp_path), "--database", "from_the_shell"]
+    assert cli.main([*command, "--save", f"{tmp_path}/counts"]) == 0
+    assert_rows(spark.read.parquet(f"{tmp_path}/counts"), [(7, '5" Sur', 0, 0, 0, 0)])

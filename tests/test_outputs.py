@@ -3,11 +3,14 @@
 import pyarrow.parquet as pq
 import pytest
 
+from sitecat.defaults import PULL_TIME
 from sitecat.errors import MissingInputError
 from sitecat.functions.geo import Box
 from sitecat.operators import cleaning
 from sitecat.plans import catalog, coordinates, geocoding, landing, map_views, sites, sites_sql, staffing
 from sitecat.plans.coordinates_sql import COORDINATE_CLASS_COUNTS
+from sitecat.plans.landing_sql import OFFER_STARTS
+from sitecat.plans.openings import read_available
 from sitecat.sources.schemas import CORRECTIONS, FACILITIES, OFFERS, QUESTION_CARDS, QUESTION_RESPONSES, SHIFTS
 from sitecat.sources.tables import Inputs, read_table
 from tests import brute_force
@@ -28,6 +31,9 @@ def test_landing_twice_leaves_the_pull_once(spark, awkward, tmp_path):
     assert_rows(counts, [(name, len(rows)) for name, rows in expected.items()])
     for name, rows in expected.items():
         assert_rows(landing.read_landed(spark, str(tmp_path), name), rows)
+    from_the_copy = read_available(spark, str(tmp_path), PULL_TIME)
+    assert all("raw_shifts_by_day" in file for file in from_the_copy.inputFiles())
+    assert_rows(from_the_copy, expected["available_shifts"])
     judged = [(response, brute_force.judge(response)) for response in pulled if response["dataset"] != "other"]
     refused = [(str(response["response_id"]), outcome) for response, (outcome, _, rows) in judged if rows is None]
     assert_rows(read_csv(tmp_path / "refused_responses"), refused)
@@ -64,6 +70,28 @@ def test_offers_without_a_status_column_all_count_as_published(spark, tmp_path):
     assert records(published) == [dict.fromkeys(OFFERS.columns) | {"id": 1}]
 
 
+def test_outdated_offers_are_set_aside_and_the_others_serve_as_the_offers(spark, tmp_path):
+    verdicts = {
+        None: "undated",
+        " \t": "undated",
+        " 2025-03-02\n": "upcoming",
+        "02/03/2025": "upcoming",
+        "2025-03-01 07:00:00.000001": "upcoming",
+        "2025-03-01T08:00:00+01:00": "outdated",
+        "03/02/2025": "outdated",
+        "29/02/2024": "outdated",
+        **dict.fromkeys(["29/02/2025", "2025-02-30", "2/3/2025", "2025-3-2", "2025-03-02 soon", "ASAP"], "unreadable"),
+    }
+    offers = [{"id": nth, "start_date": text, "status": "PUBLISHED"} for nth, text in enumerate(verdicts)]
+    data = store(tmp_path, {OFFERS: [*offers, offers[0], {"id": 99, "status": "published"}]})
+    judged = landing.retire_outdated_offers(spark, data, output=f"{tmp_path}/out")
+    assert_rows(judged.select("id", "verdict"), enumerate(verdicts.values()))
+    assert_rows(judged, run_sql(data, OFFER_STARTS))
+    kept = read_table(spark, Inputs(data, {OFFERS.name: f"{tmp_path}/out/current_offers"}), OFFERS)
+    assert_rows(kept, arrow_table(OFFERS, [offer for offer in offers if verdicts[offer["start_date"]] != "outdated"]))
+    assert sorted(row["id"] for row in read_csv(tmp_path / "out" / "retired_offers")) == ["5", "6", "7"]
+
+
 def test_absent_offer_files_hold_no_offers(spark, tmp_path):
     assert landing.load_published_offers(spark, f"{tmp_path}/available_offers").isEmpty()
 

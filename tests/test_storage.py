@@ -2,7 +2,6 @@
 
 import csv
 import tempfile
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,12 +11,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sitecat.errors import DamagedInputError, MissingInputError, SettingError
-from sitecat.sources import keyed_table, storage
+from sitecat.sources import storage
 from sitecat.sources.delimited import read_cells, read_written, write_delimited
-from sitecat.sources.keyed_table import KeyedTable, matching
-from sitecat.sources.schemas import CITY_CENTROIDS, CORRECTIONS, FACILITIES, LONG, OFFERS, SHIFTS, TEXT, schema_of
+from sitecat.sources.schemas import CITY_CENTROIDS, CORRECTIONS, FACILITIES, OFFERS, SHIFTS
 from sitecat.sources.tables import Inputs, read_optional, read_table
-from tests.support import assert_rows, load, read_csv, rows_scanned, utc
+from tests.support import assert_rows, load, read_csv, utc
 
 # Made-up text from the characters that delimited formats treat specially.
 TRICKY_TEXT = st.none() | st.text() | st.text(',;"\\\r\n\t #\x00\ufeff\'a')
@@ -127,6 +125,17 @@ def test_replaced_output_is_kept_and_survives_a_failed_write(spark, tmp_path):
     assert_rows(spark.read.parquet(str(kept)), [(0,)])
 
 
+def test_a_table_is_found_even_if_a_stop_fell_between_its_two_moves(spark, tmp_path, stop_at_move):
+    def write(name: str) -> None:
+        write_delimited(spark.range(1).withColumn("name", F.lit(name)), f"{tmp_path}/raw_facilities")
+
+    write("old")
+    for nth, expected in enumerate(["old", "new"]):
+        with stop_at_move(nth), pytest.raises(InterruptedError):
+            write("new")
+        assert_rows(read_table(spark, str(tmp_path), FACILITIES).select("name"), [(expected,)])
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     path = storage.scratch_path(spark, "trial")
     assert path.startswith(spark.conf.get(storage.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
@@ -151,57 +160,3 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingError, match=storage.CHECKPOINT_SETTING):
         storage.scratch_path(cluster, "trial")
-
-
-@pytest.fixture
-def keyed(spark, tmp_path):
-    schema = schema_of(key=TEXT, value=LONG)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
-
-    def upsert(version: int, values: dict, removed: tuple = ()) -> None:
-        gone = spark.createDataFrame([(key,) for key in removed], "key string").coalesce(1)
-        table.upsert(version, spark.createDataFrame(list(values.items()), schema).coalesce(1), gone)
-
-    return table, upsert
-
-
-def test_a_keyed_table_behaves_like_a_dict_while_its_parts_are_merged(keyed, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
-    table, upsert = keyed
-    keys, state = [None, "a", "b", "c", "d"], {}
-    for version in range(8):
-        earlier, removed = dict(state), keys[(version + 3) % 5]
-        changed = dict.fromkeys([keys[version % 5], keys[(version + 1) % 5]], version)
-        upsert(version, changed, (removed,))
-        state = {key: value for key, value in (state | changed).items() if key != removed}
-        assert_rows(table.read(), state.items())
-    assert_rows(table.read(before=7), earlier.items())
-    folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert len(folders_read) <= 3
-    assert superseded and not superseded & folders_read
-
-
-def test_a_keyed_table_ignores_stopped_writes_and_takes_replays(spark, keyed, tmp_path):
-    table, upsert = keyed
-    upsert(0, {"a": 1})
-    with pytest.raises(PySparkException):
-        table.upsert(1, spark.range(1).select(F.lit("a").alias("key"), F.raise_error("stopped").alias("value")))
-    reader = KeyedTable.open(spark, str(tmp_path))
-    assert reader.next_version() == 1
-    assert_rows(reader.read(), [("a", 1)])
-    upsert(1, {"b": 2})
-    upsert(1, {"c": 3})
-    assert_rows(reader.read(), [("a", 1), ("c", 3)])
-    with pytest.raises(SettingError, match="past version 0"):
-        upsert(0, {"a": 9})
-
-
-def test_a_small_batch_scans_only_the_ranges_of_its_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), schema_of(id=LONG, value=LONG), ["id"])
-    table.upsert(0, spark.range(2_000_000).select((F.col("id") * 7 % 2_000_000).alias("id"), F.lit(0).alias("value")))
-    table.upsert(1, spark.range(5, 7).withColumn("value", F.lit(1)))
-    batch = spark.createDataFrame([(4,), (5,), (1_999_999,), (None,), (-8,)], "id long")
-    found = table.read(only=matching(batch, "id"))
-    assert sorted(found.collect()) == [(4, 0), (5, 1), (1_999_999, 0)]
-    assert rows_scanned(found) < 100_000
