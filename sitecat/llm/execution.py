@@ -1,7 +1,9 @@
 """Keeping memory and disk bounded while whole texts pass through Python workers and shuffles."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -13,16 +15,16 @@ Batches = Iterator[pa.RecordBatch]
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
-_WHILE_STORING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_storing: Counter[SparkSession] = Counter()
+_storing_lock = Lock()
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Have the session hand Python a few megabytes at a time, unless its owner chose another size.
+    """Have the session hand Python a few megabytes at a time, unless it has a size already.
 
-    Spark reads the setting when a plan runs, not when it is built, so it has to stay set.
+    ``build_session`` sets one. Spark reads the setting when a plan runs, not when it is built, so it has to stay set.
     """
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
@@ -36,20 +38,27 @@ def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema
 
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame into the shared checkpoint folder, and free the shuffle files that led up to it."""
-    with _settings(frame.sparkSession, _WHILE_STORING):
-        return materialize(frame, label)
+    with _freeing_shuffles(frame.sparkSession):
+        return materialize(frame, label, compression="zstd")
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the cleanup on until the last thread has left the block, unless the session's owner has decided on it."""
+    with _storing_lock:
+        is_ours = _storing[spark] > 0 or spark.conf.get(CLEANUP_SETTING, None) is None
+        if is_ours:
+            _storing[spark] += 1
+            spark.conf.set(CLEANUP_SETTING, True)
     try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _storing_lock:
+            if is_ours:
+                _storing[spark] -= 1
+                if not _storing[spark]:
+                    del _storing[spark]
+                    spark.conf.unset(CLEANUP_SETTING)
 
 
 def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
