@@ -1,18 +1,12 @@
 """Restoring words that were disguised by leetspeak, spacing or repetition, with a noisy-channel model.
 
-Each character of a suspicious stretch has a few readings, each with the probability that a writer would
-disguise it so. The Viterbi algorithm finds the path through this lattice that is likeliest under these
-probabilities and a character language model of the corpus. Other text has one path and stays as it is.
+``disguise_signs`` finds the stretches that may be disguised, and ``noisy_channel`` decodes each. This module counts
+the character language model over the whole corpus, and brings its counts to the stretches that need them.
 """
 
-import math
-import re
-import unicodedata
-from collections import ChainMap, Counter, defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
-from functools import lru_cache
-from itertools import groupby
+from collections import ChainMap, Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,52 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach, spread
+from sitecat.llm.disguise_signs import STEM_MARK, TRIE_BITS, Lexicon, Signs
 from sitecat.llm.documents import KEY, annotate, decodable_text, row_key
 from sitecat.llm.execution import Batches, bound_batches, map_batches, store
+from sitecat.llm.noisy_channel import ANY, BOUNDARY, ORDER, Decoder, is_letter, needed_grams
+from sitecat.llm.terms import owners_of
 
-ORDER = 4
-# What the language model reads for any run of characters that are not letters.
-BOUNDARY = " "
-# Stands for the last character in the count of all runs that continue a context.
-_ANY = "?"
 MAX_CACHED_GRAMS = 200_000
-# The letters that digits and symbols are written for.
-LEET = {
-    "0": "o",
-    "1": "il",
-    "2": "z",
-    "3": "e",
-    "4": "a",
-    "5": "s",
-    "6": "gb",
-    "7": "tl",
-    "8": "b",
-    "9": "g",
-    "@": "a",
-    "$": "s",
-    "!": "il",
-    "|": "il",
-    "+": "t",
-    "*": "aeiou",
-}
-SEPARATORS = " .-_*"
-# The channel, in log probabilities. A letter in leetspeak, and a symbol beside a letter that is meant as it stands:
-_LEET, _LITERAL = math.log(0.2), math.log(1e-4)
-# A character too many in a run of three or more, and in a run of two:
-_STRETCHED, _DOUBLED = math.log(0.3), math.log(0.01)
-# A separator between single letters that spaces out a word, one that parts two words, and one elsewhere in a word:
-_SPACING, _PARTING, _SPLIT = math.log(0.9), math.log(0.1), math.log(0.01)
-_SMOOTHING = 5.0
-_LETTER = r"[^\W\d_]"
-_SINGLE = r"(?:[^\W_]|[@$!])"
-_SIGNS = (
-    # Leetspeak before a letter, or at the end of a word. A row of exclamation marks or stars there is decoration.
-    rf"[0-9@$!|+*](?:(?={_LETTER})|(?<={_LETTER}[0-9@$])[0-9@$]?(?![\w@$]))",
-    rf"[ ._*-](?<!\w\w.)(?<={_SINGLE}.){_SINGLE}[ ._*-]{_SINGLE}(?![^\W_])",
-    # Separators inside a word, and a letter that is repeated, in either case.
-    r"[._*-](?<=[^\W_].)[._*-]*+(?=[^\W_])",
-    rf"(?i)(.)\1(?<={_LETTER})",
-)
 
 
 @dataclass(frozen=True)
@@ -80,24 +35,33 @@ class CharacterModel:
     max_cached: int
     cache: Counter[str]
     is_all_cached: bool
+    sought: Lexicon = Lexicon()
 
-    def plus(self, grams: Mapping[str, float]) -> "CharacterModel":
-        """The model as if these runs had been counted too."""
-        added = self.counts.sparkSession.createDataFrame(_as_table(_with_shorter(grams.items())))
-        return _summed(self.counts.union(added), self.total + sum(grams.values()), self.max_cached)
+    def seeking(self, terms: DataFrame, share: float) -> "CharacterModel":
+        """The model that expects each ``term`` in disguise: the words among them add this share to its counts."""
+        words = terms.where(~F.col("term").endswith(STEM_MARK)).select(F.col("term").alias("text"))
+        added, total = _all_counts(words)
+        scaled = added.withColumn("count", F.round(F.col("count") * share * self.total / max(total, 1)))
+        favouring = _summed(self.counts.union(scaled), self.total * (1 + share), self.max_cached)
+        return replace(favouring, sought=_lexicon(terms))
 
 
-def learn_characters(docs: DataFrame, max_cached: int = MAX_CACHED_GRAMS) -> CharacterModel:
-    """The language model of all texts, with every run that they have, however rare."""
+class Restorer:
+    """Restores the texts of one task. ``counts`` has every gram that they need, and gives 0 for one never seen."""
 
-    def add_shorter(batches: Batches) -> Batches:
-        for batch in batches:
-            grams = zip(batch["gram"].to_pylist(), batch["count"].to_pylist())
-            yield from _as_table(_with_shorter(grams)).to_batches()
+    def __init__(self, counts: Mapping[str, float], sought: Lexicon = Lexicon()) -> None:
+        self._signs, self._decode = Signs(sought), Decoder(counts).decode
 
-    longest = store(count_character_grams(docs), "grams")
-    counts = map_batches(longest, add_shorter, "gram string, count double")
-    return _summed(counts, longest.agg(F.sum("count")).first()[0] or 0, max_cached)
+    def restore(self, texts: Sequence[str]) -> list[str]:
+        return [
+            _changed(text, [(start, stop, self._decode(text[start:stop])) for start, stop in spans])
+            for text, spans in zip(texts, self._signs.stretches(texts), strict=True)
+        ]
+
+
+def learn_characters(docs: DataFrame, max_cached: int = MAX_CACHED_GRAMS) -> CharacterModel:
+    """The language model of all texts, with every run that they have, however rare."""
+    return _summed(*_all_counts(docs), max_cached)
 
 
 def count_character_grams(docs: DataFrame) -> DataFrame:
@@ -107,13 +71,13 @@ def count_character_grams(docs: DataFrame) -> DataFrame:
     """
 
     def count_grams(batches: Batches) -> Batches:
-        letters = [code if unicodedata.category(chr(code))[0] in "LM" else ord(BOUNDARY) for code in range(2**16)]
+        letters = [code if is_letter(chr(code)) else ord(BOUNDARY) for code in range(2**16)]
         alphabet = np.array(letters, "<u2")
         for batch in batches:
             text = BOUNDARY.join(["", *batch["text"].to_pylist(), ""]).lower()
             codes = alphabet[np.frombuffer(text.encode("utf-16-le"), "<u2")]
-            is_letter = codes != ord(BOUNDARY)
-            codes = np.pad(codes[is_letter | np.append(True, is_letter[:-1])], (0, 1))
+            in_word = codes != ord(BOUNDARY)
+            codes = np.pad(codes[in_word | np.append(True, in_word[:-1])], (0, 1))
             grams = np.ndarray(max(len(codes) - ORDER + 1, 0), "<i8", codes, strides=codes.itemsize)
             # Runs are cut off where their word ends, or they would depend on which documents are neighbours.
             is_inner = codes != ord(BOUNDARY)
@@ -128,40 +92,58 @@ def count_character_grams(docs: DataFrame) -> DataFrame:
 
 
 def with_restored_text(docs: DataFrame, model: CharacterModel, name: str = "restored_text") -> DataFrame:
-    """Add the column ``name``: the text with its disguised words in plain lower case; empty for a null text."""
+    """Add the column ``name``: the text with its disguised words in plain lower case; empty for a null text.
+
+    Leetspeak, inner symbols, spelling out and stretching are undone in any word. Doubled letters, and spaces between
+    longer pieces, are undone in the words that the model is ``seeking``.
+    """
     bound_batches(docs.sparkSession)
     if not model.is_all_cached:
 
         @F.arrow_udf("string")
         def replaced(texts: pa.Array, changes: pa.Array) -> pa.Array:
-            return pa.array(map(_apply_changes, texts.to_pylist(), changes.to_pylist()), pa.string())
+            listed = ([change.values() for change in own or []] for own in changes.to_pylist())
+            return pa.array(map(_changed, texts.to_pylist(), listed), pa.string())
 
         return annotate(docs, _changes(docs, model), lambda changes: {name: replaced(decodable_text(), changes)})
-    shared = docs.sparkSession.sparkContext.broadcast(model.cache)
+    shared = docs.sparkSession.sparkContext.broadcast((model.cache, *model.sought))
 
     @F.arrow_udf("string")
     def restored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        restorer = Restorer(shared.value)
+        counts, *sought = shared.value
+        restorer = Restorer(counts, Lexicon(*sought))
         for texts in batches:
-            yield pa.array(map(restorer.restore, texts.to_pylist()), pa.string())
+            yield pa.array(restorer.restore(texts.to_pylist()), pa.string())
 
     return docs.withColumn(name, restored(decodable_text()))
 
 
-def _with_shorter(grams: Iterable[tuple[str, float]]) -> Counter[str]:
-    """The counts of these runs, of the shorter ones that smoothing falls back on, and of their contexts."""
-    counts = Counter()
-    for gram, count in grams:
-        # A run that opens a word is also the only witness of the word's first two letters.
-        for stop in range(2 if gram[0] == BOUNDARY else ORDER, len(gram) + 1):
-            for start in range(stop):
-                counts[gram[start:stop]] += count
-                counts[gram[start : stop - 1] + _ANY] += count
-    return counts
+def _changed(text: str, changes: Iterable[Iterable]) -> str:
+    """The text after changes (start, stop, reading) that come in order."""
+    parts, done = [], 0
+    for start, stop, reading in changes:
+        parts += [text[done:start], reading]
+        done = stop
+    return "".join([*parts, text[done:]])
+
+
+def _all_counts(docs: DataFrame) -> tuple[DataFrame, float]:
+    """Unsummed counts of the texts' runs, their shorter ends and their contexts, and the number of runs."""
 
+    def add_shorter(batches: Batches) -> Batches:
+        for batch in batches:
+            counts = Counter()
+            for gram, count in zip(batch["gram"].to_pylist(), batch["count"].to_pylist()):
+                # A run that opens a word is also the only witness of the word's first two letters.
+                for stop in range(2 if gram[0] == BOUNDARY else ORDER, len(gram) + 1):
+                    for start in range(stop):
+                        counts[gram[start:stop]] += count
+                        counts[gram[start : stop - 1] + ANY] += count
+            columns = [pa.array(list(counts), pa.string()), pa.array(counts.values(), pa.float64())]
+            yield pa.record_batch(columns, ["gram", "count"])
 
-def _as_table(counts: Mapping[str, float]) -> pa.Table:
-    return pa.table({"gram": pa.array(list(counts), pa.string()), "count": pa.array(counts.values(), pa.float64())})
+    longest = store(count_character_grams(docs), "grams")
+    return map_batches(longest, add_shorter, "gram string, count double"), longest.agg(F.sum("count")).first()[0] or 0
 
 
 def _summed(parts: DataFrame, total: float, max_cached: int) -> CharacterModel:
@@ -171,17 +153,39 @@ def _summed(parts: DataFrame, total: float, max_cached: int) -> CharacterModel:
     return CharacterModel(counts, total, max_cached, cache, len(commonest) <= max_cached)
 
 
-def _changes(docs: DataFrame, model: CharacterModel) -> DataFrame:
-    """Per ``KEY`` of a document with a disguised word: the pairs of a stretch and what it stands for."""
+def _lexicon(terms: DataFrame) -> Lexicon:
+    def locate(batches: Batches) -> Batches:
+        signs = Signs()
+        for batch in batches:
+            entries = np.array(list(signs.trie_entries(batch["term"].to_pylist())))
+            yield pa.record_batch(list(entries.T), ["slot", "flags"])
 
-    @F.arrow_udf("array<string>")
-    def suspects(texts: pa.Array) -> pa.Array:
-        found = [sorted({text[start:stop] for start, stop in _stretches(text)}) for text in texts.to_pylist()]
-        return pa.array(found, pa.list_(pa.string()))
+    entries = map_batches(terms.select("term"), locate, "slot long, flags long")
+    merged = entries.groupBy("slot").agg(F.bit_or("flags").cast("tinyint").alias("flags")).toArrow()
+    flags = np.zeros(2**TRIE_BITS, np.uint8)
+    flags[merged["slot"].to_numpy()] = merged["flags"].to_numpy()
+    return Lexicon(flags, terms.agg(F.max(F.length("term"))).first()[0] or 0)
+
+
+def _changes(docs: DataFrame, model: CharacterModel) -> DataFrame:
+    """Per ``KEY`` of a document with a disguised word: where each lies and what it stands for, in order."""
+    sought = docs.sparkSession.sparkContext.broadcast(tuple(model.sought))
 
-    uses = store(docs.select(*row_key(), F.explode(suspects(decodable_text())).alias("stretch")), "stretches")
+    def list_stretches(batches: Batches) -> Batches:
+        signs = Signs(Lexicon(*sought.value))
+        for batch in batches:
+            texts = batch["text"].to_pylist()
+            found = signs.stretches(texts)
+            starts = pa.array([start for spans in found for start, _ in spans], pa.int32())
+            stretches = [text[start:stop] for text, spans in zip(texts, found) for start, stop in spans]
+            owners = batch.select(KEY).take(owners_of(np.fromiter(map(len, found), np.int64)))
+            yield owners.append_column("start", starts).append_column("stretch", pa.array(stretches, pa.string()))
+
+    texts = docs.select(*row_key(), decodable_text().alias("text"))
+    uses = store(map_batches(texts, list_stretches, "row_id long, row_hash long, start int, stretch string"), "uses")
     changed = attach(uses, _decode_by_join(uses.select("stretch").distinct(), model), "stretch", "inner")
-    return store(changed.groupBy(*KEY).agg(F.collect_set(F.array("stretch", "reading")).alias("changes")), "changes")
+    change = F.struct("start", (F.col("start") + F.length("stretch")).alias("stop"), "reading")
+    return store(changed.groupBy(*KEY).agg(F.sort_array(F.collect_set(change)).alias("changes")), "changes")
 
 
 def _decode_by_join(stretches: DataFrame, model: CharacterModel) -> DataFrame:
@@ -191,14 +195,14 @@ def _decode_by_join(stretches: DataFrame, model: CharacterModel) -> DataFrame:
     @F.arrow_udf("array<string>")
     def uncached(batch: pa.Array) -> pa.Array:
         cache = shared.value
-        grams = [[gram for gram in _needed_grams(stretch) if gram not in cache] for stretch in batch.to_pylist()]
+        grams = [[gram for gram in needed_grams(stretch) if gram not in cache] for stretch in batch.to_pylist()]
         return pa.array(grams, pa.list_(pa.string()))
 
     def decode(batches: Batches) -> Batches:
         for batch in batches:
             fetched = {row["gram"]: row["count"] for row in batch["counts"].flatten().to_pylist()}
-            restorer = Restorer(ChainMap(fetched, shared.value))
-            readings = pa.array(map(restorer.decode, batch["stretch"].to_pylist()), pa.string())
+            decoder = Decoder(ChainMap(fetched, shared.value))
+            readings = pa.array(map(decoder.decode, batch["stretch"].to_pylist()), pa.string())
             yield pa.record_batch([batch["stretch"], readings], ["stretch", "reading"])
 
     # In a script without spaces a stretch can be a whole text, so only its digest travels with each of its grams.
@@ -208,125 +212,3 @@ def _decode_by_join(stretches: DataFrame, model: CharacterModel) -> DataFrame:
     counts = found.groupBy("digest").agg(F.collect_list(F.struct("gram", "count")).alias("counts"))
     decoded = map_batches(attach(named, counts, "digest"), decode, "stretch string, reading string")
     return store(decoded.where(F.col("reading") != F.col("stretch")), "readings")
-
-
-def _needed_grams(stretch: str) -> Iterable[str]:
-    """The grams that decoding looks up. No context is ever pruned, so they do not depend on the counts."""
-    asked = defaultdict(float)
-    Restorer(asked).decode(stretch)
-    return asked
-
-
-def _stretches(text: str) -> list[list[int]]:
-    """Where each stretch of words that show signs of disguise starts and stops."""
-    stretches = []
-    for start, stop in sorted(found.span() for sign in _SIGNS for found in re.finditer(sign, text)):
-        # Neighbouring words stay apart, so that each distinct word is decoded once and not each pair.
-        if not stretches or start > stretches[-1][1]:
-            start = max(start - 1, 0) if text[start] == " " else start
-            while start and not text[start - 1].isspace():
-                start -= 1
-            stretches.append([start, start])
-        stop = max(stop, stretches[-1][1])
-        while stop < len(text) and (not text[stop].isspace() or _is_spacing(text, stop)):
-            stop += 1
-        stretches[-1][1] = stop
-    return stretches
-
-
-def _rewrite(text: str, read: Callable[[str], str]) -> str:
-    parts, done = [], 0
-    for start, stop in _stretches(text):
-        parts += [text[done:start], read(text[start:stop])]
-        done = stop
-    return "".join([*parts, text[done:]])
-
-
-def _apply_changes(text: str, changes: list[list[str]] | None) -> str:
-    readings = dict(changes or [])
-    return _rewrite(text, lambda stretch: readings.get(stretch, stretch)) if readings else text
-
-
-class Restorer:
-    """Decodes the texts of one task. ``counts`` has every gram that they need, and gives 0 for one never seen."""
-
-    def __init__(self, counts: Mapping[str, float]) -> None:
-        self._counts = counts
-        self._probability = lru_cache(2**16)(self._probability)
-        self._step = lru_cache(2**16)(self._step)
-        self.decode = lru_cache(2**16)(self.decode)
-
-    def restore(self, text: str) -> str:
-        """The text with each stretch of words that show signs of disguise decoded."""
-        return _rewrite(text, self.decode)
-
-    def _probability(self, gram: str) -> float:
-        """The probability of the last character after the others, smoothed towards shorter contexts."""
-        shorter = self._probability(gram[1:]) if len(gram) > 1 else 1e-3
-        return (self._counts[gram] + _SMOOTHING * shorter) / (self._counts[gram[:-1] + _ANY] + _SMOOTHING)
-
-    def _step(self, context: str, written: str) -> tuple[str, float]:
-        """The context after writing one character, and the log probability of doing so."""
-        if written.isalpha():
-            return (context + written)[1 - ORDER :], math.log(self._probability(context + written))
-        return BOUNDARY, 0.0 if context == BOUNDARY else math.log(self._probability(context + BOUNDARY))
-
-    def decode(self, stretch: str) -> str:
-        """The likeliest reading. For each context, only the best path that ends in it is kept."""
-        seen = stretch.lower()
-        paths = {BOUNDARY: (0.0, None)}
-        for readings, surplus in _lattice(seen):
-            reached = {}
-            for context, (score, path) in paths.items():
-                for written, channel in readings:
-                    after, likelihood = self._step(context, written) if written else (context, 0.0)
-                    total = score + channel + likelihood
-                    if after not in reached or total > reached[after][0]:
-                        reached[after] = (total, (path, written))
-                    if surplus is not None and written == context[-1] != BOUNDARY:
-                        if context not in reached or score + surplus > reached[context][0]:
-                            reached[context] = (score + surplus, path)
-            paths = reached
-        path = paths[max(paths, key=lambda context: paths[context][0] + self._step(context, BOUNDARY)[1])][1]
-        backwards = []
-        while path:
-            path, written = path
-            backwards.append(written)
-        decoded = "".join(reversed(backwards))
-        return stretch if decoded == seen else decoded
-
-
-def _is_spacing(text: str, place: int) -> bool:
-    """Whether this is a separator between two characters that stand alone."""
-
-    def is_part(at: int) -> bool:
-        return 0 <= at < len(text) and (text[at].isalnum() or text[at] in "@$" or text[at] == "!" and at <= place + 1)
-
-    alone = is_part(place - 1) and is_part(place + 1) and not is_part(place - 2) and not is_part(place + 2)
-    return alone and text[place] in SEPARATORS
-
-
-def _lattice(seen: str) -> Iterator[tuple[list[tuple[str, float]], float | None]]:
-    """Per character: what may have been meant, and whether it may just repeat the last, with log probabilities."""
-    place = 0
-    for character, run in groupby(seen):
-        length = len(list(run))
-        if length == 1 and character.isalpha():
-            yield [(character, 0.0)], None
-            place += 1
-            continue
-        previous, following = seen[max(place - 1, 0) : place], seen[place + length : place + length + 1]
-        is_closing = character in "!*" and not following.isalnum()
-        letters = "" if is_closing else LEET.get(character, "")
-        readings = [(letter, _LEET) for letter in letters]
-        if _is_spacing(seen, place):
-            readings += [("", _SPACING), (character, _PARTING)]
-        else:
-            readings.append((character, _LITERAL if letters and (previous.isalpha() or following.isalpha()) else 0.0))
-            if character in SEPARATORS.strip() and previous.isalnum() and following.isalnum():
-                readings.append(("", _SPLIT))
-        yield readings, None
-        # No word has a letter four times in a row, so a longer run reads like one of three.
-        for _ in range(1, min(length, 3) if character.isalpha() else length):
-            yield readings, _STRETCHED if length > 2 else _DOUBLED
-        place += length

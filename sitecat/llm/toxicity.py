@@ -7,9 +7,8 @@ probability, allowing for the text's length, since a long text meets a doubtful
 
 import math
 import zlib
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, replace
 from itertools import filterfalse
 
 import numpy as np
@@ -19,15 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach, spread
-from sitecat.llm.deobfuscation import (
-    BOUNDARY,
-    MAX_CACHED_GRAMS,
-    ORDER,
-    CharacterModel,
-    learn_characters,
-    with_restored_text,
-)
-from sitecat.llm.documents import decodable_text, unused_name
+from sitecat.functions.text import or_default
+from sitecat.llm.deobfuscation import MAX_CACHED_GRAMS, CharacterModel, learn_characters, with_restored_text
+from sitecat.llm.disguise_signs import STEM_MARK
+from sitecat.llm.documents import KEY, annotate, at_most, decodable_text, row_key, unused_name
 from sitecat.llm.execution import Batches, map_batches, store
 
 THRESHOLD = 0.3
@@ -37,17 +31,25 @@ PRIOR_ODDS = 5e-4
 PURITY = 0.97
 # Offensive words are the ones that get disguised, so they add this share to the language model's counts.
 OFFENSIVE_SHARE = 0.25
+MAX_CACHED_TERM_BYTES = 2**21
 _SHORT_TEXT_WORDS = 100
 _BANDS = 8
 _NEWTON_STEPS = 30
+_BEGINNING_SLOTS = 2**22
+# Evidence is a multiple of this, so that its sums are exact in any order.
+_EVIDENCE_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character counts that restore a text, each offensive term's evidence, and the logistic coefficients."""
+    """The character model that restores a text, the stored (term, evidence), and the logistic coefficients.
+
+    ``cached_terms`` holds all the terms if they are few enough to broadcast, and is None otherwise.
+    """
 
     grams: CharacterModel
-    terms: Mapping[str, float]
+    terms: DataFrame
+    cached_terms: Mapping[str, float] | None
     coefficients: tuple[float, ...] = (-5.0, 0.0, 0.0)
 
 
@@ -55,48 +57,48 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    max_terms: int = 5_000,
     max_cached_grams: int = MAX_CACHED_GRAMS,
+    max_cached_term_bytes: int = MAX_CACHED_TERM_BYTES,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1). The language model counts all of ``docs``.
 
-    The classifier sees at most ``max_examples`` labelled ids, chosen by a hash, and weighs the ``max_terms``
-    terms that are most clearly offensive. Null labels and ids are ignored. An id or a text with several labels
-    is toxic if any says so. Exact and near copies count once. If the labels show no term to be offensive,
-    every text scores below the threshold. ``max_cached_grams`` bounds the character counts that are broadcast;
-    the others are joined, so it changes no score.
+    The classifier sees at most ``max_examples`` labelled ids, chosen by a hash, and keeps every term that they show
+    to be offensive. Its coefficients are fitted on the examples as scoring restores them. Null labels and ids are
+    ignored. An id or a text with several labels is toxic if any says so. Exact and near copies count once. If the
+    labels show no term to be offensive, every text scores below the threshold. The two cache sizes bound what is
+    broadcast. Beyond them, counts and terms are joined, so they change no score.
     """
     grams = learn_characters(docs, max_cached_grams)
     examples = _examples(docs, labels, grams, max_examples)
-    total, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    terms = _offensive_terms(examples, toxic / total, max_terms) if 0 < toxic < total else {}
-    if not terms:
-        return ToxicityModel(grams, terms)
-    features = _features(terms)
-
-    def measure(batches: Batches) -> Batches:
-        for batch in batches:
-            found = pa.array(map(features, batch["restored"].to_pylist()), pa.list_(pa.float64()))
-            yield pa.record_batch([found, batch["toxic"]], ["features", "toxic"])
-
-    rows = map_batches(examples.select("restored", "toxic"), measure, "features array<double>, toxic boolean")
-    return ToxicityModel(_favouring(terms, grams), terms, _fit_logistic(*map(np.array, zip(*sorted(rows.collect())))))
+    terms = store(_offensive_terms(examples), "terms")
+    size = terms.agg(F.sum(F.octet_length("term"))).first()[0]
+    if size is None:
+        return ToxicityModel(grams, terms, {})
+    cached = dict(terms.collect()) if size <= max_cached_term_bytes else None
+    model = ToxicityModel(grams.seeking(terms.where(F.col("evidence") >= THRESHOLD), OFFENSIVE_SHARE), terms, cached)
+    rows = _with_features(examples.drop("terms", "bands"), model, "features").select("features", "toxic").collect()
+    return replace(model, coefficients=_fit_logistic(*map(np.array, zip(*sorted(rows)))))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1. It depends on the whole text and on nothing else.
+    """Add ``toxicity``, from 0 to 1. It depends on the whole text, however long, and on nothing else.
 
-    A null or empty text scores like one harmless word. Repeated rows stay and score alike, whatever
-    their ids. A column named ``toxicity`` is replaced, others are kept. An empty frame stays empty.
+    A null or empty text scores like one harmless word. Where two readings of a stretch are equally likely, the one
+    that keeps more of its beginning as written counts. Repeated rows stay and score alike, whatever their ids. A
+    column named ``toxicity`` is replaced, others are kept. An empty frame stays empty.
     """
-    name = unused_name(docs, "restored")
-    return with_restored_text(docs, model.grams, name).withColumn("toxicity", _score(name, model)).drop(name)
+    name = unused_name(docs, "features")
+    return _with_features(docs, model, name).withColumn("toxicity", _score(name, model)).drop(name)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, with all their columns."""
-    name = unused_name(docs, "restored")
-    return with_restored_text(docs, model.grams, name).where(_score(name, model) < threshold).drop(name)
+    """The rows that score below the threshold, with all their columns, whatever those are called.
+
+    Null and empty texts stay, and so do repeated rows and null ids. A text of any length goes for what stands anywhere
+    in it, and so does one exactly at the threshold. An empty frame stays empty.
+    """
+    name = unused_name(docs, "features")
+    return _with_features(docs, model, name).where(_score(name, model) < threshold).drop(name)
 
 
 def words_in(text: str) -> set[str]:
@@ -108,61 +110,94 @@ def words_in(text: str) -> set[str]:
 
 def terms_of(words: set[str]) -> set[str]:
     """The words and their stems, which end in a hyphen."""
-    return words.union(*[{word[:length] + "-" for word in words if len(word) >= length} for length in STEM_LENGTHS])
+    return words.union(*[{word[:size] + STEM_MARK for word in words if len(word) >= size} for size in STEM_LENGTHS])
 
 
-def _features(terms: Mapping[str, float]) -> Callable[[str], list[float]]:
-    """A function from a restored text to a constant, its words' evidence, and its length beyond a short text."""
-    evidence, shortest = dict(terms), min(STEM_LENGTHS)
-    beginnings = {term[:shortest] for term in terms}
+def _excess_length(words: set[str]) -> float:
+    return math.log(max(len(words) / _SHORT_TEXT_WORDS, 1))
 
-    def features(restored: str) -> list[float]:
-        words = words_in(restored)
-        suspects = (terms_of({word}) for word in words if word[:shortest] in beginnings)
-        total = math.fsum(max(evidence.get(term, 0) for term in own) for own in suspects)
-        return [1.0, total, math.log(max(len(words) / _SHORT_TEXT_WORDS, 1))]
 
-    return features
+def _with_features(docs: DataFrame, model: ToxicityModel, name: str) -> DataFrame:
+    """Add the array ``name``: a constant, the evidence of the restored text's words, and its ``_excess_length``."""
+    if model.cached_terms is None:
+        return annotate(docs, _joined_features(docs, model), lambda features: {name: features})
+    shared, shortest = docs.sparkSession.sparkContext.broadcast(dict(model.cached_terms)), min(STEM_LENGTHS)
 
+    @F.arrow_udf("array<double>")
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        evidence = shared.value
+        beginnings = {term[:shortest] for term in evidence}
 
-def _score(restored: str, model: ToxicityModel) -> Column:
-    features, coefficients = _features(model.terms), np.array(model.coefficients)
+        def features(words: set[str]) -> list[float]:
+            suspects = (terms_of({word}) for word in words if word[:shortest] in beginnings)
+            return [1.0, sum(max(evidence.get(term, 0) for term in own) for own in suspects), _excess_length(words)]
 
-    @F.arrow_udf("double")
-    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            rows = np.reshape([features(text) for text in texts.to_pylist()], (-1, 3))
-            yield pa.array(_probability((rows * coefficients).sum(axis=1)))
+            yield pa.array([features(words_in(text)) for text in texts.to_pylist()], pa.list_(pa.float64()))
+
+    return with_restored_text(docs, model.grams, name).withColumn(name, measured(name))
+
 
-    return toxicity(restored)
+def _joined_features(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The features of each ``KEY``. Only words that may begin like some term are joined to the terms."""
+    shortest = min(STEM_LENGTHS)
+    slots = model.terms.select(F.crc32(F.left("term", F.lit(shortest))) % _BEGINNING_SLOTS).distinct().toArrow()
+    is_taken = np.zeros(_BEGINNING_SLOTS, bool)
+    is_taken[slots[0].to_numpy()] = True
+    shared = docs.sparkSession.sparkContext.broadcast(is_taken.tobytes())
+
+    def list_suspects(batches: Batches) -> Batches:
+        taken = shared.value
+        for batch in batches:
+            lengths, suspects = [], []
+            for words in map(words_in, batch["restored"].to_pylist()):
+                lengths.append(_excess_length(words))
+                suspects.append([one for one in words if taken[zlib.crc32(one[:shortest].encode()) % len(taken)]])
+            measured = batch.select(KEY).append_column("length", pa.array(lengths, pa.float64()))
+            yield measured.append_column("suspects", pa.array(suspects, pa.list_(pa.string())))
+
+    texts = with_restored_text(docs.select("doc_id", "text"), model.grams, "restored").select(*row_key(), "restored")
+    schema = "row_id long, row_hash long, length double, suspects array<string>"
+    listed = store(at_most(1, map_batches(texts, list_suspects, schema), KEY), "suspects")
+    word, words = F.col("word"), listed.select(*KEY, F.explode("suspects").alias("word"))
+    stems = [F.concat(word.substr(1, size), F.when(F.length(word) >= size, STEM_MARK)) for size in STEM_LENGTHS]
+    uses = attach(words.withColumn("term", F.explode(F.array(word, *stems))), model.terms, "term", "inner")
+    strongest = uses.groupBy(*KEY, word).agg(F.max("evidence").alias("evidence"))
+    summed = attach(listed, strongest.groupBy(*KEY).agg(F.sum("evidence").alias("evidence")), KEY)
+    return store(summed.select(*KEY, F.array(F.lit(1.0), or_default("evidence", 0.0), "length").alias("x")), "features")
+
+
+def _score(features: str, model: ToxicityModel) -> Column:
+    weighted = F.zip_with(features, F.lit(list(model.coefficients)), lambda value, weight: value * weight)
+    return 1 / (1 + F.exp(-F.aggregate(weighted, F.lit(0.0), lambda total, part: total + part)))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, grams: CharacterModel, max_examples: int) -> DataFrame:
-    """Per text of the sample that is no near copy of another: ``toxic``, the ``restored`` text and its ``terms``."""
+    """Per ``text`` of the sample that is no near copy of another: ``toxic``, and the ``terms`` of it once restored."""
     known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.select("doc_id", decodable_text().alias("text")).join(F.broadcast(chosen), "doc_id")
-    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("example", F.xxhash64("text"))
-    plain = with_restored_text(spread(distinct, "example").withColumn("doc_id", F.col("example")), grams, "text")
+    distinct = texts.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("doc_id", F.xxhash64("text"))
+    plain = with_restored_text(spread(distinct, "doc_id"), grams, "restored")
 
     def list_terms(batches: Batches) -> Batches:
         for batch in batches:
             for start in range(0, len(batch), 100):
                 rows = batch[start : start + 100]
-                restored = rows["text"].to_pylist()
+                restored = rows["restored"].to_pylist()
                 terms = pa.array([list(terms_of(words_in(text))) for text in restored], pa.list_(pa.string()))
                 bands = pa.array(map(_bands, restored), pa.list_(pa.int64()))
-                columns = [rows["toxic"], rows["example"], pa.array(restored, pa.string()), terms, bands]
-                yield pa.record_batch(columns, ["toxic", "example", "restored", "terms", "bands"])
+                given = rows.select(["toxic", "doc_id", "text"])
+                yield given.append_column("terms", terms).append_column("bands", bands)
 
-    schema = "toxic boolean, example long, restored string, terms array<string>, bands array<long>"
+    schema = "toxic boolean, doc_id long, text string, terms array<string>, bands array<long>"
     examples = store(map_batches(plain, list_terms, schema), "examples")
     # Near copies would pass for independent evidence against every rare word that they share.
-    banded = examples.select("toxic", "example", F.explode("bands").alias("band"))
-    firsts = banded.groupBy("toxic", "band").agg(F.min("example").alias("first"))
-    copies = attach(banded, firsts, ["toxic", "band"]).where(F.col("first") < F.col("example"))
-    return examples.join(store(copies.select("example").distinct(), "copies"), "example", "left_anti")
+    banded = examples.select("toxic", "doc_id", F.explode("bands").alias("band"))
+    firsts = banded.groupBy("toxic", "band").agg(F.min("doc_id").alias("first"))
+    copies = attach(banded, firsts, ["toxic", "band"]).where(F.col("first") < F.col("doc_id"))
+    return examples.join(store(copies.select("doc_id").distinct(), "copies"), "doc_id", "left_anti")
 
 
 def _bands(text: str) -> np.ndarray:
@@ -173,16 +208,19 @@ def _bands(text: str) -> np.ndarray:
     return (shingles * multipliers).min(axis=1).reshape(_BANDS, 2).sum(axis=1).view(np.int64)
 
 
-def _offensive_terms(examples: DataFrame, base_rate: float, max_terms: int) -> dict[str, float]:
+def _offensive_terms(examples: DataFrame) -> DataFrame:
     """Each term's evidence: how much likelier toxic texts are to have it, times the belief that it is offensive."""
+    total, toxic_total = examples.agg(F.count("*"), F.count_if("toxic")).first()
     uses = examples.select("toxic", F.explode("terms").alias("term"))
+    if not 0 < toxic_total < total:
+        return uses.select("term", F.lit(0.0).alias("evidence")).limit(0)
     counts = uses.groupBy("term").agg(F.count("*").alias("seen"), F.count_if("toxic").alias("toxic"))
-    toxic, clean = F.col("toxic"), F.col("seen") - F.col("toxic")
+    base_rate, toxic, clean = toxic_total / total, F.col("toxic"), F.col("seen") - F.col("toxic")
     evidence = toxic * math.log(PURITY / base_rate) + clean * math.log((1 - PURITY) / (1 - base_rate))
     log_odds = evidence + math.log(PRIOR_ODDS)
-    likely = counts.where((log_odds > -2) & (toxic > clean)).orderBy(log_odds.desc(), "term").limit(max_terms)
     lift = F.log((toxic / base_rate + 1) / (clean / (1 - base_rate) + 1))
-    return dict(likely.select("term", lift / (1 + F.exp(-log_odds))).collect())
+    units = F.rint(lift / (1 + F.exp(-log_odds)) / _EVIDENCE_UNIT)
+    return counts.where((log_odds > -2) & (toxic > clean)).select("term", (units * _EVIDENCE_UNIT).alias("evidence"))
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
@@ -199,16 +237,3 @@ def _fit_logistic(features: np.ndarray, is_toxic: np.ndarray) -> tuple[float, ..
     intercept, per_evidence, per_length = coefficients.tolist()
     # Length may discount evidence, but must never stand in for it.
     return intercept, per_evidence, min(per_length, 0.0)
-
-
-def _favouring(terms: Mapping[str, float], grams: CharacterModel) -> CharacterModel:
-    """The character counts as if the offensive words were common."""
-
-    def grams_of(word: str) -> Iterable[str]:
-        bounded = BOUNDARY + word + BOUNDARY
-        return (bounded[start : start + ORDER] for start in range(len(word)))
-
-    words = [term for term, weight in terms.items() if weight >= THRESHOLD and not term.endswith("-")]
-    offensive = Counter(gram for word in words for gram in grams_of(word))
-    scale = OFFENSIVE_SHARE * grams.total / max(offensive.total(), 1)
-    return grams.plus({gram: count * scale for gram, count in offensive.items()})

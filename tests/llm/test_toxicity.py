@@ -1,11 +1,15 @@
 import random
 import zlib
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
+from sitecat.llm import queries
 from sitecat.llm.deobfuscation import Restorer, count_character_grams, learn_characters, with_restored_text
-from sitecat.llm.queries import toxicity_scores
-from sitecat.llm.tables import LABELS
+from sitecat.llm.disguise_signs import Signs
+from sitecat.llm.noisy_channel import BOUNDARY, Arc, Decoder, lattice, needed_grams
+from sitecat.llm.tables import DOCUMENTS, LABELS
 from sitecat.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpus import as_frame, numbered, odd_documents, prose
 from tests.support import assert_rows, frame, load, records
@@ -32,6 +36,19 @@ DISGUISES = {
     "stuUpid": "stupid",
     "iiddiioott": "idiot",
     "Good ffool": "Good fool",
+    "an idi ot said": "an idiot said",
+    "id io t": "idiot",
+    "i. d. i. o. t": "idiot",
+    "l/o/s/e/r": "loser",
+    "f  o  o  l": "fool",
+    "s\u200bt\u200bu\u200bp\u200bi\u200bd": "stupid",
+    "5tu\np1d": "stupid",
+}
+SPACINGS = {
+    "halves": lambda word: f"{word[: len(word) // 2]} {word[len(word) // 2 :]}",
+    "after three": lambda word: f"{word[:3]} {word[3:]}",
+    "pairs": lambda word: " ".join(word[start : start + 2] for start in range(0, len(word), 2)),
+    **{repr(gap): gap.join for gap in (" ", "  ", ". ", "/", "\u200b")},
 }
 
 
@@ -50,19 +67,66 @@ def model(labelled):
     return train_toxicity(*labelled)
 
 
+@pytest.fixture(scope="module")
+def restorer(model):
+    return Restorer(model.grams.cache, model.grams.sought)
+
+
+@pytest.fixture(scope="module")
+def sample_model(spark, data_root):
+    return queries.toxicity_model(spark, str(data_root / "sf0.1"))
+
+
 @pytest.mark.parametrize(("disguised", "plain"), DISGUISES.items())
-def test_disguises_are_undone(model, disguised, plain):
-    assert Restorer(model.grams.cache).restore(disguised) == plain
+def test_disguises_are_undone(restorer, disguised, plain):
+    assert restorer.restore([disguised]) == [plain]
+
+
+@pytest.mark.parametrize("is_trained", [True, False], ids=["trained", "all_ties"])
+def test_viterbi_finds_the_first_of_the_likeliest_of_all_paths(model, is_trained):
+    decoder, draw = Decoder(model.grams.cache if is_trained else Counter()), random.Random(0)
+
+    def likelihood(path: tuple[tuple[int, Arc], ...]) -> float:
+        total, context, is_disguised = 0, BOUNDARY, False
+        for nth, arc in (*path, (0, Arc(BOUNDARY))):
+            if not arc.meant and context == BOUNDARY:
+                return float("-inf")
+            context, language = decoder.step(context, arc.meant) if arc.meant else (context, 0)
+            total += language + (arc.again if is_disguised else arc.first)
+            is_disguised = context != BOUNDARY and (is_disguised or nth > 0)
+        return total
+
+    stretches = ["".join(draw.choices("idotfl1107!*. -", k=draw.randint(1, 7))) for _ in range(400)]
+    for stretch in [*stretches, "1d10t", "f00o l", "i.d.1.o.7"]:
+        best = max(product(*map(enumerate, lattice(stretch))), key=likelihood)
+        assert decoder.decode(stretch) == "".join(arc.meant for _, arc in best)
+        asked = defaultdict(float)
+        Decoder(asked).decode(stretch)
+        assert asked.keys() <= needed_grams(stretch)
+
+
+def test_any_disguise_of_a_sought_word_gets_a_lattice_whatever_texts_stand_beside_it(model):
+    signs, draw, leet = Signs(model.grams.sought), random.Random(1), str.maketrans("iotsel", "107$31")
+
+    def disguised(word: str) -> str:
+        letters = [draw.choice([one, one, one.upper(), one * 2, one.translate(leet)]) for one in word]
+        return letters[0] + "".join(draw.choice(["", "", "", " ", " - ", "\n\n", "🩺"]) + one for one in letters[1:])
+
+    hidden = [disguised(draw.choice(INSULTS)) for _ in range(500)]
+    texts = [f"so {word}, then" for word in hidden]
+    for word, spans in zip(hidden, signs.stretches(texts), strict=True):
+        assert any(start <= 3 and 3 + len(word) <= stop for start, stop in spans)
+    assert signs.stretches(["idi", "ot", "", "a b", "c"]) == [[]] * 5
 
 
 @pytest.mark.parametrize("text", ["", PLAIN, "Good!! It was $15 in 2024, or 3 + 4 *** ok", "small***  tree\n"])
-def test_plain_text_is_left_as_it_is(model, text):
-    assert Restorer(model.grams.cache).restore(text) == text
+def test_plain_text_is_left_as_it_is(restorer, text):
+    assert restorer.restore([text]) == [text]
 
 
-def test_doubled_letters_and_separators_that_are_meant_stay(model):
+def test_doubled_letters_and_separators_that_are_meant_stay(restorer):
     text = "A Good-film, a small_tree and a tree.I saw 3.14 on 2024-01-05"
-    assert Restorer(model.grams.cache).restore(text) == text
+    assert restorer.restore([text]) == [text]
 
 
 def test_disguised_insults_score_like_plain_ones_at_the_end_of_any_text(spark, model):
@@ -89,18 +153,42 @@ def test_a_rare_word_is_restored_among_more_grams_than_are_cached(spark):
 
 
 def test_a_tiny_cache_gives_the_same_scores(spark, labelled, model):
-    joined = train_toxicity(*labelled, max_cached_grams=5)
-    assert model.grams.is_all_cached and len(joined.grams.cache) == 5
-    assert (joined.terms, joined.coefficients) == (model.terms, model.coefficients)
+    joined = train_toxicity(*labelled, max_cached_grams=5, max_cached_term_bytes=5)
+    assert model.grams.is_all_cached and len(joined.grams.cache) == 5 and joined.cached_terms is None
+    assert (dict(joined.terms.collect()), joined.coefficients) == (model.cached_terms, model.coefficients)
     docs = as_frame(spark, odd_documents() + numbered([PLAIN, *DISGUISES]), clashing=True)
     assert_rows(score_toxicity(docs, joined), score_toxicity(docs, model))
     assert_rows(drop_toxic(docs, joined), drop_toxic(docs, model))
     assert score_toxicity(as_frame(spark, []), joined).isEmpty()
 
 
-def test_held_out_labels_are_predicted(spark, data_root):
+def test_every_one_of_six_thousand_offensive_words_is_kept(spark):
+    draw = random.Random(2)
+    words = sorted({"".join(draw.sample("cghjkqwxyñç", 9)) for _ in range(6_000)})
+    dealt = [word for _ in range(4) for word in draw.sample(words, len(words))]
+    texts = [" ".join(dealt[start : start + 500]) for start in range(0, len(dealt), 500)]
+    labels = frame(spark, LABELS, [{"doc_id": number, "toxic": int(number < len(texts))} for number in range(900)])
+    learned = train_toxicity(as_frame(spark, numbered([*texts, *(prose(number, 9) for number in range(850))])), labels)
+    assert learned.cached_terms.keys() >= set(words)
+
+
+def test_learned_insults_are_found_however_spaced_and_plain_words_are_left_alone(spark, data_root, sample_model):
+    evidence = sample_model.cached_terms
+    insults = sorted(filter(str.isalpha, evidence), key=evidence.get)[-20:]
+    texts = [f"they wrote {spaced(word)} there" for spaced in SPACINGS.values() for word in insults]
+    missed = Counter(row["doc_id"] // 20 for row in records(drop_toxic(as_frame(spark, numbered(texts)), sample_model)))
+    assert max(missed.values(), default=0) <= 2
+    plain = [row["text"] or "" for row in load(str(data_root / "sf0.1"), DOCUMENTS)]
+    restored = Restorer(sample_model.grams.cache, sample_model.grams.sought).restore([*plain, " ".join(insults)])
+    assert restored.pop() == " ".join(insults) and "worthless" in insults
+    lost = sum(len(set(filter(str.isalpha, one.split())) - set(other.split())) for one, other in zip(plain, restored))
+    assert lost < 1e-3 * sum(len(text.split()) for text in plain)
+
+
+def test_held_out_labels_are_predicted(spark, data_root, sample_model, monkeypatch):
+    monkeypatch.setattr(queries, "toxicity_model", lambda *_: sample_model)
     folder = str(data_root / "sf0.1")
-    scores = records(toxicity_scores(spark, folder))
+    scores = records(queries.toxicity_scores(spark, folder))
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in scores)
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.3) for row in scores)
     label = {row["doc_id"]: row["toxic"] for row in load(folder, LABELS)}
@@ -124,4 +212,4 @@ def test_labels_that_teach_nothing_flag_nothing(spark, toxic):
     docs = as_frame(spark, numbered(["one text", "another"][: len(toxic)]))
     labels = frame(spark, LABELS, [{"doc_id": number, "toxic": label} for number, label in enumerate(toxic)])
     learned = train_toxicity(docs, labels)
-    assert learned.terms == {} and drop_toxic(docs, learned).count() == len(toxic)
+    assert learned.terms.isEmpty() and drop_toxic(docs, learned).count() == len(toxic)
