@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from sitecat.algorithms.joins import attach
 from sitecat.llm import byte_bpe
 from sitecat.llm.documents import whole_text, words_of
+from sitecat.llm.host_lists import ALLOW, BLOCK, Rule
 from sitecat.llm.jaccard_join import jaccard_classes
 from sitecat.llm.lexical_search import search
 from sitecat.llm.packing import pack_documents
@@ -18,7 +19,7 @@ from sitecat.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from sitecat.llm.token_files import read_token_files, write_token_files
 from sitecat.llm.tokenizing import Encoding, load_encoding, vocabulary_path
 from sitecat.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
-from sitecat.llm.url_reputation import ALLOW, BLOCK, Rule, filter_urls, path_of
+from sitecat.llm.url_reputation import filter_urls, path_of
 from sitecat.sources.storage import output_folder
 from sitecat.sources.tables import Data, read_optional, read_table
 

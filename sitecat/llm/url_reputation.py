@@ -6,60 +6,27 @@ estimated from the labelled pages by the method of moments. A host is blocked on
 bound of its rate is too high, so neither a few unlucky pages nor a lone bad neighbour condemn it.
 """
 
-import re
-from collections.abc import Sequence
 from itertools import pairwise
 from statistics import NormalDist
-from string import ascii_lowercase, ascii_uppercase
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
-from sitecat.errors import SettingError
-from sitecat.functions.columns import bind, record
 from sitecat.llm.documents import unused_name
 from sitecat.llm.execution import store
+from sitecat.llm.host_lists import ALLOW, BLOCK, COMMON_SUFFIXES, Rules, Suffixes, fitting_rules, lowered, with_domains
 
-ALLOW, BLOCK = "allow", "block"
-# Common suffixes of several labels under which anyone can register a name. Any last label is a suffix too.
-PUBLIC_SUFFIXES = (
-    "ac.uk",
-    "blogspot.com",
-    "co.in",
-    "co.jp",
-    "co.nz",
-    "co.uk",
-    "co.za",
-    "com.ar",
-    "com.au",
-    "com.br",
-    "com.cn",
-    "com.es",
-    "com.mx",
-    "github.io",
-    "gov.uk",
-    "org.uk",
-)
 # A prior weighs as much as this many pages: at least, at most, and where the labels cannot tell.
 WEAKEST_PRIOR, STRONGEST_PRIOR, DEFAULT_PRIOR = 2.0, 1000.0, 10.0
+_PLACE = ["host", "path"]
 _LEVELS = ("host", "domain", "suffix", "web")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
-class Rule(NamedTuple):
-    """A verdict for the paths that start with ``path``, on ``host`` and all its subdomains."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered; empty if there is none."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
-    return F.translate(host, ascii_uppercase, ascii_lowercase)
+    return lowered(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -70,46 +37,43 @@ def path_of(url: Column) -> Column:
 def filter_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Rules = (),
     max_bad_rate: float = 0.5,
     credibility: float = 0.95,
-    suffixes: Sequence[str] = PUBLIC_SUFFIXES,
+    suffixes: Suffixes = COMMON_SUFFIXES,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound`` to every row with a ``url``.
 
-    ``outcomes`` are labelled pages: ``url`` and the boolean ``is_bad``. The longest rule that fits decides,
-    and the earlier of equally long ones. Without one, ``rule`` is null and the page is blocked if its host's
-    rate of bad pages is above ``max_bad_rate`` with the given ``credibility``.
+    ``outcomes`` are labelled pages: ``url`` and the boolean ``is_bad``. Rules and suffixes are lists or tables of any
+    size. The longest rule that fits decides; of equally long ones, that with the longer host, and then one that
+    blocks. Without one, ``rule`` is null and the page is blocked if its host's rate of bad pages is above
+    ``max_bad_rate`` with the given ``credibility``.
 
-    A null URL, or one without ``://``, has an empty host and path and is judged with the others like it.
-    Outcomes without a label are ignored; with none at all, every host is allowed. Repeated pages stay, and
-    repeated outcomes each count. Input columns named like the added ones are replaced, others are kept. An
-    empty frame gives an empty one.
+    A null URL, or one without ``://``, has an empty host and path and is judged with the others like it. URLs of any
+    length are read whole. Outcomes without a label are ignored; with none at all, every host is allowed. Repeated
+    pages stay, and repeated outcomes each count. Input columns named like the added ones are replaced, others are
+    kept. An empty frame gives an empty one.
     """
-    if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
-        raise SettingError(f"a rule's verdict is {ALLOW} or {BLOCK}")
-    url = F.col("url").cast("string")
+    url, name = F.col("url").cast("string"), unused_name(pages, "known")
+    located = pages.withColumns({"host": host_of(url), "path": path_of(url)})
     labelled = outcomes.select(url, F.col("is_bad").cast("boolean"))
     seen = labelled.unionByName(pages.select(url), allowMissingColumns=True)
-    known = unused_name(pages, "reputation")
-    reputation = host_reputation(seen, credibility, suffixes)
-    reputation = store(reputation.select("host", F.struct("bad_rate", "bad_rate_bound").alias(known)), "reputation")
-    rated = attach(pages.withColumns({"host": host_of(url), "path": path_of(url)}), reputation, "host")
-    by_reputation = F.when(F.col(known)["bad_rate_bound"] > max_bad_rate, BLOCK).otherwise(ALLOW)
-    judged = rated.withColumn("rule", _fitting_rule(rules, F.col("host"), F.col("path"))).withColumns(
-        {
-            "rule": F.col("rule.name"),
-            "verdict": F.coalesce("rule.verdict", by_reputation),
-            "bad_rate": F.col(known)["bad_rate"],
-            "bad_rate_bound": F.col(known)["bad_rate_bound"],
-        }
-    )
-    return judged.drop(known)
+    reputation = store(host_reputation(seen, credibility, suffixes), "reputation")
+    places = store(located.select(*_PLACE).distinct(), "places")
+    rated = attach(attach(places, fitting_rules(places, rules).hint("shuffle_hash"), _PLACE), reputation, "host")
+    findings = rated.select(*_PLACE, F.struct("rule", "bad_rate", "bad_rate_bound").alias(name))
+    known = F.col(name)
+    by_reputation = F.when(known["bad_rate_bound"] > max_bad_rate, BLOCK).otherwise(ALLOW)
+    added = {
+        "rule": known["rule"]["name"],
+        "verdict": F.coalesce(known["rule"]["verdict"], by_reputation),
+        "bad_rate": known["bad_rate"],
+        "bad_rate_bound": known["bad_rate_bound"],
+    }
+    return attach(located, findings.hint("shuffle_hash"), _PLACE).withColumns(added).drop(name)
 
 
-def host_reputation(
-    outcomes: DataFrame, credibility: float = 0.95, suffixes: Sequence[str] = PUBLIC_SUFFIXES
-) -> DataFrame:
+def host_reputation(outcomes: DataFrame, credibility: float = 0.95, suffixes: Suffixes = COMMON_SUFFIXES) -> DataFrame:
     """Per host in ``outcomes``: its ``domain`` and ``suffix``, its posterior ``bad_rate``, and that rate's bound.
 
     A host whose ``is_bad`` is always null gets what its domain, its suffix or the web lead one to expect.
@@ -117,7 +81,8 @@ def host_reputation(
     counts = outcomes.groupBy(host_of(F.col("url")).alias("host")).agg(
         F.count("is_bad").cast("double").alias("pages"), F.count_if("is_bad").cast("double").alias("bad")
     )
-    evidence, strength = {"host": store(counts.withColumns(_ancestors(suffixes)), "hosts")}, {}
+    hosts = with_domains(store(counts, "outcomes"), suffixes).withColumn("web", F.lit(True))
+    evidence, strength = {"host": store(hosts, "hosts")}, {}
     for depth, (level, parent) in enumerate(pairwise(_LEVELS)):
         strength[level] = _prior_strength(evidence[level], parent)
         passed_up = [F.sum(F.col(name) * _worth(strength[level])).alias(name) for name in ("pages", "bad")]
@@ -139,18 +104,6 @@ def host_reputation(
     return posterior.select(*_LEVELS[:3], (alpha / weight).alias("bad_rate"), bound.alias("bad_rate_bound"))
 
 
-def _ancestors(suffixes: Sequence[str]) -> dict[str, Column]:
-    """The registered domain and the suffix of a host without its user, port and final dot."""
-    name = F.regexp_replace("host", r"(?s)\A.*@|\.?(:[0-9]*)?\z", "")
-    suffix = "|".join([*map(re.escape, suffixes), "[^.]*"])
-    is_address = name.rlike(r"\A([0-9.]+|\[.*\])\z")
-    return {
-        "domain": F.when(is_address, name).otherwise(F.regexp_extract(name, rf"(?<![^.])([^.]*\.)?({suffix})\z", 0)),
-        "suffix": F.when(is_address, "(address)").otherwise(F.regexp_extract(name, rf"(?<![^.])({suffix})\z", 0)),
-        "web": F.lit(True),
-    }
-
-
 def _prior_strength(members: DataFrame, parent: str) -> float:
     """The concentration of the beta prior from which the rates of a parent's members are drawn.
 
@@ -173,17 +126,3 @@ def _prior_strength(members: DataFrame, parent: str) -> float:
 def _worth(strength: float) -> Column:
     """What one of a member's pages tells about its parent. Together they are worth at most ``strength + 1``."""
     return (strength + 1) / (strength + F.greatest(F.col("pages"), F.lit(1.0)))
-
-
-def _fitting_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits, or null."""
-    ordered = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    listed = [
-        record(name=at + under, verdict=verdict, host=f".{at.lower()}", path=under) for verdict, at, under in ordered
-    ]
-    table = F.array(*listed).cast("array<struct<name:string,verdict:string,host:string,path:string>>")
-
-    def first_fit(dotted: Column) -> Column:
-        return F.get(F.filter(table, lambda rule: dotted.endswith(rule["host"]) & path.startswith(rule["path"])), 0)
-
-    return bind(F.concat(F.lit("."), host), first_fit)

@@ -1,8 +1,14 @@
+import math
+import random
 import re
+from collections import defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
 
+from sitecat.errors import SettingError
+from sitecat.llm.host_lists import Rule, fitting_rules, read_suffix_list, with_domains
 from sitecat.llm.queries import URL_RULES, url_verdicts
 from sitecat.llm.queries_sql import RULE_VERDICTS
 from sitecat.llm.tables import PAGES
@@ -78,6 +84,7 @@ def test_the_prior_is_estimated_from_the_spread_of_the_hosts(spark):
 def test_registered_domains_and_suffixes(spark):
     expected = {
         "a.b.shop.co.uk": ("shop.co.uk", "co.uk"),
+        "www.shop.com.tr": ("shop.com.tr", "com.tr"),
         "a.taco.uk": ("taco.uk", "uk"),
         "me@www.site.com.:8080": ("site.com", "com"),
         "10.0.0.1": ("10.0.0.1", "(address)"),
@@ -85,3 +92,83 @@ def test_registered_domains_and_suffixes(spark):
     }
     found = records(host_reputation(outcomes_of(spark, dict.fromkeys(expected, (0, 1)))))
     assert {row["host"]: (row["domain"], row["suffix"]) for row in found} == expected
+
+
+def test_a_suffix_list_with_wildcards_and_exceptions(spark, tmp_path):
+    (tmp_path / "list.dat").write_text("// A comment\n\nck\n*.ck\n!www.ck\nK12.ma.us and a remark\n")
+    expected = [
+        ("a.b.co.ck", "b.co.ck", "co.ck"),
+        ("a.www.ck", "www.ck", "ck"),
+        ("a.b.k12.ma.us", "b.k12.ma.us", "k12.ma.us"),
+        ("." * 50_000 + "shop.co.uk", "co.uk", "uk"),
+    ]
+    hosts = spark.createDataFrame([row[:1] for row in expected], "host string")
+    assert_rows(with_domains(hosts, read_suffix_list(spark, f"{tmp_path}/list.dat")), expected)
+
+
+def test_a_large_table_of_rules_with_many_ties_decides_like_a_plain_search(spark):
+    draw = random.Random(0)
+
+    def place(most_labels: int) -> tuple[str, str]:
+        host = ".".join(draw.choices(["a", "b", "ab", "ba"], k=draw.randint(1, most_labels)))
+        return host, "".join(draw.choices("/xy", k=draw.randrange(7)))
+
+    rules = [Rule(draw.choice(["allow", "block"]), *place(4)) for _ in range(3_000)]
+    places, expected = {place(6) for _ in range(500)} | {("", "")}, []
+    for host, path in places:
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        if fitting:
+            best = max(fitting, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict == "block"))
+            expected.append((host, path, best.host + best.path, best.verdict))
+    asked = spark.createDataFrame(list(places), "host string, path string")
+    found = fitting_rules(asked, spark.createDataFrame(rules))
+    assert_rows(found.select("host", "path", "rule.name", "rule.verdict"), expected)
+    with pytest.raises(SettingError):
+        fitting_rules(asked, [Rule("permit", "a")])
+
+
+def plain_strength(families: list[list[tuple[float, float]]]) -> float:
+    """From every pair of members of each family, and from every pair of one member's pages."""
+    within = across = 0
+    for family in families:
+        rates = [(bad / pages, pages) for bad, pages in family if pages >= 2]
+        if differing := sum(one * (1 - other) for (one, _), (other, _) in permutations(rates, 2)):
+            within += sum(rate * (1 - rate) * pages / (pages - 1) for rate, pages in rates)
+            across += differing / (len(rates) - 1)
+    return 10 if not across else 1000 if across <= within else min(max(within / (across - within), 2), 1000)
+
+
+def plain_posteriors(evidence: dict[str, tuple[float, float]]) -> dict[str, tuple[float, float]]:
+    """The two parameters of each name's beta posterior. A name's parent is what follows its first label."""
+    if "" in evidence:
+        bad, pages = evidence[""]
+        return {"": (bad + 0.5, pages - bad + 0.5)}
+    families = defaultdict(dict)
+    for name, counts in evidence.items():
+        families[name.partition(".")[2]][name] = counts
+    strength = plain_strength([list(family.values()) for family in families.values()])
+    passed = {name: np.array(own) * (strength + 1) / (strength + max(own[1], 1)) for name, own in evidence.items()}
+    above = plain_posteriors({parent: sum(passed[name] for name in family) for parent, family in families.items()})
+    posteriors = {}
+    for name, (bad, pages) in evidence.items():
+        alpha, beta = above[name.partition(".")[2]]
+        expected = (alpha - passed[name][0]) / (alpha + beta - passed[name][1])
+        posteriors[name] = expected * strength + bad, (1 - expected) * strength + pages - bad
+    return posteriors
+
+
+def test_posteriors_equal_plain_python_and_their_bounds_cut_off_about_a_twentieth(spark):
+    draw, hosts = np.random.default_rng(2), {}
+    for suffix, around in (("com", 0.3), ("net", 0.5), ("biz", 0.7)):
+        for site, rate in enumerate(draw.beta(8 * around, 8 * (1 - around), 7)):
+            for host, pages in enumerate(draw.integers(1, 60, draw.integers(1, 6)).tolist()):
+                hosts[f"h{host}.s{site}.{suffix}"] = draw.binomial(pages, draw.beta(12 * rate, 12 - 12 * rate)), pages
+    expected = plain_posteriors(hosts)
+    found = records(host_reputation(outcomes_of(spark, hosts)))
+    assert len(found) == len(hosts)
+    for row in found:
+        alpha, beta = expected[row["host"]]
+        odds = alpha / beta * math.exp(-1.6448536269514722 * math.sqrt(1 / alpha + 1 / beta))
+        assert (row["bad_rate"], row["bad_rate_bound"]) == pytest.approx((alpha / (alpha + beta), odds / (1 + odds)))
+        if min(alpha, beta) > 5:
+            assert 0.03 < np.mean(draw.beta(alpha, beta, 20_000) < row["bad_rate_bound"]) < 0.11
