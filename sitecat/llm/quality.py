@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sitecat.algorithms.joins import attach
 from sitecat.errors import SettingError
-from sitecat.functions.columns import bind
+from sitecat.functions.columns import add_absent_columns, bind
 from sitecat.llm.documents import KEY, WORD, row_key, whole_text, with_key, words_of
 from sitecat.llm.execution import store
 from sitecat.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
@@ -46,19 +46,30 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     and ``n_repeat_words`` words in three-word windows that the text has more than once.
 
     A null or empty text has no words and fails the fixed rules. Texts of any length are read whole. A null
-    language or source is a value like any other. A rare language is judged by the fit of all documents. Only if
-    even those are too few to fit is ``distance`` null, and the fixed rules decide alone. Repeated rows each count
-    and get the same verdict, as do equal statistics in a group. Ids pass through, even if null or repeated. Other
-    columns are ignored. An empty frame gives an empty one.
+    language or source is a value like any other, and an absent one is null. A rare language is judged by the fit of
+    all documents. Only if even those are too few to fit is ``distance`` null, and the fixed rules decide alone.
+    Repeated rows each count and get the same verdict, as do equal statistics in a group. Ids pass through, even if
+    null or repeated. Other columns are ignored. An empty frame gives an empty one.
     """
-    return _verdicts(docs, rules).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
+    return _verdicts(_with_groups(docs, rules), rules).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    keyed, key = with_key(docs, *rules.group_by)
-    rejected = store(_verdicts(docs, rules).where(~F.col("kept")).select(*KEY).distinct(), "rejected")
-    return attach(keyed, rejected.toDF(*key).hint("shuffle_hash"), key, "left_anti").drop(*key)
+    """The rows that ``judge_quality`` keeps, with all their columns, whatever those are called.
+
+    Null and empty texts go, and long ones are judged whole. Repeated rows stay or go together, and so do equal texts
+    of one group. Null and repeated ids make no difference. An empty frame stays empty.
+    """
+    complete = _with_groups(docs, rules)
+    keyed, key = with_key(complete, *rules.group_by)
+    rejected = store(_verdicts(complete, rules).where(~F.col("kept")).select(*KEY).distinct(), "rejected")
+    kept = attach(keyed, rejected.toDF(*key).hint("shuffle_hash"), key, "left_anti")
+    return kept.drop(*key, *complete.columns[len(docs.columns) :])
+
+
+def _with_groups(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    present = {name.lower() for name in docs.columns}
+    return add_absent_columns(docs, **{name: "string" for name in rules.group_by if name.lower() not in present})
 
 
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:

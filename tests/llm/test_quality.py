@@ -1,12 +1,13 @@
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from sitecat.llm.quality import QualityRules, drop_low_quality, judge_quality
 from sitecat.llm.queries import quality_verdicts
-from sitecat.llm.robust_covariance import chi_square_quantile, fit_mcd
+from sitecat.llm.robust_covariance import chi_square_cdf, chi_square_quantile, fit_mcd
 from sitecat.llm.tables import LABELS
 from tests.llm.corpus import as_frame, document, numbered, odd_documents, prose
 from tests.support import assert_rows, load, records
@@ -52,6 +53,51 @@ def test_the_fit_ignores_a_quarter_of_outliers_in_each_group(spark):
     assert chi_square_quantile(0.975, 5) == pytest.approx(12.8325, abs=1e-4)
 
 
+def tightest_subset(points: np.ndarray, size: int, resolution: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Of all subsets of this size, the mean and covariance of the one whose covariance has the least determinant."""
+    share, dimensions = size / len(points), points.shape[1]
+    widening = share / chi_square_cdf(chi_square_quantile(share, dimensions), dimensions + 2)
+    subsets = map(np.array, combinations(points, size))
+    fits = [(one.mean(0), np.cov(one.T, bias=True) * widening + np.diag(resolution) ** 2) for one in subsets]
+    return min(fits, key=lambda fit: np.linalg.det(fit[1]))
+
+
+def test_the_fit_is_a_local_minimum_free_of_outliers_and_the_least_of_all_where_that_is_unique(spark):
+    draw = np.random.default_rng(1)
+    groups = [np.vstack([draw.normal(0, 1, (10 - n % 2, 2)), draw.normal(9, 2, (2 + n % 2, 2))]) for n in range(40)]
+    rows = [(number, x) for number, points in enumerate(groups) for x in points.tolist()]
+    fits = records(fit_mcd(spark.createDataFrame(rows, "group long, x array<double>"), [0.01, 0.01], 0.75, 10))
+    assert len(fits) == len(groups)
+    for fit in fits:
+        points, precision = groups[fit["group"]], np.reshape(fit["precision"], (2, 2))
+        gaps = points - fit["center"]
+        nearest = np.argsort(np.sum(gaps @ precision * gaps, axis=1))[:9]
+        assert nearest.max() < 10 and points[nearest].mean(0) == pytest.approx(fit["center"])
+        excess = 1 / np.linalg.det(precision @ tightest_subset(points, 9, [0.01, 0.01])[1])
+        # With three outliers only one subset is free of them. With two, the steps may settle in any of ten.
+        assert excess == pytest.approx(1) if fit["group"] % 2 else excess > 1 - 1e-9
+
+
+def test_distances_and_verdicts_follow_from_the_tightest_subset_even_without_language_and_source(spark):
+    def statistics(text: str) -> list[float]:
+        _, words, characters, symbols, repeated_lines, repeated_words, _ = plain_counts(document(0, text))
+        shares = [symbols / (characters + 1), sum(map(str.isupper, text)) / (characters + 1)]
+        shares += [repeated_words / (words + 1), repeated_lines / (len(text.splitlines()) + 5)]
+        return [np.log((characters + 1) / (words + 1)), *np.sqrt(shares)]
+
+    # The three kinds of junk are made up for the test.
+    texts = [prose(number, 120) for number in range(12)]
+    texts[:3] = texts[0].upper(), texts[1].replace("a", "#$"), texts[2].replace(" ", "xxxxxxxxxxxx ")
+    points = np.array(list(map(statistics, texts)))
+    center, covariance = tightest_subset(points, 9, [0.05, 0.03, 0.05, 0.1, 0.1])
+    distances = np.sqrt(np.sum((points - center) @ np.linalg.inv(covariance) * (points - center), axis=1))
+    docs, rules = as_frame(spark, numbered(texts)).select("doc_id", "text"), QualityRules(support=0.75, min_group=12)
+    verdicts = records(judge_quality(docs, rules).orderBy("doc_id"))
+    assert [row["distance"] for row in verdicts] == pytest.approx(distances)
+    assert [row["kept"] for row in verdicts] == list(distances**2 <= 35.888) == [False] * 3 + [True] * 9
+    assert_rows(drop_low_quality(docs, rules), list(enumerate(texts))[3:])
+
+
 def test_what_is_usual_in_one_source_is_an_outlier_in_another(spark):
     plain = [document(number, prose(number, 200)) for number in range(60)]
     loud = [document(number, prose(number, 200).upper(), source="telegrams", lang="de") for number in range(100, 140)]
