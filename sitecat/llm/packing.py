@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.algorithms.joins import attach
+from sitecat.algorithms.joins import attach, spread
 from sitecat.algorithms.ordering import OrderedRows
 from sitecat.errors import SettingError
 from sitecat.llm.documents import decodable_text
@@ -31,7 +31,7 @@ from sitecat.llm.tokenizing import ID_TYPE, Encoder, Encoding
 
 POOL_TOKENS = 2**22
 # The leftovers of so many tasks are packed together.
-LEFTOVER_TASKS = 32
+LEFTOVER_TASKS = 8
 _PLACES = ("sequence_id", "offset", "tier", "step_id", "device")
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PACKED = f"{_PIECES}, {', '.join(f'{name} long' for name in _PLACES)}, task long"
@@ -84,8 +84,8 @@ def pack_documents(docs: DataFrame, encoding: Encoding, schedule: Schedule = Sch
     texts = docs.select(F.col("doc_id").cast("bigint"), decodable_text().alias("text"))
     first = store(map_batches(texts, pack_texts, _PACKED), "packed")
     is_left = F.col("step_id") == _LEFT_OVER
-    leftovers = first.where(is_left).repartition(F.floor(F.col("task") / LEFTOVER_TASKS))
-    leftovers = leftovers.sortWithinPartitions("task", "doc_id", "start").drop(*_PLACES, "task")
+    leftovers = spread(first.where(is_left).withColumn("pool", F.floor(F.col("task") / LEFTOVER_TASKS)), "pool")
+    leftovers = leftovers.sortWithinPartitions("task", "doc_id", "start").drop(*_PLACES, "task", "pool")
     second = store(map_batches(leftovers, pack_leftovers, _PACKED), "repacked")
     after_the_rest = second.withColumn("task", F.col("task") + 2**31)
     return _numbered_throughout(first.where(~is_left).unionByName(after_the_rest))

@@ -1,6 +1,7 @@
+import math
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pytest
@@ -47,6 +48,34 @@ def test_every_id_is_placed_once_and_at_most_one_sequence_is_short(lengths):
     assert min(gaps, default=0) >= 0 and sum(map(bool, gaps)) <= 1
 
 
+def plainly_packed(lengths: list[int], tiers: tuple[int, ...]) -> dict[int, list[list[tuple]]]:
+    """Each tier's sequences as lists of (row, position), by searching all waiting pieces at every step."""
+    tokens = [[(row, position) for position in range(length)] for row, length in enumerate(lengths)]
+    waiting = [list(window) for own in tokens for window in batched(own, tiers[-1])]
+    sequences = {tier: [] for tier in tiers}
+
+    def size_then_order(piece: list[tuple]) -> tuple:
+        return len(piece), piece[0]
+
+    while waiting:
+        tier, sequence = min(tier for tier in tiers if tier >= max(map(len, waiting))), []
+        while waiting and (gap := tier - len(sequence)):
+            fitting = [piece for piece in waiting if len(piece) <= gap]
+            chosen = max(fitting, key=size_then_order) if fitting else min(waiting, key=size_then_order)
+            waiting = [piece for piece in (*waiting, chosen[gap:]) if piece and piece != chosen]
+            sequence += chosen[:gap]
+        sequences[tier].append(sequence)
+    return sequences
+
+
+@given(st.lists(st.integers(1, 70), max_size=30))
+def test_every_token_lies_where_a_plain_packer_puts_it(lengths):
+    expected = plainly_packed(lengths, (4, 16, 32))
+    for tier, sequences in fill_sequences(lengths, (4, 16, 32)).items():
+        tokens = [[(row, start + step) for length, row, start in one for step in range(length)] for one in sequences]
+        assert sorted(tokens) == sorted(expected[tier])
+
+
 def test_documents_go_to_their_tier_and_short_ones_fill_long_gaps():
     assert fill_sequences([13, 3, 4, 22, 2], (4, 8, 16)) == {
         16: [[Piece(16, 3, 0)], [Piece(13, 0, 0), Piece(3, 1, 0)]],
@@ -66,12 +95,13 @@ def test_the_sample_is_packed_whole_tightly_and_in_even_steps(spark, sample, sam
             done += piece["length"]
         assert done == len(ids)
     sizes = Counter(sequence_lengths(pieces).values())
-    assert all(sizes.pop(tier) for tier in Schedule().tiers) and sizes.total() <= 1
+    pools = math.ceil(spark.sparkContext.defaultParallelism / packing.LEFTOVER_TASKS)
+    assert all(sizes.pop(tier) for tier in Schedule().tiers) and sizes.total() <= pools
     steps = grouped(pieces, "step_id", "device")
     assert sorted(steps) == list(range(len(steps)))
     assert all(len({piece["tier"] for piece in step}) == 1 for step in steps.values())
     loads = [np.bincount([one["device"] for one in step], [one["length"] for one in step]) for step in steps.values()]
-    assert sum(load.tolist() != [4096] * 8 for load in loads) <= len(Schedule().tiers)
+    assert sum(load.tolist() != [4096] * 8 for load in loads) <= pools * len(Schedule().tiers)
 
 
 def test_odd_rows_over_several_pools(spark, whole_text_ids, monkeypatch):
