@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sitecat.sources.storage import materialize
+from sitecat.sources.storage import materialize, scratch_path, short_lived_scratch
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -42,6 +42,15 @@ def store(frame: DataFrame, label: str) -> DataFrame:
         return materialize(frame, label, compression="zstd")
 
 
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the frame that a function returns, and remove all that it stored on the way."""
+    path = scratch_path(spark, label)
+    with short_lived_scratch(spark), _freeing_shuffles(spark):
+        frame = compute()
+        frame.write.parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Turn the cleanup on until the last thread has left the block, unless the session's owner has decided on it."""

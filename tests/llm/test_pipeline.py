@@ -6,7 +6,7 @@ import corpus_pipeline
 from sitecat.llm.tables import DOCUMENTS, LABELS
 from sitecat.llm.tokenizing import ID_TYPE, vocabulary_path
 from tests.llm.corpus import as_frame, document, odd_documents, prose
-from tests.support import records, store
+from tests.support import assert_rows, records, store
 
 CLEAN = {number: prose(number, 150) for number in range(100, 180)} | {180: prose(180, 2_500)}
 PASSAGE = " ".join(CLEAN[100].split()[10:80])
@@ -59,3 +59,9 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_an_empty_table(spark, pl
         assert kept.dtypes == docs.dtypes
     assert [row[0] for row in kept.select("doc_id").sort(kept["doc_id"].asc_nulls_last()).collect()] == survivors
     assert stage(spark, as_frame(spark, []), planted).isEmpty()
+
+
+@pytest.mark.parametrize(("rows", "survivors"), [([], []), (odd_documents(), [-3, 5, 7, 7, None])], ids=["none", "odd"])
+def test_the_whole_pipeline_takes_an_empty_and_an_odd_table(spark, tmp_path, rows, survivors):
+    pieces = corpus_pipeline.run(spark, store(tmp_path, {DOCUMENTS: rows, LABELS: []}))
+    assert_rows(pieces.where("start = 0").select("doc_id"), [(doc_id,) for doc_id in survivors])
