@@ -1,13 +1,14 @@
 """From raw documents to packed training sequences: filter, deduplicate, pack.
 
-Each stage takes what the one before it kept, and all but the last return the columns they were given. A null
-text is read as empty and goes with the short texts in the quality stage. Null and repeated ids, repeated rows,
-extra columns and empty tables are treated as the operator of each stage describes.
+Each stage takes what the one before it kept, and all but the last return the columns they were given, whatever
+those are called. Every stage reads a null text as empty and a long one whole, and turns no rows into no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sitecat.llm.execution import store
+from sitecat.llm.execution import store_result
 from sitecat.llm.packing import pack_documents
 from sitecat.llm.quality import drop_low_quality
 from sitecat.llm.queries import packing_encoding, toxicity_model, with_checksums
@@ -19,27 +20,47 @@ from sitecat.sources.tables import read_table
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents finds toxic. Empty texts stay."""
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
+
+    Only the text counts, so repeated rows share a fate and nulls elsewhere do not matter. Empty texts stay, and a
+    score exactly at the threshold goes.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and outliers among those of their language and source."""
+    """Drop short and repetitive documents, and outliers among those of their language and source.
+
+    Empty texts go. A null language or source is a group like any other. Repeated rows each count in the fit and
+    share a fate, whatever their ids, and a distance exactly at the cut-off stays.
+    """
     return drop_low_quality(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies: the one with the smallest id."""
+    """Keep one row of each group of exact and near copies: the one with the smallest id.
+
+    Empty texts form one group. A row without an id stays only if its group has none. Among repeated rows and rows
+    that share an id, a hash of the row decides.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has, and update ``n_chars``. A document that loses every word goes."""
+    """Cut passages that an earlier document has, and update ``n_chars``.
+
+    A document that loses every word goes, and an empty one stays. Rows that share an id take nothing from each
+    other, and a row without an id counts as the last.
+    """
     return drop_repeated_passages(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row: one row per piece, with its ids and its place in a sequence and a step."""
+    """Tokenize and pack every row: one row per piece, with its ids and its place in a sequence and a step.
+
+    An empty text is the end id alone. Repeated rows and null ids are packed as often as they come, and other
+    columns are left behind.
+    """
     return with_checksums(pack_documents(docs, packing_encoding(spark)))
 
 
@@ -56,5 +77,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, handing each result on as Parquet in the checkpoint folder."""
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
