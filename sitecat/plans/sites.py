@@ -67,9 +67,9 @@ def import_hand_edited_sheet(
     """
     if not exists(spark, sheet):
         raise MissingInputError(f"there is no sheet {sheet}")
-    cells = read_cells(spark, sheet, separator, position="record_no")
+    cells = read_cells(spark, sheet, separator, position="_number").withColumnRenamed("record_no", "extra_record_no")
     typed = conform(cells, replace(FACILITIES, omissible=tuple(FACILITIES.columns)), extras=True)
-    numbered = typed.select("record_no", *map(named, typed.drop("record_no").columns))
+    numbered = typed.select(named("_number").alias("record_no"), *map(named, typed.drop("_number").columns))
     imported = write_parquet(numbered, f"{output_folder(spark, output)}/imported_sites")
     report("import_hand_edited_sheet", records=imported.count())
     return imported

@@ -20,7 +20,6 @@ from sitecat.sources.storage import is_finished, replacing, save_counted
 
 # Quoted line breaks keep Spark from splitting a file, so no file may be more than one task's work.
 ROWS_PER_FILE = 500_000
-SEPARATORS = (",", ";")
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 QUOTED_CELL = f'"{_IN_QUOTES}"'
 
@@ -66,9 +65,10 @@ def split_cells(record: Column, separator: str) -> Column:
         inner, rest = (F.regexp_extract(cell, rf'(?s)"({_IN_QUOTES})"(.*)', group) for group in (1, 2))
         return F.when(cell.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)).otherwise(cell)
 
-    cell = F.lit(f"((?:{QUOTED_CELL})?+[^{separator}]*+){separator}")
+    mark = re.escape(separator)
+    cell = F.lit(f"((?:{QUOTED_CELL})?+[^{mark}]*+){mark}")
     quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(separator)), cell, 1), unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, separator))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, mark))
 
 
 def read_cells(spark: SparkSession, path: str, separator: str = ",", position: str | None = None) -> DataFrame:
@@ -82,9 +82,9 @@ def read_cells(spark: SparkSession, path: str, separator: str = ",", position: s
     A header that ``separator`` does not divide is tried with the other of comma and semicolon. If it has no
     column ``position``, one is added that numbers the records in file order.
     """
-    if separator not in SEPARATORS:
-        raise SettingError(f"the separator must be one of {' '.join(SEPARATORS)}")
-    (other,) = set(SEPARATORS) - {separator}
+    if len(separator) != 1 or separator in '"\r\n':
+        raise SettingError("the separator must be one character, and neither a quote nor a line end")
+    other = ";" if separator == "," else ","
     read = _read_own if is_finished(spark, path) else _read_foreign
     table = standardize_names(read(spark, path, separator, other))
     if position is not None and position not in table.columns:
@@ -125,13 +125,15 @@ def _trimmed(lines: DataFrame) -> DataFrame:
 
 
 def _header_cells(header: str, separator: str) -> list[str]:
-    cells = re.findall(f'(?:"({_IN_QUOTES})")?+([^{separator}]*+){separator}', header + separator)
+    mark = re.escape(separator)
+    cells = re.findall(f'(?:"({_IN_QUOTES})")?+([^{mark}]*+){mark}', header + separator)
     return [quoted.replace('""', '"') + rest for quoted, rest in cells]
 
 
 def _ends_in_quotes(text: Column, separator: str) -> Column:
     """Whether text that starts a cell ends within a quoted one."""
-    return text.rlike(rf'\A(?:(?:{QUOTED_CELL}|(?!"))[^{separator}]*+{separator})*+"{_IN_QUOTES}\z')
+    mark = re.escape(separator)
+    return text.rlike(rf'\A(?:(?:{QUOTED_CELL}|(?!"))[^{mark}]*+{mark})*+"{_IN_QUOTES}\z')
 
 
 def _line_step(separator: str) -> Column:
@@ -145,14 +147,15 @@ def _damage(records: DataFrame, header: str, separator: str) -> str | None:
     Text may follow a closing quote only on the line of the opening one. Further down, that quote is far likelier to
     open another cell, and reading on would join all the records in between.
     """
-    plain = rf"[^{separator}\r\n]*+"
-    cell = rf'(?>"(?:[^"\n]++|"")*+"{plain}|{QUOTED_CELL}(?![^{separator}])|(?!"){plain})'
+    mark = re.escape(separator)
+    plain = rf"[^{mark}\r\n]*+"
+    cell = rf'(?>"(?:[^"\n]++|"")*+"{plain}|{QUOTED_CELL}(?![^{mark}])|(?!"){plain})'
     more_cells = len(_header_cells(header, separator)) - 1
     text = F.col("text")
-    is_whole = text.rlike(rf"\A{cell}(?:{separator}{cell}){{0,{more_cells}}}+\z")
+    is_whole = text.rlike(rf"\A{cell}(?:{mark}{cell}){{0,{more_cells}}}+\z")
     problem = (
-        F.when(text.rlike(rf"\A(?:{cell}{separator})*+{cell}\z"), "more cells than the header")
-        .when(text.rlike(rf"\A(?:{cell}{separator})*+{cell}\r"), "a carriage return outside quotes")
+        F.when(text.rlike(rf"\A(?:{cell}{mark})*+{cell}\z"), "more cells than the header")
+        .when(text.rlike(rf"\A(?:{cell}{mark})*+{cell}\r"), "a carriage return outside quotes")
         .otherwise("a quoted cell that is never closed")
     )
     described = F.when(~is_whole, F.struct(problem.alias("problem"), F.left(text, F.lit(80)).alias("start")))

@@ -66,6 +66,14 @@ def test_a_sheet_is_imported_typed_and_counted_and_other_jobs_take_its_quoting(s
     assert_rows(combined.select("facility_id", "direccion"), [(1, "Mayor\n1")])
 
 
+@pytest.mark.parametrize("separator", ["\t", "|", "^"])
+def test_any_separator_and_a_column_named_like_the_numbering(spark, tmp_path, separator):
+    (tmp_path / "sheet.txt").write_text('id;name;Record No\n1;"a;\n,b";5" x\n'.replace(";", separator))
+    imported = sites.import_hand_edited_sheet(spark, sheet=f"{tmp_path}/sheet.txt", separator=separator)
+    assert imported.columns == ["record_no", "id", "name", "extra_record_no"]
+    assert_rows(imported, [(1, 1, f"a{separator}\n,b", '5" x')])
+
+
 @pytest.mark.parametrize("limit", [2**20, 50], ids=["gathered", "too_long_to_gather"])
 def test_a_cell_that_is_never_closed_is_named_as_such(spark, tmp_path, monkeypatch, tiny_splits, limit):
     monkeypatch.setattr(splitting, "MAX_RECORD_BYTES", limit)
@@ -99,7 +107,7 @@ def test_a_reply_is_shared_by_many_tasks_and_keeps_its_record_numbers(spark, tmp
     table = {"before": [[1], [2]], "rows": rows, "cols": columns, "more": {"a": [], "b": [[3]]}, "after": [[4], [5], 6]}
     payload = {"data": table} if shape == "tabular" else [dict(zip(names, row)) for row in rows]
     body = json.dumps(payload, indent=indent, ensure_ascii=bool(indent))
-    (tmp_path / "reply.json").write_text(f"﻿ \n{body}\r\n" if indent else body, encoding="utf-8")
+    (tmp_path / "reply.json").write_text(f"\ufeff \n{body}\r\n" if indent else body, encoding="utf-8")
     assert splitting.read_pieces(spark, f"{tmp_path}/reply.json", "]").rdd.getNumPartitions() > 8
     found = read_reply(spark, f"{tmp_path}/reply.json", OFFERS)
     assert_rows(found.drop("extras"), ingested(body))

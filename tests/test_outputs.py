@@ -73,7 +73,7 @@ def test_offers_without_a_status_column_all_count_as_published(spark, tmp_path):
 def test_outdated_offers_are_set_aside_and_the_others_serve_as_the_offers(spark, tmp_path):
     verdicts = {
         None: "undated",
-        " \t": "undated",
+        "\u00a0\t": "undated",
         " 2025-03-02\n": "upcoming",
         "02/03/2025": "upcoming",
         "2025-03-01 07:00:00.000001": "upcoming",
