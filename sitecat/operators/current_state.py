@@ -37,11 +37,17 @@ class CurrentRows:
         stored = StructType(schema.fields + _LAST_CHANGE)
         self._table = BucketedTable(spark, folder, name, stored, ["id"], neighbouring("id"))
 
+    def apply(self, update: Update, changes: DataFrame) -> None:
+        """Stage those of the changes that beat what is stored."""
+        if self._table.exists():
+            self.merge(update, self.newer(changes))
+        else:
+            states = as_initial_state(self._pull()).unionByName(changes, allowMissingColumns=True)
+            self._table.fill(update, self._latest(states), states.count())
+
     def newer(self, changes: DataFrame, *before: str) -> DataFrame:
         """Each id's latest change if it beats what is stored, with the columns ``before`` of the row that it beats."""
-        latest = materialize(latest_changes(changes, *[name for name in self._columns if name != "id"]), "latest")
-        if not before and not self._table.exists():
-            return latest
+        latest = materialize(self._latest(changes), "latest")
         return materialize(superseding(latest, self._stored(near=latest), *before), "newer")
 
     def merge(self, update: Update, newer: DataFrame) -> None:
@@ -56,12 +62,15 @@ class CurrentRows:
         rows = self._stored() if newer is None else overlay(self._stored(), newer, ["id"])
         return rows.where(~F.col("is_deleted")).select(*self._columns, "changed_at")
 
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return latest_changes(changes, *[name for name in self._columns if name != "id"])
+
     @cached_property
     def _pulled(self) -> DataFrame:
-        return self._pull().select(*self._columns)
+        return materialize(self._pull().select(*self._columns).dropDuplicates(["id"]), "pulled")
 
     def _stored(self, near: DataFrame | None = None) -> DataFrame:
-        return self._table.read(near) if self._table.exists() else as_initial_state(self._pulled.dropDuplicates(["id"]))
+        return self._table.read(near) if self._table.exists() else as_initial_state(self._pulled)
 
 
 class OpenShiftCounts:

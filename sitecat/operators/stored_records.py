@@ -3,7 +3,8 @@
 A record depends on the sites and sheet lines that share its lower-cased name, and on the openings of the one site
 that this name leads to. So a site change makes its old and its new name suspect, and only those are listed again.
 A shift that changes or begins makes the names of its old and its new site suspect. Of the suspects, only the
-records that really differ are built again, and only their partitions are rewritten.
+records that really differ are built again, and only their partitions are rewritten. Each set of suspects is
+stored, so that Spark knows its size and, while it is small, scans the large tables without shuffling them.
 """
 
 from collections.abc import Callable
@@ -37,6 +38,7 @@ _STATE = "_record_state"
 # Lies among the records, so it goes when another job replaces them.
 _OWNER_NOTE = f"{RECORDS}/_kept_current"
 _RUN_NOTE = f"{_STATE}/last_run.json"
+_NOTHING_WRITTEN = ((RECORDS, 0), (FURTHER_PAGES, 0))
 _AS_JSON = {"format": "json", "ignoreNullFields": False}
 _SITES = schema_of(id=LONG, name=TEXT, address=TEXT, address_city=TEXT)
 _LINES = StructType([COMBINED.schema[name] for name in (_NAME, *RECORD_FIELDS)] + schema_of(rest=LONG).fields)
@@ -147,6 +149,7 @@ class CurrentRecords:
     ) -> tuple[DataFrame, dict[str, int]]:
         """Stage all that the changes, the sources and the time alter. Returns the differences and the rows written."""
         last_run = read_note(self._spark, f"{self._folder}/{_RUN_NOTE}")
+        are_ours = last_run and read_note(self._spark, f"{self._folder}/{_OWNER_NOTE}")
         this_run = {"now": now.isoformat(), "sources": sources.version}
         since = datetime.fromisoformat(last_run["now"]) if last_run else self._pulled_at
         offered = shift_changes.withColumn("is_deleted", F.col("is_deleted") | ~is_on_offer().eqNullSafe(True))
@@ -156,52 +159,57 @@ class CurrentRecords:
             partial(self._sites.newer, site_changes, "name"),
             partial(self._shifts.newer, offered, "facility_id"),
         )
+        had, has = self._shifts.read().where(is_to_come(since)), self._shifts.read(shift_moves).where(is_to_come(now))
+        if are_ours and this_run == last_run and site_moves.isEmpty() and shift_moves.isEmpty():
+            return record_differences(*[(listed.limit(0), has.limit(0))] * 2), dict(_NOTHING_WRITTEN)
 
         # Other sources have no feed of changes. If one of them differs, every name is listed again and compared.
         is_comparable = not last_run or last_run["sources"] == sources.version
         names = _name_keys(site_moves, "name", "before.name") if is_comparable else None
-        relisted = sources.lines(self._sites.read(site_moves), names)
-        begun = self._shifts.read().where(is_to_come(min(since, now)) & ~is_to_come(max(since, now)))
-        moved = shift_moves.select(F.explode(F.array("facility_id", "before.facility_id")).alias("facility_id"))
-        restaffed = _of_sites(listed, moved.union(begun.select("facility_id")))
-        restaffed = materialize(_named(restaffed, _NAME, names, "anti"), "restaffed")
-        before, after = _named(listed, _NAME, names).union(restaffed), relisted.union(restaffed)
-
-        had, has = self._shifts.read().where(is_to_come(since)), self._shifts.read(shift_moves).where(is_to_come(now))
+        relisted, before = _together(
+            self._spark,
+            partial(sources.lines, self._sites.read(site_moves), names),
+            partial(self._suspects, listed, names, shift_moves, *sorted([since, now])),
+        )
+        after = relisted.union(_named(before, _NAME, names, "anti"))
         differences = record_differences((before, _of_sites(had, before)), (after, _of_sites(has, after)))
         differences = materialize(differences, "differences")
         otherwise = after.select(_NAME, "rest").subtract(before.select(_NAME, "rest"))
         dirty = materialize(_name_keys(differences.select(_NAME).union(otherwise.select(_NAME)), _NAME), "dirty")
         outdated, renewed = _named(before, _NAME, dirty), _named(after, _NAME, dirty)
-
-        def write_lines() -> None:
-            if last_run:
-                self._lines.upsert(update, renewed, outdated)
-            else:
-                self._lines.fill(update, overlay(listed, renewed, [_NAME], outdated), listed.count())
+        all_lines = overlay(listed, renewed, [_NAME], outdated)
 
         def write_records() -> dict[str, int]:
-            if not (last_run and read_note(self._spark, f"{self._folder}/{_OWNER_NOTE}")):
-                lines = overlay(listed, renewed, [_NAME], outdated)
-                written = self._tables.write(update, lines, has, sources.published, sources.keywords)
+            if not are_ours:
+                written = self._tables.write(update, all_lines, has, sources.published, sources.keywords)
                 update.note(_OWNER_NOTE, True)
                 return written
             if dirty.isEmpty():
-                return dict.fromkeys((RECORDS, FURTHER_PAGES), 0)
+                return dict(_NOTHING_WRITTEN)
             openings = [materialize(_of_sites(rows, renewed), "openings") for rows in (has, sources.published)]
-            return self._tables.write(update, renewed, *openings, sources.keywords, materialize(outdated, "outdated"))
+            return self._tables.write(update, renewed, *openings, sources.keywords, outdated)
 
-        written, *_ = _together(
-            self._spark,
-            write_records,
-            write_lines,
-            partial(self._sites.merge, update, site_moves),
-            partial(self._shifts.merge, update, shift_moves),
-        )
+        def write_lines() -> None:
+            if last_run:
+                self._lines.upsert(update, renewed, outdated)
+            else:
+                self._lines.fill(update, all_lines, listed.count())
+
+        merges = partial(self._sites.merge, update, site_moves), partial(self._shifts.merge, update, shift_moves)
+        written, *_ = _together(self._spark, write_records, write_lines, *merges)
         if this_run != last_run:
             update.note(_RUN_NOTE, this_run)
         return differences, written
 
+    def _suspects(
+        self, listed: DataFrame, names: DataFrame | None, shift_moves: DataFrame, earlier: datetime, later: datetime
+    ) -> DataFrame:
+        """The stored lines of these names, and of the sites with a shift that moves or starts between the two times."""
+        begun = self._shifts.read().where(is_to_come(earlier) & ~is_to_come(later)).select("facility_id")
+        moved = shift_moves.select(F.explode(F.array("facility_id", "before.facility_id")))
+        restaffed = _of_sites(listed, materialize(begun.union(moved).distinct(), "restaffed"))
+        return materialize(_named(listed, _NAME, names).union(_named(restaffed, _NAME, names, "anti")), "suspects")
+
 
 def _together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return list(run_together(spark, dict(enumerate(actions))).values())

@@ -49,7 +49,7 @@ def _upsert(spark: SparkSession, data: Data, table: Table, feed: Table, folder:
     name = f"current_{table.name}"
     current = CurrentRows(spark, folder, name, table.schema, partial(read_table, spark, data, table))
     with short_lived_scratch(spark), updating(spark, folder, name) as update:
-        current.merge(update, current.newer(read_table(spark, data, feed)))
+        current.apply(update, read_table(spark, data, feed))
     return current.read()
 
 

@@ -59,7 +59,7 @@ class BucketedTable:
         return f"{self.folder}/{self.name}"
 
     def exists(self) -> bool:
-        return storage.exists(self.spark, self.path)
+        return storage.is_finished(self.spark, self.path)
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or just those of the partitions in which the keys of ``near`` belong."""

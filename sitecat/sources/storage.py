@@ -5,7 +5,7 @@ Nothing here deletes data that was there before the run. Output that is replaced
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -153,14 +153,13 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     move(spark, staging, path)
 
 
-def stranded(spark: SparkSession, folder: str) -> dict[str, str]:
-    """By name, the complete outputs that a stop left in staging after the ones they replace were moved aside."""
-    staged = {path.rpartition("/")[2]: path for path in sorted(glob(spark, f"{folder}/{STAGING}/*"))}
-    return {
-        edition.rsplit("-", 2)[0]: path
-        for edition, path in staged.items()
-        if is_finished(spark, path) and exists(spark, f"{folder}/{REPLACED}/{edition}")
-    }
+def stranded(spark: SparkSession, folder: str, names: Collection[str]) -> str | None:
+    """A complete output of one of these names that a stop left in staging after the old one was moved aside."""
+    for path in sorted(glob(spark, f"{folder}/{STAGING}/*"), reverse=True):
+        edition = path.rpartition("/")[2]
+        if edition.rsplit("-", 2)[0] in names and exists(spark, f"{folder}/{REPLACED}/{edition}"):
+            return path
+    return None
 
 
 def _shared_folder(spark: SparkSession) -> str:

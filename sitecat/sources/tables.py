@@ -56,8 +56,7 @@ def find_table(spark: SparkSession, data: Data, table: Table, endings: Sequence[
         return f"{folder}/{found}"
     if not storage.exists(spark, folder):
         raise MissingInputError(f"there is no folder {folder}")
-    stranded = storage.stranded(spark, folder)
-    return next((stranded[name] for name in names if name in stranded), None)
+    return storage.stranded(spark, folder, names)
 
 
 def find_published(spark: SparkSession, data: Data, table: Table) -> str | None:
