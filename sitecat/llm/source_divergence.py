@@ -50,9 +50,10 @@ def audit_sources(docs: DataFrame, min_documents: int = 10, top_terms: int = 10)
 
 
 def _share(count: Column, total: str) -> Column:
-    """A term's smoothed share. The product is a decimal, since it outgrows 64 bits in a large corpus."""
-    smoothed = (count + PSEUDOCOUNT).cast("decimal(20,0)") * SCALE
-    return 1 + F.call_function("div", smoothed, F.greatest(F.col(total) + PSEUDOCOUNT * F.col("terms"), F.lit(1)))
+    """A term's smoothed share. In a large corpus the product can outgrow 64 bits, and only then is it a decimal."""
+    smoothed, whole = count + PSEUDOCOUNT, F.greatest(F.col(total) + PSEUDOCOUNT * F.col("terms"), F.lit(1))
+    narrow, wide = (F.call_function("div", smoothed.cast(kind) * SCALE, whole) for kind in ("bigint", "decimal(20,0)"))
+    return 1 + F.when(smoothed < 2**63 // SCALE, narrow).otherwise(wide)
 
 
 def _divergence(p: Column, q: Column) -> Column:
