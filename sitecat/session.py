@@ -39,7 +39,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent actions concurrently, so that one's last tasks do not leave the cluster idle."""
-    inherit = inheritable_thread_target(spark)
+    # Each wrapper has its own copy of the local properties, in which Spark notes a running query's id and settings.
+    wrapped = {name: inheritable_thread_target(spark)(action) for name, action in actions.items()}
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        futures = {name: pool.submit(copy_context().run, inherit(action)) for name, action in actions.items()}
+        futures = {name: pool.submit(copy_context().run, action) for name, action in wrapped.items()}
         return {name: future.result() for name, future in futures.items()}

@@ -2,6 +2,8 @@
 
 import csv
 import tempfile
+from functools import partial
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sitecat.errors import DamagedInputError, MissingInputError, SettingError
+from sitecat.session import run_together
 from sitecat.sources import storage
 from sitecat.sources.delimited import read_cells, read_written, write_delimited
 from sitecat.sources.schemas import CITY_CENTROIDS, CORRECTIONS, FACILITIES, OFFERS, SHIFTS
@@ -160,3 +163,14 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingError, match=storage.CHECKPOINT_SETTING):
         storage.scratch_path(cluster, "trial")
+
+
+def test_actions_that_run_together_do_not_share_local_properties(spark):
+    everyone = Barrier(2)
+
+    def set_and_read(name: str) -> str:
+        spark.sparkContext.setLocalProperty("sitecat.test.owner", name)
+        everyone.wait(timeout=60)
+        return spark.sparkContext.getLocalProperty("sitecat.test.owner")
+
+    assert run_together(spark, {name: partial(set_and_read, name) for name in "ab"}) == {"a": "a", "b": "b"}
