@@ -115,8 +115,8 @@ def _with_slices(rows: DataFrame, keys: list[str], order: list[str]) -> DataFram
     if slices <= 1:
         return rows.withColumns({"_slice": F.lit(0), "_spans_cut": F.lit(False)})
     key = F.struct(*keys) if keys else F.lit(0)
-    rows = rows.withColumn("_place", F.struct(key.alias("key"), F.struct(*order).alias("order")))
-    place = F.col("_place")
+    rows = rows.withColumn("_sort_key", F.struct(key.alias("key"), F.struct(*order).alias("order")))
+    place = F.col("_sort_key")
     cuts = _sample_cuts(rows.select(place), total, slices)
 
     def advance(passed: Column, step: Column) -> Column:
@@ -127,7 +127,7 @@ def _with_slices(rows: DataFrame, keys: list[str], order: list[str]) -> DataFram
     return (
         rows.withColumn("_slice", F.aggregate(halving_steps, F.lit(0), advance))
         .withColumn("_spans_cut", key.eqNullSafe(bounds[0]) | key.eqNullSafe(bounds[1]))
-        .drop("_place")
+        .drop("_sort_key")
     )
 
 
@@ -135,7 +135,7 @@ def _sample_cuts(places: DataFrame, total: int, slices: int) -> Column:
     """A sorted constant array of about ``slices`` evenly spaced places, and never more than twice that."""
     wanted = slices * _SAMPLES_PER_SLICE
     sample = places.sample(fraction=min(1.0, wanted / total), seed=0).limit(2 * wanted)
-    ordered = F.sort_array(F.collect_list("_place"))
+    ordered = F.sort_array(F.collect_list("_sort_key"))
     spaced = F.filter(ordered, lambda _, index: (index + 1) % _SAMPLES_PER_SLICE == 0)
     cuts = sample.agg(F.to_json(spaced, _EXACT_JSON)).first()[0]
     return F.from_json(F.lit(cuts), f"array<{places.schema[0].dataType.simpleString()}>", _EXACT_JSON)

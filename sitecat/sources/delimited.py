@@ -86,42 +86,50 @@ def read_cells(spark: SparkSession, path: str, separator: str = ",", position: s
         raise SettingError("the separator must be one character, and neither a quote nor a line end")
     other = ";" if separator == "," else ","
     read = _read_own if is_finished(spark, path) else _read_foreign
-    table = standardize_names(read(spark, path, separator, other))
-    if position is not None and position not in table.columns:
-        table = number_rows(table, [], _PLACE, position)
-    return table.drop(*_PLACE)
+    return read(spark, path, separator, other, position).drop(*_PLACE)
 
 
-def _read_own(spark: SparkSession, path: str, separator: str, other: str) -> DataFrame:
+def _read_own(spark: SparkSession, path: str, separator: str, other: str, position: str | None) -> DataFrame:
     reader = spark.read.options(**_WRITTEN, nullValue=_UNUSED_TEXT, multiLine=True, enforceSchema=False)
     table = reader.csv(path, sep=separator)
     if len(table.columns) == 1:
         table = reader.csv(path, sep=other)
-    return table.select("*", *location())
+    table = standardize_names(table.select("*", *location()))
+    return table if position in (None, *table.columns) else number_rows(table, [], _PLACE, position)
 
 
-def _read_foreign(spark: SparkSession, path: str, separator: str, other: str) -> DataFrame:
+def _read_foreign(spark: SparkSession, path: str, separator: str, other: str, position: str | None) -> DataFrame:
     """Read the files as lines, which any number of tasks can share, and check every record before it is used."""
     lines = read_pieces(spark, path, "\n")
     records = _trimmed(lines)
     first = records.first()
     if first is None:
-        return lines.drop("text").limit(0)
-    separator = separator if separator in first["text"] or other not in first["text"] else other
+        return lines.select(F.lit(0).alias(position) if position else "_file").limit(0)
+    header = first["text"]
+    separator = separator if separator in header or other not in header else other
     # If every line is a whole record, none starts inside quotes, and nothing needs to be shuffled.
-    if _damage(records, first["text"], separator):
+    if not _broken(records, header, separator).isEmpty():
         records = _trimmed(join_records(lines, _line_step(separator), "\n")).withColumnRenamed("record_no", "_place")
-        first = records.orderBy("_file", "_place").first()
-        if damage := _damage(records, first["text"], separator):
-            raise DamagedInputError(damage)
-    body = records.where(F.col("text") != first["text"])
+        if re.fullmatch(_left_open(separator), header):
+            header = records.orderBy(*_PLACE).first()["text"]
+        if broken := _broken(records, header, separator).orderBy(*_PLACE).first():
+            raise DamagedInputError("{_file} has {problem} in the record that starts {start!r}".format_map(broken))
+    if len(lines.inputFiles()) > 1:
+        headers = records.groupBy("_file").agg(F.min_by("text", "_place").alias("header"))
+        if differing := headers.where(F.col("header") != header).first():
+            raise DamagedInputError(f"{differing['_file']} has another header than the files beside it")
+    body, names = records.where(F.col("text") != header), _distinct_names(_header_cells(header, separator))
+    if position not in (None, *names):
+        body = number_rows(body, [], _PLACE, position)
+    cells = [null_if_missing(F.get("cells", nth)).alias(name) for nth, name in enumerate(names)]
     split = with_costly_column(body, "cells", split_cells(F.col("text"), separator))
-    names = _distinct_names(_header_cells(first["text"], separator))
-    return split.select(*[null_if_missing(F.get("cells", nth)).alias(name) for nth, name in enumerate(names)], *_PLACE)
+    return split.select(*cells, *body.drop("text").columns)
 
 
 def _trimmed(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where(F.col("text") != "")
+    text = F.col("text")
+    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return lines.where(~text.isin("", "\r")).withColumn("text", without_return)
 
 
 def _header_cells(header: str, separator: str) -> list[str]:
@@ -130,45 +138,36 @@ def _header_cells(header: str, separator: str) -> list[str]:
     return [quoted.replace('""', '"') + rest for quoted, rest in cells]
 
 
-def _ends_in_quotes(text: Column, separator: str) -> Column:
-    """Whether text that starts a cell ends within a quoted one."""
+def _left_open(separator: str) -> str:
+    """A pattern for text that starts a cell and ends within a quoted one."""
     mark = re.escape(separator)
-    return text.rlike(rf'\A(?:(?:{QUOTED_CELL}|(?!"))[^{mark}]*+{mark})*+"{_IN_QUOTES}\z')
+    return f'(?:(?:{QUOTED_CELL}|(?!"))[^{mark}]*+{mark})*+"{_IN_QUOTES}'
 
 
 def _line_step(separator: str) -> Column:
     """Whether a line ends inside a quoted cell if it starts a record, and if it continues such a cell."""
-    return F.array(*[state(_ends_in_quotes(F.concat(F.lit(opening), "text"), separator)) for opening in ("", '"')])
+    text = F.col("text")
+    ends = [F.concat(F.lit(opening), text).rlike(rf"\A{_left_open(separator)}\z") for opening in ("", '"')]
+    return F.when(text.contains('"'), F.array(*map(state, ends))).otherwise(F.array(state(0), state(1)))
 
 
-def _damage(records: DataFrame, header: str, separator: str) -> str | None:
-    """What is wrong with one of the files, if anything.
+def _broken(records: DataFrame, header: str, separator: str) -> DataFrame:
+    """The place, the ``problem`` and the ``start`` of each record that is not whole.
 
     Text may follow a closing quote only on the line of the opening one. Further down, that quote is far likelier to
     open another cell, and reading on would join all the records in between.
     """
-    mark = re.escape(separator)
+    mark, text = re.escape(separator), F.col("text")
     plain = rf"[^{mark}\r\n]*+"
     cell = rf'(?>"(?:[^"\n]++|"")*+"{plain}|{QUOTED_CELL}(?![^{mark}])|(?!"){plain})'
     more_cells = len(_header_cells(header, separator)) - 1
-    text = F.col("text")
-    is_whole = text.rlike(rf"\A{cell}(?:{mark}{cell}){{0,{more_cells}}}+\z")
     problem = (
         F.when(text.rlike(rf"\A(?:{cell}{mark})*+{cell}\z"), "more cells than the header")
         .when(text.rlike(rf"\A(?:{cell}{mark})*+{cell}\r"), "a carriage return outside quotes")
         .otherwise("a quoted cell that is never closed")
     )
-    described = F.when(~is_whole, F.struct(problem.alias("problem"), F.left(text, F.lit(80)).alias("start")))
-    files = records.withColumn("broken", described).groupBy("_file").agg(
-        (F.min_by("text", "_place") != header).alias("other_header"),
-        F.min_by("broken", F.when(F.col("broken").isNotNull(), F.col("_place"))).alias("broken"),
-    )
-    found = files.where(F.col("other_header") | F.col("broken").isNotNull()).first()
-    if found is None:
-        return None
-    if found["other_header"]:
-        return f"{found['_file']} has another header than the files beside it"
-    return f"{found['_file']} has {found['broken']['problem']} in the record that starts {found['broken']['start']!r}"
+    broken = records.where(~text.rlike(rf"\A{cell}(?:{mark}{cell}){{0,{more_cells}}}+\z"))
+    return broken.select(*_PLACE, problem.alias("problem"), F.left(text, F.lit(80)).alias("start"))
 
 
 def _distinct_names(header: list[str]) -> list[str]:

@@ -9,6 +9,7 @@ from itertools import batched
 
 import pytest
 
+from sitecat.algorithms import ordering
 from sitecat.errors import DamagedInputError, MissingInputError, UnexpectedShapeError
 from sitecat.plans import geocoding, landing, refresh, sites
 from sitecat.session import run_together
@@ -23,9 +24,10 @@ from tests.support import assert_rows, read_csv, utc
 
 @pytest.fixture
 def tiny_splits(settings, monkeypatch):
-    """Splits of a few thousand bytes and blocks of eight pieces, so that records straddle both."""
+    """Splits of a few thousand bytes and blocks of eight pieces, which records straddle, and numbering in slices."""
     settings({"spark.sql.files.maxPartitionBytes": "4999"})
     monkeypatch.setattr(splitting, "BLOCK_BITS", 3)
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 300)
 
 
 def hand_typed_cell(draw: random.Random) -> str:
