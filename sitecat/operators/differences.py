@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitecat.algorithms.joins import last_per_key
+from sitecat.algorithms.joins import attach, last_per_key
 from sitecat.operators.records import shown_shift
 from sitecat.sources.schemas import DOUBLE, FACILITIES
 
@@ -44,8 +44,8 @@ def record_differences(before: tuple[DataFrame, DataFrame], after: tuple[DataFra
 
 
 def _listed_shifts(combined: DataFrame, available: DataFrame) -> DataFrame:
-    entries = available.select("facility_id", "id", F.struct(*shown_shift()).alias("entry"))
-    return entries.join(combined.select(_NAME, "facility_id"), "facility_id")
+    listed = attach(available, combined.select(_NAME, "facility_id"), "facility_id", "inner")
+    return listed.select(_NAME, "id", F.struct(*shown_shift()).alias("entry"))
 
 
 def _side_by_side(before: DataFrame, after: DataFrame, keys: list[str], values: Sequence[str]) -> DataFrame:

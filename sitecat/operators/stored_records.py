@@ -153,30 +153,29 @@ class CurrentRecords:
         this_run = {"now": now.isoformat(), "sources": sources.version}
         since = datetime.fromisoformat(last_run["now"]) if last_run else self._pulled_at
         offered = shift_changes.withColumn("is_deleted", F.col("is_deleted") | ~is_on_offer().eqNullSafe(True))
-        listed, site_moves, shift_moves = _together(
-            self._spark,
-            self._lines.read if last_run else lambda: sources.lines(self._sites.read()),
-            partial(self._sites.newer, site_changes, "name"),
-            partial(self._shifts.newer, offered, "facility_id"),
-        )
-        had, has = self._shifts.read().where(is_to_come(since)), self._shifts.read(shift_moves).where(is_to_come(now))
-        if are_ours and this_run == last_run and site_moves.isEmpty() and shift_moves.isEmpty():
-            return record_differences(*[(listed.limit(0), has.limit(0))] * 2), dict(_NOTHING_WRITTEN)
 
+        def of_sites() -> list[DataFrame]:
+            list_them = self._lines.read if last_run else partial(sources.lines, self._sites.read())
+            return _together(self._spark, list_them, partial(self._sites.newer, site_changes, "name"))
+
+        of_shifts = partial(self._shifts.newer, offered, "facility_id")
+        (listed, site_moves), shift_moves = _together(self._spark, of_sites, of_shifts)
+        had, has = self._shifts.read().where(is_to_come(since)), self._shifts.read(shift_moves).where(is_to_come(now))
         # Other sources have no feed of changes. If one of them differs, every name is listed again and compared.
         is_comparable = not last_run or last_run["sources"] == sources.version
         names = _name_keys(site_moves, "name", "before.name") if is_comparable else None
-        relisted, before = _together(
+        same_lines = is_comparable and site_moves.isEmpty()
+        if are_ours and same_lines and since == now and shift_moves.isEmpty():
+            return record_differences(*[(listed.limit(0), has.limit(0))] * 2), dict(_NOTHING_WRITTEN)
+
+        relisted, suspects = _together(
             self._spark,
-            partial(sources.lines, self._sites.read(site_moves), names),
+            lambda: listed.limit(0) if same_lines else sources.lines(self._sites.read(site_moves), names),
             partial(self._suspects, listed, names, shift_moves, *sorted([since, now])),
         )
-        after = relisted.union(_named(before, _NAME, names, "anti"))
-        differences = record_differences((before, _of_sites(had, before)), (after, _of_sites(has, after)))
-        differences = materialize(differences, "differences")
-        otherwise = after.select(_NAME, "rest").subtract(before.select(_NAME, "rest"))
-        dirty = materialize(_name_keys(differences.select(_NAME).union(otherwise.select(_NAME)), _NAME), "dirty")
-        outdated, renewed = _named(before, _NAME, dirty), _named(after, _NAME, dirty)
+        before, after = suspects.drop("is_named"), relisted.union(suspects.where("NOT is_named").drop("is_named"))
+        differences = materialize(record_differences((before, had), (after, has)), "differences")
+        outdated, renewed = _lines_to_rebuild(before, after, differences)
         all_lines = overlay(listed, renewed, [_NAME], outdated)
 
         def write_records() -> dict[str, int]:
@@ -184,10 +183,10 @@ class CurrentRecords:
                 written = self._tables.write(update, all_lines, has, sources.published, sources.keywords)
                 update.note(_OWNER_NOTE, True)
                 return written
-            if dirty.isEmpty():
+            if outdated.union(renewed).isEmpty():
                 return dict(_NOTHING_WRITTEN)
-            openings = [materialize(_of_sites(rows, renewed), "openings") for rows in (has, sources.published)]
-            return self._tables.write(update, renewed, *openings, sources.keywords, outdated)
+            own = [partial(materialize, _of_sites(rows, renewed), "openings") for rows in (has, sources.published)]
+            return self._tables.write(update, renewed, *_together(self._spark, *own), sources.keywords, outdated)
 
         def write_lines() -> None:
             if last_run:
@@ -204,11 +203,21 @@ class CurrentRecords:
     def _suspects(
         self, listed: DataFrame, names: DataFrame | None, shift_moves: DataFrame, earlier: datetime, later: datetime
     ) -> DataFrame:
-        """The stored lines of these names, and of the sites with a shift that moves or starts between the two times."""
+        """The stored lines of these names (``is_named``), and of sites whose shifts move or start in the span."""
         begun = self._shifts.read().where(is_to_come(earlier) & ~is_to_come(later)).select("facility_id")
         moved = shift_moves.select(F.explode(F.array("facility_id", "before.facility_id")))
         restaffed = _of_sites(listed, materialize(begun.union(moved).distinct(), "restaffed"))
-        return materialize(_named(listed, _NAME, names).union(_named(restaffed, _NAME, names, "anti")), "suspects")
+        named = _named(listed, _NAME, names).withColumn("is_named", F.lit(True))
+        return materialize(named.union(_named(restaffed, _NAME, names, "anti").select("*", F.lit(False))), "suspects")
+
+
+def _lines_to_rebuild(before: DataFrame, after: DataFrame, differences: DataFrame) -> list[DataFrame]:
+    """The stored old and new lines of the records that differ, and of their namesakes, which share their pages."""
+    otherwise = after.select(_NAME, "rest").subtract(before.select(_NAME, "rest"))
+    dirty = _name_keys(differences.select(_NAME).union(otherwise.select(_NAME)), _NAME)
+    both = before.withColumn("is_new", F.lit(False)).union(after.withColumn("is_new", F.lit(True)))
+    stored = materialize(_named(both, _NAME, dirty), "dirty")
+    return [stored.where(F.col("is_new") == is_new).drop("is_new") for is_new in (False, True)]
 
 
 def _together(spark: SparkSession, *actions: Callable[[], object]) -> list:
