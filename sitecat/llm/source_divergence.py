@@ -13,7 +13,6 @@ from sitecat.algorithms.joins import attach, spread
 from sitecat.algorithms.ordering import largest_group_of, number_rows
 from sitecat.errors import SettingError
 from sitecat.functions.numbers import floor_div
-from sitecat.functions.text import or_default
 from sitecat.llm.execution import Batches, map_batches, store
 from sitecat.llm.iceberg_terms import counts_by_source, frequent_terms, index_terms
 
