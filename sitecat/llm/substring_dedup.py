@@ -21,8 +21,9 @@ from xxhash import xxh3_64_intdigest
 from sitecat.algorithms.joins import attach
 from sitecat.errors import SettingError
 from sitecat.functions.columns import bind, record
-from sitecat.llm.documents import KEY, SPACE, WORD, annotate, at_most, row_key, unused_name, whole_text, words_of
+from sitecat.llm.documents import KEY, SPACE, WORD, at_most, row_key, unused_name, whole_text, words_of
 from sitecat.llm.execution import Batches, map_batches, store
+from sitecat.llm.sieve import annotate_few, sift
 from sitecat.llm.spans import between_spans, covered, merge_spans, or_none
 from sitecat.llm.winnowing import winnow
 
@@ -38,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words:
     read whole. Rows that share an id, repeated rows included, take nothing from each other. Rows without an
     id count as the last document. An empty frame gives an empty one.
     """
-    return annotate(docs, _repeats(docs, min_words, anchor_words), _cut)
+    return annotate_few(docs, _repeats(docs, min_words, anchor_words), _cut)
 
 
 def drop_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words: int = 12) -> DataFrame:
@@ -56,7 +57,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words: i
             changed["n_chars"] = F.when(repeats.isNull(), F.col("n_chars")).otherwise(F.length(cut["kept_text"]))
         return changed
 
-    return annotate(docs, _repeats(docs, min_words, anchor_words), in_place).where(~F.col(emptied)).drop(emptied)
+    return annotate_few(docs, _repeats(docs, min_words, anchor_words), in_place).where(~F.col(emptied)).drop(emptied)
 
 
 def _repeats(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
@@ -120,7 +121,8 @@ def _seeds(anchors: DataFrame) -> DataFrame:
 def _with_flanks(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     """Each seed with the words ``before`` its position, nearest first, and those from there on (``after``)."""
     wanted = seeds.groupBy(*KEY).agg(F.collect_set(F.struct("seed", "position", "start", "stop")).alias("seeds"))
-    found = at_most(1, texts, KEY).join(wanted.hint("merge"), list(KEY))
+    owners = sift(texts, F.col("row_id"), seeds.select("row_id").distinct()).suspects
+    found = at_most(1, owners, KEY).join(wanted.hint("merge"), list(KEY))
     position, start, stop = F.col("position"), F.col("start"), F.col("stop")
     return (
         found.select(*KEY, "seeds", words_of(F.col("text")).alias("words"))
