@@ -17,6 +17,7 @@ from sitecat.functions.columns import add_absent_columns, bind
 from sitecat.llm.documents import KEY, WORD, row_key, whole_text, with_key, words_of
 from sitecat.llm.execution import store
 from sitecat.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
+from sitecat.llm.sieve import sift_documents
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 SYMBOLS = "#*$%&|<>"
@@ -61,10 +62,11 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     of one group. Null and repeated ids make no difference. An empty frame stays empty.
     """
     complete = _with_groups(docs, rules)
-    keyed, key = with_key(complete, *rules.group_by)
     rejected = store(_verdicts(complete, rules).where(~F.col("kept")).select(*KEY).distinct(), "rejected")
-    kept = attach(keyed, rejected.toDF(*key).hint("shuffle_hash"), key, "left_anti")
-    return kept.drop(*key, *complete.columns[len(docs.columns) :])
+    suspects, cleared = sift_documents(complete, rejected)
+    keyed, key = with_key(suspects, *rules.group_by)
+    acquitted = attach(keyed, rejected.toDF(*key).hint("shuffle_hash"), key, "left_anti").drop(*key)
+    return cleared.union(acquitted).drop(*complete.columns[len(docs.columns) :])
 
 
 def _with_groups(docs: DataFrame, rules: QualityRules) -> DataFrame:
