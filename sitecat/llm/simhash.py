@@ -12,6 +12,7 @@ from sitecat.errors import SettingError
 from sitecat.functions.columns import named
 from sitecat.llm.documents import KEY, at_most, row_key, whole_text, with_key
 from sitecat.llm.execution import Batches, map_batches, store
+from sitecat.llm.sieve import sift_documents
 from sitecat.llm.vantage_points import spanning_links
 
 SEED = 42
@@ -39,12 +40,14 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     The smallest id stays. Among rows that share it or have none, a hash of the row decides.
     """
-    keyed, key = with_key(docs)
-    keepers = _keepers(_fingerprints(docs, shingle_words), max_distance)
-    wanted = keepers.where(F.col("fingerprint") == F.col("keeper.fingerprint")).select("keeper.*").select(*KEY)
+    prints = _fingerprints(docs, shingle_words)
+    keepers = _keepers(prints, max_distance).where(F.col("fingerprint") == F.col("keeper.fingerprint"))
+    wanted = store(keepers.select("keeper.*").select(*KEY), "keepers")
+    suspects, cleared = sift_documents(docs, _ids_that_lose_rows(prints, wanted))
+    keyed, key = with_key(suspects)
     others = F.struct(*[named(name) for name in docs.columns if name.lower() != "text"])
     once = at_most(1, keyed, key, F.xxhash64(F.to_json(others)))
-    return once.join(wanted.toDF(*key).hint("merge"), key, "left_semi").drop(*key)
+    return cleared.union(once.join(wanted.toDF(*key).hint("merge"), key, "left_semi").drop(*key))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -75,6 +78,11 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return store(map_batches(texts, hash_texts, "row_id long, row_hash long, doc_id long, fingerprint long"), "prints")
 
 
+def _ids_that_lose_rows(prints: DataFrame, wanted: DataFrame) -> DataFrame:
+    balance = prints.select("row_id", F.lit(1).alias("rows")).union(wanted.select("row_id", F.lit(-1)))
+    return store(balance.groupBy("row_id").agg(F.sum("rows").alias("lost")).where(F.col("lost") > 0), "losers")
+
+
 def _keepers(prints: DataFrame, max_distance: int) -> DataFrame:
     """Per distinct fingerprint, the first row of its class as ``keeper``."""
     first_row = F.min(F.struct(*KEY, "doc_id", "fingerprint"))
