@@ -7,7 +7,8 @@ Extend: every occurrence of a shared anchor is compared, word by word in both di
 earliest occurrence alone. Windows that this match does not cover can only equal windows that part from the
 earliest occurrence at the same place with the same word. They get that word added to their seed and meet
 in the next pass. Seeds only grow, so passes end, and a passage in a billion documents costs one
-aggregation and one splittable join per pass, never its pairs.
+aggregation and one splittable join per pass, never its pairs. A seed leaves the passes as soon as it has few
+enough occurrences for one task to finish it.
 """
 
 from functools import reduce
@@ -23,10 +24,14 @@ from sitecat.errors import SettingError
 from sitecat.functions.columns import bind, record
 from sitecat.llm.documents import KEY, SPACE, WORD, at_most, row_key, unused_name, whole_text, words_of
 from sitecat.llm.execution import Batches, map_batches, store
+from sitecat.llm.seed_groups import finish_seeds
 from sitecat.llm.sieve import annotate_few, sift
 from sitecat.llm.spans import between_spans, covered, merge_spans, or_none
 from sitecat.llm.winnowing import winnow
 
+# The most occurrences of a seed that one task extends together. Each has fewer words than two windows.
+MAX_GROUP = 1_000
+
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, anchor_words: int = 12) -> DataFrame:
     """Cut each word in a window of ``min_words`` words that a document with a smaller id also has.
@@ -67,13 +72,21 @@ def _repeats(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     seeds = store(_seeds(store(_anchors(texts, min_words, anchor_words), "anchors")), "seeds")
     matches = [seeds.where("same_flanks").select(*KEY, "start", "stop")]
     open_seeds = store(_with_flanks(seeds.where(~F.col("same_flanks")), texts), "flanks")
-    while not open_seeds.isEmpty():
-        extended = store(_extend(open_seeds, min_words), "extended")
+    small_groups = []
+    while not (crowded := _crowded(open_seeds)).isEmpty():
+        many, few = sift(open_seeds, F.col("seed"), crowded)
+        small_groups.append(few)
+        extended = store(_extend(many, min_words), "extended")
         matches.append(extended.where(F.col("match").isNotNull()).select(*KEY, "match.*"))
         open_seeds = extended.select(*KEY, "position", F.inline("unmatched"))
+    matches.append(finish_seeds(reduce(DataFrame.unionByName, small_groups, open_seeds), min_words))
     return store(merge_spans(reduce(DataFrame.unionByName, matches)), "repeats")
 
 
+def _crowded(seeds: DataFrame) -> DataFrame:
+    return store(seeds.groupBy("seed").count().where(F.col("count") > MAX_GROUP).select("seed"), "crowded")
+
+
 def _anchors(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     """Every anchor, with the words [start, stop) of the windows that chose it and a hash of these flanks."""
 
@@ -121,7 +134,7 @@ def _seeds(anchors: DataFrame) -> DataFrame:
 def _with_flanks(seeds: DataFrame, texts: DataFrame) -> DataFrame:
     """Each seed with the words ``before`` its position, nearest first, and those from there on (``after``)."""
     wanted = seeds.groupBy(*KEY).agg(F.collect_set(F.struct("seed", "position", "start", "stop")).alias("seeds"))
-    owners = sift(texts, F.col("row_id"), seeds.select("row_id").distinct()).suspects
+    owners = sift(texts, F.col("row_id"), store(seeds.select("row_id").distinct(), "owners")).suspects
     found = at_most(1, owners, KEY).join(wanted.hint("merge"), list(KEY))
     position, start, stop = F.col("position"), F.col("start"), F.col("stop")
     return (

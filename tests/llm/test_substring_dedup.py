@@ -7,9 +7,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sitecat.errors import SettingError
-from sitecat.llm import winnowing
+from sitecat.llm import substring_dedup, winnowing
 from sitecat.llm.documents import NO_ID
 from sitecat.llm.queries import repeated_passages
+from sitecat.llm.seed_groups import finish_seeds
 from sitecat.llm.substring_dedup import drop_repeated_passages, remove_repeated_passages
 from tests.llm.corpus import as_frame, numbered, odd_documents, prose
 from tests.support import assert_rows, records
@@ -62,13 +63,22 @@ def test_the_sample_loses_what_a_table_of_all_windows_says(spark, sample, sample
     assert_rows(repeated_passages(spark, sample), expected)
 
 
+@pytest.mark.parametrize("max_group", [0, 8, 1_000], ids=["in passes", "both ways", "in tasks"])
 @pytest.mark.parametrize(("min_words", "anchor_words", "vocabulary"), [(9, 2, "ab"), (6, 1, "abc"), (4, 4, "abcd")])
-def test_texts_of_very_few_words_extend_exactly(spark, min_words, anchor_words, vocabulary):
+def test_texts_of_very_few_words_extend_exactly(spark, monkeypatch, min_words, anchor_words, vocabulary, max_group):
+    monkeypatch.setattr(substring_dedup, "MAX_GROUP", max_group)
     draw = random.Random(min_words)
     rows = numbered(" ".join(draw.choices(vocabulary, k=draw.randint(0, 40))) for _ in range(60))
     assert_rows(found_by_operator(as_frame(spark, rows), min_words, anchor_words), by_all_windows(rows, min_words))
 
 
+def test_nested_passages_among_few_documents_need_no_pass(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_extend", lambda *_: pytest.fail("a small group went through a pass"))
+    words = prose("nested", 150).split()
+    rows = numbered(" ".join([*words[:length], prose(length, 60)]) for length in range(50, 150))
+    assert_rows(found_by_operator(as_frame(spark, rows)), by_all_windows(rows, 50))
+
+
 def test_fifty_words_go_and_forty_nine_stay(spark):
     passage = [f"w{number}" for number in range(50)]
     texts = [
@@ -82,7 +92,13 @@ def test_fifty_words_go_and_forty_nine_stay(spark):
     assert all(row["n_chars"] == len(row["text"]) for row in kept.values())
 
 
-def test_a_passage_in_every_document_stays_only_in_the_first(spark):
+def test_a_passage_in_every_document_stays_only_in_the_first_and_is_never_gathered(spark, monkeypatch):
+    def finish_only_small(seeds, min_words):
+        assert seeds.groupBy("seed").count().where("count > 20").isEmpty()
+        return finish_seeds(seeds, min_words)
+
+    monkeypatch.setattr(substring_dedup, "MAX_GROUP", 20)
+    monkeypatch.setattr(substring_dedup, "finish_seeds", finish_only_small)
     rows = numbered(f"{prose(number, 30)} {prose('notice', 70)} {prose(-number, 30)}" for number in range(300))
     assert_rows(found_by_operator(as_frame(spark, rows)), by_all_windows(rows, 50))
 
