@@ -16,6 +16,7 @@ from sitecat.jobs import JOBS
 from sitecat.reporting import logger, report
 from sitecat.session import build_session
 from sitecat.sources.geocoders import providers_from_environment
+from sitecat.sources.recordings import RecordedServer, recorded_providers
 from sitecat.sources.reporting_server import ReportingServer
 from sitecat.sources.storage import write_parquet
 from sitecat.sources.tables import Inputs
@@ -74,6 +75,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame])
             parser.add_argument("--every-seconds", type=int, help="keep running, and look for files this often")
         elif name in _FROM_ENVIRONMENT:
             parser.add_argument("--env-file", type=Path, help="NAME=VALUE lines that add to the environment")
+            if parameter.annotation is not ReportingServer:
+                parser.add_argument("--replay", metavar="FOLDER", help="answer from these stored responses, offline")
         elif name != "spark":
             is_required = parameter.default is parameter.empty
             default = {"required": True} if is_required else {"default": parameter.default, "help": _SHOW_DEFAULT}
@@ -103,7 +106,10 @@ def _argument(name: str, options: argparse.Namespace) -> object:
     if name == "pace":
         return Pace(options.files_per_batch, options.every_seconds)
     if name in _FROM_ENVIRONMENT:
-        return _FROM_ENVIRONMENT[name](_environment(options.env_file))
+        variables, recording = _environment(options.env_file), getattr(options, "replay", None)
+        if recording is None:
+            return _FROM_ENVIRONMENT[name](variables)
+        return RecordedServer(recording) if name == "server" else recorded_providers(recording, variables)
     return getattr(options, name)
 
 

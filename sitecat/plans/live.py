@@ -1,6 +1,7 @@
 """The two jobs that reach outside: pulling from the reporting server and asking the geocoders.
 
 Both only store raw responses. All other jobs work from those, so they can be rerun at no cost to anyone.
+Either can be rehearsed against a recording in place of the service.
 """
 
 from collections.abc import Sequence
@@ -20,9 +21,10 @@ from sitecat.plans.openings import read_available
 from sitecat.reporting import report
 from sitecat.sources import storage
 from sitecat.sources.geocoder_responses import is_final
-from sitecat.sources.geocoders import Provider
+from sitecat.sources.geocoders import Provider, as_responses
 from sitecat.sources.http import read_journal
-from sitecat.sources.reporting_server import ACCESS_PATHS, CATALOG_PATH, ReportingServer, catalog_cards
+from sitecat.sources.recordings import RecordedProvider, RecordedServer
+from sitecat.sources.reporting_server import ACCESS_PATHS, ReportingServer
 from sitecat.sources.responses import outcomes
 from sitecat.sources.schemas import (
     CORRECTIONS,
@@ -34,6 +36,9 @@ from sitecat.sources.schemas import (
 )
 from sitecat.sources.tables import Data, empty_frame, find_table, read_optional, read_path, read_table
 
+Server = ReportingServer | RecordedServer
+Geocoder = Provider | RecordedProvider
+
 
 def check_server_access(spark: SparkSession, *, server: ReportingServer) -> DataFrame:
     """Show which parts of the reporting server's API the credentials may read."""
@@ -42,24 +47,24 @@ def check_server_access(spark: SparkSession, *, server: ReportingServer) -> Data
         return storage.materialize(replies.select("path", "http_status", F.length("body").alias("length")), "access")
 
 
-def pull(questions: DataFrame, server: ReportingServer, folder: str) -> DataFrame:
+def pull(questions: DataFrame, server: Server, folder: str, allow_gaps: bool = False) -> DataFrame:
     """Run ``questions`` (dataset, question_id), store the responses and the catalogue, and return the outcomes.
 
     A dataset too large for one response is listed as several questions, which executors fetch in
     parallel. If any question for sites stays refused, or none has a site, the pull fails and leaves the
-    earlier one in place.
+    earlier one in place. With ``allow_gaps``, some sites are enough.
     """
     spark = questions.sparkSession
     numbered = number_rows(questions.distinct(), [], ["question_id", "dataset"], "response_id")
     with server.signed_in() as connection:
         replies = connection.run_questions(numbered).withColumnRenamed("sent_at", "fetched_at")
-        cards = storage.materialize(catalog_cards(connection.get(spark, CATALOG_PATH)), "cards")
+        cards = storage.materialize(connection.catalog(spark), "cards")
         with storage.replacing(spark, f"{folder}/{QUESTION_RESPONSES.name}.parquet") as staging:
-            replies.select(*QUESTION_RESPONSES.columns).write.parquet(staging)
+            replies.select(*QUESTION_RESPONSES.columns, "question_id").write.parquet(staging)
             judged = storage.materialize(outcomes(spark.read.parquet(staging)), "outcomes")
             for_sites = judged.where(F.col("dataset") == FACILITIES.name)
             refused, sites = for_sites.agg(F.count_if(F.col("record_count").isNull()), F.sum("record_count")).first()
-            if refused:
+            if refused and not allow_gaps:
                 raise MissingInputError(f"{refused} of the questions for sites got no usable reply")
             if not sites:
                 raise MissingInputError("the reporting server returned no site")
@@ -70,16 +75,21 @@ def pull(questions: DataFrame, server: ReportingServer, folder: str) -> DataFram
     return judged
 
 
-def pull_live_extracts(spark: SparkSession, data: Data, *, server: ReportingServer, output: str) -> DataFrame:
-    """Pull the questions listed in the table ``questions``, and the catalogue, from the reporting server."""
-    return pull(read_table(spark, data, QUESTIONS), server, output)
+def pull_live_extracts(
+    spark: SparkSession, data: Data, *, server: Server, output: str, allow_gaps: bool = False
+) -> DataFrame:
+    """Pull the questions listed in the table ``questions``, and the catalogue, from the reporting server.
+
+    A question for sites that gets no usable reply fails the pull, unless gaps are allowed.
+    """
+    return pull(read_table(spark, data, QUESTIONS), server, output, allow_gaps)
 
 
 def geocode_live(
     spark: SparkSession,
     data: Data,
     *,
-    providers: Sequence[Provider],
+    providers: Sequence[Geocoder],
     output: str,
     now: datetime = PULL_TIME,
     country: str = geocoding.COUNTRY,
@@ -123,7 +133,7 @@ def _known_responses(spark: SparkSession, data: Data, store: str) -> DataFrame:
     return known.union(read_path(spark, store, GEOCODER_RESPONSES))
 
 
-def _recover(provider: Provider, known: DataFrame, output: str, store: str) -> DataFrame:
+def _recover(provider: Geocoder, known: DataFrame, output: str, store: str) -> DataFrame:
     """Append the replies in the journals of stopped runs that the store lacks, and return them."""
     spark = known.sparkSession
     journals = storage.glob(spark, f"{output}/_journal/{provider.name}/*")
@@ -136,14 +146,14 @@ def _recover(provider: Provider, known: DataFrame, output: str, store: str) -> D
     lacking = number_rows(noted.join(stored, stored.columns, "anti"), [], ["sent_at", "query_text"], "place")
     last_id = known.agg(or_default(F.max("response_id"), 0)).scalar()
     numbered = lacking.withColumn("response_id", F.col("place") + last_id)
-    recovered = storage.materialize(provider.as_responses(numbered), "recovered")
+    recovered = storage.materialize(as_responses(numbered, provider.name), "recovered")
     recovered.write.mode("append").parquet(store)
     for journal in unfinished:
         storage.write_text(spark, f"{journal}/{storage.SUCCESS_MARKER}", "")
     return recovered
 
 
-def _ask(provider: Provider, waiting: DataFrame, known: DataFrame, today: date, journal: str) -> DataFrame:
+def _ask(provider: Geocoder, waiting: DataFrame, known: DataFrame, today: date, journal: str) -> DataFrame:
     """Use up a provider's quota for today, and number its responses on from the known ones."""
     spark = waiting.sparkSession
     is_own, day = F.col("provider") == provider.name, utc_day("requested_at")

@@ -44,26 +44,31 @@ class Provider:
             return Request("GET", target, timeout_s, {"User-Agent": "sitecat"})
 
         replies = fetch(requests, "query_text", build, self.transport, self.connections, self.pause_s, journal_uri)
-        return self.as_responses(replies)
+        return as_responses(replies, self.name)
 
-    def as_responses(self, replies: DataFrame) -> DataFrame:
-        """Numbered replies in the form in which responses are stored."""
-        body = _first_place(F.col("body")) if self.name == SECONDARY else F.col("body")
-        return replies.select(
-            "response_id",
-            F.lit(self.name).alias("provider"),
-            "query_text",
-            F.col("sent_at").alias("requested_at"),
-            "http_status",
-            body.alias("body"),
-        )
+
+def as_responses(replies: DataFrame, provider: str) -> DataFrame:
+    """A provider's numbered replies in the form in which responses are stored."""
+    body = _first_place(F.col("body")) if provider == SECONDARY else F.col("body")
+    return replies.select(
+        "response_id",
+        F.lit(provider).alias("provider"),
+        "query_text",
+        F.col("sent_at").alias("requested_at"),
+        "http_status",
+        body.alias("body"),
+    )
+
+
+def variable_prefix(provider: str) -> str:
+    return f"SITECAT_{provider.upper()}_GEOCODER_"
 
 
 def providers_from_environment(variables: Mapping[str, str]) -> list[Provider]:
     """The providers that have a URL set, primary first."""
     providers = []
     for name in (PRIMARY, SECONDARY):
-        prefix = f"SITECAT_{name.upper()}_GEOCODER_"
+        prefix = variable_prefix(name)
         if variables.get(prefix + "URL"):
             kinds = {"daily_quota": int, "pause_s": float, "connections": int}
             given = {key: kind(text) for key, kind in kinds.items() if (text := variables.get(prefix + key.upper()))}

@@ -84,6 +84,9 @@ class Connection:
         """Run each row's ``question_id`` on the server, from the executors."""
         return self._fetch(questions.withColumn("path", F.format_string(QUESTION_PATH, "question_id")), "POST")
 
+    def catalog(self, spark: SparkSession) -> DataFrame:
+        return catalog_cards(self.get(spark, CATALOG_PATH))
+
     def get(self, spark: SparkSession, *paths: str) -> DataFrame:
         return self._fetch(spark.range(1).select(F.explode(F.lit(list(paths))).alias("path")), "GET")
 
