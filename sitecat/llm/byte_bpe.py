@@ -27,7 +27,8 @@ from sitecat.errors import SettingError
 from sitecat.functions.columns import bind, record
 from sitecat.llm.documents import decodable_text
 from sitecat.llm.execution import Batches, as_binaries, as_bytes, map_batches, offsets_of, store
-from sitecat.llm.tokenizing import are_plain, places_among, word_cuts
+from sitecat.llm.tokenizing import are_plain, word_cuts
+from sitecat.llm.word_table import LONGEST_WORD, WordTable, entry_bytes
 
 Ranks = Mapping[bytes, int]
 Splitter = Callable[[pa.Array], tuple[pa.Array, pa.Array]]
@@ -37,7 +38,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The fold passes over a whole word at every merge. Longer words get the same merges from a heap instead.
 LONGEST_FOLDED = 128
 _NO_MERGE = 2**31 - 1
-_LONGEST_COMMON = 32
 _WORDS_PER_ROW = 10_000
 _IDS = pa.list_(pa.int32())
 _BUNDLE = "words array<binary>, known array<array<int>>, documents array<struct<doc_id:long,words:array<int>>>"
@@ -50,13 +50,13 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode_documents(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, max_common_words: int = 1_000_000
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, max_common_bytes: int = 64 * 2**20
 ) -> DataFrame:
     """One row per input row: ``doc_id`` and ``ids``, the tokens of its text, without special ones.
 
     Each match of ``pattern`` is a word. A word that is a piece is one token. In any other, the neighbours
     whose joined bytes have the lowest rank are merged, the leftmost of ties, until none can be.
-    ``max_common_words`` bounds the table that is broadcast; it affects only the speed.
+    ``max_common_bytes`` bounds the table of common words that is broadcast; it affects only the speed.
 
     A null or empty text has no ids. Texts and words of any length are encoded whole. Null and repeated ids
     and repeated rows pass through. Other columns are ignored. An empty frame gives an empty one.
@@ -74,7 +74,7 @@ def encode_documents(
 
     encoded = _encoded_words(ranks)
     split = partial(_split, pattern=pattern, bonds=_bonds(ranks))
-    common = _common_words(texts, split, max_common_words, encoded)
+    common = _common_words(texts, split, max_common_bytes, encoded)
     return _bundles(texts, ranks, split, common).select(F.inline(bind(encoded, spread_out)))
 
 
@@ -149,37 +149,37 @@ def _fold_merges(word: Column, rank_of: Callable[[Column], Column]) -> Column:
     return bind(rank_of(word), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
 
 
-def _common_words(texts: DataFrame, split: Splitter, at_most: int, encoded: Column) -> pa.Table:
-    """The ``word`` and ``ids`` of the short words that occur in most batches, and in at least two."""
+def _common_words(texts: DataFrame, split: Splitter, max_bytes: int, encoded: Column) -> WordTable:
+    """The short words that occur in most batches, and in at least two, as far as they are sure to fit."""
 
     def list_words(batches: Batches) -> Batches:
         for batch in batches:
             yield pa.record_batch([split(batch["text"])[0]], ["word"])
 
-    short = map_batches(texts.select("text"), list_words, "word binary").where(F.length("word") <= _LONGEST_COMMON)
+    short = map_batches(texts.select("text"), list_words, "word binary").where(F.length("word") <= LONGEST_WORD)
     counts = store(short.groupBy("word").count().where(F.col("count") > 1), "words")
     level = F.floor(8 * F.log2("count"))
-    levels = sorted(counts.groupBy(level).count().collect(), reverse=True)
-    totals = [total for total in accumulate(words for _, words in levels) if total <= at_most]
-    if not totals:
-        return pa.schema({"word": pa.binary(), "ids": _IDS}).empty_table()
-    row = F.pmod(F.hash("word"), F.lit(totals[-1] // _WORDS_PER_ROW + 1)).alias("row")
-    rows = counts.where(level >= levels[len(totals) - 1][0]).groupBy(row).agg(F.collect_list("word").alias("words"))
+    levels = sorted(counts.groupBy(level).agg(F.count("*"), F.sum(entry_bytes("word"))).collect(), reverse=True)
+    kept = levels[: sum(total <= max_bytes for total in accumulate(size for _, _, size in levels))]
+    if not kept:
+        return WordTable(pa.array([], pa.binary()), pa.array([], _IDS))
+    row = F.pmod(F.hash("word"), F.lit(sum(words for _, words, _ in kept) // _WORDS_PER_ROW + 1)).alias("row")
+    rows = counts.where(level >= kept[-1][0]).groupBy(row).agg(F.collect_list("word").alias("words"))
     unknown = spread(rows, "row").withColumn("known", F.array().cast("array<array<int>>"))
     pairs = F.zip_with("words", encoded, lambda word, ids: record(word=word, ids=ids))
-    return unknown.select(F.inline(pairs)).toArrow().cast(pa.schema({"word": pa.binary(), "ids": _IDS}))
+    table = unknown.select(F.inline(pairs)).toArrow().cast(pa.schema({"word": pa.binary(), "ids": _IDS}))
+    return WordTable(*[column.combine_chunks() for column in table])
 
 
-def _bundles(texts: DataFrame, ranks: Ranks, split: Splitter, common: pa.Table) -> DataFrame:
+def _bundles(texts: DataFrame, ranks: Ranks, split: Splitter, common: WordTable) -> DataFrame:
     """One row per batch: its distinct words, the ids of common and overlong ones, and documents as word numbers."""
-    shared = texts.sparkSession.sparkContext.broadcast((dict(ranks), *[part.combine_chunks() for part in common]))
+    shared = texts.sparkSession.sparkContext.broadcast((dict(ranks), common))
 
     def split_into_words(batches: Batches) -> Batches:
-        rank_map, common_words, common_ids = shared.value
+        rank_map, table = shared.value
         for batch in batches:
             words, numbered = split(batch["text"])
-            places = places_among(common_words, words)
-            known = common_ids.take(pa.array(places, mask=places < 0))
+            known = table.look_up(words)
             is_long = pc.binary_length(words).to_numpy() > LONGEST_FOLDED
             if is_long.any():
                 merged = pa.array([_merge_by_heap(word, rank_map) for word in words.filter(is_long).to_pylist()], _IDS)

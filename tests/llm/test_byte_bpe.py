@@ -1,5 +1,6 @@
 import hashlib
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -56,15 +57,26 @@ def test_ties_and_unusual_ranks_on_both_sides_of_the_longest_folded_word(spark):
     assert_like_library(as_frame(spark, rows), rows, TOY)
 
 
-@pytest.mark.parametrize("max_common_words", [0, 5])
-def test_another_pattern_and_a_small_table_of_common_words(spark, max_common_words):
+@pytest.mark.parametrize("max_common_bytes", [0, 100])
+def test_another_pattern_and_a_small_table_of_common_words(spark, max_common_bytes):
     draw, pattern = random.Random(2), r"[ab]+ ?|."
     rows = numbered("".join(draw.choices("aab c", k=30)) for _ in range(40))
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=TOY, special_tokens={})
-    encoded = byte_bpe.encode_documents(as_frame(spark, rows), TOY, pattern, max_common_words)
+    encoded = byte_bpe.encode_documents(as_frame(spark, rows), TOY, pattern, max_common_bytes)
     assert_rows(encoded, [(row["doc_id"], library.encode_ordinary(row["text"])) for row in rows])
 
 
+def test_the_table_keeps_the_commonest_words_that_fit_its_bytes(spark):
+    # Each row is a batch of its own. No merge applies to these words, so they take the most that a word can.
+    texts = ["x" * 30 + "\n" + "y" * 30 * (number < 4) + "\n" + "z" * 30 * (number < 2) for number in range(8)]
+    docs = spark.range(8, numPartitions=8).select(F.get(F.lit(texts), F.col("id").cast("int")).alias("text"))
+    split = partial(byte_bpe._split, pattern=r"\w+", bonds=None)
+    for max_bytes, letters in {100: b"", 200: b"x", 400: b"xy", 500: b"xyz"}.items():
+        table = byte_bpe._common_words(docs, split, max_bytes, byte_bpe._encoded_words(TOY))
+        assert sorted(table.ids.to_pylist()) == [[letter] * 30 for letter in letters]
+        assert table.words.nbytes + table.ids.nbytes <= max_bytes
+
+
 @given(st.text("abc", min_size=1, max_size=40))
 def test_the_heap_merges_like_the_library(word):
     assert byte_bpe._merge_by_heap(word.encode(), TOY) == library_for(TOY).encode_ordinary(word)
