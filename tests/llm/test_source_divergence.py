@@ -1,9 +1,11 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from sitecat.llm import iceberg_terms, source_divergence
+from sitecat.llm.execution import BATCH_SETTING, map_batches
 from sitecat.llm.iceberg_terms import count_prefixes, index_terms, membership_filter
 from sitecat.llm.queries import source_divergences
 from sitecat.llm.queries_sql import SOURCE_DIVERGENCES
@@ -58,6 +60,43 @@ def test_tiny_tiles_and_a_saturated_filter_change_nothing(spark, monkeypatch):
     assert_rows(audit_sources(as_frame(spark, docs), 3), brute_force(docs, 3))
 
 
+def test_tiny_blocks_and_many_buckets_change_nothing(spark, monkeypatch, settings):
+    settings({BATCH_SETTING: "1000"})
+    monkeypatch.setattr(iceberg_terms, "BLOCK_BYTES", 4_000)
+    monkeypatch.setattr(iceberg_terms, "BUCKET_COUNTS", 200)
+    docs = [document(n, prose(n, n % 11 * 9), lang="aab"[n % 3], source=f"s{n % 7}") for n in range(150)]
+    assert_rows(audit_sources(as_frame(spark, docs), 3), brute_force(docs, 3))
+
+
+def test_counts_are_not_shuffled_as_a_row_each(spark, monkeypatch):
+    emitted = []
+
+    def recorded(*arguments):
+        emitted.append(map_batches(*arguments))
+        return emitted[-1]
+
+    docs = [document(n, prose(n, 300), source=f"s{n % 20}") for n in range(60)]
+    index = index_terms(as_frame(spark, docs))
+    monkeypatch.setattr(iceberg_terms, "map_batches", recorded)
+    kept = count_prefixes(index, 64).drop("documents")
+    assert kept.count() > 5_000 and emitted[-1].count() <= 3
+    iceberg_terms.counts_by_source(index, kept)
+    assert emitted[-1].count() <= 3
+
+
+def test_a_scan_of_the_index_decodes_few_blocks_at_once(spark):
+    index = index_terms(as_frame(spark, [document(n, "word", lang=f"l{n}") for n in range(300)]))
+    files = [pq.read_metadata(path) for path in index.inputFiles()]
+    sizes = [file.row_group(nth).num_rows for file in files for nth in range(file.num_row_groups)]
+    assert sum(sizes) == 300 and max(sizes) <= 32
+
+
+def test_a_block_whose_terms_and_documents_outgrow_32_bits_together(spark):
+    own_word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    docs = spark.range(70_000, numPartitions=1).select(F.concat(F.lit("walks walk"), own_word).alias("text"))
+    assert_rows(count_prefixes(index_terms(docs), 4), [(b"", b"walk", 70_000, 140_000)])
+
+
 def test_a_level_counts_distinct_documents_and_extends_only_survivors(spark):
     index = index_terms(as_frame(spark, numbered(["walked walking walks", "walker rare", "rarely rarest"])))
     first = count_prefixes(index, 4)
