@@ -7,13 +7,14 @@ import random
 from functools import partial
 from itertools import batched
 
+import pyarrow.parquet as pq
 import pytest
 
 from sitecat.algorithms import ordering
 from sitecat.errors import DamagedInputError, MissingInputError, UnexpectedShapeError
 from sitecat.plans import geocoding, landing, refresh, sites
 from sitecat.session import run_together
-from sitecat.sources import splitting
+from sitecat.sources import splitting, storage
 from sitecat.sources.delimited import read_cells
 from sitecat.sources.reply_files import read_reply
 from sitecat.sources.schemas import OFFERS
@@ -117,6 +118,28 @@ def test_a_reply_is_shared_by_many_tasks_and_keeps_its_record_numbers(spark, tmp
     assert {number: json.loads(tags[number] or "null") for number in tags} == {row[0]: row[2] for row in rows}
 
 
+def test_a_reply_of_flat_records_is_not_copied_to_join_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "_shared_folder", lambda _: f"{tmp_path}/scratch")
+    draw = random.Random(3)
+    body = json.dumps([{"id": number, "job_description": draw.randbytes(200).hex()} for number in range(2_000)])
+    (tmp_path / "reply.json").write_text(body)
+    assert_rows(read_reply(spark, f"{tmp_path}/reply.json", OFFERS).drop("extras"), ingested(body))
+    # Hexadecimal digits compress to half, and are stored as pieces and as typed records.
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1.25 * len(body)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("parts-*/*.parquet")) == 2
+
+
+@pytest.mark.parametrize("max_words", [splitting.MAX_BROADCAST_WORDS, 0], ids=["broadcast", "shuffled"])
+def test_flat_and_nested_records_keep_their_numbers_in_blocks_of_many_words(spark, tmp_path, monkeypatch, max_words):
+    monkeypatch.setattr(splitting, "BLOCK_BITS", 8)
+    monkeypatch.setattr(splitting, "MAX_BROADCAST_WORDS", max_words)
+    draw = random.Random(4)
+    kinds = [{}, {}, {}, {"tags": {"a": {}}}, {"job_description": "}"}, {"job_description": "}" * 150}]
+    body = json.dumps([{"id": number} | draw.choice(kinds) for number in range(600)])
+    (tmp_path / "reply.json").write_text(body)
+    assert_rows(read_reply(spark, f"{tmp_path}/reply.json", OFFERS).drop("extras"), ingested(body))
+
+
 def test_a_file_is_accepted_or_refused_exactly_like_a_stored_response(spark, tmp_path):
     bodies = [*SERVER_BODIES[1:], '[{"id":1},{"id":2},]', '[{"id":1},{"id":NaN}]', '[{"id":1}{"id":2}]', '[{},{"a":"}]']
     bodies += ['{"data":{"cols":[],"rows":[[],[]],"x":{"a":[],[]:1}}}', '{"data":{"rows":[[1]],"cols":[],"rows":[]}}']
