@@ -76,6 +76,20 @@ def test_clock_text_tells_the_doubled_hour_apart(spark):
     check(spark, times.clock_text, expected, "timestamp")
 
 
+def test_clock_text_names_the_zone_even_if_the_jvm_writes_its_offset(spark, monkeypatch):
+    # This pattern always writes what a JVM that has lost the zone's names does.
+    monkeypatch.setattr(times, "_CLOCK_FORMAT", "HH:mm (OOOO)")
+    shown = {
+        "Europe/Madrid": ("13:00 (CET)", "14:00 (CEST)"),
+        "Atlantic/Canary": ("12:00 (WET)", "13:00 (WEST)"),
+        "America/St_Johns": ("08:30 (NST)", "09:30 (NDT)"),
+        "+01:00": ("13:00 (GMT+01:00)", "13:00 (GMT+01:00)"),
+    }
+    for zone, (winter, summer) in shown.items():
+        expected = {utc("2025-01-25T12:00"): winter, utc("2025-07-25T12:00"): summer, None: "N/A"}
+        check(spark, lambda instant, zone=zone: times.clock_text(instant, zone), expected, "timestamp")
+
+
 def test_days_and_weeks_are_in_utc(spark):
     sunday_night, before_1970 = utc("2025-03-02T23:59:59.999999"), utc("1969-12-31T23:59")
     check(spark, times.utc_day, {sunday_night: date(2025, 3, 2), before_1970: date(1969, 12, 31)}, "timestamp")
