upsert_shifts: shuffle the rows once when the table is first built

Symptom: The first run of upsert_shifts shuffled about seven times the bytes it read.
Evidence: On 54 MB of input, whole rows were shuffled by id to pick the winning change (203 MB) and again by table partition to be written (183 MB).
Fix: Deal the rows straight to slices of the table's partitions, one task per 125,000 rows, and pick the winners there; id ranges too crowded for a task are reduced first. upsert_sites shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 470 -> 485 s, shuffle 3.85 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.28 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 71 MB; at 6 GB of input CPU 1782 -> 1918 s, shuffle 23.66 -> 11.40 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 7.66 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 460 -> 510 s, shuffle 3.73 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.19 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 71 MB.

@@ -4,6 +4,8 @@ Of the changes to one id, the one that happened last wins, and the greater ``cha
 Nothing here depends on the order of arrival.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +24,13 @@ LATE_AFTER = HOUR
 BURST_GAP_MINUTES = 30
 
 
-def latest_changes(changes: DataFrame, *columns: str) -> DataFrame:
-    """Each id's winning change, with its precedence, ``is_deleted`` and the given columns."""
-    return last_per_key(changes.select("id", *PRECEDENCE, "is_deleted", *columns), "id", PRECEDENCE)
+def latest_changes(changes: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
+    """Each id's winning change, with its precedence, ``is_deleted`` and the given columns.
+
+    The columns ``within`` must follow from the id. Changes that are partitioned by them are not shuffled again.
+    """
+    keys = [*within, "id"]
+    return last_per_key(changes.select(*keys, *PRECEDENCE, "is_deleted", *columns), keys, PRECEDENCE)
 
 
 def as_initial_state(rows: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ class CurrentRows:
             self.merge(update, self.newer(changes))
         else:
             states = as_initial_state(self._pull()).unionByName(changes, allowMissingColumns=True)
-            self._table.fill(update, self._latest(states), states.count())
+            self._table.fill_reduced(update, states, self._latest)
 
     def newer(self, changes: DataFrame, *before: str) -> DataFrame:
         """Each id's latest change if it beats what is stored, with the columns ``before`` of the row that it beats."""
@@ -62,8 +62,8 @@ class CurrentRows:
         rows = self._stored() if newer is None else overlay(self._stored(), newer, ["id"])
         return rows.where(~F.col("is_deleted")).select(*self._columns, "changed_at")
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return latest_changes(changes, *[name for name in self._columns if name != "id"])
+    def _latest(self, changes: DataFrame, *within: str) -> DataFrame:
+        return latest_changes(changes, *[name for name in self._columns if name != "id"], within=within)
 
     @cached_property
     def _pulled(self) -> DataFrame:

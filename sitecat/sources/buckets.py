@@ -5,7 +5,7 @@ other record. When the partitions have grown large, the next change deals the ro
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +19,11 @@ from sitecat.sources.updates import Update
 BUCKET = "bucket"
 MIN_BUCKETS, MAX_BUCKETS = 8, 2**16
 ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_TASK = 125_000
 MAX_BUCKET_BYTES = 2**29
 _GROWTH = 4
 _NEIGHBOUR_BITS = 10
+_TASK = "_task"
 
 
 def neighbouring(name: str) -> Column:
@@ -68,7 +70,28 @@ class BucketedTable:
 
     def fill(self, update: Update, rows: DataFrame, expected_rows: int) -> int:
         """Replace the whole table, with as many partitions as about so many rows call for. Returns the rows written."""
-        return self._write(update, rows, max(math.ceil(expected_rows / ROWS_PER_BUCKET), MIN_BUCKETS))
+        return self._write(update, rows, _count_for(expected_rows))
+
+    def fill_reduced(self, update: Update, rows: DataFrame, reduce: Callable[..., DataFrame]) -> int:
+        """Like ``fill`` with one row per key, chosen after the same shuffle that deals the rows out to be written.
+
+        ``reduce(rows, *within)`` chooses those rows, grouping by the columns ``within`` and then by the key. It must
+        accept its own result, because rows that belong together and would swamp a task are also reduced beforehand.
+        """
+        sizes = rows.groupBy(F.xxhash64(self.together).alias("group")).count()
+        too_large = F.when(F.col("count") > ROWS_PER_TASK, F.col("group"))
+        total, crowded = sizes.agg(F.coalesce(F.sum("count"), F.lit(0)), F.collect_list(too_large)).first()
+        if crowded:
+            is_crowded = F.xxhash64(self.together).isin(crowded)
+            reduced = reduce(rows.where(is_crowded))
+            rows = reduced.union(rows.where(~is_crowded).select(*reduced.columns))
+        count = _count_for(total)
+        # With a multiple of the partitions as the number of tasks, all rows of a task go to one partition and file.
+        tasks = count * max(math.ceil(total / (count * ROWS_PER_TASK)), 1)
+        task = self._slot(tasks).cast("int")
+        dealt = rows.repartitionById(tasks, task).select("*", self._bucket(count), task.alias(_TASK))
+        chosen = reduce(dealt, BUCKET, _TASK).select(*self._typed(), BUCKET)
+        return update.write(self.name, chosen, BUCKET, **self.options)
 
     def upsert(self, update: Update, rows: DataFrame, removed: DataFrame | None = None) -> int:
         """Put ``rows`` in the place of those with their keys or with ``removed`` ones. Returns the rows written."""
@@ -87,8 +110,12 @@ class BucketedTable:
     def _stored_buckets(self) -> set[str]:
         return {path.rpartition("=")[2] for path in storage.glob(self.spark, f"{self.path}/{BUCKET}=*")}
 
+    def _slot(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.together), F.lit(count))
+
     def _bucket(self, count: int) -> Column:
-        return F.concat(F.pmod(F.xxhash64(self.together), F.lit(count)), F.lit(f"-of-{count}")).alias(BUCKET)
+        # Spark knows that concat_ws is never null, so the writer does not sort rows again that are in its order.
+        return F.concat_ws("-of-", self._slot(count), F.lit(count)).alias(BUCKET)
 
     def _buckets_of(self, keys: DataFrame, count: int) -> set[str]:
         return {row[0] for row in keys.select(self._bucket(count)).distinct().collect()}
@@ -99,11 +126,18 @@ class BucketedTable:
         paths = [f"{self.path}/{BUCKET}={bucket}" for bucket in sorted(buckets)]
         return self.spark.read.option("mode", "FAILFAST").load(paths, schema=self.schema, **self.options)
 
+    def _typed(self) -> list[Column]:
+        return [F.col(column.name).cast(column.dataType) for column in self.schema]
+
     def _write(self, update: Update, rows: DataFrame, count: int, only: set[str] | None = None) -> int:
-        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
+        typed = rows.select(*self._typed())
         dealt = typed.select("*", self._bucket(min(count, MAX_BUCKETS))).hint("rebalance", BUCKET)
         return update.write(self.name, dealt, BUCKET, only and sorted(only), **self.options)
 
 
+def _count_for(rows: int) -> int:
+    return min(max(math.ceil(rows / ROWS_PER_BUCKET), MIN_BUCKETS), MAX_BUCKETS)
+
+
 def _count_of(buckets: set[str]) -> int:
     return int(min(buckets).rpartition("-")[2])

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sitecat.algorithms.joins import last_per_key
 from sitecat.sources import buckets
 from sitecat.sources.buckets import BucketedTable, neighbouring
 from sitecat.sources.schemas import LONG, TEXT, schema_of
@@ -72,3 +73,21 @@ def test_a_small_batch_reads_and_rewrites_only_the_partitions_of_its_keys(spark,
     assert len(rewritten(before, tmp_path / "table")) <= 2
     found = table.read(near=batch).agg(F.sum("value"))
     assert found.collect() == [(1_001,)] and scanned(found) < 80_000
+
+
+def test_a_reduced_fill_keeps_tasks_small_despite_hot_keys(spark, table, tmp_path, monkeypatch):
+    def greatest(rows, *within):
+        if within:
+            task_sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        return last_per_key(rows, [*within, "key"], "value")
+
+    monkeypatch.setattr(buckets, "ROWS_PER_TASK", 250)
+    key = F.when(F.col("id") < 3_000, F.col("id").cast("string")).when(F.col("id") < 4_500, "hot")
+    task_sizes, expected = [], {str(nth): nth for nth in range(3_000)} | {"hot": 4_499, None: 5_999}
+    with updating(spark, table.folder, "test") as update:
+        table.fill_reduced(update, spark.range(6_000).select(F.col("id").alias("value"), key.alias("key")), greatest)
+    assert max(task_sizes) <= 250 and len(task_sizes) == len(data_files(tmp_path / "table")) == 24
+    assert_rows(as_any_reader_sees(table), expected.items())
+    changed = dict.fromkeys(["7", "hot", None], -1)
+    upsert(table, changed)
+    assert_rows(as_any_reader_sees(table), (expected | changed).items())

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from sitecat.errors import SettingError
 from sitecat.plans import changes, changes_sql
+from sitecat.sources import buckets
 from sitecat.sources.schemas import (
     AVAILABLE_SHIFTS,
     FACILITY_CHANGES,
@@ -111,6 +112,23 @@ def test_upserts_in_any_order_and_repeated(spark, awkward, tmp_path, job, table,
     assert_rows(spark.read.parquet(str(stored)).where("NOT is_deleted").select(*current.columns), current)
 
 
+@pytest.mark.parametrize("rows_per_task", [2, 1_000], ids=["crowded", "roomy"])
+def test_a_first_upsert_of_null_and_repeated_ids(spark, tmp_path, monkeypatch, rows_per_task):
+    def change(number: int | None, change_id: int, day: str | None, is_deleted: bool | None = False) -> dict:
+        when = {"change_id": change_id, "changed_at": day and utc(day)}
+        return {"id": number, "capacity": change_id, "is_deleted": is_deleted, **when}
+
+    monkeypatch.setattr(buckets, "ROWS_PER_TASK", rows_per_task)
+    early, late = "2025-03-01", "2025-03-02"
+    pulled = [{"id": number, "capacity": 0} for number in (None, None, 1, 1, 2, 3, 4, 5, -9_000)]
+    feed = [
+        *[change(None, 1, early), change(2, 2, late), change(2, 2, late), change(2, 3, early), change(3, 4, None)],
+        *[change(4, 6, late, True), change(4, 5, late), change(5, 7, late, None), change(9_000, 8, early)],
+    ]
+    current = changes.upsert_shifts(spark, store(tmp_path, {SHIFTS: pulled, SHIFT_CHANGES: feed}))
+    assert_rows(current.select("id", "capacity"), [(None, 1), (1, 0), (2, 2), (3, 4), (-9_000, 0), (9_000, 8)])
+
+
 def test_counts_are_refreshed_once_despite_a_stop_and_a_repeat(spark, awkward, nothing, tmp_path, stop_at_move):
     def refresh(data):
         return changes.refresh_opening_counts(spark, data, output=str(tmp_path))

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from sitecat.plans import coordinates, geocoding, landing, map_views, openings, sites, staffing
-from sitecat.sources import responses, site_files
+from sitecat.plans import changes, coordinates, geocoding, landing, map_views, openings, sites, staffing
+from sitecat.sources import responses, site_files, storage
 from sitecat.sources.schemas import SHIFTS
 from tests.support import plan_of
 
@@ -72,6 +72,18 @@ def test_joins_on_unique_ids_add_no_shuffle_of_their_own(spark, sample, job, exc
     assert plan_of(job(spark, sample)).count("Exchange") == exchanges
 
 
+@pytest.mark.parametrize("job", [changes.upsert_shifts, changes.upsert_sites], ids=lambda job: job.__name__)
+def test_a_first_upsert_shuffles_its_rows_once(spark, sample, monkeypatch, job):
+    def save_and_note(frame, *arguments, **options) -> int:
+        plans.append(plan_of(frame))
+        return save(frame, *arguments, **options)
+
+    plans, save = [], storage.save_counted
+    monkeypatch.setattr(storage, "save_counted", save_and_note)
+    job(spark, sample)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_written_and_stored_steps_are_not_worked_out_again(spark, sample):
     assert "facilities.parquet" not in plan_of(sites.clean_sites(spark, sample))
     assert "site_files.parquet" not in plan_of(sites.read_site_files(spark, sample))
