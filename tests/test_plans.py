@@ -33,6 +33,12 @@ def test_only_the_columns_that_a_filter_needs_are_cleaned(spark, sample):
     assert read == {"name", "address_city", "specialization", "address_latitude", "address_longitude"}
 
 
+def test_grouping_positions_carries_no_other_text_of_the_list(spark, sample):
+    plan = plan_of(map_views.colocated_sites(spark, sample))
+    assert not re.search("nombre_correcto|ciudad|tipo|direccion|fuente_problema", plan)
+    assert re.search(r"WindowGroupLimit \[nombre_original.*Partial", plan)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -219,6 +219,17 @@ def test_the_extent_pads_the_corners_of_the_box_and_ignores_the_rest(spark, tmp_
     assert_rows(extent, [(2, 34.1, 44.9, -11.5, 6.5, 39.5, -2.5)])
 
 
+def test_only_the_first_line_of_a_name_shares_a_position_even_if_the_name_is_null(spark, tmp_path):
+    sheet = [
+        *[line(2, None, 41.0), line(1, None), line(3, "a"), line(3, "a"), line(4, "A"), line(5, "")],
+        *[line(6, "b", None), line(7, "b"), line(8, "c"), line(None, "c", NAN)],
+    ]
+    named = [(1, "a"), (2, None), (3, "d"), (3, "d"), (5, "e")]
+    places = [*[site(number, name, address_city="Norte") for number, name in named], site(4, "d", address_city="Isla")]
+    data = store(tmp_path, {FACILITIES: places, CORRECTIONS: sheet, CITY_CENTROIDS: CITIES})
+    assert_rows(map_views.colocated_sites(spark, data), [(40.0, -3.0, 4, [1]), (43.0, -3.0, 2, [4, 5])])
+
+
 def test_a_site_added_after_the_list_was_written_reaches_the_map(spark, tmp_path):
     places = [site(1, "Old", address_city="Norte"), site(2, "New", address_city="Norte")]
     data = store(tmp_path, {FACILITIES: places[:1], CITY_CENTROIDS: CITIES})
